@@ -1,0 +1,19 @@
+"""Rosters: tables that list every member on every occasion, whether or not it has data."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattvane.session import spread
+
+
+def roster(members: DataFrame, occasions: DataFrame) -> DataFrame:
+    """One row per member and occasion, such as per station and poll.
+
+    Only for results that have that many rows by definition. Members are hashed into lanes and
+    each occasion is sent to every lane, so tasks get equal shares and neither side has to fit in
+    one executor.
+    """
+    lanes = 4 * members.sparkSession.sparkContext.defaultParallelism
+    in_lanes = members.withColumn("lane", F.pmod(F.hash(*members.columns), F.lit(lanes)))
+    per_lane = occasions.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    return spread(in_lanes, "lane").join(spread(per_lane, "lane"), "lane").drop("lane")
