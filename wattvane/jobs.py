@@ -16,6 +16,7 @@ from wattvane import storage
 from wattvane.sinks.models import ModelStore
 from wattvane.sinks.tables import Table, UpsertTable
 from wattvane.sinks.topics import Topic
+from wattvane.sources.http import HttpGet, Transport
 
 _log = logging.getLogger(__name__)
 
@@ -51,6 +52,7 @@ class JobOptions:
         brokers: Kafka bootstrap servers. Without them, topics are read from the
             ``topic_messages`` table and written to Parquet folders.
         schema_ids: Registered Avro schema ids by topic name. Other topics are published as JSON.
+        transport: How the collecting jobs get a URL, including any credentials.
     """
 
     output: str | None = None
@@ -58,6 +60,7 @@ class JobOptions:
     files_per_batch: int | None = None
     brokers: str | None = None
     schema_ids: Mapping[str, int] = field(default_factory=dict)
+    transport: Transport = field(default_factory=HttpGet)
 
 
 DEFAULTS = JobOptions()

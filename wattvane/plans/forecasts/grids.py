@@ -42,18 +42,21 @@ def has_layers() -> Column:
     return (is_ok() & (F.array_size("layers") > 0)).eqNullSafe(True)
 
 
-def _explode_cells(files: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """One row per position, with null where an array is missing or too short."""
+def explode_cells(
+    files: DataFrame, values: dict[str, Column], keep_empty: bool = False
+) -> DataFrame:
+    """One row per position, with null where one of the ``values`` arrays is missing or short."""
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     arrays = (F.coalesce(array, F.array()).alias(name) for name, array in values.items())
     zipped = F.arrays_zip(F.col("lats").alias("lat"), F.col("lons").alias("lon"), *arrays)
-    cells = files.select("*", F.posexplode(zipped).alias("cell_pos", "cell"))
+    cells = files.select("*", explode(zipped).alias("cell_pos", "cell"))
     return cells.select("*", "cell.*").drop("lats", "lons", "layers", "cell")
 
 
 def grid_cells(files: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
     """One row per received file and cell, with ``cell_pos``, ``lat``, ``lon`` and the layers."""
     values = {name: first_layer(LAYERS[name])["cell_values"] for name in layers}
-    return _explode_cells(files.where(is_ok()), values)
+    return explode_cells(files.where(is_ok()), values)
 
 
 def distinct_cells(files: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def grid_box_cells(
         files = files.join(table.read().select("download_id").distinct(), "download_id", "left_anti")
     layers = files.withColumn("layer", F.explode(F.array(*map(first_layer, LAYERS.values()))))
     layers = layers.where(F.col("layer").isNotNull()).select("*", "layer.layer_name")
-    cells = _explode_cells(layers, {"cell_value": F.col("layer.cell_values")}).where(box.contains())
+    cells = explode_cells(layers, {"cell_value": F.col("layer.cell_values")}).where(box.contains())
     columns = ("download_id", "layer_name", "cell_pos", *FORECAST_TIME, "lat", "lon", "cell_value")
     table.append(cells.select(*columns))
     return table.read()

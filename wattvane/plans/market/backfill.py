@@ -142,13 +142,14 @@ def _doubled(walks: DataFrame) -> DataFrame:
     """Extend each unfinished walk by the walk that begins where it stops."""
     same_fetch = F.col("walk.fetch_id") == F.col("rest.fetch_id")
     goes_on = F.col("walk.outcome").isNull() & (F.col("walk.stop_offset") == F.col("rest.page_offset"))
+    dead_end = F.when(F.col("rest.page_offset").isNull(), "missing")
     return (
         walks.alias("walk")
         .join(walks.alias("rest"), same_fetch & goes_on, "left")
         .select(
             "walk.fetch_id",
             "walk.page_offset",
-            F.coalesce("walk.outcome", "rest.outcome", F.lit("missing")).alias("outcome"),
+            F.coalesce("walk.outcome", "rest.outcome", dead_end).alias("outcome"),
             F.coalesce("rest.stop_offset", "walk.stop_offset").alias("stop_offset"),
             *(
                 (F.col(f"walk.{total}") + F.zeroifnull(f"rest.{total}")).alias(total)
