@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_tables
+from tests.support import add_rows
+from wattvane.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +40,23 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def small_sample_dir() -> str:
-    """The same at a tenth of the size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """Tables full of ties, boundary values and malformed content."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_rows(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Each set of tables that has rows."""
+    return request.getfixturevalue(request.param)

@@ -1,0 +1,17 @@
+"""Jobs without a SQL statement give no rows, and no error, when their tables are empty."""
+
+import pytest
+
+from wattvane.jobs import all_jobs
+from wattvane.statements import has_statement
+
+JOBS = {
+    name: job
+    for name, job in all_jobs().items()
+    if not has_statement(name) and not name.startswith("collect_")
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_empty_input_gives_an_empty_result(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []
