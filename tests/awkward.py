@@ -54,7 +54,9 @@ class _Tables(random.Random):
     def time_text(self, time) -> str:
         text = f"{time:%Y-%m-%dT%H:%M}"
         spellings = [text + ending for ending in ("", "Z", ":00Z", ":00.000Z", ":30.5")]
-        unreadable = ("", f"{text}:00+02:00", text.replace("T", " "), "2024-02-30T00:00", f"{text}\n")
+        unreadable = (
+            "", f"{text}:00+02:00", text.replace("T", " "), "2024-02-30T00:00", f"{text}\n"
+        )
         return self.mostly(f"{text}:00", *spellings, *unreadable, share=0.15)
 
     def json_number(self, number, share: float = 0.1):
@@ -68,7 +70,9 @@ class _Tables(random.Random):
 
     def body(self, document: dict):
         text = json.dumps(document, ensure_ascii=False)
-        broken = (None, "", text[:-2], f"{text} junk", text + text, f"{text}]", text.replace('"', "'"))
+        broken = (
+            None, "", text[:-2], f"{text} junk", text + text, f"{text}]", text.replace('"', "'")
+        )
         return self.mostly(text, *broken, f" {text}\n", "[]", "null", "{}", share=0.12)
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
@@ -83,7 +87,9 @@ class _Tables(random.Random):
         self.shuffle(positions)
         lists = (None, [], list(MEASURES[1:]), [*MEASURES, None, "rain", "rain"], ["TEMP_DRY"])
         for station_id, (lat, lon) in zip(STATION_IDS, positions):
-            cell = self.mostly(self.choice(CELLS), (None, None), (54.0, None), (1.0, 2.0), share=0.2)
+            cell = self.mostly(
+                self.choice(CELLS), (None, None), (54.0, None), (1.0, 2.0), share=0.2
+            )
             yield {
                 "station_id": station_id,
                 "municipality": self.mostly(f"Ærø {self.randrange(9)}", "ÆRØ 1", " Ærø 1"),
@@ -109,12 +115,18 @@ class _Tables(random.Random):
             nudge = self.mostly(timedelta(0), MICROSECOND, -MICROSECOND, 3 * MINUTE, share=0.2)
             observed = START + mark * 10 * MINUTE + nudge
             delay = self.choice([0, 0, 1, 10, -5, 110, 119, 120, 2000]) * MINUTE
-            reading = self.choice([0.0, 10.0, 15.0, 15.5, 190.0, 350.0, round(self.uniform(0, 20), 1)])
+            reading = self.choice(
+                [0.0, 10.0, 15.0, 15.5, 190.0, 350.0, round(self.uniform(0, 20), 1)]
+            )
             rows.append(
                 {
                     "seq": seq,
-                    "station_id": self.mostly(self.choice(STATION_IDS[:8]), *STATION_IDS, "1", share=0.3),
-                    "parameter_id": self.choice([*MEASURES, "temp_dry", "sunshine", "rain", "RAIN"]),
+                    "station_id": self.mostly(
+                        self.choice(STATION_IDS[:8]), *STATION_IDS, "1", share=0.3
+                    ),
+                    "parameter_id": self.choice(
+                        [*MEASURES, "temp_dry", "sunshine", "rain", "RAIN"]
+                    ),
                     "observed": observed,
                     "created": START + mark * 10 * MINUTE + delay,
                     "reading": self.mostly(reading, None, -999.0, *NOT_FINITE),
@@ -129,7 +141,9 @@ class _Tables(random.Random):
             parameterId=self.mostly(parameter, None, "rain", share=0.02),
             value=self.json_number(self.randrange(40) / 2, share=0.05),
             observed=self.mostly(self.time_text(observed), None, ABSENT, share=0.05),
-            created=self.mostly(self.time_text(observed + self.randrange(3) * MINUTE), None, ABSENT),
+            created=self.mostly(
+                self.time_text(observed + self.randrange(3) * MINUTE), None, ABSENT
+            ),
         )
         return self.element({"geometry": {"coordinates": coordinates}, "properties": properties})
 
@@ -186,9 +200,13 @@ class _Tables(random.Random):
             count = self.choice([0, 7, 60, 61, 62])
             features = [
                 _present(
-                    id=self.mostly(_file_name(domain, run, run + step % 59 * HOUR), None, share=0.03),
+                    id=self.mostly(
+                        _file_name(domain, run, run + step % 59 * HOUR), None, share=0.03
+                    ),
                     bbox=self.mostly([7, 54.0, 16, 58.0], None, ABSENT, [], share=0.05),
-                    asset=self.mostly({"data": {"href": f"https://files.example/{step}"}}, {}, None),
+                    asset=self.mostly(
+                        {"data": {"href": f"https://files.example/{step}"}}, {}, None
+                    ),
                     properties={
                         name: self.mostly(f"{name} {listing_id}", None, share=0.02)
                         for name in ("created", "datetime", "modelRun")
@@ -254,7 +272,10 @@ class _Tables(random.Random):
                 PriceArea=area,
                 ForecastType=self.json_text(self.choice(["Solar", "Onshore Wind"])),
                 TimestampUTC=self.json_text(time, share=0.3),
-                **{f"Forecast{name}": self.json_number(self.randrange(3) * 1.5) for name in horizons},
+                **{
+                    f"Forecast{name}": self.json_number(self.randrange(3) * 1.5)
+                    for name in horizons
+                },
             )
         return _present(
             HourUTC=self.json_text(self.time_text(START + self.randrange(-12, 12) * HOUR)),
@@ -283,7 +304,9 @@ class _Tables(random.Random):
             }
 
     def spot_prices(self):
-        starts = (START - 8 * HOUR, at("2024-10-26T20:00"), at("2024-03-30T22:00"), at("2024-09-29T20:00"))
+        starts = (
+            START - 8 * HOUR, at("2024-10-26T20:00"), at("2024-03-30T22:00"), at("2024-09-29T20:00")
+        )
         for seq in range(3000):
             hour = self.choice(starts) + self.randrange(32) * HOUR
             hour = self.mostly(hour, hour + 168 * HOUR, at("1999-01-01T00:00"), share=0.05)
@@ -299,7 +322,9 @@ class _Tables(random.Random):
             }
 
     def feature_text(self, number: float):
-        spellings = (f"{number:.1f}", f" {number:.1f}\t", f"{number:+.2e}".replace(".", ","), ",5", "5.")
+        spellings = (
+            f"{number:.1f}", f" {number:.1f}\t", f"{number:+.2e}".replace(".", ","), ",5", "5."
+        )
         text = self.mostly(f"{number:.1f}".replace(".", ","), *spellings)
         return self.mostly(text, *FEATURE_TEXTS, share=0.04)
 
@@ -307,7 +332,9 @@ class _Tables(random.Random):
         rows = []
         for sample_id in range(900):
             hour = at("2024-03-01T00:00") + self.randrange(184 * 24) * HOUR
-            weather = {name: self.uniform(0, 15) for name in ("temperature", "wind", "sunshine", "rain")}
+            weather = {
+                name: self.uniform(0, 15) for name in ("temperature", "wind", "sunshine", "rain")
+            }
             price = 90 - weather["temperature"] - 0.4 * weather["wind"] ** 2 + self.gauss(0, 3)
             price += 25 * math.cos((hour.hour - 6) * math.pi / 6)
             rows.append(
@@ -323,37 +350,52 @@ class _Tables(random.Random):
 
     def message(self, topic: str) -> tuple[bytes, bytes]:
         if topic == "price_records":
-            record = ["2024-10-09T18:00", self.choice(["", "æ" * 99]), self.choice(AREAS), 0.1, -7.5]
+            record = [
+                "2024-10-09T18:00", self.choice(["", "æ" * 99]), self.choice(AREAS), 0.1, -7.5
+            ]
             return record[2].encode(), framed(1, PRICE_LAYOUT, record)
         if topic == "forecast_urls":
-            domain, hours_back = self.choice([("A", 3), ("A", 9), ("B", 200), ("C", 0), ("G", 49), ("H", -6)])
+            domain, hours_back = self.choice(
+                [("A", 3), ("A", 9), ("B", 200), ("C", 0), ("G", 49), ("H", -6)]
+            )
             run = at("2024-10-26T15:00") - hours_back * HOUR
             name = _file_name(domain, run, run + self.randrange(4) * HOUR)
             known = _file_name("A", START - 15 * HOUR, START)
-            name = self.mostly(name, known, "probe", "M_X_SF_2024-13-01T000000Z", "M_X_SF_2024-10-01T000000Z.grib")
+            name = self.mostly(
+                name, known, "probe", "M_X_SF_2024-13-01T000000Z", "M_X_SF_2024-10-01T000000Z.grib"
+            )
             box = [7.0, 54.0, 16.0, 58.0, 1.0][: self.mostly(4, 0, 2, 5, share=0.3)]
-            address = [f"https://files.example/{self.randrange(99)}", box, "created", "valid", "run"]
+            address = [
+                f"https://files.example/{self.randrange(99)}", box, "created", "valid", "run"
+            ]
             return name.encode(), framed(2, ADDRESS_LAYOUT, address)
         if topic == "weather_features":
             features = {
-                name: self.mostly(self.feature_text(self.uniform(0, 15)), 3, 2.5, 1e-7, True, ABSENT, [1])
+                name: self.mostly(
+                    self.feature_text(self.uniform(0, 15)), 3, 2.5, 1e-7, True, ABSENT, [1]
+                )
                 for name in ("Temperature", "Wind", "Sunshine", "Rain", "rain")
             }
             return b"", (self.body(_present(**features, Mast="Ø")) or "").encode()
-        return b"log", self.choice([b"", b" ", b"\x00\x01", "grüß\n".encode(), b"\xed\xa0\x80", b"\xc0\xaf"])
+        return b"log", self.choice(
+            [b"", b" ", b"\x00\x01", "grüß\n".encode(), b"\xed\xa0\x80", b"\xc0\xaf"]
+        )
 
     def topic_messages(self):
         rows = []
         for number in range(600):
             topic = self.choice(["price_records", "forecast_urls", "weather_features", "log"])
             key, value = self.message(topic)
-            spoiled = (value[:-1], value + b"\0", b"\1" + value[1:], value.replace(b"\xc3", b"\xff"))
+            time = START + number // 4 * 5 * MINUTE
+            spoiled = (
+                value[:-1], value + b"\0", b"\1" + value[1:], value.replace(b"\xc3", b"\xff")
+            )
             rows.append(
                 {
                     "topic": topic,
                     "partition_no": self.choice([0, 0, 1]),
                     "msg_offset": 2**32 + number * 256,
-                    "appended_at": START + number // 4 * 5 * MINUTE + self.choice([0, 1]) * MICROSECOND,
+                    "appended_at": time + self.choice([0, 1]) * MICROSECOND,
                     "msg_key": self.mostly(key, None, b"\xff" + key),
                     "msg_value": self.mostly(value, None, b"", *spoiled, share=0.25),
                 }

@@ -20,7 +20,9 @@ def _bits(text: str) -> bytes:
     return bytes(int(text[start : start + 8].ljust(8, "0"), 2) for start in range(0, len(text), 8))
 
 
-def lat_lon_grid(columns: int, rows: int, first: tuple, last: tuple, south_pole: tuple = ()) -> bytes:
+def lat_lon_grid(
+    columns: int, rows: int, first: tuple, last: tuple, south_pole: tuple = ()
+) -> bytes:
     """A grid section's content: template 3.0, or 3.1 if the south pole is moved."""
     head = struct.pack(">xIxxH16xII8x", columns * rows, bool(south_pole), columns, rows)
     corners = _degrees(*first) + b"\x30" + _degrees(*last) + bytes(8)

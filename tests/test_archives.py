@@ -5,9 +5,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, input_table
+from tests.support import as_tuples, assert_same_rows, at, input_table
 from tests.wire import numbered_lines, unzipped
-from wattvane.jobs import JobOptions
+from wattvane.options import JobOptions
 from wattvane.plans.observations.history import history_archive_extract, history_observation_merge
 from wattvane.sources.archives import archive_lines, unpack_archives
 from wattvane.sources.tables import read_table
@@ -26,8 +26,9 @@ def read_line(line: str) -> tuple | None:
     """A line's key and its version: when it was created, and its value."""
     try:
         fields = json.loads(line)["properties"]
-        names, times = (fields["stationId"], fields["parameterId"]), (fields["observed"], fields["created"])
-        spelled = all(re.fullmatch(r"[\d-]{10}T\d\d:\d\d(:\d\d(\.\d+)?)?Z?", time) for time in times)
+        names = fields["stationId"], fields["parameterId"]
+        times = fields["observed"], fields["created"]
+        spelled = all(re.fullmatch(r"[\d-]{10}T\d\d:\d\d(:\d\d(\.\d+)?)?Z?", t) for t in times)
         if spelled and set(map(type, names)) == {str} and type(fields["value"]) in (int, float):
             return (*names, at(times[0])), (at(times[1]), float(fields["value"]))
     except (ValueError, KeyError, TypeError):
@@ -60,10 +61,8 @@ def test_merging_twice_keeps_the_newest_version_of_each_reading(spark, data_dir,
     history_observation_merge(spark, data_dir, options)
     merged = history_observation_merge(spark, data_dir, options)
 
-    target = {
-        (row["station_id"], row["parameter_id"], row["observed"]): (row["reading"], row["created"], "kept")
-        for row in input_table(data_dir, "observations").sort_by("seq").to_pylist()
-    }
+    stored = as_tuples(input_table(data_dir, "observations").sort_by("seq").drop("seq"))
+    target = {tuple(key): (reading, created, "kept") for *key, created, reading in stored}
     lines = [
         read_line(line)
         for archive in input_table(data_dir, "observation_archives").to_pylist()

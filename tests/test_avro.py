@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_same_rows, input_table
 from tests.wire import ADDRESS_LAYOUT, PRICE_LAYOUT, avro_long, framed, unframed
 from wattvane.functions.avro import from_framed_avro, to_framed_avro
-from wattvane.jobs import JobOptions
+from wattvane.options import JobOptions
 from wattvane.plans.forecasts.downloads import forecast_download_queue
 from wattvane.plans.market.price_store import price_message_encode
 from wattvane.streaming.prices import price_topic_to_table
@@ -49,7 +49,9 @@ def test_the_apache_avro_library_reads_what_is_written(spark):
         {"name": "xs", "type": {"type": "array", "items": "double"}},
         {"name": "inner", "type": {"type": "record", "name": "Inner", "fields": numbers}},
     ]
-    schema = avro.Schema.Parser().parse(json.dumps({"type": "record", "name": "R", "fields": fields}))
+    schema = avro.Schema.Parser().parse(
+        json.dumps({"type": "record", "name": "R", "fields": fields})
+    )
 
     for value, (name, xs, (f, d)) in zip(encode(spark, RECORDS), RECORDS):
         decoder = avro.io.DecoderFactory.get().binaryDecoder(bytes(value[5:]), None)
@@ -77,7 +79,9 @@ def test_damaged_values_decode_to_null_without_harming_their_neighbours(spark):
         header + b"\0" + avro_long(-(2**63)) + b"\0" * 20,
         header + b"\xff" * 40,
     ]
-    assert decode(spark, [sound, *damaged, sound]) == [RECORDS[1], *[None] * len(damaged), RECORDS[1]]
+    assert decode(spark, [sound, *damaged, sound]) == [
+        RECORDS[1], *[None] * len(damaged), RECORDS[1]
+    ]
     assert decode(spark, [None]) == [None]
 
 
@@ -94,7 +98,9 @@ def test_an_unsupported_schema_is_refused_before_reading(spark):
 
 
 def messages_of(data_dir: str, topic: str) -> list[dict]:
-    return [row for row in input_table(data_dir, "topic_messages").to_pylist() if row["topic"] == topic]
+    return [
+        row for row in input_table(data_dir, "topic_messages").to_pylist() if row["topic"] == topic
+    ]
 
 
 def test_price_message_encode(spark, data_dir, tmp_path):
@@ -129,7 +135,9 @@ def test_forecast_download_queue(spark, data_dir):
     files = input_table(data_dir, "forecast_files").select(["file_name", "http_status"]).drop_null()
     settled, expected = set(files["file_name"].to_pylist()), []
     messages = messages_of(data_dir, "forecast_urls")
-    for message in sorted(messages, key=lambda m: (m["appended_at"], m["partition_no"], m["msg_offset"])):
+    for message in sorted(
+        messages, key=lambda m: (m["appended_at"], m["partition_no"], m["msg_offset"])
+    ):
         name = (message["msg_key"] or b"").decode(errors="ignore")
         record = unframed(2, ADDRESS_LAYOUT, message["msg_value"])
         if record and name.encode() == message["msg_key"] and name not in settled:

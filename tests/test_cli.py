@@ -20,7 +20,9 @@ def test_help_names_every_job(capsys):
 def test_parameters_reach_the_job(spark, sample_dir, tmp_path):
     span = ["--start", "2024-10-22T00:00", "--end", "2024-10-22T04:00+02:00"]
     result = f"{tmp_path}/result"
-    cli.main(["area_time_filter", "--data", sample_dir, "--areas", "DK2", *span, "--result", result])
+    cli.main(
+        ["area_time_filter", "--data", sample_dir, "--areas", "DK2", *span, "--result", result]
+    )
     rows = spark.read.parquet(result).collect()
     assert {(row.price_area, row.hour_start.hour) for row in rows} == {("DK2", 0), ("DK2", 1)}
 

@@ -12,7 +12,7 @@ from tests.grib_files import TEMPERATURE, WIND_SPEED, lat_lon_grid, message
 from tests.support import add_rows, assert_same_rows, at
 from tests.wire import zipped
 from wattvane.functions.times import DAY, HOUR, MINUTE
-from wattvane.jobs import JobOptions
+from wattvane.options import JobOptions
 from wattvane.plans import collectors
 from wattvane.plans.forecasts.chain import forecast_catalog_to_zones
 from wattvane.plans.market.backfill import paged_window_scan, tail_number
@@ -28,7 +28,9 @@ ENDPOINT = "https://service.example/items"
 
 @pytest.fixture
 def tables(spark, tmp_path) -> str:
-    place = {"municipality": "Ærø", "energy_grid": "DK1", "lat": 55.1, "lon": 10.1, "grid_lat": 55.0}
+    place = {
+        "municipality": "Ærø", "energy_grid": "DK1", "lat": 55.1, "lon": 10.1, "grid_lat": 55.0
+    }
     stations = [{"station_id": "001", "grid_lon": 10.0}, {"station_id": "002", "grid_lon": 15.0}]
     add_rows(tmp_path, "stations", [place | station for station in stations])
     return str(tmp_path)
@@ -44,7 +46,9 @@ def test_polls_become_station_records(spark, tables):
 
     options = JobOptions(transport=service)
     for now in (NOW, NOW + 10 * MINUTE):
-        replies = collectors.collect_observation_poll(spark, tables, options, endpoint=ENDPOINT, now=now)
+        replies = collectors.collect_observation_poll(
+            spark, tables, options, endpoint=ENDPOINT, now=now
+        )
 
     assert sorted(reply.reply_id for reply in replies.collect()) == list(range(11, 21))
     assert_same_rows(
@@ -65,26 +69,34 @@ def test_archives_become_lines(spark, tables):
 
 def test_listings_and_files_become_zone_forecasts(spark, tables):
     grid = lat_lon_grid(3, 1, first=(55.0, 10.0), last=(55.0, 20.0))
-    file = message(grid, TEMPERATURE, [280.0, 282.0, 0.0]) + message(grid, WIND_SPEED, [3.0, 4.0, 0.0])
+    file = message(grid, TEMPERATURE, [280.0, 282.0, 0.0])
+    file += message(grid, WIND_SPEED, [3.0, 4.0, 0.0])
     run = "2024-11-16T09:00:00Z"
 
     def service(url: str) -> Reply:
         if url.startswith("step"):
             return {"step0": Reply(200, file), "step1": Reply(404, None)}.get(url, Reply(503, None))
-        assert url.startswith("https://service.example/north/items?") and "bbox=7.0,54.0,16.0,58.0" in url
+        assert url.startswith("https://service.example/north/items?")
+        assert "bbox=7.0,54.0,16.0,58.0" in url
         features = [
             {
                 "id": f"step{step}.grib",
                 "bbox": [7, 54, 16, 58],
                 "asset": {"data": {"href": f"step{step}"}},
-                "properties": {"created": run, "datetime": f"2024-11-16T1{step}:00Z", "modelRun": run},
+                "properties": {
+                    "created": run, "datetime": f"2024-11-16T1{step}:00Z", "modelRun": run
+                },
             }
             for step in range(3 if run in url else 0)
         ]
-        return Reply(200, json.dumps({"numberReturned": len(features), "features": features}).encode())
+        return Reply(
+            200, json.dumps({"numberReturned": len(features), "features": features}).encode()
+        )
 
     options = JobOptions(transport=service)
-    request = {"endpoint": "https://service.example/{domain}/items", "domains": ["north"], "now": NOW}
+    request = {
+        "endpoint": "https://service.example/{domain}/items", "domains": ["north"], "now": NOW
+    }
     assert collectors.collect_forecast_listings(spark, tables, options, **request).count() == 16
     assert collectors.collect_forecast_listings(spark, tables, options, **request).count() == 2
     assert collectors.collect_forecast_files(spark, tables, options).count() == 3
@@ -100,7 +112,10 @@ def test_a_paged_backfill_becomes_a_gapless_price_table(spark, tables, page_size
     def service(url: str) -> Reply:
         query = dict(parse_qsl(urlsplit(url).query))
         assert query["sort"] == "HourUTC desc"
-        hours = (f"{datetime(2024, 11, 17) - timedelta(hours=back):%Y-%m-%dT%H:%M}" for back in range(999))
+        hours = (
+            f"{datetime(2024, 11, 17) - timedelta(hours=back):%Y-%m-%dT%H:%M}"
+            for back in range(999)
+        )
         records = [
             {"HourUTC": hour, "HourDK": "", "PriceArea": area, "SpotPriceDKK": 7, "SpotPriceEUR": 1}
             for hour in hours

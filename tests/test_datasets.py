@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from tests.support import add_rows, assert_same_rows
-from wattvane.jobs import JobOptions
+from wattvane.options import JobOptions
 from wattvane.plans.market.datasets import PRICES, Dataset, Field
 from wattvane.plans.market.ingest import market_datasets_ingest
 
@@ -48,7 +48,9 @@ def test_a_declared_dataset_is_loaded_beside_one_whose_pages_are_bad(spark, tmp_
 
     assert_same_rows(keys, [("flows", "h1_north", 0, 1)])
     assert_same_rows(stored("flows", *FLOWS.columns), [("h1", "north", 100.0)])
-    assert_same_rows(stored("flows_rejects", "record_pos", "reason"), [(0, "missing or mistyped: MW")])
+    assert_same_rows(
+        stored("flows_rejects", "record_pos", "reason"), [(0, "missing or mistyped: MW")]
+    )
     assert_same_rows(
         stored("prices_bad_pages", "page_id", "page_problem"),
         [(1, "malformed"), (2, "error_status"), (3, "no_reply")],

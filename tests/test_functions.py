@@ -113,7 +113,9 @@ def test_json_values_keep_their_own_type(spark):
     texts = ['{"v": 3}', '{"v": 2.5}', '{"v": "3"}', '{"v": true}', '{"V": 3}', "[]", '{"v": 3} x']
     parsed = with_document(spark.createDataFrame(texts, "string"), F.col("value"), "v VARIANT")
     value = F.col("document.v")
-    typed = parsed.select("well_formed", json_integer(value), json_number(value), json_string(value))
+    typed = parsed.select(
+        "well_formed", json_integer(value), json_number(value), json_string(value)
+    )
     assert as_tuples(typed) == [
         (True, 3, 3.0, None),
         (True, None, 2.5, None),

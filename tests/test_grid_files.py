@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.grib_files import GUSTS, TEMPERATURE, WIND_SPEED, lat_lon_grid, message
-from tests.support import assert_same_rows, at
+from tests.support import at
 from wattvane.functions.geo import Box
-from wattvane.jobs import JobOptions, Workspace
+from wattvane.jobs import Workspace
+from wattvane.options import JobOptions
 from wattvane.plans.forecasts.files import download_listed_files, grib_folder_cells
 from wattvane.sources.grib2 import decode_grib2
 from wattvane.sources.grid_files import decode_files, list_files
@@ -61,16 +62,22 @@ def test_a_folder_becomes_cells_and_a_damaged_file_one_row(spark, tmp_path):
 def test_layers_and_box_are_applied_while_decoding(spark, tmp_path):
     (tmp_path / "one.grib").write_bytes(FILE)
     folder, box = str(tmp_path), Box(west=0, south=55.6, east=1, north=56)
-    file = decode_files(list_files(spark, folder), folder, layer_names={"2 metre temperature"}, box=box)
+    file = decode_files(
+        list_files(spark, folder), folder, layer_names={"2 metre temperature"}, box=box
+    )
     assert file.first()[2:] == ([56.0, 56.0], [0.0, 1.0], [("2 metre temperature", [None, 279.3])])
 
 
 def test_a_second_download_run_asks_only_for_what_failed(spark, tmp_path):
-    statuses = {"good.grib": 200, "../_odd:name": 200, "old.grib": 404, "busy.grib": 503, "mute": None}
+    statuses = {
+        "good.grib": 200, "../_odd:name": 200, "old.grib": 404, "busy.grib": 503, "mute": None
+    }
     features = [{"id": name, "asset": {"data": {"href": name}}} for name in statuses]
     body = json.dumps({"features": [*features, features[0], {"id": "no address"}]})
     time = at("2024-10-25T00:00")
-    listings = spark.createDataFrame([(1, time, "A", time, 200, body)], SCHEMAS["forecast_listings"])
+    listings = spark.createDataFrame(
+        [(1, time, "A", time, 200, body)], SCHEMAS["forecast_listings"]
+    )
 
     def run(transport):
         work = Workspace(spark, "download", JobOptions(output=str(tmp_path), transport=transport))
@@ -86,5 +93,5 @@ def test_a_second_download_run_asks_only_for_what_failed(spark, tmp_path):
         **dict.fromkeys(["busy.grib", "mute"], "downloaded"),
     }
     assert Path(tmp_path, "files", "good.grib").read_bytes() == b"first"
-    stored = list_files(spark, f"{tmp_path}/files")
-    assert_same_rows(stored, [(name,) for name in statuses if name != "old.grib"])
+    stored = {row.stored_name for row in list_files(spark, f"{tmp_path}/files").collect()}
+    assert stored == {"good.grib", "%2E.%2F_odd%3Aname", "busy.grib", "mute"}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support import add_rows, assert_same_rows, at, input_table, published, run_sql
-from wattvane.jobs import JobOptions
+from wattvane.options import JobOptions
 from wattvane.plans.models.features import FEATURES, training_feature_cleaning
 from wattvane.plans.models.grouped import price_model_backtest, zone_price_models
 from wattvane.plans.models.linear import batch_price_scoring, robust_price_model, train_price_model
@@ -59,7 +59,8 @@ def test_trained_model_is_least_squares(spark, data_dir, tmp_path):
     assert_same_rows(result, [(*term, len(rows)) for term in zip(TERMS, least_squares(rows))])
     saved = PipelineModel.load(f"{tmp_path}/model/version=0")
     assert saved.stages[0].getInputCols() == list(FEATURES)
-    causes = f"SELECT first_bad, count(*) FROM ({statement('training_feature_cleaning')}) GROUP BY 1"
+    cleaned = statement("training_feature_cleaning")
+    causes = f"SELECT first_bad, count(*) FROM ({cleaned}) GROUP BY ALL"
     counted = spark.read.parquet(f"{tmp_path}/row_counts").drop("batch")
     assert_same_rows(counted, run_sql(data_dir, causes))
 
@@ -181,7 +182,8 @@ def test_price_outlook(spark, data_dir):
             avg(wind_speed) AS wind FROM ({samples}) GROUP BY ALL""",
     ).to_pandas()
     features = ("temperature", "wind")
-    zones["prediction"] = design(zones, features) @ least_squares(usable(data_dir, features), features)
+    model = least_squares(usable(data_dir, features), features)
+    zones["prediction"] = design(zones, features) @ model
     assert_same_rows(forecast_price_outlook(spark, data_dir), list(zones.itertuples(index=False)))
 
 
@@ -212,7 +214,8 @@ def test_regimes_are_as_tight_as_the_best_of_many_starts(spark, data_dir):
             PIVOT ({statement("station_hours")})
             ON parameter_id IN ('temp_dry', 'wind_speed', 'cloud_cover') USING max(reading)
         )
-        WHERE abs(temp_dry) <= 60 AND wind_speed BETWEEN 0 AND 75 AND cloud_cover BETWEEN 0 AND 100"""
+        WHERE abs(temp_dry) <= 60 AND wind_speed BETWEEN 0 AND 75
+            AND cloud_cover BETWEEN 0 AND 100"""
     assert_same_rows(result.drop("regime"), run_sql(data_dir, hours))
 
     points = np.column_stack(result.columns[2:5]) / [3, 3, 30]

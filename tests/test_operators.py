@@ -32,7 +32,9 @@ def many_partitions(spark):
 
 @pytest.mark.parametrize("kind", ["INT", "STRING"])
 def test_a_winning_row_keeps_its_own_nulls(spark, kind):
-    rows = spark.createDataFrame([("k", 1, None), ("k", 2, 5), ("k", 3, None)], "k STRING, n INT, v INT")
+    rows = spark.createDataFrame(
+        [("k", 1, None), ("k", 2, 5), ("k", 3, None)], "k STRING, n INT, v INT"
+    )
     rows = rows.withColumn("v", F.col("v").cast(kind))
     assert_same_rows(first_per_key(rows, ["k"], "n"), [("k", 1, None)])
     assert_same_rows(last_per_key(rows, ["k"], "n"), [("k", 3, None)])
@@ -52,10 +54,14 @@ def test_positions_run_through_all_partitions(spark, many_partitions):
 def test_median_of_a_group_that_spans_partitions(spark, many_partitions):
     draw = random.Random(1)
     sizes = {"one": 1, "two": 2, "odd": 7, "hot": 3000, "flat": 1001}
-    values = {k: [4.0 if k == "flat" else draw.random() for _ in range(n)] for k, n in sizes.items()}
+    values = {
+        k: [4.0 if k == "flat" else draw.random() for _ in range(n)] for k, n in sizes.items()
+    }
     rows = [(key, value, n) for key in values for n, value in enumerate(values[key])]
 
-    medians = exact_median(spark.createDataFrame(rows, "k STRING, v DOUBLE, n INT"), ["k"], "v", "n")
+    medians = exact_median(
+        spark.createDataFrame(rows, "k STRING, v DOUBLE, n INT"), ["k"], "v", "n"
+    )
 
     assert_same_rows(medians, [(key, statistics.median(group)) for key, group in values.items()])
 
@@ -75,7 +81,9 @@ def test_neighbours_are_found_across_empty_slices(spark):
 def test_merged_intervals_equal_a_single_sweep(spark, gap):
     draw = random.Random(gap)
     starts = [(draw.randrange(8), draw.randrange(-600, 600) * 5) for _ in range(400)]
-    spans = sorted((key, start, start + draw.choice([0, 5, 5, 30, 60, 400])) for key, start in starts)
+    spans = sorted(
+        (key, start, start + draw.choice([0, 5, 5, 30, 60, 400])) for key, start in starts
+    )
     rows = [(key, EPOCH + start * MINUTE, EPOCH + end * MINUTE, 1) for key, start, end in spans]
     intervals = spark.createDataFrame(rows, "k INT, start TIMESTAMP, end TIMESTAMP, n INT")
 
@@ -123,7 +131,9 @@ def test_least_squares_from_sums(spark, design):
     assert rmse == pytest.approx(np.sqrt(np.mean((best - label) ** 2)), abs=1e-5)
 
 
-@pytest.mark.parametrize(("design", "threshold"), [*((d, 20.0) for d in designs()), ("regular", 0.5)])
+@pytest.mark.parametrize(
+    ("design", "threshold"), [*((d, 20.0) for d in designs()), ("regular", 0.5)]
+)
 def test_huber_fit_has_no_gradient_left(spark, design, threshold):
     rows, matrix, label = training_frame(spark, designs()[design])
 

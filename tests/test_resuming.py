@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import add_rows, assert_same_rows, input_table, published
 from wattvane import storage
-from wattvane.jobs import JobOptions, all_jobs
+from wattvane.functions.weather import MEASURES
+from wattvane.jobs import all_jobs
+from wattvane.options import JobOptions
 from wattvane.sources.tables import SCHEMAS
 
 JOBS = all_jobs()
@@ -103,7 +105,7 @@ def iso(time) -> str:
 
 
 def measures(row: dict) -> dict:
-    return {name: row[name] for name in ("temp_dry", "cloud_cover", "humidity", "wind_dir", "wind_speed")}
+    return {name: row[name] for name in MEASURES}
 
 
 def by_key(messages) -> list:
@@ -123,7 +125,9 @@ def test_station_observations_are_published_nested(spark, runs):
             "values": measures(row),
         }
         sent = [value for key, value in messages if key == row["record_key"]]
-        assert record in [{**value, "coordinates": list(map(float, value["coordinates"]))} for value in sent]
+        assert record in [
+            {**value, "coordinates": list(map(float, value["coordinates"]))} for value in sent
+        ]
     reasons = {row.reason for row in spark.read.parquet(f"{output}/rejects").collect()}
     assert reasons == {"unknown_station", "missing_fields"}
 
@@ -185,7 +189,8 @@ def test_the_last_zone_forecast_of_each_key_is_the_final_mean(spark, runs):
         for row in result.to_pylist()
     }
     assert dict(published(spark, output, "zone_forecasts")) == expected
-    assert {line.record_key for line in spark.read.parquet(f"{output}/key_log").collect()} == set(expected)
+    log = spark.read.parquet(f"{output}/key_log").collect()
+    assert {line.record_key for line in log} == set(expected)
 
 
 def test_each_price_is_published_once(spark, runs):
@@ -200,6 +205,14 @@ def test_merging_the_same_price_revisions_again_changes_nothing(spark, awkward_d
     assert_same_rows(JOBS["price_revision_upsert"](spark, awkward_dir, options), first)
 
 
+def test_a_stream_may_start_before_its_first_file(spark, awkward_dir, tmp_path):
+    job, options = JOBS["stream_run_completeness"], JobOptions(output=f"{tmp_path}/out")
+    (tmp_path / "forecast_files.parquet").mkdir()
+    assert job(spark, str(tmp_path), options).collect() == []
+    add_rows(tmp_path, "forecast_files", input_table(awkward_dir, "forecast_files"))
+    assert_same_rows(job(spark, str(tmp_path), options), job(spark, awkward_dir))
+
+
 def test_a_stream_refuses_tables_that_have_no_checkpoint(spark, awkward_dir, tmp_path):
     (tmp_path / "messages" / "batch=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="no checkpoint"):

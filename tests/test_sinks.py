@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tests.wire import ADDRESS_LAYOUT, unframed
 from wattvane import storage
-from wattvane.jobs import JobOptions
+from wattvane.options import JobOptions
 from wattvane.session import concurrently
 from wattvane.sinks.tables import Table, UpsertTable
 from wattvane.streaming.forecasts import forecast_manifest_feed

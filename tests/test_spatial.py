@@ -19,7 +19,8 @@ POINTS = "id INT, lat DOUBLE, lon DOUBLE"
 def distances_km(lat: float, lon: float, others: list[tuple]) -> np.ndarray:
     lats, lons = np.radians([other[1:3] for other in others]).T
     lat, lon = math.radians(lat), math.radians(lon)
-    part = np.sin((lats - lat) / 2) ** 2 + math.cos(lat) * np.cos(lats) * np.sin((lons - lon) / 2) ** 2
+    north, east = np.sin((lats - lat) / 2), np.sin((lons - lon) / 2)
+    part = north**2 + math.cos(lat) * np.cos(lats) * east**2
     return 2 * 6371 * np.arcsin(np.sqrt(part.clip(0, 1)))
 
 

@@ -12,7 +12,8 @@ from typing import Literal, get_args, get_origin
 import pandas as pd
 
 from wattvane.functions.geo import Box
-from wattvane.jobs import JobOptions, all_jobs
+from wattvane.jobs import all_jobs
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.datasets import DATASETS, Dataset
 from wattvane.session import build_session
 from wattvane.sources.grib2 import decode_grib2, decode_with_pygrib
@@ -83,6 +84,7 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
         command.add_argument("--every", help="keep a stream running, e.g. '10 minutes'")
         command.add_argument("--files-per-batch", type=int, help="input files per micro-batch")
         command.add_argument("--brokers", help="Kafka bootstrap servers")
+        command.add_argument("--starting-offsets", choices=("earliest", "latest"))
         command.add_argument("--schema-ids", type=_schema_id, nargs="+", metavar="TOPIC=ID")
         command.add_argument("--credentials", type=Path, help="JSON: query parameters by host")
     for parameter in _own_parameters(function):
@@ -99,6 +101,7 @@ def _job_options(arguments: argparse.Namespace) -> JobOptions:
         every=arguments.every,
         files_per_batch=arguments.files_per_batch,
         brokers=arguments.brokers,
+        starting_offsets=arguments.starting_offsets or DEFAULTS.starting_offsets,
         schema_ids=dict(arguments.schema_ids or ()),
         transport=HttpGet(credentials),
     )

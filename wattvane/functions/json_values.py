@@ -8,6 +8,8 @@ does not fit the schema becomes null without harming its neighbours.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattvane.functions.evaluation import with_columns_once
+
 _END_MARK = "wattvane:end"
 
 
@@ -21,9 +23,8 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     well_formed = F.try_variant_get("_wrapped", "$[1]", "string").eqNullSafe(_END_MARK)
     document = F.when(well_formed, F.try_variant_get("_wrapped", "$[0]", f"STRUCT<{schema}>"))
-    parsed = F.struct(well_formed.alias("well_formed"), document.alias("document"))
-    # A one-row generator keeps later filters from being pushed down, each with its own parse.
-    return rows.withColumn("_wrapped", wrapped).select(*rows.columns, F.inline(F.array(parsed)))
+    parsed = {"well_formed": well_formed, "document": document}
+    return with_columns_once(rows.withColumn("_wrapped", wrapped), parsed).drop("_wrapped")
 
 
 def json_string(value: Column) -> Column:

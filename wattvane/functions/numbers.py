@@ -28,8 +28,8 @@ def floor_div(dividend: Column, divisor: int) -> Column:
 
 def decimal_comma(text: Column) -> Column:
     """Read a number written with a decimal comma or dot as a finite 32-bit float, else null."""
-    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("float")
-    return F.when(text.rlike(_DECIMAL), finite_or_null(number))
+    dotted = F.when(text.rlike(_DECIMAL), F.replace(text, F.lit(","), F.lit(".")))
+    return finite_or_null(dotted.try_cast("float"))
 
 
 def mean_absolute(error: Column) -> Column:

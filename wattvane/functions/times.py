@@ -83,8 +83,8 @@ def hours_in_day(date: Column | str, zone: str) -> Column:
     """The length of a local day: 24 hours, or 23 or 25 when the clocks change."""
 
     def midnight(day: Column | str) -> Column:
-        zero = F.lit(0)
-        return F.make_timestamp(F.year(day), F.month(day), F.day(day), zero, zero, zero, F.lit(zone))
+        time_of_day = [F.lit(0)] * 3
+        return F.make_timestamp(F.year(day), F.month(day), F.day(day), *time_of_day, F.lit(zone))
 
     return elapsed(midnight(date), midnight(F.date_add(date, 1)), HOUR)
 

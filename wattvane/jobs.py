@@ -1,22 +1,23 @@
-"""What all jobs share: their options, their output folder and the list that names them.
+"""What all jobs share: the list that names them, and their output folder.
 
-A job is a function ``(spark, data_dir, options=JobOptions()) -> DataFrame``. It reads the input
-tables in ``data_dir``, stores whatever it is meant to store, and returns its result.
+A job is a function ``(spark, data_dir) -> DataFrame``. It reads the input tables in ``data_dir``,
+stores whatever it is meant to store, and returns its result. Jobs that store or connect to
+something take ``JobOptions`` third, and a job's own parameters are keyword-only.
 """
 
 import importlib
 import logging
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattvane import storage
+from wattvane.options import JobOptions
 from wattvane.sinks.models import ModelStore
 from wattvane.sinks.tables import Table, UpsertTable
 from wattvane.sinks.topics import Topic
-from wattvane.sources.http import HttpGet, Transport
 
 _log = logging.getLogger(__name__)
 
@@ -38,34 +39,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(_JOBS.items()))
 
 
-@dataclass(frozen=True)
-class JobOptions:
-    """How a job that stores or streams is run.
-
-    Attributes:
-        output: The job's own folder for tables, topics and checkpoint. Running again with the same
-            folder resumes. By default each run gets a new one under ``spark.checkpoint.dir``.
-        every: For streams, an interval such as ``"10 minutes"`` at which to look for new data,
-            until stopped. By default a stream takes what is there and ends.
-        files_per_batch: For streams, the most input files in one micro-batch. The files' ages must
-            then follow the order of their rows.
-        brokers: Kafka bootstrap servers. Without them, topics are read from the
-            ``topic_messages`` table and written to Parquet folders.
-        schema_ids: Registered Avro schema ids by topic name. Other topics are published as JSON.
-        transport: How the collecting jobs get a URL, including any credentials.
-    """
-
-    output: str | None = None
-    every: str | None = None
-    files_per_batch: int | None = None
-    brokers: str | None = None
-    schema_ids: Mapping[str, int] = field(default_factory=dict)
-    transport: Transport = field(default_factory=HttpGet)
-
-
-DEFAULTS = JobOptions()
-
-
 class Workspace:
     """The output folder of one job."""
 
@@ -88,7 +61,9 @@ class Workspace:
         """An append-only table."""
         return Table(self.spark, self.path(name), key, prune_by)
 
-    def upsert_table(self, name: str, key: Sequence[str], prune_by: str | None = None) -> UpsertTable:
+    def upsert_table(
+        self, name: str, key: Sequence[str], prune_by: str | None = None
+    ) -> UpsertTable:
         """A table whose rows can be replaced by key."""
         return UpsertTable(self.spark, self.path(name), key, prune_by)
 

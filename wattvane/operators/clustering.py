@@ -2,7 +2,7 @@
 
 MLlib tries one start per fit, and each costs dozens of passes over the data. Here the rows are
 first aggregated onto a coarse lattice, on which many starts are compared at no cost to speak of.
-Only the best is then refined on all rows, which usually takes two passes.
+Only the best is then refined on all rows, which usually takes one pass.
 """
 
 from collections.abc import Sequence
@@ -11,13 +11,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The lattice is refined fourfold per axis while it has fewer cells than this. With d axes it
-# therefore never has more than 4**d times as many, whatever the data.
+# The lattice starts at 16 cells per axis, and is refined fourfold while fewer than this many are
+# occupied. With d axes, at most 5**d times as many are therefore ever collected.
 MIN_LATTICE_CELLS = 256
 MAX_AXES = 4
 
+_MAX_REFINEMENTS = 30
 _STARTS = 24
 
+# A start has settled when a step lowers its cost by less than this share.
+_SETTLED = 1e-4
+
 
 def nearest_centre(axes: Sequence[str], centres: np.ndarray) -> Column:
     """The number of the centre that is nearest to each row; the lowest on a tie."""
@@ -36,7 +40,7 @@ def kmeans_centres(
     """Centres for ``nearest_centre``, fewer than ``k`` only if there are fewer distinct points.
 
     Refining ends when moving each centre to the mean of its rows would relabel at most a share
-    ``tolerance`` of all rows. Each pass is one aggregation, so cache or store ``points``.
+    ``tolerance`` of all rows. Each pass reads the rows twice, so cache or store ``points``.
     """
     if len(axes) > MAX_AXES:
         raise ValueError(f"at most {MAX_AXES} axes are supported")
@@ -47,12 +51,19 @@ def kmeans_centres(
     starts = [_weighted_kmeans(cells[:, 1:], cells[:, 0], k, random) for _ in range(_STARTS)]
     _, centres = min(starts, key=lambda start: start[0])
 
-    previous = None
     for _ in range(max_passes):
-        means, relabelled = _refine(points, axes, centres, previous)
-        if previous is not None and relabelled <= tolerance:
-            return previous
-        previous, centres = (centres if relabelled < np.inf else None), means
+        label = nearest_centre(axes, centres)
+        means = dict(points.groupBy(label).agg(F.array(*map(F.avg, axes))).collect())
+        if unused := set(range(len(centres))) - means.keys():
+            # A centre without rows moves to the point that is served worst.
+            distance = F.array_min(_squared_distances(axes, centres))
+            centres[min(unused)] = points.agg(F.max_by(F.array(*axes), distance)).first()[0]
+            continue
+        moved = np.array([mean for _, mean in sorted(means.items())])
+        relabelled = F.avg((nearest_centre(axes, moved) != label).cast("int"))
+        if points.agg(relabelled).first()[0] <= tolerance:
+            return centres
+        centres = moved
     raise ArithmeticError(f"k-means did not settle in {max_passes} passes")
 
 
@@ -68,16 +79,15 @@ def _lattice(points: DataFrame, axes: Sequence[str]) -> np.ndarray:
     """One row per occupied cell: its number of points, then their mean."""
     extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in axes), F.lit(0.0))
     side = (points.agg(extent).first()[0] or 1.0) / 15
-    while True:
-        cells = (
-            points.groupBy(*(F.rint(F.col(axis) / side - 0.5) for axis in axes))
-            .agg(F.array(extent, F.count("*"), *map(F.avg, axes)).alias("cell"))
-            .select("cell")
-        )
-        cells = np.array(sorted(row.cell for row in cells.collect())).reshape(-1, len(axes) + 2)
-        if len(cells) >= MIN_LATTICE_CELLS or not cells[:, 0].any():
-            return cells[:, 1:]
+    summary = F.array(extent, F.count("*"), *map(F.avg, axes)).alias("summary")
+    for _ in range(_MAX_REFINEMENTS):
+        rows = points.groupBy(*(F.rint(F.col(axis) / side) for axis in axes)).agg(summary).collect()
+        cells = np.array(sorted(row.summary for row in rows)).reshape(-1, len(axes) + 2)
+        only_copies_share_a_cell = not cells[:, 0].any()
+        if len(cells) >= MIN_LATTICE_CELLS or only_copies_share_a_cell:
+            break
         side /= 4
+    return cells[:, 1:]
 
 
 def _weighted_kmeans(
@@ -86,46 +96,19 @@ def _weighted_kmeans(
     """One k-means++ start on the lattice, run until it settles; its cost and centres."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None] - centres) ** 2).sum(axis=2)
+        return sum((axis - at[:, None]) ** 2 for axis, at in zip(cells.T, centres.T))
 
     centres, chances = cells[:0], weights
     while len(centres) < k and chances.any():
         centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
-        chances = weights * distances(centres).min(axis=1)
+        chances = weights * distances(centres).min(axis=0)
 
     cost = np.inf
-    while (lower := weights @ (apart := distances(centres)).min(axis=1)) < cost:
-        cost, shares = lower, np.eye(len(centres))[apart.argmin(axis=1)].T * weights
-        mass = shares.sum(axis=1, keepdims=True)
-        centres = np.divide(shares @ cells, mass, out=centres, where=mass > 0)
-    return cost, centres
-
-
-def _refine(
-    points: DataFrame, axes: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, float]:
-    """The mean of each centre's rows, and the share of rows that ``previous`` labels otherwise.
-
-    A centre without rows moves to the worst-served point instead, and the share is then infinite.
-    """
-    label = nearest_centre(axes, centres)
-    groups = (
-        points.withColumn("label", label)
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("size"),
-            F.count_if(
-                F.lit(False) if previous is None else F.col("label") != nearest_centre(axes, previous)
-            ).alias("relabelled"),
-            F.array(*map(F.avg, axes)).alias("mean"),
-        )
-        .collect()
-    )
-    means = centres.copy()
-    for group in groups:
-        means[group.label] = group.mean
-    if unused := set(range(len(centres))) - {group.label for group in groups}:
-        distance = F.array_min(_squared_distances(axes, centres))
-        means[min(unused)] = points.agg(F.max_by(F.array(*axes), distance)).first()[0]
-        return means, np.inf
-    return means, sum(group.relabelled for group in groups) / sum(group.size for group in groups)
+    while True:
+        apart = distances(centres)
+        before, cost = cost, (weights * apart.min(axis=0)).sum()
+        if cost >= before * (1 - _SETTLED):
+            return cost, centres
+        labels = apart.argmin(axis=0)
+        for label in np.unique(labels):
+            centres[label] = np.average(cells[labels == label], 0, weights[labels == label])

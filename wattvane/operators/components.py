@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
             edges = joined.drop(end).withColumnRenamed("leader", end)
         edges = _proper(edges)
 
-    labels = materialize(edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
+    remainder = edges.coalesce(1)
+    labels = materialize(remainder.mapInArrow(_label_remainder, "node LONG, component LONG"))
     for leaders in reversed(passes):
         joined = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         component = F.coalesce("component", "leader").alias("component")

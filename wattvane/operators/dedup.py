@@ -34,6 +34,7 @@ def _pick(
         # Fixed-width buffers let Spark aggregate by hash; a struct would make it sort.
         winners = rows.groupBy(*key).agg(*(choose(name, *order).alias(name) for name in others))
     else:
+        # Spark sorts fastest if the first column alone tells keys apart, as their hash does.
         winner = choose(F.struct(*others), F.struct(*order)).alias("_winner")
-        winners = rows.groupBy(*key).agg(winner).select(*key, "_winner.*")
+        winners = rows.groupBy(F.xxhash64(*key), *key).agg(winner).select(*key, "_winner.*")
     return winners.select(*rows.columns)

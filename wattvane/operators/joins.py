@@ -1,9 +1,23 @@
-"""Rosters: tables that list every member on every occasion, whether or not it has data."""
+"""Joins whose strategy Spark cannot choose well from its estimates."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.session import spread
+from wattvane.storage import materialize
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare a computed table of narrow rows for a join to a much larger one.
+
+    The rows are stored and counted. They are broadcast if they are few, and otherwise both sides
+    are shuffled. Left to its estimates, Spark may broadcast the other side instead: it takes rows
+    that were unpacked from arrays or JSON to be as small as the file that they came from.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
 def roster(members: DataFrame, occasions: DataFrame) -> DataFrame:

@@ -57,7 +57,10 @@ def nearest(
     while span * FAN_OUT < n_leaves:
         span *= FAN_OUT
     top_boxes = F.sequence(F.lit(0).cast("long"), F.lit(max(n_leaves - 1, 0) // span))
-    places = spread(points.where(is_finite("lat", "lon")).select(*place).distinct(), *place)
+    # Spark does not reuse a partitioning on floating-point columns, but one on their hash serves
+    # the windows of all levels.
+    places = points.where(is_finite("lat", "lon")).select(*place).distinct()
+    places = spread(places.withColumn("place_hash", F.xxhash64(*place)), "place_hash")
     frontier = places.withColumns(unit_vector()).withColumn("link", F.explode(top_boxes))
 
     # The top level is entered by its own box numbers, each lower one by its parents'.
@@ -66,12 +69,12 @@ def nearest(
         boxes = _boxes(leaves, within, span, link_span)
         if n_leaves // span + n_groups <= MAX_BROADCAST_BOXES:
             boxes = F.broadcast(boxes)
-        frontier = _prune(frontier.join(boxes, [*within, "link"]), place, k)
+        frontier = _prune(frontier.join(boxes, [*within, "link"]), ["place_hash", *place], k)
         link_span, span = span, span // FAN_OUT
 
     matches = leaves.select(*within, _box_number(link_span).alias("link"), "match")
     ties = [F.col("match")[name] for name in tie_break]
-    closest_first = Window.partitionBy(*place).orderBy("distance_km", *ties)
+    closest_first = Window.partitionBy("place_hash", *place).orderBy("distance_km", *ties)
     return (
         frontier.join(matches, [*within, "link"])
         .withColumn("distance_km", great_circle_km("lat", "lon", "match.lat", "match.lon"))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Directions in which the scaled features vary less than this count as not varying at all.
 _SINGULAR = 1e-12
 
+# A fit has converged when the next step promises to lower the loss by less than this share.
+_CONVERGED = 1e-13
+
 
 def linear_value(coefficients: Column | Sequence[float], features: Sequence[str]) -> Column:
     """A model's prediction, given its coefficients with the intercept first."""
@@ -23,7 +26,9 @@ def linear_value(coefficients: Column | Sequence[float], features: Sequence[str]
     return sum(terms, start=F.lit(coefficients[0]))
 
 
-def product_sums(features: Sequence[str], label: Column, weight: Column | None = None) -> list[Column]:
+def product_sums(
+    features: Sequence[str], label: Column, weight: Column | None = None
+) -> list[Column]:
     """Aggregates: the sums of all products of two among 1, the features and the label.
 
     The first is the number of rows. Sums of two sets of rows add up to those of their union.
@@ -69,42 +74,57 @@ def fit_huber(
     if n_rows == 0:
         return None
 
-    def evaluate(coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        size = F.abs("residual")
-        loss = F.when(size <= threshold, size * size / 2).otherwise(threshold * (size - threshold / 2))
-        sums = product_sums(features, F.col("residual"), F.col("weight"))
-        # An array literal is data to the generated code, which is therefore compiled only once.
-        sides = (
-            rows.withColumn("model", F.explode(F.lit([coefficients.tolist()])))
-            .withColumn("residual", F.col(label) - linear_value(F.col("model"), features))
-            .withColumn("weight", threshold / F.greatest(size, F.lit(threshold)))
-            .groupBy(size > threshold)
-            .agg(F.sum(loss), F.array(*sums))
-            .collect()
-        )
-        products = np.zeros((2, len(sums)))
-        for is_beyond, _, packed in sides:
-            products[int(is_beyond)] = packed
-        return sum(side[1] for side in sides), *_unpack(products)
-
-    best, caution = np.array([median, *(0.0 for _ in features)]), 1.0
-    loss, within, beyond = evaluate(best)
+    def evaluate(coefficients: np.ndarray) -> _Pass:
+        return _huber_pass(rows, features, label, threshold, coefficients)
+
+    best, caution = evaluate(np.array([median, *(0.0 for _ in features)])), 1.0
     for _ in range(max_passes):
-        system = within + caution * beyond
-        system[:, -1] = within[:, -1] + beyond[:, -1]
+        system = best.within + caution * best.beyond
+        system[:, -1] = best.within[:, -1] + best.beyond[:, -1]
         step = _solve(system[None])[0]
-        if step @ system[:-1, -1] <= 1e-13 * (loss + n_rows * 1e-9):
-            return HuberFit((best + step).tolist(), n_rows, loss / n_rows)
-        trial = evaluate(best + step)
-        if trial[0] < loss:
-            best, caution, (loss, within, beyond) = best + step, caution / 30, trial
+        expected_gain = step @ system[:-1, -1]
+        if expected_gain <= _CONVERGED * best.loss:
+            return HuberFit((best.coefficients + step).tolist(), n_rows, best.loss / n_rows)
+        trial = evaluate(best.coefficients + step)
+        if trial.loss < best.loss:
+            best, caution = trial, caution / 30
         elif caution < 1:
             caution = min(1.0, max(caution * 10, 1e-6))
         else:
-            return HuberFit(best.tolist(), n_rows, loss / n_rows)
+            return HuberFit(best.coefficients.tolist(), n_rows, best.loss / n_rows)
     raise ArithmeticError(f"the Huber fit did not converge in {max_passes} passes")
 
 
+class _Pass(NamedTuple):
+    """A model's loss, and its weighted product sums on either side of the threshold."""
+
+    coefficients: np.ndarray
+    loss: float
+    within: np.ndarray
+    beyond: np.ndarray
+
+
+def _huber_pass(
+    rows: DataFrame, features: Sequence[str], label: str, threshold: float, coefficients: np.ndarray
+) -> _Pass:
+    size = F.abs("residual")
+    capped = F.least(size, F.lit(threshold))
+    sums = product_sums(features, F.col("residual"), F.col("weight"))
+    # As a column, the model is data to the generated code, which is therefore compiled only once.
+    sides = (
+        rows.withColumn("model", F.explode(F.lit([coefficients.tolist()])))
+        .withColumn("residual", F.col(label) - linear_value(F.col("model"), features))
+        .withColumn("weight", threshold / F.greatest(size, F.lit(threshold)))
+        .groupBy((size > threshold).alias("is_beyond"))
+        .agg(F.sum(capped * (size - capped / 2)).alias("loss"), F.array(sums).alias("sums"))
+        .collect()
+    )
+    packed = np.zeros((2, len(sums)))
+    for side in sides:
+        packed[int(side.is_beyond)] = side.sums
+    return _Pass(coefficients, sum(side.loss for side in sides), *_unpack(packed))
+
+
 def _unpack(packed: np.ndarray) -> np.ndarray:
     """Symmetric matrices from rows that hold their upper triangles."""
     size = int(np.sqrt(2 * packed.shape[1]))
@@ -119,5 +139,6 @@ def _solve(products: np.ndarray) -> np.ndarray:
     gram, moments = products[:, :-1, :-1], products[:, :-1, -1]
     norms = np.sqrt(np.diagonal(gram, axis1=1, axis2=2))
     scale = np.divide(1, norms, out=np.zeros_like(norms), where=norms > 0)
-    inverse = np.linalg.pinv(gram * scale[:, :, None] * scale[:, None, :], _SINGULAR, hermitian=True)
+    scaled = gram * scale[:, :, None] * scale[:, None, :]
+    inverse = np.linalg.pinv(scaled, _SINGULAR, hermitian=True)
     return scale * np.einsum("gij,gj->gi", inverse, scale * moments)

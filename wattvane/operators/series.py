@@ -7,11 +7,13 @@ from one slice to another.
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattvane.functions.times import MICROSECOND, period_number, shift
+from wattvane.functions.times import micros, period_number, shift
 
 
 def with_neighbours(
@@ -23,7 +25,9 @@ def with_neighbours(
     ``width``, the length of a slice, only sets how the work is divided.
     """
     carried = [time, *values]
-    sliced = rows.withColumn("slice", period_number(time, width))
+    # The join below implies this filter. With it on both branches, they share the input's shuffle.
+    complete = reduce(and_, (F.col(name).isNotNull() for name in (*key, "slice")))
+    sliced = rows.withColumn("slice", period_number(time, width)).where(complete)
     ends = sliced.groupBy(*key, "slice").agg(
         F.struct(*(F.min_by(name, time).alias(name) for name in carried)).alias("head"),
         F.struct(*(F.max_by(name, time).alias(name) for name in carried)).alias("tail"),
@@ -36,7 +40,7 @@ def with_neighbours(
         F.lead("head").over(across).alias("next"),
     )
     inside = Window.partitionBy(*key, "slice").orderBy(time)
-    return sliced.join(seams, [*key, "slice"]).select(
+    return sliced.join(seams.hint("merge"), [*key, "slice"]).select(
         *rows.columns,
         F.coalesce(F.lag(F.struct(*carried)).over(inside), "previous").alias("previous"),
         F.coalesce(F.lead(F.struct(*carried)).over(inside), "next").alias("next"),
@@ -54,6 +58,56 @@ def with_lookback(rows: DataFrame, time: str, reach: timedelta, width: timedelta
     return rows.withColumn("slice", F.explode(slices)).withColumn("borrowed", F.col("slice") != own)
 
 
+def with_trailing_statistics(
+    rows: DataFrame, key: Sequence[str], time: str, value: str, span: timedelta, lag: timedelta
+) -> DataFrame:
+    """Add the struct ``trailing``, which describes the values in ``[time - span, time)``.
+
+    It has their ``count``, ``mean`` and sample ``stddev``, and the value ``lagged`` by exactly
+    ``lag``, which must be at most the span. Times must be distinct within a series.
+
+    Spark aggregates a sliding frame afresh for every row. With slices as long as the span, a frame
+    is the end of one slice and the start of the next, so two running aggregates do instead. Their
+    moments are pooled as in Chan, Golub and LeVeque (1979).
+    """
+    in_slice = Window.partitionBy(*key, "slice")
+    instant, borrowed = F.unix_micros(time), F.col("borrowed")
+    phase = F.pmod(instant, F.lit(micros(span)))
+
+    def running(part: Column, *order: Column) -> Column:
+        before = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
+        values = F.when(part, F.col(value))
+        return F.struct(*(of(values).over(before).alias(name) for name, of in moments.items()))
+
+    halves = (
+        with_lookback(rows, time, reach=span, width=span)
+        .withColumn("phase", phase)
+        .withColumns(
+            {
+                "old": running(borrowed, F.desc("phase"), borrowed.desc()),
+                "new": running(~borrowed, F.asc("phase")),
+                "lagged": F.max(value).over(
+                    in_slice.orderBy(instant).rangeBetween(-micros(lag), -micros(lag))
+                ),
+            }
+        )
+        .where(~borrowed)
+    )
+    old, new = F.col("old"), F.col("new")
+    count, step = old["n"] + new["n"], new["mean"] - old["mean"]
+    share = F.try_divide(new["n"], count)
+    between_halves = old["n"] * share * step * step
+    squares = (old["n"] * old["variance"], new["n"] * new["variance"], between_halves)
+    trailing = F.struct(
+        count.alias("count"),
+        F.coalesce(old["mean"] + share * step, old["mean"], new["mean"]).alias("mean"),
+        F.when(count > 1, F.sqrt(sum(map(F.zeroifnull, squares)) / (count - 1))).alias("stddev"),
+        "lagged",
+    )
+    return halves.select(*rows.columns, trailing.alias("trailing"))
+
+
 def merge_intervals(
     intervals: DataFrame,
     key: Sequence[str],
@@ -81,19 +135,11 @@ def merge_intervals(
             )
         )
 
-    pieces = merged(intervals.withColumn("slice", period_number("start", width)))
-
-    # At most one piece per slice reaches beyond it. Those, and the pieces that they reach in
-    # later slices, meet in a common pass; all others stay where they are.
-    before = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    overhangs = (
-        pieces.groupBy(*key, "slice")
-        .agg(F.max("end").alias("end"))
-        .select(*key, "slice", shift(F.max("end").over(before), max_gap).alias("overhang"))
-    )
-    reaches_on = period_number(shift("end", max_gap + MICROSECOND), width) > F.col("slice")
-    at_seam = reaches_on | (F.col("start") <= F.col("overhang"))
-    regrouped = pieces.join(overhangs, [*key, "slice"]).withColumn(
-        "slice", F.when(at_seam, None).otherwise(F.col("slice"))
-    )
+    # An interval is copied, without its totals, into each later slice that it reaches. After a pass
+    # per slice, the at most two pieces per slice that cross a seam meet in a common second pass.
+    first, last = period_number("start", width), period_number(shift("end", max_gap), width)
+    copies = intervals.withColumn("slice", F.explode(F.sequence(first, last)))
+    own_totals = {name: F.when(F.col("slice") == first, F.col(name)) for name in totals}
+    pieces = merged(copies.withColumns(own_totals))
+    regrouped = pieces.withColumn("slice", F.when(first == last, F.col("slice")))
     return merged(regrouped).select(*key, "start", "end", *totals)

@@ -23,9 +23,10 @@ from wattvane.functions.times import (
     iso_seconds,
     parse_iso_time,
 )
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.ranking import with_position
-from wattvane.plans.forecasts.catalogue import judge_listings, released_files, releases
+from wattvane.options import DEFAULTS, JobOptions
+from wattvane.plans.forecasts.catalogue import RUN, judge_listings, released_files, releases
 from wattvane.plans.forecasts.files import FILES_FOLDER
 from wattvane.plans.forecasts.grids import LAYERS
 from wattvane.plans.forecasts.runs import runs_to_fetch
@@ -50,9 +51,10 @@ def collect_observation_poll(
 ) -> DataFrame:
     """Ask for the latest value of every measure at every station, into ``observation_replies``."""
     requests = poll_requests(read_table(spark, data_dir, "stations").select("station_id"))
-    replies = fetch(requests.withColumn("url", _url(endpoint, F.col("query_text"))), options.transport)
-    replies = replies.withColumn("polled_at", floor_time(_time(now), TEN_MINUTES))
-    return _record(_with_body(replies), data_dir, "observation_replies", ["url"])
+    polled_at, url = floor_time(_time(now), TEN_MINUTES), _url(endpoint, F.col("query_text"))
+    requests = requests.withColumns({"polled_at": polled_at, "url": url})
+    replies = _with_body(fetch(requests, options.transport))
+    return _record(replies, data_dir, "observation_replies", ["url"])
 
 
 @job
@@ -66,7 +68,8 @@ def collect_observation_archives(
     now: datetime | None = None,
 ) -> DataFrame:
     """Download the named ZIP archives of past observations, into ``observation_archives``."""
-    requests = spark.createDataFrame([(n, f"{endpoint}/{n}") for n in names], ["archive_name", "url"])
+    addresses = [(name, f"{endpoint}/{name}") for name in set(names)]
+    requests = spark.createDataFrame(addresses, "archive_name STRING, url STRING")
     replies = fetch(requests, options.transport, in_flight=1).withColumns(
         {"zip_bytes": F.col("content"), "fetched_at": _time(now)}
     )
@@ -92,11 +95,11 @@ def collect_forecast_listings(
     released = judge_listings(_stored(spark, data_dir, "forecast_listings")).where(releases())
     latest = released.groupBy("model_domain").agg(F.max("model_run").alias("latest_run"))
     followed = spark.createDataFrame([(domain,) for domain in domains], ["model_domain"])
-    runs = runs_to_fetch(latest.join(followed, "model_domain"), followed, _time(now))
+    runs = runs_to_fetch(latest.join(followed, "model_domain", "left_semi"), followed, _time(now))
     query = F.format_string(f"modelRun=%s&bbox={','.join(map(str, box))}", iso_seconds("model_run"))
     url = F.replace(_url(endpoint, query), F.lit("{domain}"), F.col("model_domain"))
     replies = fetch(runs.withColumns({"url": url, "requested_at": _time(now)}), options.transport)
-    return _record(_with_body(replies), data_dir, "forecast_listings", ["model_run", "model_domain"])
+    return _record(_with_body(replies), data_dir, "forecast_listings", list(RUN))
 
 
 @job
@@ -124,7 +127,7 @@ def collect_forecast_files(
     downloads = storage.materialize(download_files(due, folder, options.transport))
     grids = decode_files(downloads.where(is_ok()), folder, decoder, set(LAYERS.values()), box)
     final_status = F.when(F.col("outcome") != "failed", F.col("http_status"))
-    files = due.join(downloads, "file_name").join(grids, "file_name", "left")
+    files = due.join(downloads, "file_name").join(grids.hint("merge"), "stored_name", "left")
     files = files.withColumns({"http_status": final_status, "fetched_at": _time(now)})
     return _record(files, data_dir, "forecast_files", ["model_run", "file_name"])
 
@@ -146,11 +149,8 @@ def collect_market_pages(
     Every week of the history is a fetch of its own, so a backfill spreads over the cluster. The
     service applies the dataset's filter, and sorts by its first field, newest first.
     """
-    source_of = {field.column: field.source for field in dataset.fields}
-    selection = {
-        "filter": json.dumps({source_of[column]: values for column, values in dataset.keep.items()}),
-        "sort": f"{dataset.fields[0].source} desc",
-    }
+    wanted = {f.source: dataset.keep[f.column] for f in dataset.fields if f.column in dataset.keep}
+    selection = {"filter": json.dumps(wanted), "sort": f"{dataset.fields[0].source} desc"}
     bounds = map(iso_minutes, ("window_start", "window_end"))
     query = F.format_string("start=%s&end=%s&%s", *bounds, F.lit(urlencode(selection)))
     first_fetch_id = _next_id(_stored(spark, data_dir, "market_pages"), "fetch_id")
@@ -189,7 +189,7 @@ def _next_id(stored: DataFrame, column: str) -> int:
 
 
 def _record(replies: DataFrame, data_dir: str, name: str, request: list[str]) -> DataFrame:
-    """Append replies to an input table, numbered on from its last id in the order of ``request``."""
+    """Append replies to an input table, with new ids in the order of the key ``request``."""
     spark = replies.sparkSession
     id_column, *columns = table_schema(name).names
     # Stored first, because numbering reads its input twice and requests must be made only once.

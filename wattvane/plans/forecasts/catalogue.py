@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from wattvane.functions.json_values import json_integer, with_document
 from wattvane.functions.model_runs import FILES_PER_RUN, RUN_INTERVAL
 from wattvane.functions.times import shift
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
 from wattvane.operators.validation import missing_fields
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.http import body_if_ok
 from wattvane.sources.tables import read_table
 
@@ -64,9 +65,10 @@ def listed_features(listings: DataFrame) -> DataFrame:
         "valid_time": F.col("feature.properties.datetime"),
         "run_text": F.col("feature.properties.modelRun"),
     }
+    features = F.posexplode("document.features").alias("feature_pos", "feature")
     return (
         with_document(listings, body_if_ok(), _FEATURES)
-        .select(*RUN, "listing_id", F.posexplode("document.features").alias("feature_pos", "feature"))
+        .select(*RUN, "listing_id", features)
         .withColumns({**fields, "missing_fields": missing_fields(fields)})
         .drop("feature")
     )

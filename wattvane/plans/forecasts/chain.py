@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.catalogue import RUN, released_files
 from wattvane.plans.forecasts.grids import FORECAST_TIME
 from wattvane.plans.forecasts.sampling import TEMPERATURE_AND_WIND, station_forecasts
@@ -30,7 +31,8 @@ def forecast_catalog_to_zones(
 
     files = read_table(spark, data_dir, "forecast_files")
     files = files.join(released.read(), "file_name", "left_semi")
-    samples = station_forecasts(files, read_table(spark, data_dir, "stations"), TEMPERATURE_AND_WIND)
+    stations = read_table(spark, data_dir, "stations")
+    samples = station_forecasts(files, stations, TEMPERATURE_AND_WIND)
     if by_station.batches():
         unstored = samples.join(by_station.read(), [*by_station.key, "download_id"], "left_anti")
         samples = unstored.select(*samples.columns)

@@ -1,4 +1,4 @@
-"""Bookkeeping of forecast downloads: what is due, what came of each, and what is unaccounted for."""
+"""Bookkeeping of forecast downloads: what is due, what came of each, and what is missing."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from wattvane.functions.geo import Box
 from wattvane.functions.text import record_key, utf8_text
 from wattvane.functions.times import iso_seconds
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.catalogue import RUN, listed_features
 from wattvane.plans.forecasts.grids import LAYERS, has_layers
 from wattvane.plans.topics.formats import FORECAST_URLS
@@ -17,7 +18,7 @@ from wattvane.sources.topics import read_messages
 
 
 def download_outcomes(files: DataFrame) -> DataFrame:
-    """Judge each download alone: ``failed``, ``expired``, ``empty``, ``incomplete`` or ``usable``."""
+    """Judge each download on its own, as failed, expired, empty, incomplete or usable."""
     present = F.array_intersect(F.lit(list(LAYERS.values())), "layers.layer_name")
     outcome = (
         F.when(F.col("http_status").isNull(), "failed")
@@ -50,7 +51,8 @@ def forecast_download_audit(
     audited = outcomes.join(firsts, "file_name", "left").withColumn(
         "outcome", F.when(repeated, "repeated").otherwise(F.col("outcome"))
     )
-    log = Workspace(spark, "forecast_download_audit", options).table("download_log", ["download_id"])
+    work = Workspace(spark, "forecast_download_audit", options)
+    log = work.table("download_log", ["download_id"])
     log.insert_new(audited.select(*outcomes.columns))
     return log.read()
 
@@ -68,7 +70,7 @@ def forecast_download_queue(
     files = read_table(spark, data_dir, "forecast_files")
     answered = files.where(F.col("http_status").isNotNull()).select("file_name").distinct()
     waiting = (
-        read_messages(spark, data_dir, FORECAST_URLS.topic, options.brokers)
+        read_messages(spark, data_dir, options, FORECAST_URLS.topic)
         .withColumn("file_name", utf8_text("msg_key"))
         .where(F.col("file_name").isNotNull())
         .select("file_name", *arrival, FORECAST_URLS.decode("msg_value").alias("record"))

@@ -23,11 +23,14 @@ def download_listed_files(listings: DataFrame, work: Workspace) -> DataFrame:
     addresses = listed_features(listings).select("file_name", "url", "listing_id", "feature_pos")
     wanted = last_per_key(addresses.dropna(), ["file_name"], "listing_id", "feature_pos")
     if log.batches():
-        wanted = wanted.join(log.read().where(F.col("outcome") == "expired"), "file_name", "left_anti")
+        expired = log.read().where(F.col("outcome") == "expired")
+        wanted = wanted.join(expired, "file_name", "left_anti")
     return log.append(download_files(wanted, work.path(FILES_FOLDER), work.options.transport))
 
 
-def grib_folder_cells(spark: SparkSession, folder: str, decoder: Decoder = decode_grib2) -> DataFrame:
+def grib_folder_cells(
+    spark: SparkSession, folder: str, decoder: Decoder = decode_grib2
+) -> DataFrame:
     """Read a folder of GRIB files as one row per file, layer and cell.
 
     A file without cells keeps one row, which names the ``problem`` if it could not be decoded.
@@ -35,6 +38,5 @@ def grib_folder_cells(spark: SparkSession, folder: str, decoder: Decoder = decod
     files = decode_files(list_files(spark, folder), folder, decoder)
     layers = files.select("*", F.posexplode_outer("layers").alias("layer_pos", "layer"))
     cells = explode_cells(layers, {"cell_value": F.col("layer.cell_values")}, keep_empty=True)
-    return cells.select(
-        "file_name", "layer_pos", "layer.layer_name", "cell_pos", "lat", "lon", "cell_value", "problem"
-    )
+    layer, cell = ("layer_pos", "layer.layer_name"), ("cell_pos", "lat", "lon", "cell_value")
+    return cells.select(F.col("stored_name").alias("file_name"), *layer, *cell, "problem")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from wattvane.functions.geo import FORECAST_BOX, Box
 from wattvane.functions.numbers import is_finite
 from wattvane.functions.weather import kelvin_to_celsius
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
+from wattvane.operators.joins import as_lookup
 from wattvane.operators.nearest import nearest
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.http import is_ok
 from wattvane.sources.tables import read_table
 
@@ -82,7 +84,8 @@ def grid_box_cells(
     table = Workspace(spark, "grid_box_cells", options).table("cells")
     files = read_table(spark, data_dir, "forecast_files").where(is_ok())
     if table.batches():
-        files = files.join(table.read().select("download_id").distinct(), "download_id", "left_anti")
+        stored = table.read().select("download_id").distinct()
+        files = files.join(stored, "download_id", "left_anti")
     layers = files.withColumn("layer", F.explode(F.array(*map(first_layer, LAYERS.values()))))
     layers = layers.where(F.col("layer").isNotNull()).select("*", "layer.layer_name")
     cells = explode_cells(layers, {"cell_value": F.col("layer.cell_values")}).where(box.contains())
@@ -125,9 +128,10 @@ def municipality_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "forecast_files")
     municipalities = read_table(spark, data_dir, "municipalities")
     owners = nearest(grid_cells(files), municipalities, tie_break=["municipality"])
+    owners = owners.select("lat", "lon", "match.municipality", "match.energy_grid")
     return (
         cell_forecasts(files, ["temperature", "wind_speed"])
-        .join(owners.select("lat", "lon", "match.municipality", "match.energy_grid"), ["lat", "lon"])
+        .join(as_lookup(owners), ["lat", "lon"])
         .groupBy("municipality", *FORECAST_TIME, "energy_grid")
         .agg(
             F.count("*").alias("n_cells"),

@@ -16,7 +16,8 @@ from wattvane.functions.model_runs import (
 )
 from wattvane.functions.text import utf8_text
 from wattvane.functions.times import shift
-from wattvane.jobs import DEFAULTS, JobOptions, job
+from wattvane.jobs import job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.topics.formats import FORECAST_URLS
 from wattvane.sources.tables import read_table
 from wattvane.sources.topics import keyed_messages, read_messages
@@ -59,12 +60,14 @@ def runs_to_fetch(latest: DataFrame, domains: DataFrame, now: Column) -> DataFra
 
 
 @job
-def latest_model_run(spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS) -> DataFrame:
+def latest_model_run(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
     """Find each domain's latest published run from the file names on the address topic.
 
     Keys that are no file name are skipped, and the order of publishing plays no role.
     """
-    messages = keyed_messages(read_messages(spark, data_dir, FORECAST_URLS.topic, options.brokers))
+    messages = keyed_messages(read_messages(spark, data_dir, options, FORECAST_URLS.topic))
     return latest_runs(messages.select(utf8_text("msg_key").alias("file_name")))
 
 

@@ -29,8 +29,9 @@ def _pairs(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataF
         )
         for name in measures
     )
+    # Both sides grow with the history, and far beyond the size of their files: no broadcast.
     return (
-        forecasts.join(readings, ["station_id", "valid_time"])
+        forecasts.join(readings.hint("merge"), ["station_id", "valid_time"])
         .select("station_id", "energy_grid", *FORECAST_TIME, F.inline(F.array(*per_measure)))
         .where(F.col("reading").isNotNull())
         .withColumn("error", F.col("forecast") - F.col("reading"))

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvane.functions.evaluation import with_columns_once
 from wattvane.functions.json_values import with_document
 from wattvane.functions.times import (
     DAY,
@@ -40,16 +41,17 @@ def request_windows(series: DataFrame, now: Column, history: timedelta = HISTORY
     number = F.col("window_no")
     is_tail = number == tail_number(history)
     numbers = F.explode(F.sequence(F.lit(0), F.lit(tail_number(history))))
+    end = F.when(is_tail, now).otherwise(shift(now, -WINDOW, number))
+    start = F.when(is_tail, shift(end, -TAIL)).otherwise(shift(end, -WINDOW))
     return series.withColumn("window_no", numbers).withColumns(
-        {
-            "window_start": F.when(is_tail, shift(now, -TAIL)).otherwise(shift(now, -WINDOW, number + 1)),
-            "window_end": F.when(is_tail, now).otherwise(shift(now, -WINDOW, number)),
-        }
+        {"window_start": start, "window_end": end}
     )
 
 
 @job
-def backfill_windows(spark: SparkSession, data_dir: str, *, history: timedelta = HISTORY) -> DataFrame:
+def backfill_windows(
+    spark: SparkSession, data_dir: str, *, history: timedelta = HISTORY
+) -> DataFrame:
     """Plan each area's backfill, and count the hours that each window already has in the store.
 
     Windows run back from the minute in which the last price was received.
@@ -62,7 +64,8 @@ def backfill_windows(spark: SparkSession, data_dir: str, *, history: timedelta =
     week = elapsed(shift(time, MICROSECOND), now, WINDOW).cast("int")
     with_tail = F.when(time >= shift(now, -TAIL), F.array(week, F.lit(tail_number(history))))
     stored = (
-        prices.select("price_area", parse_iso_time(F.col("hour_utc")).alias("time"))
+        with_columns_once(prices, {"time": parse_iso_time(F.col("hour_utc"))})
+        .select("price_area", "time")
         .distinct()
         .where((time < now) & (week < tail_number(history)))
         .select("price_area", F.explode(with_tail.otherwise(F.array(week))).alias("window_no"))
@@ -105,7 +108,8 @@ def paged_window_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     It is ``complete`` at a short page. If it stops at a page that ``failed`` or is ``missing``,
     its window has to be fetched again. A retried page replaces the earlier reply.
     """
-    pages = with_document(read_table(spark, data_dir, "market_pages"), body_if_ok(), "records ARRAY<VARIANT>")
+    pages = read_table(spark, data_dir, "market_pages")
+    pages = with_document(pages, body_if_ok(), "records ARRAY<VARIANT>")
     n_records = F.when(F.col("page_limit") > 0, F.array_size("document.records")).alias("n_records")
     pages = pages.select("fetch_id", "page_offset", "page_id", "page_limit", n_records)
     walks = materialize(_single_steps(last_per_key(pages, ["fetch_id", "page_offset"], "page_id")))
@@ -141,11 +145,12 @@ def _single_steps(pages: DataFrame) -> DataFrame:
 def _doubled(walks: DataFrame) -> DataFrame:
     """Extend each unfinished walk by the walk that begins where it stops."""
     same_fetch = F.col("walk.fetch_id") == F.col("rest.fetch_id")
-    goes_on = F.col("walk.outcome").isNull() & (F.col("walk.stop_offset") == F.col("rest.page_offset"))
+    adjoins = F.col("walk.stop_offset") == F.col("rest.page_offset")
+    unfinished = F.col("walk.outcome").isNull()
     dead_end = F.when(F.col("rest.page_offset").isNull(), "missing")
     return (
         walks.alias("walk")
-        .join(walks.alias("rest"), same_fetch & goes_on, "left")
+        .join(walks.alias("rest"), same_fetch & adjoins & unfinished, "left")
         .select(
             "walk.fetch_id",
             "walk.page_offset",

@@ -50,6 +50,7 @@ class Dataset:
 
 
 MAIN_AREAS = ("DK1", "DK2")
+PRICE_AMOUNTS = ("spot_price_dkk", "spot_price_eur")
 
 PRICES = Dataset(
     name="prices",

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.text import record_key
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.datasets import DATASETS, PRICES, PRODUCTION, Dataset
 from wattvane.plans.market.records import ARRIVAL, invalid_records, is_kept, is_valid, page_records
 from wattvane.session import cached, concurrently
@@ -29,25 +30,32 @@ def load_dataset(
     table = work.table(dataset.name, unique_by, prune_by=unique_by[0])
     rejects = work.table(f"{dataset.name}_rejects", ARRIVAL)
     bad_pages = work.table(f"{dataset.name}_bad_pages", ["page_id"])
-    details = (F.col(f.column).cast(f.stored_as) for f in dataset.fields if f.column not in dataset.key)
+    stored_types = {f.column: F.col(f.column).cast(f.stored_as) for f in dataset.fields}
+    details = [column for column in dataset.columns if column not in dataset.key]
     with cached(page_records(pages, dataset)) as records:
-        accepted = records.where(is_valid(dataset) & is_kept(dataset)).select(
-            *dataset.key, record_key(*dataset.key).alias("record_key"), *details, *ARRIVAL
+        accepted = (
+            records.where(is_valid(dataset) & is_kept(dataset))
+            .withColumns(stored_types)
+            .select(*dataset.key, record_key(*dataset.key).alias("record_key"), *details, *ARRIVAL)
         )
-        table.insert_new(first_per_key(accepted, unique_by, *ARRIVAL))
+        unreadable = records.select("page_id", "fetch_id", "page_problem").dropna()
         concurrently(
             work.spark,
+            lambda: table.insert_new(first_per_key(accepted, unique_by, *ARRIVAL)),
             lambda: rejects.insert_new(invalid_records(records, dataset)),
-            lambda: bad_pages.insert_new(records.select("page_id", "fetch_id", "page_problem").dropna()),
+            lambda: bad_pages.insert_new(unreadable),
         )
     return table.read()
 
 
 @job
-def spot_price_ingest(spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS) -> DataFrame:
+def spot_price_ingest(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
     """Load the hourly spot prices of the two main areas; later revisions are ignored."""
     work = Workspace(spark, "spot_price_ingest", options)
-    return load_dataset(read_table(spark, data_dir, "market_pages"), PRICES, work).drop(*ARRIVAL)
+    pages = read_table(spark, data_dir, "market_pages")
+    return load_dataset(pages, PRICES, work).drop(*ARRIVAL)
 
 
 @job
@@ -56,7 +64,8 @@ def production_forecast_ingest(
 ) -> DataFrame:
     """Load five-minute wind and solar production forecasts; a key's first record wins whole."""
     work = Workspace(spark, "production_forecast_ingest", options)
-    return load_dataset(read_table(spark, data_dir, "market_pages"), PRODUCTION, work).drop(*ARRIVAL)
+    pages = read_table(spark, data_dir, "market_pages")
+    return load_dataset(pages, PRODUCTION, work).drop(*ARRIVAL)
 
 
 @job

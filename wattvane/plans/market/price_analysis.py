@@ -1,21 +1,12 @@
 """Statistics of the hourly price history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.numbers import mean_absolute
-from wattvane.functions.times import (
-    DAY,
-    HOUR,
-    elapsed,
-    hours_in_day,
-    period_number,
-    shift,
-    utc_month,
-    wall_clock,
-)
+from wattvane.functions.times import DAY, HOUR, elapsed, hours_in_day, shift, utc_month, wall_clock
 from wattvane.jobs import job
-from wattvane.operators.series import merge_intervals, with_lookback
+from wattvane.operators.series import merge_intervals, with_trailing_statistics
 from wattvane.plans.market.price_store import hourly_prices
 from wattvane.sources.tables import read_table
 
@@ -90,25 +81,20 @@ def rolling_price_stats(
     A spike lies more than ``max_deviations`` standard deviations from the week's mean; a week with
     fewer than ``min_history`` prices flags nothing.
     """
-    week = 7 * DAY
-    by_hour = Window.partitionBy("price_area", "slice").orderBy("hour")
-    last_week = by_hour.rangeBetween(-week // HOUR, -1)
-    day_before = by_hour.rangeBetween(-DAY // HOUR, -DAY // HOUR)
-    far_off = F.abs(F.col("price") - F.col("week_mean")) > max_deviations * F.col("week_stddev")
-    return (
-        with_lookback(_prices(spark, data_dir), "hour_start", reach=week, width=13 * week)
-        .withColumn("hour", period_number("hour_start", HOUR))
-        .withColumns(
-            {
-                "n_history": F.count("price").over(last_week),
-                "week_mean": F.avg("price").over(last_week),
-                "week_stddev": F.stddev_samp("price").over(last_week),
-                "price_day_before": F.max("price").over(day_before),
-            }
-        )
-        .where(~F.col("borrowed"))
-        .withColumn("is_spike", (F.col("n_history") >= min_history) & far_off.eqNullSafe(True))
-        .drop("slice", "borrowed", "hour")
+    prices = with_trailing_statistics(
+        _prices(spark, data_dir), ["price_area"], "hour_start", "price", span=7 * DAY, lag=DAY
+    )
+    week = F.col("trailing")
+    far_off = F.abs(F.col("price") - week["mean"]) > max_deviations * week["stddev"]
+    return prices.select(
+        "price_area",
+        "hour_start",
+        "price",
+        week["count"].alias("n_history"),
+        week["mean"].alias("week_mean"),
+        week["stddev"].alias("week_stddev"),
+        week["lagged"].alias("price_day_before"),
+        ((week["count"] >= min_history) & far_off.eqNullSafe(True)).alias("is_spike"),
     )
 
 
@@ -142,9 +128,9 @@ def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 5th, 50th and 95th percentile of each area's prices per UTC month.
 
-    Each estimate is one of the month's prices, with a rank off by at most half a percent.
+    Each estimate is one of the month's prices, with a rank off by at most a thousandth.
     """
-    quantiles = F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy=200)
+    quantiles = F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy=1000)
     return (
         _prices(spark, data_dir)
         .groupBy("price_area", utc_month("hour_start").alias("month_start"))

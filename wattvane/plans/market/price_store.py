@@ -9,26 +9,27 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvane.functions.evaluation import with_columns_once
 from wattvane.functions.numbers import is_finite
 from wattvane.functions.text import record_key
 from wattvane.functions.times import DAY, HOUR, floor_time, parse_iso_time
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key, last_per_key
 from wattvane.operators.ranking import with_position
-from wattvane.plans.market.datasets import MAIN_AREAS, PRICES
+from wattvane.options import DEFAULTS, JobOptions
+from wattvane.plans.market.datasets import MAIN_AREAS, PRICE_AMOUNTS, PRICES
 from wattvane.plans.market.records import ARRIVAL, valid_records
 from wattvane.plans.topics.formats import PRICE_RECORDS
 from wattvane.session import concurrently
 from wattvane.sources.tables import read_table
 
-_AMOUNTS = ("spot_price_dkk", "spot_price_eur")
-
 
 def hourly_prices(spot_prices: DataFrame) -> DataFrame:
     """The first finite euro ``price`` received for each area and UTC ``hour_start``."""
+    priced = spot_prices.where(is_finite("spot_price_eur"))
     return (
-        spot_prices.where(is_finite("spot_price_eur"))
-        .withColumn("hour_start", floor_time(parse_iso_time(F.col("hour_utc")), HOUR))
+        with_columns_once(priced, {"time": parse_iso_time(F.col("hour_utc"))})
+        .withColumn("hour_start", floor_time("time", HOUR))
         .where(F.col("hour_start").isNotNull())
         .groupBy("price_area", "hour_start")
         .agg(F.min_by("spot_price_eur", "seq").alias("price"))
@@ -48,12 +49,13 @@ def area_time_filter(
     hour_text = F.col("hour_utc")
     # A readable time begins with its UTC date, so a range on the text can reach the Parquet scan.
     first_day, past_last_day = (f"{t.astimezone(UTC).date()}" for t in (start, end + DAY))
+    nearby = read_table(spark, data_dir, "spot_prices").where(
+        F.col("price_area").isin(*areas) & hour_text.between(first_day, past_last_day)
+    )
     return (
-        read_table(spark, data_dir, "spot_prices")
-        .where(F.col("price_area").isin(*areas) & hour_text.between(first_day, past_last_day))
-        .withColumn("hour_start", parse_iso_time(hour_text))
+        with_columns_once(nearby, {"hour_start": parse_iso_time(hour_text)})
         .where((F.col("hour_start") >= start) & (F.col("hour_start") < end))
-        .select("seq", "hour_start", "hour_dk", "price_area", *_AMOUNTS)
+        .select("seq", "hour_start", "hour_dk", "price_area", *PRICE_AMOUNTS)
     )
 
 
@@ -73,14 +75,16 @@ def sorted_price_pages(spark: SparkSession, data_dir: str, *, page_size: int = 1
 
 
 @job
-def price_table_append(spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS) -> DataFrame:
+def price_table_append(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
     """Append the fetched prices whose hour and area the price table does not hold yet.
 
     The table ``prices`` starts as a copy of the store, and ``origin`` tells its ``stored`` rows
     from the ``fetched`` ones.
     """
     table = Workspace(spark, "price_table_append", options).table("prices", PRICES.key, "hour_utc")
-    columns = (*PRICES.key, "hour_dk", *_AMOUNTS)
+    columns = (*PRICES.key, "hour_dk", *PRICE_AMOUNTS)
     if not table.batches():
         stored = read_table(spark, data_dir, "spot_prices")
         table.append(stored.select(*columns, F.lit("stored").alias("origin")))
@@ -100,21 +104,22 @@ def price_revision_upsert(
     row was ``kept``, ``inserted`` or ``updated``, and ``previous_eur`` what an update replaced.
     """
     table = Workspace(spark, "price_revision_upsert", options).upsert_table("prices", PRICES.key)
-    columns = (*PRICES.key, "hour_dk", *_AMOUNTS)
+    columns = (*PRICES.key, "hour_dk", *PRICE_AMOUNTS)
     if not table.batches():
         stored = last_per_key(read_table(spark, data_dir, "spot_prices"), PRICES.key, "seq")
         untouched = {"previous_eur": F.lit(None).cast("double"), "outcome": F.lit("kept")}
         table.append(stored.select(*columns).withColumns(untouched))
 
     fetched = valid_records(read_table(spark, data_dir, "market_pages"), PRICES)
-    held = table.read().select(*PRICES.key, F.struct(*_AMOUNTS).alias("held"))
+    held = table.read().select(*PRICES.key, F.struct(*PRICE_AMOUNTS).alias("held"))
     outcome = F.when(F.col("held").isNull(), "inserted").when(
-        F.col("held") != F.struct(*_AMOUNTS), "updated"
+        F.col("held") != F.struct(*PRICE_AMOUNTS), "updated"
     )
     table.append(
         last_per_key(fetched, PRICES.key, *ARRIVAL)
         .join(held, list(PRICES.key), "left")
-        .select(*columns, F.col("held.spot_price_eur").alias("previous_eur"), outcome.alias("outcome"))
+        .withColumns({"previous_eur": F.col("held.spot_price_eur"), "outcome": outcome})
+        .select(*columns, "previous_eur", "outcome")
         .where(F.col("outcome").isNotNull())
     )
     return table.read()
@@ -133,7 +138,7 @@ def price_message_encode(
     work = Workspace(spark, "price_message_encode", options)
     outbox, sent = work.table("outbox", ["seq"]), work.table("sent")
     prices = read_table(spark, data_dir, "spot_prices")
-    encodable = is_finite(*(F.col(name).cast("float") for name in _AMOUNTS))
+    encodable = is_finite(*(F.col(name).cast("float") for name in PRICE_AMOUNTS))
     messages = prices.where(encodable).select(
         "seq",
         record_key(*PRICES.key).cast("binary").alias("key"),

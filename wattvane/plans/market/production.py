@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvane.functions.evaluation import with_columns_once
 from wattvane.functions.numbers import mean_absolute, root_mean_square
 from wattvane.functions.times import HOUR, floor_time, parse_iso_time, utc_date
 from wattvane.jobs import job
@@ -27,13 +28,13 @@ _SERIES = ("price_area", "forecast_type")
 def production_steps(pages: DataFrame, *forecasts: str) -> DataFrame:
     """The given forecast columns from the last record of each area, type and ``step_start``."""
     needed = [field for field in PRODUCTION.fields if field.column in (*PRODUCTION.key, *forecasts)]
-    records = (
-        valid_records(pages, replace(PRODUCTION, fields=needed))
-        .withColumn("step_start", parse_iso_time(F.col("minutes5_utc")))
+    records = valid_records(pages, replace(PRODUCTION, fields=needed))
+    steps = (
+        with_columns_once(records, {"step_start": parse_iso_time(F.col("minutes5_utc"))})
         .where(F.col("step_start").isNotNull())
         .drop("minutes5_utc")
     )
-    return last_per_key(records, [*_SERIES, "step_start"], *ARRIVAL).drop(*ARRIVAL)
+    return last_per_key(steps, ["step_start", *_SERIES], *ARRIVAL).drop(*ARRIVAL)
 
 
 @job
@@ -68,11 +69,12 @@ def production_capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
     while prices are low. Steps without a price are left out.
     """
     steps = production_steps(read_table(spark, data_dir, "market_pages"), "forecast_current")
+    prices = hourly_prices(read_table(spark, data_dir, "spot_prices"))
     energy = F.col("forecast_current") / STEPS_PER_HOUR
     return (
         steps.where(F.col("forecast_current").isNotNull())
         .withColumn("hour_start", floor_time("step_start", HOUR))
-        .join(hourly_prices(read_table(spark, data_dir, "spot_prices")), ["price_area", "hour_start"])
+        .join(prices.hint("merge"), ["price_area", "hour_start"])
         .groupBy(*_SERIES, utc_date("step_start").alias("production_date"))
         .agg(
             F.count("*").alias("n_steps"),

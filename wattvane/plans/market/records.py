@@ -6,6 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattvane.functions.evaluation import with_columns_once
 from wattvane.functions.json_values import json_number, json_string, with_document
 from wattvane.operators.validation import missing_fields
 from wattvane.plans.market.datasets import Dataset
@@ -22,24 +23,20 @@ def page_records(pages: DataFrame, dataset: Dataset) -> DataFrame:
     page could not be read; ``record_pos`` is null on the row of a page without records.
     """
     declared = ", ".join(f"`{field.source}` VARIANT" for field in dataset.fields)
-    values = (
-        (json_string if field.stored_as == "string" else json_number)(
-            F.col("record")[field.source]
-        ).alias(field.column)
-        for field in dataset.fields
-    )
+    readers = {"string": json_string, "double": json_number, "float": json_number}
+    values = {f.column: readers[f.stored_as](F.col("record")[f.source]) for f in dataset.fields}
     problem = (
         F.when(F.col("http_status").isNull(), "no_reply")
         .when(~is_ok(), "error_status")
         .when(~F.col("well_formed"), "malformed")
     )
     own_pages = pages.where(F.col("dataset") == dataset.name)
-    return (
+    records = (
         with_document(own_pages, body_if_ok(), f"records ARRAY<STRUCT<{declared}>>")
         .withColumn("page_problem", problem)
         .select("*", F.posexplode_outer("document.records").alias("record_pos", "record"))
-        .select("fetch_id", "page_problem", *ARRIVAL, *values)
     )
+    return with_columns_once(records, values).select("fetch_id", "page_problem", *ARRIVAL, *values)
 
 
 def is_valid(dataset: Dataset) -> Column:
@@ -61,6 +58,6 @@ def valid_records(pages: DataFrame, dataset: Dataset) -> DataFrame:
 def invalid_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     """The records among ``page_records`` that are not valid, each with a ``reason``."""
     lacking = missing_fields({f.source: F.col(f.column) for f in dataset.fields if f.required})
-    return records.where(F.col("record_pos").isNotNull() & ~is_valid(dataset)).select(
-        *ARRIVAL, *dataset.columns, F.concat(F.lit("missing or mistyped: "), lacking).alias("reason")
-    )
+    reason = F.concat(F.lit("missing or mistyped: "), lacking).alias("reason")
+    invalid = records.where(F.col("record_pos").isNotNull() & ~is_valid(dataset))
+    return invalid.select(*ARRIVAL, *dataset.columns, reason)

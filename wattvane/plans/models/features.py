@@ -6,18 +6,22 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvane.functions.evaluation import with_columns_once
 from wattvane.functions.numbers import decimal_comma, finite_or_null
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.tables import read_table
 
 FEATURES = ("temperature", "wind", "sunshine", "rain")
 
 
-def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table with numeric features. What is no finite number is null."""
-    numbers = {name: decimal_comma(F.col(name)) for name in FEATURES}
-    numbers["price"] = finite_or_null(F.col("price"))
-    return read_table(spark, data_dir, "price_training").withColumns(numbers)
+def read_training(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The training table with the features as numbers. What is no finite number is null."""
+    numbers = {name: decimal_comma(F.col(name)) for name in features}
+    training = with_columns_once(read_table(spark, data_dir, "price_training"), numbers)
+    return training.withColumn("price", finite_or_null(F.col("price")))
 
 
 def usable_rows(training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -41,7 +45,7 @@ def training_feature_cleaning(
 ) -> DataFrame:
     """Convert every training row's text to numbers; ``first_bad`` says why a row is unusable.
 
-    Each run also writes the usable rows with their vector, as the next batch of ``feature_vectors``.
+    Each run also writes the usable rows' vectors, as the next batch of ``feature_vectors``.
     """
     training = read_training(spark, data_dir)
     cleaned = training.select("sample_id", *FEATURES, "price", first_bad().alias("first_bad"))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.numbers import mean_absolute, root_mean_square
 from wattvane.functions.times import utc_month
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.operators.joins import as_lookup
 from wattvane.operators.regression import least_squares, linear_value, product_sums
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.models.features import FEATURES, read_training, usable_rows
-from wattvane.storage import materialize
 
 
 @job
@@ -19,13 +20,14 @@ def zone_price_models(
 
     Upserts the coefficients into the table ``zone_models``, where they can be looked up by area.
     """
+    sums = product_sums(FEATURES, F.col("price"))
     coefficients = F.col("fit.coefficients")
     names = ("intercept", *(f"coef_{feature}" for feature in FEATURES))
     models = (
         usable_rows(read_training(spark, data_dir))
         .where(F.col("price_area").isNotNull())
         .groupBy("price_area")
-        .agg(F.count("*").alias("n_rows"), F.array(product_sums(FEATURES, F.col("price"))).alias("sums"))
+        .agg(F.count("*").alias("n_rows"), F.array(sums).alias("sums"))
         .where(F.col("n_rows") >= min_rows)
         .withColumn("fit", least_squares(F.col("sums")))
         .select(
@@ -60,15 +62,14 @@ def price_model_backtest(spark: SparkSession, data_dir: str, *, min_train: int =
         (F.sum("sum_price").over(before) / F.sum("n_rows").over(before)).alias("mean_price"),
         F.array(*(F.sum(F.col("sums")[i]).over(before) for i in range(len(sums)))).alias("sums"),
     )
-    # Stored so that Spark knows how small the models are, and does not shuffle the rows to them.
-    models = materialize(
+    models = (
         histories.where(F.col("n_train") >= min_train)
         .withColumn("coefficients", least_squares(F.col("sums"))["coefficients"])
         .drop("sums")
     )
     error = linear_value(F.col("coefficients"), FEATURES) - F.col("price")
     return (
-        rows.join(models, "month_start")
+        rows.join(as_lookup(models), "month_start")
         .groupBy("month_start", "n_train")
         .agg(
             F.count("*").alias("n_test"),

@@ -8,8 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.regression import fit_huber
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.models.features import (
     FEATURES,
     feature_assembler,
@@ -68,7 +69,9 @@ def train_and_describe(training: DataFrame, work: Workspace, features: Sequence[
 
 
 @job
-def train_price_model(spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS) -> DataFrame:
+def train_price_model(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
     """Fit the price on temperature, wind, sunshine and rain over the whole training table.
 
     Saves the model for other applications, and returns its coefficients as loaded back.

@@ -12,7 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.models.features import FEATURES, feature_assembler, read_training, usable_rows
 from wattvane.plans.models.linear import score
 from wattvane.session import cached
@@ -37,10 +38,9 @@ def fit_nonlinear_model(usable: DataFrame) -> PipelineModel | None:
         return None
 
     day_angle = "2 * pi() * pmod(unix_seconds(hour_start), 86400) / 86400"
-    expansion = {
-        **{f"{wave}_{n}": f"{wave}({n} * {day_angle})" for n in DAILY_HARMONICS for wave in ("sin", "cos")},
-        **{f"wind_above_{i}": f"greatest(wind - {knot}D, 0)" for i, knot in enumerate(knots)},
-    }
+    expansion = {f"wind_above_{i}": f"greatest(wind - {knot}D, 0)" for i, knot in enumerate(knots)}
+    for n in DAILY_HARMONICS:
+        expansion |= {f"{wave}_{n}": f"{wave}({n} * {day_angle})" for wave in ("sin", "cos")}
     added = ", ".join(f"{formula} AS {name}" for name, formula in expansion.items())
     pipeline = Pipeline(
         stages=[

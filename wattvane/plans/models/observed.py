@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.times import HOUR, shift
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.price_store import hourly_prices
 from wattvane.plans.models.linear import train_and_describe
 from wattvane.plans.observations.summaries import zone_hours
@@ -42,8 +43,9 @@ def weather_price_features(
 
     Upserts into the table ``training_rows``, which ``train_and_save`` takes as it is.
     """
-    table = Workspace(spark, "weather_price_features", options).upsert_table("training_rows", _AREA_HOUR)
-    return table.append(_weather_with_price(spark, data_dir).withColumnsRenamed(FEATURE_OF_PARAMETER))
+    work = Workspace(spark, "weather_price_features", options)
+    rows = _weather_with_price(spark, data_dir).withColumnsRenamed(FEATURE_OF_PARAMETER)
+    return work.upsert_table("training_rows", _AREA_HOUR).append(rows)
 
 
 @job
@@ -52,7 +54,8 @@ def observed_weather_price_model(
 ) -> DataFrame:
     """Train and save the linear price model straight from station readings and stored prices."""
     work = Workspace(spark, "observed_weather_price_model", options)
-    return train_and_describe(_weather_with_price(spark, data_dir), work, list(FEATURE_OF_PARAMETER))
+    rows = _weather_with_price(spark, data_dir)
+    return train_and_describe(rows, work, list(FEATURE_OF_PARAMETER))
 
 
 @job
@@ -76,7 +79,8 @@ def weather_price_correlation(
         .where(F.col("value").isNotNull())
     )
     both_vary = (F.min("value") < F.max("value")) & (F.min("price") < F.max("price"))
-    pearson = F.try_divide(F.covar_pop("value", "price"), F.stddev_pop("value") * F.stddev_pop("price"))
+    spreads = F.stddev_pop("value") * F.stddev_pop("price")
+    pearson = F.try_divide(F.covar_pop("value", "price"), spreads)
     return (
         pairs.groupBy("price_area", "parameter_id", "lag_hours")
         .agg(F.count("*").alias("n_pairs"), F.when(both_vary, pearson).alias("correlation"))

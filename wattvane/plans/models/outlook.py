@@ -37,7 +37,8 @@ def forecast_price_asof(
     on_hand = files.where(shift("fetched_at", notice) <= F.col("valid_time"))
     newest = newest_forecasts(point_samples(on_hand, stations, TEMPERATURE_AND_WIND), GRID_POINT)
     newest_run = F.max("model_run").alias("newest_run")
-    zones = zone_means(at_stations(newest, stations), ["valid_time"], TEMPERATURE_AND_WIND, newest_run)
+    samples = at_stations(newest, stations)
+    zones = zone_means(samples, ["valid_time"], TEMPERATURE_AND_WIND, newest_run)
     prices = hourly_prices(read_table(spark, data_dir, "spot_prices")).withColumnsRenamed(
         {"price_area": "energy_grid", "hour_start": "valid_time"}
     )
@@ -51,11 +52,12 @@ def forecast_price_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     Forecasts carry neither sunshine nor rain, so the model is fitted on temperature and wind.
     """
     features = {"temperature": F.col("temp_dry"), "wind": F.col("wind_speed")}
-    training = read_training(spark, data_dir).select(*features, "price")
+    training = read_training(spark, data_dir, list(features)).select(*features, "price")
     with cached(usable_rows(training, list(features))) as usable:
         model = None if usable.isEmpty() else fit_price_model(usable, list(features))
 
     files = read_table(spark, data_dir, "forecast_files")
-    samples = station_forecasts(files, read_table(spark, data_dir, "stations"), TEMPERATURE_AND_WIND)
+    stations = read_table(spark, data_dir, "stations")
+    samples = station_forecasts(files, stations, TEMPERATURE_AND_WIND)
     zones = zone_means(samples, FORECAST_TIME, TEMPERATURE_AND_WIND).drop("n_stations")
     return score(model, zones.withColumns(features)).drop(*features)

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.json_values import json_number, json_string, with_document
 from wattvane.functions.times import parse_iso_time
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import last_per_key
 from wattvane.operators.validation import missing_fields
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.observations.readings import READING_KEY
 from wattvane.session import cached, concurrently
+from wattvane.sinks.tables import UpsertTable
 from wattvane.sources.archives import archive_lines, archive_problems, unpack_archives
 from wattvane.sources.tables import read_table
 
+_VERSION = (*READING_KEY, "reading", "created")
 _LINE_KEY = ("archive_id", "member_name", "line_no")
 _LINE = """properties STRUCT<
     stationId VARIANT, parameterId VARIANT, value VARIANT, observed STRING, created STRING>"""
@@ -37,6 +40,19 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _newer_than_stored(archived: DataFrame, target: UpsertTable) -> DataFrame:
+    """The archived readings that the target lacks or holds an older version of."""
+    held = target.matching(archived, READING_KEY)
+    held = held.select(*READING_KEY, F.col("created").alias("held_created"))
+    is_new, is_newer = F.col("held_created").isNull(), F.col("created") > F.col("held_created")
+    return (
+        last_per_key(archived, READING_KEY, "created", "reading")
+        .join(held, list(READING_KEY), "left")
+        .where(is_new | is_newer)
+        .select(*_VERSION, F.when(is_new, "inserted").otherwise("updated").alias("origin"))
+    )
+
+
 @job
 def history_archive_extract(
     spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
@@ -49,8 +65,11 @@ def history_archive_extract(
     work = Workspace(spark, "history_archive_extract", options)
     lines = work.table("lines", ["archive_id"])
     with cached(unpack_archives(read_table(spark, data_dir, "observation_archives"))) as blocks:
-        lines.insert_new(archive_lines(blocks.where(~F.col("superseded"))))
-        work.table("bad_archives", ["archive_id"]).insert_new(archive_problems(blocks))
+        concurrently(
+            spark,
+            lambda: lines.insert_new(archive_lines(blocks.where(~F.col("superseded")))),
+            lambda: work.table("bad_archives", ["archive_id"]).insert_new(archive_problems(blocks)),
+        )
     return lines.read()
 
 
@@ -65,25 +84,19 @@ def history_observation_merge(
     goes to ``bad_archives`` and ``bad_lines``.
     """
     work = Workspace(spark, "history_observation_merge", options)
-    target = work.upsert_table("observations", READING_KEY)
-    columns = [*READING_KEY, "reading", "created"]
+    target = work.upsert_table("observations", READING_KEY, prune_by="observed")
     if not target.batches():
         stored = last_per_key(read_table(spark, data_dir, "observations"), READING_KEY, "seq")
-        target.append(stored.select(*columns, F.lit("kept").alias("origin")))
+        target.append(stored.select(*_VERSION, F.lit("kept").alias("origin")))
 
     blocks = unpack_archives(read_table(spark, data_dir, "observation_archives"))
     with cached(blocks), cached(parse_archive_lines(archive_lines(blocks))) as lines:
         readable = F.col("missing_fields") == ""
         bad_lines = lines.where(~readable).select(*_LINE_KEY, "missing_fields", "line")
-        newest = last_per_key(lines.where(readable).select(*columns), READING_KEY, "created", "reading")
-        held = target.read().select(*READING_KEY, F.col("created").alias("held_created"))
-        origin = F.when(F.col("held_created").isNull(), "inserted").when(
-            F.col("created") > F.col("held_created"), "updated"
-        )
-        changes = newest.join(held, list(READING_KEY), "left").select(*columns, origin.alias("origin"))
+        changes = _newer_than_stored(lines.where(readable).select(*_VERSION), target)
         concurrently(
             spark,
-            lambda: target.append(changes.where(F.col("origin").isNotNull())),
+            lambda: target.append(changes),
             lambda: work.table("bad_lines", _LINE_KEY).insert_new(bad_lines),
             lambda: work.table("bad_archives", ["archive_id"]).insert_new(archive_problems(blocks)),
         )

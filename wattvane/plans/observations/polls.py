@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.text import record_key
 from wattvane.functions.weather import MEASURES
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.validation import missing_fields
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.observations.replies import reply_features
 from wattvane.sources.tables import read_table
 
@@ -87,5 +88,6 @@ def observation_rejects(
     work = Workspace(spark, "observation_rejects", options)
     quarantine = work.table("quarantine", STATION_POLL, prune_by="polled_at")
     states = fold_states(feature_states(read_table(spark, data_dir, "observation_replies")))
-    quarantine.insert_new(rejected(checked_records(states, read_table(spark, data_dir, "stations"))))
+    checked = checked_records(states, read_table(spark, data_dir, "stations"))
+    quarantine.insert_new(rejected(checked))
     return quarantine.read()

@@ -67,7 +67,8 @@ def neighbour_temperature_check(
         .withColumn("obs_date", utc_date("observed"))
     )
     medians = materialize(exact_median(readings, ["station_id", "obs_date"], "reading", "observed"))
-    links = nearest_others(stations.join(medians, "station_id", "left_semi"), "station_id", neighbours)
+    measuring = stations.join(medians, "station_id", "left_semi")
+    links = nearest_others(measuring, "station_id", neighbours)
     theirs = medians.withColumnsRenamed({"station_id": "neighbour", "median": "their_median"})
     return (
         medians.join(links, "station_id", "left")

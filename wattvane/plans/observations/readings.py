@@ -1,12 +1,12 @@
 """Clean views of the observation table, in which a reading may be repeated or corrected.
 
-A reading's current version is its finite value with the highest ``seq``. Every view reduces by
-the exact time first, which spreads even a station that reports without pause over all tasks.
+A reading's current version is its finite value with the highest ``seq``. Each view is a single
+aggregation by station and time, so even a station that reports without pause spans all tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.functions.numbers import is_finite
@@ -36,11 +36,14 @@ def wide_readings(observations: DataFrame, parameters: Sequence[str]) -> DataFra
     return finite_rows(observations, parameters).groupBy("station_id", "observed").agg(*columns)
 
 
+def newest_version(parameter: str) -> Column:
+    """Aggregate: ``observed``, ``seq`` and ``reading`` of a parameter's last observed reading."""
+    version = F.struct("observed", "seq", "reading")
+    return F.max(F.when(F.col("parameter_id") == parameter, version))
+
+
 def station_hours(observations: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    """One row per station and UTC ``hour_start``, with each parameter's last reading of the hour."""
-    columns = (
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.col("observed"))).alias(name)
-        for name in parameters
-    )
+    """One row per station and UTC ``hour_start``, with each parameter's last reading in it."""
+    columns = (newest_version(name)["reading"].alias(name) for name in parameters)
     hour_start = floor_time("observed", HOUR).alias("hour_start")
-    return wide_readings(observations, parameters).groupBy("station_id", hour_start).agg(*columns)
+    return finite_rows(observations, parameters).groupBy("station_id", hour_start).agg(*columns)

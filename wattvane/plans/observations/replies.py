@@ -9,7 +9,7 @@ from wattvane.functions.numbers import is_finite
 from wattvane.functions.times import parse_iso_time
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import job
-from wattvane.operators.rosters import roster
+from wattvane.operators.joins import roster
 from wattvane.sources.http import body_if_ok
 from wattvane.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def reply_features(replies: DataFrame) -> DataFrame:
 
 
 def poll_requests(stations: DataFrame) -> DataFrame:
-    """Repeat each station row per measure, with the ``query_text`` that asks for its latest value."""
+    """Repeat each row per measure, with the ``query_text`` that asks for its latest value."""
     query = "period=latest&parameterId=%s&stationId=%s"
     return stations.withColumn("parameter_id", F.explode(F.lit(list(MEASURES)))).withColumn(
         "query_text", F.format_string(query, "parameter_id", "station_id")
@@ -83,8 +83,11 @@ def observation_request_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("n_replies") > 0, "failed")
         .otherwise("unsent")
     )
-    return due.join(received, request, "left").select(
-        *request, "query_text", F.zeroifnull("n_replies").alias("n_replies"), outcome.alias("outcome")
+    return due.join(received.hint("merge"), request, "left").select(
+        *request,
+        "query_text",
+        F.zeroifnull("n_replies").alias("n_replies"),
+        outcome.alias("outcome"),
     )
 
 

@@ -21,7 +21,7 @@ from wattvane.functions.times import (
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import job
 from wattvane.operators.series import with_lookback
-from wattvane.plans.observations.readings import finite_rows
+from wattvane.plans.observations.readings import finite_rows, newest_version
 from wattvane.sources.tables import read_table
 
 
@@ -86,13 +86,12 @@ def poll_snapshot_replay(
     A reading is visible from the first poll at which it is both observed and published, until it
     is ``max_age`` old. Each measure takes its visible reading that was observed last.
     """
-    version = F.struct("observed", "seq", "reading")
     arrivals = (
         finite_rows(read_table(spark, data_dir, "observations"), MEASURES)
         .withColumn("seen_at", ceil_time(F.greatest("observed", "created"), TEN_MINUTES))
         .where(F.col("seen_at") < shift("observed", max_age))
         .groupBy("station_id", "seen_at")
-        .agg(*(F.max(F.when(F.col("parameter_id") == m, version)).alias(m) for m in MEASURES))
+        .agg(*(newest_version(name).alias(name) for name in MEASURES))
     )
 
     # The newest reading so far is also the last to expire, so a running maximum is all the state

@@ -9,15 +9,17 @@ from wattvane.functions.numbers import is_finite
 from wattvane.functions.times import utc_date
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import job
+from wattvane.operators.joins import roster
 from wattvane.operators.nearest import nearest
-from wattvane.operators.rosters import roster
 from wattvane.plans.observations.readings import current_readings, station_hours
 from wattvane.plans.zones import with_zone, zone_means
 from wattvane.sources.tables import read_table
 from wattvane.storage import materialize
 
 
-def zone_hours(observations: DataFrame, stations: DataFrame, parameters: Sequence[str]) -> DataFrame:
+def zone_hours(
+    observations: DataFrame, stations: DataFrame, parameters: Sequence[str]
+) -> DataFrame:
     """The mean over each zone's stations of their last reading in each UTC hour."""
     hours = with_zone(station_hours(observations, parameters), stations)
     return zone_means(hours, ["hour_start"], parameters)
@@ -107,7 +109,7 @@ def municipality_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = read_table(spark, data_dir, "stations").select("station_id", "lat", "lon")
     days = station_days(read_table(spark, data_dir, "observations"), ["temp_dry"])
     reporting = materialize(days.join(stations.where(is_finite("lat", "lon")), "station_id"))
-    municipalities = read_table(spark, data_dir, "municipalities").select("municipality", "lat", "lon")
+    municipalities = read_table(spark, data_dir, "municipalities").drop("energy_grid")
     wanted = roster(municipalities, reporting.select("obs_date").distinct())
     chosen = nearest(wanted, reporting, tie_break=["station_id"], within=["obs_date"])
     return municipalities.join(chosen, ["lat", "lon"]).select(

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.geo import FORECAST_BOX, Box
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.nearest import nearest
 from wattvane.operators.proximity import proximity_groups
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.grids import distinct_cells
 from wattvane.sources.tables import read_table
 
@@ -43,11 +44,12 @@ def nearest_grid_cell(
     """
     stations = read_table(spark, data_dir, "stations")
     found = nearest_cells(stations, read_table(spark, data_dir, "forecast_files"), box)
-    is_stored = (F.col("grid_lat") == F.col("match.lat")) & (F.col("grid_lon") == F.col("match.lon"))
+    cell = F.col("match")
+    is_stored = (F.col("grid_lat") == cell["lat"]) & (F.col("grid_lon") == cell["lon"])
     cells = stations.join(found, ["lat", "lon"]).select(
         "station_id",
-        F.col("match.lat").alias("cell_lat"),
-        F.col("match.lon").alias("cell_lon"),
+        cell["lat"].alias("cell_lat"),
+        cell["lon"].alias("cell_lon"),
         "distance_km",
         is_stored.eqNullSafe(True).alias("is_stored"),
     )

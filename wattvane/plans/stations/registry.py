@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.geo import FORECAST_BOX, Box
 from wattvane.functions.weather import MEASURES
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.nearest import nearest
 from wattvane.operators.validation import require_unique
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.grids import distinct_cells
 from wattvane.plans.stations.matching import nearest_cells
 from wattvane.session import concurrently
@@ -88,7 +89,9 @@ def station_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(cells.withColumn("found", F.lit(True)), point, "left")
     )
     grid_point = (
-        F.when(F.col("n_sharing").isNull(), "unset").when(F.col("found"), "found").otherwise("off_grid")
+        F.when(F.col("n_sharing").isNull(), "unset")
+        .when(F.col("found"), "found")
+        .otherwise("off_grid")
     )
     return (
         stations.join(zones, "municipality", "left")

@@ -32,7 +32,8 @@ class FramedFormat:
 PRICE_RECORDS = FramedFormat(
     topic="price_records",
     schema_id=1,
-    fields="HourUTC STRING, HourDK STRING, PriceArea STRING, SpotPriceDKK FLOAT, SpotPriceEUR FLOAT",
+    fields="""HourUTC STRING, HourDK STRING, PriceArea STRING,
+        SpotPriceDKK FLOAT, SpotPriceEUR FLOAT""",
 )
 
 FORECAST_URLS = FramedFormat(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.numbers import floor_div
 from wattvane.functions.times import DAY, SECOND, elapsed
-from wattvane.jobs import DEFAULTS, JobOptions, job
+from wattvane.jobs import job
 from wattvane.operators.series import merge_intervals, with_neighbours
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.tables import read_table
 from wattvane.sources.topics import MESSAGE_ID, read_messages
 from wattvane.storage import materialize
@@ -18,7 +19,7 @@ OFFSETS_PER_BLOCK = 2**14
 
 
 def partition_offsets(offsets: DataFrame) -> DataFrame:
-    """One row per check and partition. ``end_offset`` may be null; nothing committed counts as 0."""
+    """One row per check and partition. ``end_offset`` may be null; no commit counts as 0."""
 
     def offset_of(kind: str) -> Column:
         return F.max(F.when(F.col("offset_kind") == kind, F.col("log_offset")))
@@ -137,14 +138,16 @@ def log_positions(messages: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 @job
-def consumer_time_lag(spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS) -> DataFrame:
+def consumer_time_lag(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
     """Express each partition's backlog as waiting messages and the age of the oldest one.
 
     Offsets have gaps, so fewer messages may wait than the difference of the offsets suggests.
     """
     lags = partition_lag(spark, data_dir)
     probes = lags.withColumn("msg_offset", F.explode(F.array("committed_offset", "end_offset")))
-    positions = log_positions(read_messages(spark, data_dir, brokers=options.brokers), probes)
+    positions = log_positions(read_messages(spark, data_dir, options), probes)
     for bound in ("committed", "end"):
         at_bound = positions.select(
             "topic",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.text import utf8_text
 from wattvane.functions.times import utc_date
-from wattvane.jobs import DEFAULTS, JobOptions, job
+from wattvane.jobs import job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.topics import MESSAGE_ID, keyed_messages, read_messages
 
 # 2**14 registers: a standard error of 0.8 percent from at most 16 KB per sketch.
@@ -20,7 +21,7 @@ def topic_replay(spark: SparkSession, data_dir: str, options: JobOptions = DEFAU
     """
     # Values are compared by SHA-256, so that large payloads stay out of the shuffles.
     messages = (
-        keyed_messages(read_messages(spark, data_dir, brokers=options.brokers))
+        keyed_messages(read_messages(spark, data_dir, options))
         .select(
             *MESSAGE_ID,
             "appended_at",
@@ -48,11 +49,15 @@ def approx_distinct_topic_keys(
     keys. It comes from merging the daily HyperLogLog sketches, not from reading keys again.
     """
     days = (
-        keyed_messages(read_messages(spark, data_dir, brokers=options.brokers))
-        .select(*MESSAGE_ID, utc_date("appended_at").alias("log_date"), F.xxhash64("msg_key").alias("key"))
+        keyed_messages(read_messages(spark, data_dir, options))
+        .withColumns({"log_date": utc_date("appended_at"), "key": F.xxhash64("msg_key")})
+        .select(*MESSAGE_ID, "log_date", "key")
         .distinct()
         .groupBy("topic", "log_date")
-        .agg(F.count("*").alias("n_messages"), F.hll_sketch_agg("key", _SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.hll_sketch_agg("key", _SKETCH_BITS).alias("sketch"),
+        )
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("topic").orderBy("log_date"))
     return days.select(

@@ -40,9 +40,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Lineage stays, so a lost block is recomputed."""
+    """Compute ``rows`` once for several actions. Lineage stays, so a lost block is recomputed.
+
+    The cache is filled at once, so that joins are planned on its true size.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -9,7 +9,7 @@ and a file system that renames folders atomically, as HDFS does.
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,7 +62,7 @@ class Table:
         if not self.batches():
             return self.append(rows, batch)
         with cached(rows):
-            unseen = rows.join(self._scan_around(rows), self.key, "left_anti")
+            unseen = rows.join(self._scan().where(self._in_range_of(rows)), self.key, "left_anti")
             return self.append(unseen.select(*rows.columns), batch)
 
     def read(self) -> DataFrame:
@@ -78,7 +78,9 @@ class Table:
 
         These must never change for a key. With ``before``, only earlier batches are looked at.
         """
-        stored = self._scan_around(rows) if self.prune_by in on else self._scan()
+        stored = self._scan()
+        if self.prune_by in on:
+            stored = stored.where(self._in_range_of(rows))
         if before is not None:
             stored = stored.where(F.col("batch") < before)
         wanted = stored.join(rows.select(*on).distinct(), list(on), "left_semi")
@@ -97,11 +99,12 @@ class Table:
     def _scan(self) -> DataFrame:
         return self._load(self.path)
 
-    def _scan_around(self, rows: DataFrame) -> DataFrame:
+    def _in_range_of(self, rows: DataFrame) -> Column:
+        """Whether a stored row's ``prune_by`` lies in the range that ``rows`` cover."""
         if self.prune_by is None:
-            return self._scan()
+            return F.lit(True)
         low, high = (rows.agg(bound(self.prune_by)).scalar() for bound in (F.min, F.max))
-        return self._scan().where(F.col(self.prune_by).between(low, high))
+        return F.col(self.prune_by).between(low, high)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored.drop("batch")
@@ -128,11 +131,14 @@ class UpsertTable(Table):
             return self.append(merged, batch)
 
     def _current(self, stored: DataFrame) -> DataFrame:
-        # The first batch is usually by far the largest, so it is filtered and not aggregated.
+        # The first batch is usually by far the largest, so it is not aggregated, and only its part
+        # in the range of the changes is joined.
         first, *later = self.batches()
         base = stored.where(F.col("batch") == first)
         if later:
             changes = stored.where(F.col("batch") > first)
-            unchanged = base.join(changes.select(*self.key), self.key, "left_anti")
+            in_range = self._in_range_of(changes)
+            unchanged = base.where(in_range).join(changes.select(*self.key), self.key, "left_anti")
+            unchanged = unchanged.unionByName(base.where(~in_range.eqNullSafe(True)))
             base = last_per_key(changes, self.key, "batch").unionByName(unchanged)
         return base.drop("batch")

@@ -26,7 +26,9 @@ class Topic:
     brokers: str | None = None
     schema_id: int | None = None
 
-    def publish(self, rows: DataFrame, key: Column, record: Column, batch: int | None = None) -> None:
+    def publish(
+        self, rows: DataFrame, key: Column, record: Column, batch: int | None = None
+    ) -> None:
         """Encode the struct ``record`` of every row and send it under ``key``."""
         if self.schema_id is None:
             value = F.to_json(record).cast("binary")
@@ -36,8 +38,8 @@ class Topic:
         self.send(rows.select(key.cast("binary").alias("key"), value.alias("value")), batch)
 
     def send(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Send messages that are already encoded."""
-        messages = messages.select("key", "value")
+        """Send messages that are already encoded, each to its ``partition`` if it has one."""
+        messages = messages.select("key", "value", *{"partition"}.intersection(messages.columns))
         if self.brokers is None:
             self.folder.append(messages, batch)
             return

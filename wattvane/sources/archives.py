@@ -34,7 +34,9 @@ _BLOCK = pa.schema(
 )
 
 # What zipfile and its codecs raise on damaged, encrypted or unsupported content.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError
+)
 
 
 def unpack_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -76,7 +78,7 @@ def archive_lines(blocks: DataFrame) -> DataFrame:
 
 def archive_problems(blocks: DataFrame) -> DataFrame:
     """The archives that gave no text, each with the reason."""
-    return blocks.where(F.col("problem").isNotNull()).select("archive_id", "archive_name", "problem")
+    return blocks.select("archive_id", "archive_name", "problem").dropna(subset="problem")
 
 
 def _blocks(content: bytes | None, block_bytes: int) -> Iterator[dict]:

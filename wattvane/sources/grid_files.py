@@ -1,5 +1,6 @@
 """Binary forecast files on shared storage: downloading them, and decoding them in parallel."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator
@@ -23,6 +24,7 @@ Decoder = Callable[[bytes], Grid]
 _DOWNLOAD = pa.schema(
     [
         ("file_name", pa.string()),
+        ("stored_name", pa.string()),
         ("http_status", pa.int32()),
         ("outcome", pa.string()),
         ("n_bytes", pa.int64()),
@@ -33,7 +35,7 @@ _NUMBERS = pa.list_(pa.float64())
 _LAYER = pa.struct([("layer_name", pa.string()), ("cell_values", _NUMBERS)])
 _DECODED = pa.schema(
     [
-        ("file_name", pa.string()),
+        ("stored_name", pa.string()),
         ("problem", pa.string()),
         ("lats", _NUMBERS),
         ("lons", _NUMBERS),
@@ -43,7 +45,7 @@ _DECODED = pa.schema(
 
 
 def download_files(wanted: DataFrame, folder: str, transport: Transport) -> DataFrame:
-    """Download each ``url`` into the folder as ``file_name``, once an action is run on the result.
+    """Download each ``file_name`` from its ``url``, once an action is run on the result.
 
     The ``outcome`` is ``downloaded``, ``present`` if the file was there already, ``expired`` if
     the server refuses it for good, or ``failed`` if it is worth another try. A file only gets its
@@ -55,7 +57,10 @@ def download_files(wanted: DataFrame, folder: str, transport: Transport) -> Data
         file_system, root = FileSystem.from_uri(uri)
         file_system.create_dir(root)
         for batch in batches:
-            rows = [{**row, **_download(file_system, root, transport, **row)} for row in batch.to_pylist()]
+            rows = batch.to_pylist()
+            for row in rows:
+                name = row["stored_name"] = stored_name(row["file_name"])
+                row.update(_download(row["url"], transport, file_system, f"{root}/{name}"))
             yield pa.RecordBatch.from_pylist(rows, _DOWNLOAD)
 
     requests = spread(wanted.select("file_name", "url"), "file_name")
@@ -63,11 +68,9 @@ def download_files(wanted: DataFrame, folder: str, transport: Transport) -> Data
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every non-empty file in a folder. No content is read."""
-    stored_name = F.substring_index("path", "/", -1)
-    # Unlike in a form, a plus sign in a file name is no escaped space.
-    file_name = F.try_url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B")))
-    return spark.read.format("binaryFile").load(folder).select(F.coalesce(file_name, stored_name).alias("file_name"))
+    """The ``stored_name`` of every non-empty file in a folder. No content is read."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("stored_name"))
 
 
 def decode_files(
@@ -77,7 +80,7 @@ def decode_files(
     layer_names: Collection[str] | None = None,
     box: Box | None = None,
 ) -> DataFrame:
-    """Decode each ``file_name`` in the folder into ``lats``, ``lons`` and ``layers``.
+    """Decode each ``stored_name`` in the folder into ``lats``, ``lons`` and ``layers``.
 
     A file that cannot be decoded has a ``problem`` instead. Tasks read their files themselves, one
     at a time, and apply ``layer_names`` and ``box`` at once, so only what is kept reaches Spark.
@@ -86,16 +89,16 @@ def decode_files(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            with file_system.open_input_stream(f"{root}/{stored_name(name)}", None) as stream:
+        for name in (name for batch in batches for name in batch["stored_name"].to_pylist()):
+            with file_system.open_input_file(f"{root}/{name}") as stream:
                 content = stream.read()
             try:
                 row = _cropped(decoder(content), layer_names, box)
             except (ValueError, RuntimeError) as error:
                 row = {"problem": str(error)}
-            yield pa.RecordBatch.from_pylist([{"file_name": name, **row}], _DECODED)
+            yield pa.RecordBatch.from_pylist([{"stored_name": name, **row}], _DECODED)
 
-    names = spread(files.select("file_name"), "file_name")
+    names = spread(files.select("stored_name"), "stored_name")
     return names.mapInArrow(decode, from_arrow_schema(_DECODED))
 
 
@@ -104,17 +107,14 @@ def stored_name(file_name: str) -> str:
     return re.sub(r"^[._]|[%/\\:\0]", lambda char: f"%{ord(char[0]):02X}", file_name)
 
 
-def _download(
-    file_system: FileSystem, root: str, transport: Transport, file_name: str, url: str
-) -> dict:
-    target = f"{root}/{stored_name(file_name)}"
+def _download(url: str, transport: Transport, file_system: FileSystem, target: str) -> dict:
     existing = file_system.get_file_info(target)
     if existing.type == FileType.File:
         return {"http_status": HTTPStatus.OK, "outcome": "present", "n_bytes": existing.size}
     status, content = transport(url)
     if status != HTTPStatus.OK:
         return {"http_status": status, "outcome": "failed" if is_transient(status) else "expired"}
-    partial = f"{root}/_partial-{uuid.uuid4().hex}"
+    partial = f"{posixpath.dirname(target)}/_partial-{uuid.uuid4().hex}"
     with file_system.open_output_stream(partial) as stream:
         stream.write(content)
     file_system.move(partial, target)

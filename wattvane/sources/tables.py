@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wattvane import storage
+from wattvane.options import JobOptions
+
 SCHEMAS = {
     "stations": """
         station_id STRING, municipality STRING, energy_grid STRING, lat DOUBLE, lon DOUBLE,
@@ -44,6 +47,18 @@ SCHEMAS = {
         offset_kind STRING, log_offset BIGINT""",
 }
 
+# Tables that take far more work to unpack than their compressed size suggests, each with its
+# unique column if it has one.
+_DENSE = {
+    "observation_replies": "reply_id",
+    "forecast_listings": "listing_id",
+    "forecast_files": "download_id",
+    "market_pages": "page_id",
+    "price_training": None,
+}
+_ROW_GROUP_BYTES = 128 * 1024**2
+_DENSE_BYTES_PER_TASK = 128 * 1024
+
 
 def table_schema(name: str) -> StructType:
     """The declared schema of an input table."""
@@ -58,15 +73,27 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is now."""
     reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(data_dir, name))
+    return _on_all_cores(reader.parquet(table_path(data_dir, name)), data_dir, name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, options: JobOptions) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if options.files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
     # A file stream accepts a single file only if its path is a pattern, hence the braces.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return _on_all_cores(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)
+
+
+def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a dense table that has too few row groups to occupy the cluster.
+
+    A large table is left as it is. Filters and column pruning reach the scan either way.
+    """
+    if name not in _DENSE:
+        return rows
+    n_files, n_bytes = storage.footprint(rows.sparkSession, table_path(data_dir, name))
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _DENSE_BYTES_PER_TASK)
+    if tasks <= max(n_files, n_bytes // _ROW_GROUP_BYTES):
+        return rows
+    return rows.repartition(tasks, _DENSE[name]) if _DENSE[name] else rows.repartition(tasks)

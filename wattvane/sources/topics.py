@@ -3,31 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvane.options import JobOptions
 from wattvane.sources.tables import read_table, stream_table
 
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
 
 def read_messages(
-    spark: SparkSession, data_dir: str, topic: str | None = None, brokers: str | None = None
+    spark: SparkSession, data_dir: str, options: JobOptions, topic: str | None = None
 ) -> DataFrame:
     """Replay one topic, or all of them, from the earliest offset to the present end."""
-    if brokers is not None:
-        return _as_messages(spark.read.format("kafka").load(**_subscription(brokers, topic)))
-    return _of_topic(read_table(spark, data_dir, "topic_messages"), topic)
+    if options.brokers is None:
+        return _of_topic(read_table(spark, data_dir, "topic_messages"), topic)
+    return _as_messages(spark.read.format("kafka").load(**_subscription(options.brokers, topic)))
 
 
 def stream_messages(
-    spark: SparkSession,
-    data_dir: str,
-    topic: str | None = None,
-    brokers: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, options: JobOptions, topic: str | None = None
 ) -> DataFrame:
-    """Follow one topic, or all of them, from the earliest offset."""
-    if brokers is not None:
-        return _as_messages(spark.readStream.format("kafka").load(**_subscription(brokers, topic)))
-    return _of_topic(stream_table(spark, data_dir, "topic_messages", files_per_batch), topic)
+    """Follow one topic, or all of them."""
+    if options.brokers is None:
+        return _of_topic(stream_table(spark, data_dir, "topic_messages", options), topic)
+    reader = spark.readStream.format("kafka").option("startingOffsets", options.starting_offsets)
+    return _as_messages(reader.load(**_subscription(options.brokers, topic)))
 
 
 def keyed_messages(messages: DataFrame) -> DataFrame:
@@ -40,8 +38,9 @@ def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
 
 
 def _subscription(brokers: str, topic: str | None) -> dict[str, str]:
+    # The broker's own topics begin with an underscore.
     topics = {"subscribePattern": "[^_].*"} if topic is None else {"subscribe": topic}
-    return {"kafka.bootstrap.servers": brokers, "startingOffsets": "earliest", **topics}
+    return {"kafka.bootstrap.servers": brokers, **topics}
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

@@ -23,6 +23,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their total size in bytes."""
+    file_system, hadoop_path = _resolve(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, hadoop_path = _resolve(spark, folder)

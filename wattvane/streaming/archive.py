@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.session import concurrently
 from wattvane.sources.topics import MESSAGE_ID, stream_messages
 from wattvane.streaming.runner import run_stream
 
 
 @job
-def raw_topic_archive(spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS) -> DataFrame:
+def raw_topic_archive(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
     """Append the text of every message, unparsed and unchanged, to the table ``messages``.
 
     Values that are not UTF-8 are kept as bytes in ``not_text``, and null values are skipped.
@@ -18,17 +21,17 @@ def raw_topic_archive(spark: SparkSession, data_dir: str, options: JobOptions =
     work = Workspace(spark, "raw_topic_archive", options)
     archive = work.table("messages", MESSAGE_ID, prune_by="appended_at")
     not_text = work.table("not_text", MESSAGE_ID, prune_by="appended_at")
-    payload = F.col("msg_value").cast("string")
+    is_text = F.is_valid_utf8(F.col("msg_value").cast("string"))
+    payload = F.col("msg_value").cast("string").alias("payload")
 
     def store(messages: DataFrame, batch: int) -> None:
-        texts = messages.where(F.is_valid_utf8(payload)).withColumn("payload", payload).drop("msg_value")
-        others = messages.where(~F.is_valid_utf8(payload))
+        texts = messages.where(is_text).select(*MESSAGE_ID, "appended_at", payload)
         concurrently(
             spark,
             lambda: archive.insert_new(texts.distinct(), batch),
-            lambda: not_text.insert_new(others.distinct(), batch),
+            lambda: not_text.insert_new(messages.where(~is_text).distinct(), batch),
         )
 
-    messages = stream_messages(spark, data_dir, None, options.brokers, options.files_per_batch)
+    messages = stream_messages(spark, data_dir, options)
     run_stream(work, messages.select(*MESSAGE_ID, "appended_at", "msg_value"), store)
     return archive.read()

@@ -7,7 +7,8 @@ from wattvane.functions.model_runs import FILES_PER_RUN
 from wattvane.functions.text import record_key
 from wattvane.functions.times import HOUR, elapsed, iso_seconds, shift
 from wattvane.functions.weather import MEASURES
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.catalogue import (
     RUN,
     judge_listings,
@@ -50,27 +51,35 @@ def forecast_manifest_feed(
     topic = work.topic(FORECAST_URLS.topic)
 
     def release_runs(listings: DataFrame, batch: int) -> None:
-        with cached(judge_listings(listings)) as judged:
-            known = judged.unionByName(run_log.matching(judged, RUN)) if run_log.batches() else judged
-            firsts = releasing_listings(known).withColumnRenamed("listing_id", "released_by")
-            too_late = F.col("listing_id") > F.col("released_by")
-            outcome = F.when(too_late, "already_released").otherwise(F.col("outcome"))
-            lines = judged.join(firsts, list(RUN), "left").withColumn("outcome", outcome)
-            releasing = run_log.append(lines.select(*judged.columns), batch).where(releases())
-
-        with cached(listed_features(listings.join(releasing, "listing_id", "left_semi"))) as features:
-            released = files.append(manifest(features), batch)
+        releasing = run_log.append(_log_lines(listings, run_log), batch).where(releases())
+        chosen = listings.join(releasing, "listing_id", "left_semi")
+        with cached(listed_features(chosen)) as features:
+            new = files.append(manifest(features), batch)
             concurrently(
                 spark,
-                lambda: topic.publish(released, released.file_name, records.forecast_address(), batch),
+                lambda: topic.publish(new, F.col("file_name"), records.forecast_address(), batch),
                 lambda: rejects.append(features.where(F.col("missing_fields") != ""), batch),
             )
 
-    listings = stream_table(spark, data_dir, "forecast_listings", options.files_per_batch)
+    listings = stream_table(spark, data_dir, "forecast_listings", options)
     run_stream(work, listings, release_runs)
     return files.read().select(*RUN, "file_name", "listing_id", "url", "created", "valid_time")
 
 
+def _log_lines(listings: DataFrame, run_log: Table) -> DataFrame:
+    """Judge a batch of listings; those after a run's release are ``already_released``."""
+    judged = judge_listings(listings)
+    runs = releasing_listings(judged).withColumnRenamed("listing_id", "released_by")
+    too_late = F.col("listing_id") > F.col("released_by")
+    lines = judged.join(runs, list(RUN), "left")
+    if run_log.batches():
+        earlier = run_log.matching(listings, RUN).where(releases())
+        lines = lines.join(earlier.select(*RUN, F.lit(True).alias("was_out")), list(RUN), "left")
+        too_late |= F.col("was_out")
+    outcome = F.when(too_late, "already_released").otherwise(F.col("outcome"))
+    return lines.withColumn("outcome", outcome).select(*judged.columns)
+
+
 def _sample_table(work: Workspace) -> Table:
     return work.table("station_forecasts", ["station_id", *FORECAST_TIME], prune_by="model_run")
 
@@ -92,10 +101,10 @@ def forecast_station_publish(
     """
     work = Workspace(spark, "forecast_station_publish", options)
     samples, topic = _sample_table(work), work.topic("station_forecasts")
-    stations = read_table(spark, data_dir, "stations")
     key = record_key("station_id", *map(iso_seconds, FORECAST_TIME))
 
     def publish_files(files: DataFrame, batch: int) -> None:
+        stations = read_table(spark, data_dir, "stations")
         new = samples.insert_new(station_forecasts(files, stations, MEASURES), batch)
         concurrently(
             spark,
@@ -103,7 +112,8 @@ def forecast_station_publish(
             lambda: work.table("file_log").append(_file_log(files, new), batch),
         )
 
-    run_stream(work, stream_table(spark, data_dir, "forecast_files", options.files_per_batch), publish_files)
+    downloads = stream_table(spark, data_dir, "forecast_files", options)
+    run_stream(work, downloads, publish_files)
     return samples.read()
 
 
@@ -120,10 +130,10 @@ def forecast_zone_publish(
     work = Workspace(spark, "forecast_zone_publish", options)
     samples, topic = _sample_table(work), work.topic("zone_forecasts")
     zones = work.upsert_table("zone_forecasts", ["energy_grid", *FORECAST_TIME])
-    stations = read_table(spark, data_dir, "stations")
     key = record_key("energy_grid", *map(iso_seconds, FORECAST_TIME)).alias("record_key")
 
     def publish_files(files: DataFrame, batch: int) -> None:
+        stations = read_table(spark, data_dir, "stations")
         new = samples.insert_new(station_forecasts(files, stations, MEASURES), batch)
         touched = samples.groups_touched_by(batch, zones.key)
         means = zones.append(zone_means(touched, FORECAST_TIME, MEASURES), batch)
@@ -134,7 +144,8 @@ def forecast_zone_publish(
             lambda: work.table("file_log").append(_file_log(files, new), batch),
         )
 
-    run_stream(work, stream_table(spark, data_dir, "forecast_files", options.files_per_batch), publish_files)
+    downloads = stream_table(spark, data_dir, "forecast_files", options)
+    run_stream(work, downloads, publish_files)
     return zones.read()
 
 
@@ -148,15 +159,16 @@ def latest_forecast_upsert(
     """
     work = Workspace(spark, "latest_forecast_upsert", options)
     table = work.upsert_table("latest_forecasts", ["station_id", "valid_time"], "valid_time")
-    stations = read_table(spark, data_dir, "stations")
 
     def upsert(files: DataFrame, batch: int) -> None:
+        stations = read_table(spark, data_dir, "stations")
         newest = newest_forecasts(point_samples(files, stations, TEMPERATURE_AND_WIND), GRID_POINT)
         rows = at_stations(newest, stations)
         rows = rows.select(*table.key, "model_run", "download_id", *TEMPERATURE_AND_WIND)
         table.merge(rows, lambda versions: newest_forecasts(versions, ["station_id"]), batch)
 
-    run_stream(work, stream_table(spark, data_dir, "forecast_files", options.files_per_batch), upsert)
+    downloads = stream_table(spark, data_dir, "forecast_files", options)
+    run_stream(work, downloads, upsert)
     return table.read()
 
 
@@ -185,8 +197,9 @@ def stream_run_completeness(
         states.append(_run_states(steps.groups_touched_by(batch, RUN)), batch)
 
     hour = elapsed("model_run", "valid_time", HOUR)
-    fits = (shift("model_run", HOUR, hour) == F.col("valid_time")) & hour.between(0, FILES_PER_RUN - 1)
-    downloads = stream_table(spark, data_dir, "forecast_files", options.files_per_batch).select(
+    on_the_hour = shift("model_run", HOUR, hour) == F.col("valid_time")
+    fits = on_the_hour & hour.between(0, FILES_PER_RUN - 1)
+    downloads = stream_table(spark, data_dir, "forecast_files", options).select(
         *RUN,
         F.when(has_layers() & fits, hour).otherwise(-1).cast("int").alias("step"),
         F.lit(1).alias("n_downloads"),

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from wattvane.functions.numbers import finite_or_null
 from wattvane.functions.times import DAY, HOUR, MINUTE, TEN_MINUTES, floor_time, period_number
 from wattvane.functions.weather import MEASURES
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import last_per_key
 from wattvane.operators.series import merge_intervals
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.price_store import hourly_prices
 from wattvane.plans.observations.readings import finite_rows
-from wattvane.plans.zones import with_zone, zone_means
+from wattvane.plans.zones import with_zone
 from wattvane.session import concurrently
+from wattvane.sinks.tables import UpsertTable
 from wattvane.sources.tables import read_table, stream_table
 from wattvane.streaming.runner import run_stream
 
@@ -30,7 +32,7 @@ def stream_latest_readings(
     """
     work = Workspace(spark, "stream_latest_readings", options)
     table = work.upsert_table("latest_readings", ["station_id", "parameter_id"])
-    readings = finite_rows(stream_table(spark, data_dir, "observations", options.files_per_batch))
+    readings = finite_rows(stream_table(spark, data_dir, "observations", options))
     run_stream(work, last_per_key(readings, table.key, "observed", "seq"), table.append, "update")
     return table.read().select(*table.key, "seq", "observed", "created", "reading")
 
@@ -45,9 +47,9 @@ def stream_zone_weather(
     no finite reading. Only the windows that a batch touches are averaged again.
     """
     work = Workspace(spark, "stream_zone_weather", options)
-    zone_window = ["energy_grid", "window_start"]
-    by_station = work.upsert_table("station_windows", ["station_id", *zone_window], "window_start")
-    by_zone = work.upsert_table("zone_windows", zone_window)
+    window = "window_start"
+    by_station = work.upsert_table("station_windows", ["station_id", window], prune_by=window)
+    by_zone = work.upsert_table("zone_windows", ["energy_grid", window])
 
     def keep_last(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*by_station.key).agg(
@@ -57,17 +59,22 @@ def stream_zone_weather(
 
     def update(rows: DataFrame, batch: int) -> None:
         by_station.merge(rows, keep_last, batch)
-        n_reporting = F.count(F.coalesce(*MEASURES)).alias("n_reporting")
-        touched = by_station.groups_touched_by(batch, zone_window)
-        means = zone_means(touched, ["window_start"], MEASURES, n_reporting)
-        by_zone.append(means.withColumn("n_stations", F.col("n_reporting")).drop("n_reporting"), batch)
-
-    readings = stream_table(spark, data_dir, "observations", options.files_per_batch)
-    readings = readings.where(F.col("parameter_id").isin(*MEASURES))
-    rows = with_zone(readings, read_table(spark, data_dir, "stations")).select(
+        touched = by_station.groups_touched_by(batch, [window])
+        # A zone whose readings have all been cancelled is overwritten by a row without stations.
+        means = (
+            with_zone(touched, read_table(spark, data_dir, "stations"))
+            .groupBy(*by_zone.key)
+            .agg(
+                F.count(F.coalesce(*MEASURES)).alias("n_stations"),
+                *(F.avg(name).alias(name) for name in MEASURES),
+            )
+        )
+        by_zone.append(means, batch)
+
+    readings = stream_table(spark, data_dir, "observations", options)
+    rows = readings.where(F.col("parameter_id").isin(*MEASURES)).select(
         "station_id",
-        "energy_grid",
-        floor_time("observed", TEN_MINUTES).alias("window_start"),
+        floor_time("observed", TEN_MINUTES).alias(window),
         *(finite_or_null(F.col("reading")).alias(name) for name in MEASURES),
         *(F.when(F.col("parameter_id") == m, F.col("seq")).alias(f"{m}_seq") for m in MEASURES),
     )
@@ -93,37 +100,49 @@ def stream_station_sessions(
     sessions = work.upsert_table("sessions", ["station_id", "start"])
 
     def update(times: DataFrame, batch: int) -> None:
-        # Times in one period of the allowed silence are always in one session.
-        pieces = (
-            seen.insert_new(times.distinct(), batch)
-            .groupBy("station_id", period_number("observed", max_silence))
-            .agg(F.min("observed").alias("start"), F.max("observed").alias("end"), F.count("*").alias("n_times"))
-            .select("station_id", "start", "end", "n_times")
-        )
-        stored = pieces.limit(0)
-        if sessions.batches():
-            stored = sessions.matching(pieces, ["station_id"]).where("NOT absorbed").drop("absorbed")
-        merged = merge_intervals(
-            pieces.unionByName(stored), ["station_id"], {"n_times": F.sum}, 28 * DAY, max_silence
-        )
-        changed = merged.join(stored, stored.columns, "left_anti").withColumn("absorbed", F.lit(False))
-        absorbed = stored.join(merged, sessions.key, "left_anti").withColumn("absorbed", F.lit(True))
-        sessions.append(changed.unionByName(absorbed), batch)
+        new_times = seen.insert_new(times.distinct(), batch)
+        sessions.append(_session_changes(new_times, sessions, max_silence), batch)
 
-    readings = stream_table(spark, data_dir, "observations", options.files_per_batch)
+    readings = stream_table(spark, data_dir, "observations", options)
     run_stream(work, readings.select(*seen.key), update)
-    return (
-        sessions.read()
-        .where("NOT absorbed")
-        .select("station_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), "n_times")
+    names = {"start": "session_start", "end": "session_end"}
+    return _in_force(sessions.read()).withColumnsRenamed(names)
+
+
+def _in_force(sessions: DataFrame) -> DataFrame:
+    return sessions.where(~F.col("absorbed")).drop("absorbed")
+
+
+def _session_changes(
+    new_times: DataFrame, sessions: UpsertTable, max_silence: timedelta
+) -> DataFrame:
+    """The sessions that new times start or alter, and the stored ones that these absorb."""
+    # Times in one period of the allowed silence always share a session, so they are counted first.
+    pieces = (
+        new_times.groupBy("station_id", period_number("observed", max_silence).alias("period"))
+        .agg(
+            F.min("observed").alias("start"),
+            F.max("observed").alias("end"),
+            F.count("*").alias("n_times"),
+        )
+        .drop("period")
     )
+    stored = pieces.limit(0)
+    if sessions.batches():
+        stored = _in_force(sessions.matching(new_times, ["station_id"]))
+    merged = merge_intervals(
+        pieces.unionByName(stored), ["station_id"], {"n_times": F.sum}, 28 * DAY, max_silence
+    )
+    changed = merged.join(stored, stored.columns, "left_anti").withColumn("absorbed", F.lit(False))
+    absorbed = stored.join(merged, sessions.key, "left_anti").withColumn("absorbed", F.lit(True))
+    return changed.unionByName(absorbed)
 
 
 @job
 def stream_weather_price_join(
     spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
 ) -> DataFrame:
-    """Append each wind reading to ``priced_wind`` as soon as its zone's price for the hour is known.
+    """Append each wind reading to ``priced_wind`` as soon as its zone's hourly price is known.
 
     Spark's stream-stream join would keep both histories in the state store, with all readings of
     a zone and hour under one key. Here both sides are tables: a batch joins its new readings to
@@ -134,23 +153,29 @@ def stream_weather_price_join(
     wind = work.table("wind", ["seq"], prune_by="hour_start")
     prices = work.table("prices", zone_hour, prune_by="hour_start")
     priced = work.table("priced_wind")
-    stations = read_table(spark, data_dir, "stations")
 
-    def join_arrivals(arrivals: DataFrame, batch: int) -> None:
+    def store_wind(arrivals: DataFrame, batch: int) -> DataFrame:
         readings = arrivals.where(F.col("wind").isNotNull()).select("wind.*").distinct()
-        readings = with_zone(readings, stations).withColumn("hour_start", floor_time("observed", HOUR))
-        hours = hourly_prices(arrivals.select("spot.*")).withColumnRenamed("price_area", "energy_grid")
+        placed = with_zone(readings, read_table(spark, data_dir, "stations"))
+        return wind.insert_new(placed.withColumn("hour_start", floor_time("observed", HOUR)), batch)
+
+    def store_prices(arrivals: DataFrame, batch: int) -> DataFrame:
+        hours = hourly_prices(arrivals.select("spot.*"))
+        return prices.insert_new(hours.withColumnRenamed("price_area", "energy_grid"), batch)
+
+    def join_arrivals(arrivals: DataFrame, batch: int) -> None:
         new_wind, new_prices = concurrently(
-            spark, lambda: wind.insert_new(readings, batch), lambda: prices.insert_new(hours, batch)
+            spark, lambda: store_wind(arrivals, batch), lambda: store_prices(arrivals, batch)
         )
         pairs = new_wind.join(prices.read(), zone_hour)
         if batch > 0:
             waiting = wind.matching(new_prices, zone_hour, before=batch)
             pairs = pairs.unionByName(waiting.join(new_prices, zone_hour))
-        priced.append(pairs.select("seq", "station_id", "energy_grid", "observed", "wind_speed", "price"), batch)
+        columns = ("seq", "station_id", "energy_grid", "observed", "wind_speed", "price")
+        priced.append(pairs.select(*columns), batch)
 
-    observations = stream_table(spark, data_dir, "observations", options.files_per_batch)
-    spot_prices = stream_table(spark, data_dir, "spot_prices", options.files_per_batch)
+    observations = stream_table(spark, data_dir, "observations", options)
+    spot_prices = stream_table(spark, data_dir, "spot_prices", options)
     reading = F.struct("seq", "station_id", "observed", F.col("reading").alias("wind_speed"))
     price = F.struct("seq", "hour_utc", "price_area", "spot_price_eur")
     both = (

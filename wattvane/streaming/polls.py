@@ -5,11 +5,13 @@ the stored state of that poll, and what they change is published again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattvane.functions.text import record_key
 from wattvane.functions.times import iso_seconds
 from wattvane.functions.weather import MEASURES
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.observations.polls import (
     STATION_POLL,
     checked_records,
@@ -37,20 +39,22 @@ def live_station_records(
     work = Workspace(spark, "live_station_records", options)
     states = work.upsert_table("poll_states", STATION_POLL, prune_by="polled_at")
     topic, rejects = work.topic("station_observations"), work.table("rejects")
-    stations = read_table(spark, data_dir, "stations")
+
+    def check(poll_states: DataFrame) -> DataFrame:
+        return checked_records(poll_states, read_table(spark, data_dir, "stations"))
 
     def publish_poll(features: DataFrame, batch: int) -> None:
-        checked = checked_records(states.merge(features, fold_states, batch), stations)
-        complete = publishable(checked)
+        checked = check(states.merge(features, fold_states, batch))
+        record = records.station_observation()
         concurrently(
             spark,
-            lambda: topic.publish(complete, complete.record_key, records.station_observation(), batch),
+            lambda: topic.publish(publishable(checked), F.col("record_key"), record, batch),
             lambda: rejects.append(rejected(checked), batch),
         )
 
-    replies = stream_table(spark, data_dir, "observation_replies", options.files_per_batch)
+    replies = stream_table(spark, data_dir, "observation_replies", options)
     run_stream(work, feature_states(replies), publish_poll)
-    return publishable(checked_records(states.read(), stations))
+    return publishable(check(states.read()))
 
 
 @job
@@ -65,16 +69,16 @@ def live_zone_averages(
     states = work.upsert_table("poll_states", STATION_POLL, prune_by="polled_at")
     zones = work.upsert_table("zone_means", ["polled_at", "energy_grid"])
     topic = work.topic("zone_observations")
-    stations = read_table(spark, data_dir, "stations")
+    key = record_key("energy_grid", iso_seconds("polled_at")).alias("record_key")
 
     def publish_poll(features: DataFrame, batch: int) -> None:
         states.merge(features, fold_states, batch)
-        values = with_zone(poll_values(states.groups_touched_by(batch, ["polled_at"])), stations)
-        key = record_key("energy_grid", iso_seconds("polled_at")).alias("record_key")
+        polls = poll_values(states.groups_touched_by(batch, ["polled_at"]))
+        values = with_zone(polls, read_table(spark, data_dir, "stations"))
         means = zone_means(values, ["polled_at"], MEASURES)
         stored = zones.append(means.select(*zones.key, key, "n_stations", *MEASURES), batch)
         topic.publish(stored.dropna(), stored.record_key, records.zone_weather("polled_at"), batch)
 
-    replies = stream_table(spark, data_dir, "observation_replies", options.files_per_batch)
+    replies = stream_table(spark, data_dir, "observation_replies", options)
     run_stream(work, feature_states(replies), publish_poll)
     return zones.read()

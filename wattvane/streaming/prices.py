@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from wattvane.functions.json_values import with_document
 from wattvane.functions.numbers import decimal_comma
 from wattvane.functions.text import record_key, utf8_text
-from wattvane.jobs import DEFAULTS, JobOptions, Workspace, job
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
-from wattvane.plans.market.datasets import PRICES
+from wattvane.options import DEFAULTS, JobOptions
+from wattvane.plans.market.datasets import PRICE_AMOUNTS, PRICES
 from wattvane.plans.models.features import FEATURES, read_training
 from wattvane.plans.models.linear import score, train_and_save
 from wattvane.plans.topics.formats import PRICE_RECORDS
-from wattvane.session import cached
+from wattvane.session import cached, concurrently
 from wattvane.sinks.models import ModelStore
 from wattvane.sources.tables import stream_table
 from wattvane.sources.topics import stream_messages
@@ -44,9 +45,9 @@ def stream_price_dedup(
         unseen = seen.insert_new(first_per_key(prices, PRICES.key, "seq"), batch)
         topic.publish(unseen, key, record, batch)
 
-    feed = stream_table(spark, data_dir, "spot_prices", options.files_per_batch)
+    feed = stream_table(spark, data_dir, "spot_prices", options)
     run_stream(work, feed.select("seq", *PRICES.columns), publish_unseen)
-    return seen.read().select(*PRICES.key, key, "seq", "hour_dk", "spot_price_dkk", "spot_price_eur")
+    return seen.read().select(*PRICES.key, key, "seq", "hour_dk", *PRICE_AMOUNTS)
 
 
 @job
@@ -64,13 +65,16 @@ def price_topic_to_table(
     fields = [record[field.source].alias(field.column) for field in PRICES.fields]
 
     def store(messages: DataFrame, batch: int) -> None:
-        with cached(messages.distinct()) as once:
+        with cached(messages.dropDuplicates(_POSITION)) as once:
             sound = once.where(record.isNotNull()).select(*_POSITION, "appended_at", *fields)
-            prices.insert_new(sound, batch)
-            undecodable.insert_new(once.where(record.isNull()).drop("record"), batch)
+            concurrently(
+                spark,
+                lambda: prices.insert_new(sound, batch),
+                lambda: undecodable.insert_new(once.where(record.isNull()).drop("record"), batch),
+            )
 
     decoded = (
-        stream_messages(spark, data_dir, PRICE_RECORDS.topic, options.brokers, options.files_per_batch)
+        stream_messages(spark, data_dir, options, PRICE_RECORDS.topic)
         .where(F.col("msg_value").isNotNull())
         .withColumn("record", PRICE_RECORDS.decode("msg_value"))
         .withColumn("msg_value", F.when(record.isNull(), F.col("msg_value")))
@@ -117,7 +121,7 @@ def stream_price_prediction(
         elif sink == "console":
             new.show()
 
-    messages = stream_messages(spark, data_dir, WEATHER_TOPIC, options.brokers, options.files_per_batch)
+    messages = stream_messages(spark, data_dir, options, WEATHER_TOPIC)
     run_stream(work, _weather_features(messages), predict)
     return predictions.read().drop("appended_at")
 

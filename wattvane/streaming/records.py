@@ -26,12 +26,13 @@ def station_observation() -> Column:
 def station_forecast() -> Column:
     """A station's five measures in one forecast file, placed at its grid point."""
     times = {"created": "created", "datetime": "valid_time", "modelRun": "model_run"}
+    properties = F.struct(*(iso_seconds(time).alias(name) for name, time in times.items()))
     return F.struct(
         "municipality",
         F.col("station_id").alias("stationId"),
         F.col("energy_grid").alias("energyGrid"),
         F.array("grid_lat", "grid_lon").alias("coordinates"),
-        F.struct(*(iso_seconds(time).alias(name) for name, time in times.items())).alias("properties"),
+        properties.alias("properties"),
         _values(),
     )
 

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from wattvane import storage
 from wattvane.jobs import Workspace
 
-_CHECKPOINT = "_checkpoint"
-
 
 def run_stream(
     work: Workspace,
@@ -21,12 +19,15 @@ def run_stream(
     Spark marks a batch as done only when ``process`` has returned, and repeats an unfinished one
     under the same number. ``process`` passes that number to every write, so each happens once.
     """
-    _require_checkpoint_for_tables(work)
-    every = work.options.every
+    checkpoint, every = work.path("_checkpoint"), work.options.every
+    # Without the checkpoint batch numbers would restart, and new data pass as already stored.
+    if _has_tables(work) and not storage.exists(work.spark, checkpoint):
+        raise ValueError(f"{work.root} holds tables but no checkpoint; choose a new output folder")
+
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(process)
-        .option("checkpointLocation", work.path(_CHECKPOINT))
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
@@ -35,9 +36,10 @@ def run_stream(
     finally:
         query.stop()
 
+    # A source without any file starts no batch. An empty one ahead of the first creates the tables.
+    if not _has_tables(work):
+        process(work.spark.createDataFrame([], stream.schema), -1)
 
-def _require_checkpoint_for_tables(work: Workspace) -> None:
-    """Without the checkpoint batch numbers restart, and new data would pass as already stored."""
-    names = storage.list_names(work.spark, work.root)
-    if _CHECKPOINT not in names and any(work.table(name).batches() for name in names):
-        raise ValueError(f"{work.root} holds tables but no checkpoint; choose a new output folder")
+
+def _has_tables(work: Workspace) -> bool:
+    return any(work.table(name).batches() for name in storage.list_names(work.spark, work.root))
