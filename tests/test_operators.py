@@ -66,12 +66,14 @@ def test_median_of_a_group_that_spans_partitions(spark, many_partitions):
     assert_same_rows(medians, [(key, statistics.median(group)) for key, group in values.items()])
 
 
-def test_neighbours_are_found_across_empty_slices(spark):
+@pytest.mark.parametrize("chunk", [1, 7])
+def test_neighbours_are_found_across_chunks_but_not_across_series(spark, monkeypatch, chunk):
+    monkeypatch.setattr("wattvane.operators.series.ROWS_PER_CHUNK", chunk)
     minutes = sorted(random.Random(2).sample(range(-2000, 2000), 60))
     rows = [(key, EPOCH + minute * MINUTE, minute) for key in "ab" for minute in minutes]
     series = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, v INT")
 
-    found = with_neighbours(series, ["k"], "t", ["v"], width=HOUR)
+    found = with_neighbours(series, ["k"], "t", "v")
 
     triples = list(zip([None, *minutes], minutes, [*minutes[1:], None]))
     assert_same_rows(found.select("previous.v", "v", "next.v").toDF("a", "b", "c"), triples * 2)

@@ -1,4 +1,6 @@
-"""Joins whose strategy Spark cannot choose well from its estimates."""
+"""Joins that Spark would plan badly on its own."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,18 @@ from wattvane.storage import materialize
 MAX_BROADCAST_ROWS = 500_000
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows among which one key may be hot to an aggregate that has one row per key.
+
+    Adaptive execution splits a hot key over several tasks, but only if both sides come straight
+    from a shuffle. An aggregate on the join key does not, so it is given a shuffle of its own.
+    """
+    return rows.join(lookup.hint("rebalance"), list(on), how)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare a computed table of narrow rows for a join to a much larger one.
 
     The rows are stored and counted. They are broadcast if they are few, and otherwise both sides

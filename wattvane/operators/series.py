@@ -1,49 +1,42 @@
 """Window operations on time series of very different lengths.
 
 A window partitioned by series alone gives the longest series to one task. These operators cut
-every series into slices of time, work inside each slice, and pass only what lies at the seams
-from one slice to another.
+every series into slices, work inside each slice, and pass on only what lies at the seams.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattvane.functions.numbers import floor_div
 from wattvane.functions.times import micros, period_number, shift
+from wattvane.operators.ranking import with_position
 
+ROWS_PER_CHUNK = 4096
 
-def with_neighbours(
-    rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str], width: timedelta
-) -> DataFrame:
+
+def with_neighbours(rows: DataFrame, key: Sequence[str], time: str, *values: str) -> DataFrame:
     """Add structs ``previous`` and ``next``: the time and values of the adjacent rows.
 
-    Times must be distinct within a series. Neighbours are found however far away they are;
-    ``width``, the length of a slice, only sets how the work is divided.
+    Times must be distinct within a series. All series are laid end to end and cut by count, with
+    one row of overlap, so even a burst of readings within one second is divided.
     """
-    carried = [time, *values]
-    # The join below implies this filter. With it on both branches, they share the input's shuffle.
-    complete = reduce(and_, (F.col(name).isNotNull() for name in (*key, "slice")))
-    sliced = rows.withColumn("slice", period_number(time, width)).where(complete)
-    ends = sliced.groupBy(*key, "slice").agg(
-        F.struct(*(F.min_by(name, time).alias(name) for name in carried)).alias("head"),
-        F.struct(*(F.max_by(name, time).alias(name) for name in carried)).alias("tail"),
-    )
-    across = Window.partitionBy(*key).orderBy("slice")
-    seams = ends.select(
-        *key,
-        "slice",
-        F.lag("tail").over(across).alias("previous"),
-        F.lead("head").over(across).alias("next"),
-    )
-    inside = Window.partitionBy(*key, "slice").orderBy(time)
-    return sliced.join(seams.hint("merge"), [*key, "slice"]).select(
-        *rows.columns,
-        F.coalesce(F.lag(F.struct(*carried)).over(inside), "previous").alias("previous"),
-        F.coalesce(F.lead(F.struct(*carried)).over(inside), "next").alias("next"),
+    position = F.col("position")
+    first, own, last = (floor_div(position + step, ROWS_PER_CHUNK) for step in (-1, 0, 1))
+    in_chunk = Window.partitionBy("chunk").orderBy(position)
+
+    def adjacent(look: Callable[[Column], Column]) -> Column:
+        same_series = look(F.struct(*key)).over(in_chunk) == F.struct(*key)
+        return F.when(same_series, look(F.struct(time, *values)).over(in_chunk))
+
+    return (
+        with_position(rows, *key, time)
+        .withColumn("chunk", F.explode(F.sequence(first, last)))
+        .withColumns({"previous": adjacent(F.lag), "next": adjacent(F.lead)})
+        .where(F.col("chunk") == own)
+        .drop("position", "chunk")
     )
 
 

@@ -13,6 +13,7 @@ from wattvane.functions.model_runs import FILES_PER_RUN, RUN_INTERVAL
 from wattvane.functions.times import shift
 from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
+from wattvane.operators.joins import lookup_join
 from wattvane.operators.validation import missing_fields
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.http import body_if_ok
@@ -96,18 +97,15 @@ def manifest_audit_log(
     counts the listings that this took. Upserts into the table ``run_log``.
     """
     listings = read_table(spark, data_dir, "forecast_listings")
-    listing = F.struct("listing_id", "outcome", "n_files", "requested_at")
+    listing = F.struct("listing_id", *RUN, "outcome", "n_files", "requested_at")
     deciding = F.coalesce(F.min(F.when(releases(), listing)), F.max(listing)).alias("deciding")
+    decisions = judge_listings(listings).groupBy(*RUN).agg(deciding)
     outcomes = (
-        judge_listings(listings)
-        .groupBy(*RUN)
-        .agg(deciding)
-        .join(listings.select(*RUN, "listing_id"), list(RUN))
-        .groupBy(*RUN, "deciding")
+        lookup_join(listings.select(*RUN, "listing_id"), decisions, RUN)
+        .groupBy("deciding")
         .agg(F.count_if(F.col("listing_id") <= F.col("deciding.listing_id")).alias("n_tries"))
         .select(
-            *RUN,
-            "deciding.outcome",
+            *(f"deciding.{name}" for name in (*RUN, "outcome")),
             F.col("deciding.n_files").try_cast("int").alias("n_files"),
             "n_tries",
             F.col("deciding.requested_at").alias("decided_at"),

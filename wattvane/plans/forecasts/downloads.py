@@ -8,6 +8,7 @@ from wattvane.functions.text import record_key, utf8_text
 from wattvane.functions.times import iso_seconds
 from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
+from wattvane.operators.joins import lookup_join
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.catalogue import RUN, listed_features
 from wattvane.plans.forecasts.grids import LAYERS, has_layers
@@ -48,7 +49,7 @@ def forecast_download_audit(
     usable = F.col("outcome") == "usable"
     firsts = outcomes.where(usable).groupBy("file_name").agg(F.min("download_id").alias("first_id"))
     repeated = usable & (F.col("download_id") > F.col("first_id"))
-    audited = outcomes.join(firsts, "file_name", "left").withColumn(
+    audited = lookup_join(outcomes, firsts, ["file_name"], "left").withColumn(
         "outcome", F.when(repeated, "repeated").otherwise(F.col("outcome"))
     )
     work = Workspace(spark, "forecast_download_audit", options)

@@ -14,7 +14,7 @@ from wattvane.functions.numbers import is_finite
 from wattvane.functions.weather import kelvin_to_celsius
 from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
-from wattvane.operators.joins import as_lookup
+from wattvane.operators.joins import broadcast_if_small
 from wattvane.operators.nearest import nearest
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.http import is_ok
@@ -131,7 +131,7 @@ def municipality_grid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = owners.select("lat", "lon", "match.municipality", "match.energy_grid")
     return (
         cell_forecasts(files, ["temperature", "wind_speed"])
-        .join(as_lookup(owners), ["lat", "lon"])
+        .join(broadcast_if_small(owners), ["lat", "lon"])
         .groupBy("municipality", *FORECAST_TIME, "energy_grid")
         .agg(
             F.count("*").alias("n_cells"),

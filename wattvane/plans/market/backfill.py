@@ -90,7 +90,7 @@ def price_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of hours without a usable price inside each area's history."""
     hours = hourly_prices(read_table(spark, data_dir, "spot_prices")).drop("price")
     return (
-        with_neighbours(hours, ["price_area"], "hour_start", [], width=28 * DAY)
+        with_neighbours(hours, ["price_area"], "hour_start")
         .select(
             "price_area",
             shift("hour_start", HOUR).alias("gap_start"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattvane.functions.numbers import mean_absolute, root_mean_square
 from wattvane.functions.times import utc_month
 from wattvane.jobs import Workspace, job
-from wattvane.operators.joins import as_lookup
+from wattvane.operators.joins import broadcast_if_small
 from wattvane.operators.regression import least_squares, linear_value, product_sums
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.models.features import FEATURES, read_training, usable_rows
@@ -69,7 +69,7 @@ def price_model_backtest(spark: SparkSession, data_dir: str, *, min_train: int =
     )
     error = linear_value(F.col("coefficients"), FEATURES) - F.col("price")
     return (
-        rows.join(as_lookup(models), "month_start")
+        rows.join(broadcast_if_small(models), "month_start")
         .groupBy("month_start", "n_train")
         .agg(
             F.count("*").alias("n_test"),

@@ -32,9 +32,7 @@ def observation_spike_flags(
     A reading is only judged if the ones before and after it are at most ``max_gap`` away.
     """
     readings = current_readings(read_table(spark, data_dir, "observations"), parameters)
-    triples = with_neighbours(
-        readings, ["station_id", "parameter_id"], "observed", ["reading"], width=6 * HOUR
-    )
+    triples = with_neighbours(readings, ["station_id", "parameter_id"], "observed", "reading")
     gaps = elapsed("previous.observed", "observed"), elapsed("observed", "next.observed")
     jumps = [F.col("reading") - F.col(f"{side}.reading") for side in ("previous", "next")]
     return (

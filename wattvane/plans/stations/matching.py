@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.geo import FORECAST_BOX, Box
 from wattvane.jobs import Workspace, job
+from wattvane.operators.joins import lookup_join
 from wattvane.operators.nearest import nearest
 from wattvane.operators.proximity import proximity_groups
 from wattvane.options import DEFAULTS, JobOptions
@@ -71,7 +72,7 @@ def station_site_groups(spark: SparkSession, data_dir: str, *, link_km: float =
         F.count_distinct("energy_grid").alias("n_zones"),
     )
     # A station without a usable position has no group, and so stands alone.
-    return members.join(sites, "group", "left").select(
+    return lookup_join(members, sites, ["group"], "left").select(
         "station_id",
         F.coalesce("site_id", "station_id").alias("site_id"),
         F.coalesce("n_stations", F.lit(1)).alias("n_stations"),

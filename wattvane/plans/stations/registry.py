@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattvane.functions.geo import FORECAST_BOX, Box
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
+from wattvane.operators.joins import lookup_join
 from wattvane.operators.nearest import nearest
 from wattvane.operators.validation import require_unique
 from wattvane.options import DEFAULTS, JobOptions
@@ -53,17 +54,13 @@ def station_registry_build(
         lambda: nearest_cells(stations, read_table(spark, data_dir, "forecast_files"), box),
     )
     position = ["lat", "lon"]
-    registry = (
-        stations.join(towns.select(*position, F.col("match").alias("town")), position, "left")
-        .join(cells.select(*position, F.col("match").alias("cell")), position, "left")
-        .select(
-            "station_id",
-            *position,
-            "town.municipality",
-            "town.energy_grid",
-            F.col("cell.lat").alias("grid_lat"),
-            F.col("cell.lon").alias("grid_lon"),
-        )
+    towns = towns.select(*position, "match.municipality", "match.energy_grid")
+    cells = cells.select(
+        *position, F.col("match.lat").alias("grid_lat"), F.col("match.lon").alias("grid_lon")
+    )
+    placed = stations.select("station_id", *position)
+    registry = lookup_join(placed, towns.join(cells, position, "full"), position, "left").select(
+        *placed.columns, "municipality", "energy_grid", "grid_lat", "grid_lon"
     )
     return Workspace(spark, "station_registry_build", options).table("stations").append(registry)
 
@@ -93,14 +90,11 @@ def station_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("found"), "found")
         .otherwise("off_grid")
     )
-    return (
-        stations.join(zones, "municipality", "left")
-        .join(points, point, "left")
-        .select(
-            "station_id",
-            F.col("municipal_zone").isNotNull().alias("municipality_known"),
-            (F.col("municipal_zone") == F.col("energy_grid")).alias("zone_agrees"),
-            grid_point.alias("grid_point"),
-            "n_sharing",
-        )
+    named = stations.join(zones, "municipality", "left")
+    return lookup_join(named, points, point, "left").select(
+        "station_id",
+        F.col("municipal_zone").isNotNull().alias("municipality_known"),
+        (F.col("municipal_zone") == F.col("energy_grid")).alias("zone_agrees"),
+        grid_point.alias("grid_point"),
+        "n_sharing",
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattvane.functions.numbers import floor_div
 from wattvane.functions.times import DAY, SECOND, elapsed
 from wattvane.jobs import job
+from wattvane.operators.joins import lookup_join
 from wattvane.operators.series import merge_intervals, with_neighbours
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.tables import read_table
@@ -15,7 +16,7 @@ from wattvane.storage import materialize
 CHECK = ("checked_at", "topic", "consumer_group")
 
 # A partition's log is counted in blocks of this many offsets, so that no task gets all of it.
-OFFSETS_PER_BLOCK = 2**14
+OFFSETS_PER_BLOCK = 4096
 
 
 def partition_offsets(offsets: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def lag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     checks = check_totals(read_table(spark, data_dir, "topic_offsets")).select(*CHECK, "total_lag")
     # A lagging check lasts until the next check, so successive ones touch and merge.
     behind = (
-        with_neighbours(checks, consumer, "checked_at", [], width=DAY)
+        with_neighbours(checks, consumer, "checked_at")
         .where(F.col("total_lag") > 0)
         .select(
             *consumer,
@@ -155,7 +156,7 @@ def consumer_time_lag(
             F.col("msg_offset").alias(f"{bound}_offset"),
             F.struct("n_from", "first").alias(f"at_{bound}"),
         )
-        lags = lags.join(at_bound, ["topic", "partition_no", f"{bound}_offset"])
+        lags = lookup_join(lags, at_bound, ["topic", "partition_no", f"{bound}_offset"])
 
     n_waiting = F.greatest(F.col("at_committed.n_from") - F.col("at_end.n_from"), F.lit(0))
     age = F.greatest(elapsed("at_committed.first.appended_at", "checked_at", SECOND), F.lit(0))

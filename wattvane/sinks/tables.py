@@ -11,10 +11,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from wattvane import storage
 from wattvane.operators.dedup import last_per_key
+from wattvane.operators.joins import lookup_join
 from wattvane.session import cached
 
 _PREFIX = "batch="
@@ -62,7 +63,8 @@ class Table:
         if not self.batches():
             return self.append(rows, batch)
         with cached(rows):
-            unseen = rows.join(self._scan().where(self._in_range_of(rows)), self.key, "left_anti")
+            stored_keys = self._scan().where(self._in_range_of(rows)).select(*self.key).distinct()
+            unseen = rows.join(stored_keys, self.key, "left_anti")
             return self.append(unseen.select(*rows.columns), batch)
 
     def read(self) -> DataFrame:
@@ -83,7 +85,7 @@ class Table:
             stored = stored.where(self._in_range_of(rows))
         if before is not None:
             stored = stored.where(F.col("batch") < before)
-        wanted = stored.join(rows.select(*on).distinct(), list(on), "left_semi")
+        wanted = lookup_join(stored, rows.select(*on).distinct(), on, "left_semi")
         return self._current(wanted.select(*stored.columns))
 
     def groups_touched_by(self, batch: int, group: Sequence[str]) -> DataFrame:
@@ -103,7 +105,11 @@ class Table:
         """Whether a stored row's ``prune_by`` lies in the range that ``rows`` cover."""
         if self.prune_by is None:
             return F.lit(True)
-        low, high = (rows.agg(bound(self.prune_by)).scalar() for bound in (F.min, F.max))
+        # Only literals reach the Parquet scan. Times travel as numbers, which have no time zone.
+        is_time = isinstance(rows.schema[self.prune_by].dataType, TimestampType)
+        value = F.unix_micros(self.prune_by) if is_time else F.col(self.prune_by)
+        bounds = map(F.lit, rows.agg(F.min(value), F.max(value)).first())
+        low, high = map(F.timestamp_micros, bounds) if is_time else bounds
         return F.col(self.prune_by).between(low, high)
 
     def _current(self, stored: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from wattvane.functions.text import record_key
 from wattvane.functions.times import HOUR, elapsed, iso_seconds, shift
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
+from wattvane.operators.joins import lookup_join
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.catalogue import (
     RUN,
@@ -71,7 +72,7 @@ def _log_lines(listings: DataFrame, run_log: Table) -> DataFrame:
     judged = judge_listings(listings)
     runs = releasing_listings(judged).withColumnRenamed("listing_id", "released_by")
     too_late = F.col("listing_id") > F.col("released_by")
-    lines = judged.join(runs, list(RUN), "left")
+    lines = lookup_join(judged, runs, RUN, "left")
     if run_log.batches():
         earlier = run_log.matching(listings, RUN).where(releases())
         lines = lines.join(earlier.select(*RUN, F.lit(True).alias("was_out")), list(RUN), "left")
