@@ -13,6 +13,7 @@ from tests.wire import ADDRESS_LAYOUT, PRICE_LAYOUT, avro_long, framed, unframed
 from wattvane.functions.avro import from_framed_avro, to_framed_avro
 from wattvane.options import JobOptions
 from wattvane.plans.forecasts.downloads import forecast_download_queue
+from wattvane.plans.market.audit import price_topic_reconcile
 from wattvane.plans.market.price_store import price_message_encode
 from wattvane.streaming.prices import price_topic_to_table
 
@@ -98,9 +99,10 @@ def test_an_unsupported_schema_is_refused_before_reading(spark):
 
 
 def messages_of(data_dir: str, topic: str) -> list[dict]:
-    return [
-        row for row in input_table(data_dir, "topic_messages").to_pylist() if row["topic"] == topic
-    ]
+    """A topic's messages in their order of arrival."""
+    order = [(name, "ascending") for name in ("appended_at", "partition_no", "msg_offset")]
+    messages = input_table(data_dir, "topic_messages").sort_by(order).to_pylist()
+    return [message for message in messages if message["topic"] == topic]
 
 
 def test_price_message_encode(spark, data_dir, tmp_path):
@@ -131,13 +133,28 @@ def test_price_topic_to_table(spark, data_dir, tmp_path):
     assert_same_rows(set_aside, [place for place, record in decoded.items() if not record])
 
 
+def test_price_topic_reconcile(spark, data_dir):
+    stored, sent = {}, {}
+    for row in input_table(data_dir, "spot_prices").sort_by("seq").to_pylist():
+        euros = float(np.float32(row["spot_price_eur"]))
+        stored.setdefault((row["hour_utc"], row["price_area"]), euros)
+    for message in messages_of(data_dir, "price_records"):
+        if record := unframed(1, PRICE_LAYOUT, message["msg_value"]):
+            sent.setdefault((record[0], record[2]), record[4])
+
+    findings = {
+        "unpublished": stored.keys() - sent.keys(),
+        "unstored": sent.keys() - stored.keys(),
+        "different": [k for k in stored.keys() & sent.keys() if str(stored[k]) != str(sent[k])],
+    }
+    expected = [(*k, name, stored.get(k), sent.get(k)) for name in findings for k in findings[name]]
+    assert_same_rows(price_topic_reconcile(spark, data_dir), expected)
+
+
 def test_forecast_download_queue(spark, data_dir):
     files = input_table(data_dir, "forecast_files").select(["file_name", "http_status"]).drop_null()
     settled, expected = set(files["file_name"].to_pylist()), []
-    messages = messages_of(data_dir, "forecast_urls")
-    for message in sorted(
-        messages, key=lambda m: (m["appended_at"], m["partition_no"], m["msg_offset"])
-    ):
+    for message in messages_of(data_dir, "forecast_urls"):
         name = (message["msg_key"] or b"").decode(errors="ignore")
         record = unframed(2, ADDRESS_LAYOUT, message["msg_value"])
         if record and name.encode() == message["msg_key"] and name not in settled:

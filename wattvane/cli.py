@@ -21,20 +21,24 @@ from wattvane.sources.grid_files import Decoder
 from wattvane.sources.http import HttpGet
 
 
-def _time(text: str) -> datetime:
+def utc_time(text: str) -> datetime:
+    """An ISO time, in UTC unless it names an offset."""
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def _duration(text: str) -> timedelta:
+def duration(text: str) -> timedelta:
+    """A span such as ``90 minutes``."""
     return pd.Timedelta(text).to_pytimedelta()
 
 
-def _box(text: str) -> Box:
+def box(text: str) -> Box:
+    """Four degrees joined by commas."""
     return Box(*map(float, text.split(",")))
 
 
-def _schema_id(text: str) -> tuple[str, int]:
+def schema_id(text: str) -> tuple[str, int]:
+    """A topic and its schema id, joined by ``=``."""
     topic, number = text.split("=")
     return topic, int(number)
 
@@ -57,10 +61,10 @@ _READERS = {
     str: {},
     str | None: {},
     Sequence[str]: {"nargs": "+"},
-    datetime: {"type": _time, "metavar": "ISO_TIME"},
-    datetime | None: {"type": _time, "metavar": "ISO_TIME"},
-    timedelta: {"type": _duration, "metavar": "'N hours'"},
-    Box: {"type": _box, "metavar": "WEST,SOUTH,EAST,NORTH"},
+    datetime: {"type": utc_time, "metavar": "ISO_TIME"},
+    datetime | None: {"type": utc_time, "metavar": "ISO_TIME"},
+    timedelta: {"type": duration, "metavar": "'N hours'"},
+    Box: {"type": box, "metavar": "WEST,SOUTH,EAST,NORTH"},
     Dataset: _DATASET,
     Sequence[Dataset]: {**_DATASET, "nargs": "+"},
     Decoder: _one_of({"builtin": decode_grib2, "pygrib": decode_with_pygrib}),
@@ -85,13 +89,17 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
         command.add_argument("--files-per-batch", type=int, help="input files per micro-batch")
         command.add_argument("--brokers", help="Kafka bootstrap servers")
         command.add_argument("--starting-offsets", choices=("earliest", "latest"))
-        command.add_argument("--schema-ids", type=_schema_id, nargs="+", metavar="TOPIC=ID")
+        command.add_argument("--schema-ids", type=schema_id, nargs="+", metavar="TOPIC=ID")
         command.add_argument("--credentials", type=Path, help="JSON: query parameters by host")
     for parameter in _own_parameters(function):
         kind, required = parameter.annotation, parameter.default is parameter.empty
         reader = {"choices": get_args(kind)} if get_origin(kind) is Literal else _READERS[kind]
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, required=required, **reader)
+        plain = isinstance(parameter.default, str | int | float | datetime | timedelta)
+        note = "default: %(default)s" if plain else None
+        command.add_argument(
+            flag, default=parameter.default, required=required, help=note, **reader
+        )
 
 
 def _job_options(arguments: argparse.Namespace) -> JobOptions:

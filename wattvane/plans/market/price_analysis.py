@@ -7,11 +7,10 @@ from wattvane.functions.numbers import mean_absolute
 from wattvane.functions.times import DAY, HOUR, elapsed, hours_in_day, shift, utc_month, wall_clock
 from wattvane.jobs import job
 from wattvane.operators.series import merge_intervals, with_trailing_statistics
+from wattvane.plans.market.datasets import MARKET_TIME_ZONE
 from wattvane.plans.market.price_store import hourly_prices
 from wattvane.sources.tables import read_table
 
-MARKET_TIME_ZONE = "Europe/Copenhagen"
-
 # The local hours in which the first and the last peak-load hour start.
 PEAK_HOURS = (8, 19)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.geo import FORECAST_BOX, Box
+from wattvane.functions.times import HOUR, period_number
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
 from wattvane.operators.joins import lookup_join
@@ -11,6 +12,7 @@ from wattvane.operators.nearest import nearest
 from wattvane.operators.validation import require_unique
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.grids import distinct_cells
+from wattvane.plans.observations.readings import finite_rows
 from wattvane.plans.stations.matching import nearest_cells
 from wattvane.session import concurrently
 from wattvane.sources.tables import read_table
@@ -37,6 +39,37 @@ def capable_stations(spark: SparkSession, data_dir: str, *, box: Box = FORECAST_
     )
 
 
+@job
+def station_parameter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the parameters that the catalogue lists for each station against those it delivers.
+
+    Stations are chosen by that list, so a ``silent`` parameter means records that are never
+    complete, and an ``unlisted`` one a station that may be passed over. ``n_hours`` counts the UTC
+    hours with a finite reading.
+    """
+    series = ["station_id", "parameter_id"]
+    stations = read_table(spark, data_dir, "stations")
+    parameters = F.explode(F.array_distinct(F.array_compact("parameter_ids"))).alias("parameter_id")
+    listed = stations.select("station_id", parameters, F.lit(True).alias("is_listed"))
+    delivered = (
+        finite_rows(read_table(spark, data_dir, "observations"))
+        .groupBy(*series)
+        .agg(
+            F.count_distinct(period_number("observed", HOUR)).alias("n_hours"),
+            F.max("observed").alias("last_observed"),
+        )
+        .join(stations.select("station_id"), "station_id")
+    )
+    status = (
+        F.when(F.col("n_hours").isNull(), "silent")
+        .when(F.col("is_listed"), "reporting")
+        .otherwise("unlisted")
+    )
+    return listed.join(delivered, series, "full").select(
+        *series, status.alias("status"), F.zeroifnull("n_hours").alias("n_hours"), "last_observed"
+    )
+
+
 @job
 def station_registry_build(
     spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS, *, box: Box = FORECAST_BOX

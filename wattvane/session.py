@@ -14,17 +14,23 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a small cached result shrink to a few partitions, like any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON object that repeats a key keeps the last value instead of counting as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(app_name: str = "wattvane") -> SparkSession:
     """Start a session with ``SETTINGS``; master and sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
+    context = spark.sparkContext
+    # On one machine, the default of 200 would give a stream that many state stores to maintain.
+    if context.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -34,8 +40,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     small table of expensive rows into one task.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(spark.conf.get(_PARTITIONS, "1"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 @contextmanager

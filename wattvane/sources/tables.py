@@ -78,6 +78,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: JobOptions) -> DataFrame:
     """An input table as a stream of its files, oldest first."""
+    if not storage.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if options.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)

@@ -65,12 +65,13 @@ def price_topic_to_table(
     fields = [record[field.source].alias(field.column) for field in PRICES.fields]
 
     def store(messages: DataFrame, batch: int) -> None:
-        with cached(messages.dropDuplicates(_POSITION)) as once:
-            sound = once.where(record.isNotNull()).select(*_POSITION, "appended_at", *fields)
+        sound = messages.where(record.isNotNull()).select(*_POSITION, "appended_at", *fields)
+        faulty = messages.where(record.isNull()).drop("record")
+        with cached(messages):
             concurrently(
                 spark,
-                lambda: prices.insert_new(sound, batch),
-                lambda: undecodable.insert_new(once.where(record.isNull()).drop("record"), batch),
+                lambda: prices.insert_new(sound.dropDuplicates(_POSITION), batch),
+                lambda: undecodable.insert_new(faulty.dropDuplicates(_POSITION), batch),
             )
 
     decoded = (
