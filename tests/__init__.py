@@ -1,0 +1,7 @@
+"""Tests of the library. Stand-ins that run on executors travel with their tasks."""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

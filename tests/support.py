@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -46,10 +46,12 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def published(spark: SparkSession, output: Path | str, topic: str) -> list[tuple[str, dict]]:
-    """The keys and JSON values on a topic folder, in the order of their batches."""
+def published(
+    spark: SparkSession, output: Path | str, topic: str, decode: Callable = json.loads
+) -> list[tuple]:
+    """The keys and decoded values on a topic folder, in the order of their batches."""
     messages = spark.read.parquet(f"{output}/topics/{topic}").orderBy("batch", "key").collect()
-    return [(message.key.decode(), json.loads(message.value)) for message in messages]
+    return [(message.key.decode(), decode(message.value)) for message in messages]
 
 
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from wattvane import cli
@@ -17,6 +20,11 @@ def test_help_names_every_job(capsys):
     assert set(all_jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_job_list_names_every_job():
+    listed = re.findall(r"^- `(\w+)`", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.M)
+    assert sorted(listed) == list(all_jobs())
+
+
 def test_parameters_reach_the_job(spark, sample_dir, tmp_path):
     span = ["--start", "2024-10-22T00:00", "--end", "2024-10-22T04:00+02:00"]
     result = f"{tmp_path}/result"

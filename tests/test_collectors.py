@@ -75,7 +75,8 @@ def test_listings_and_files_become_zone_forecasts(spark, tables):
 
     def service(url: str) -> Reply:
         if url.startswith("step"):
-            return {"step0": Reply(200, file), "step1": Reply(404, None)}.get(url, Reply(503, None))
+            replies = [Reply(200, file), Reply(404, None), Reply(503, None), Reply(200, file[:-1])]
+            return replies[int(url.removeprefix("step"))]
         assert url.startswith("https://service.example/north/items?")
         assert "bbox=7.0,54.0,16.0,58.0" in url
         features = [
@@ -87,7 +88,7 @@ def test_listings_and_files_become_zone_forecasts(spark, tables):
                     "created": run, "datetime": f"2024-11-16T1{step}:00Z", "modelRun": run
                 },
             }
-            for step in range(3 if run in url else 0)
+            for step in range(4 if run in url else 0)
         ]
         return Reply(
             200, json.dumps({"numberReturned": len(features), "features": features}).encode()
@@ -99,9 +100,10 @@ def test_listings_and_files_become_zone_forecasts(spark, tables):
     }
     assert collectors.collect_forecast_listings(spark, tables, options, **request).count() == 16
     assert collectors.collect_forecast_listings(spark, tables, options, **request).count() == 2
-    assert collectors.collect_forecast_files(spark, tables, options).count() == 3
+    assert collectors.collect_forecast_files(spark, tables, options).count() == 4
     retried = collectors.collect_forecast_files(spark, tables, options)
-    assert_same_rows(retried.select("download_id", "file_name"), [(4, "step2.grib")])
+    still_due = [(5, "step2.grib"), (6, "step3.grib")]
+    assert_same_rows(retried.select("download_id", "file_name"), still_due)
     assert_same_rows(
         forecast_catalog_to_zones(spark, tables), [("DK1", at(run), at(run) + HOUR, 2, 7.85, 3.5)]
     )

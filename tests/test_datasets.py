@@ -52,7 +52,7 @@ def test_a_declared_dataset_is_loaded_beside_one_whose_pages_are_bad(spark, tmp_
         stored("flows_rejects", "record_pos", "reason"), [(0, "missing or mistyped: MW")]
     )
     assert_same_rows(
-        stored("prices_bad_pages", "page_id", "page_problem"),
+        stored("prices_pages", "page_id", "page_problem"),
         [(1, "malformed"), (2, "error_status"), (3, "no_reply")],
     )
 

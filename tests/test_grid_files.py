@@ -42,7 +42,9 @@ def test_every_cut_or_unsupported_file_is_refused():
     single = message(GRID, TEMPERATURE, KELVINS)
     other_grid = message(lat_lon_grid(1, 1, (0, 0), (0, 0)), GUSTS, [1.0])
     compressed = message(GRID, TEMPERATURE, KELVINS, template=42)
-    for content in [*(single[:n] for n in range(1, len(single))), single + other_grid, compressed]:
+    boundless = message(lat_lon_grid(60_000, 60_000, (0, 0), (1, 1)), GUSTS, [1.0])
+    cut = [single[:length] for length in range(1, len(single))]
+    for content in [*cut, single + other_grid, compressed, boundless]:
         with pytest.raises(ValueError):
             decode_grib2(content)
 

@@ -1,6 +1,7 @@
 """Results do not depend on batch boundaries, on restarts or on where a run was cut off."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import add_rows, assert_same_rows, input_table, published
+from tests.wire import ADDRESS_LAYOUT, PRICE_LAYOUT, unframed
 from wattvane import storage
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import all_jobs
@@ -143,10 +145,8 @@ def test_the_last_zone_observation_of_each_key_is_the_final_mean(spark, runs):
 
 def test_each_file_address_is_published_once(spark, runs, awkward_dir):
     output, result, _ = runs["forecast_manifest_feed"].result()
-    sent = [
-        (key, value["url"], value["properties"]["created"], value["properties"]["datetime"])
-        for key, value in published(spark, output, "forecast_urls")
-    ]
+    messages = published(spark, output, "forecast_urls", partial(unframed, 2, ADDRESS_LAYOUT))
+    sent = [(key, url, created, valid_time) for key, (url, _, created, valid_time, _) in messages]
     assert_same_rows(sent, result.select(["file_name", "url", "created", "valid_time"]))
     logged = spark.read.parquet(f"{output}/run_log").select("listing_id")
     assert_same_rows(logged, input_table(awkward_dir, "forecast_listings").select(["listing_id"]))
@@ -195,8 +195,9 @@ def test_the_last_zone_forecast_of_each_key_is_the_final_mean(spark, runs):
 
 def test_each_price_is_published_once(spark, runs):
     output, result, _ = runs["stream_price_dedup"].result()
-    keys = [key for key, _ in published(spark, output, "price_records")]
-    assert sorted(keys) == sorted(result["record_key"].to_pylist())
+    messages = published(spark, output, "price_records", partial(unframed, 1, PRICE_LAYOUT))
+    sent = [(key, *record[:3]) for key, record in messages]
+    assert_same_rows(sent, result.select(["record_key", "hour_utc", "hour_dk", "price_area"]))
 
 
 def test_merging_the_same_price_revisions_again_changes_nothing(spark, awkward_dir, tmp_path):

@@ -1,15 +1,12 @@
-"""Tables, topics and the helpers that they are written with."""
+"""Tables and the helpers that they are written with."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tests.wire import ADDRESS_LAYOUT, unframed
 from wattvane import storage
-from wattvane.options import JobOptions
 from wattvane.session import concurrently
 from wattvane.sinks.tables import Table, UpsertTable
-from wattvane.streaming.forecasts import forecast_manifest_feed
 
 
 @pytest.fixture
@@ -52,14 +49,6 @@ def test_merging_writes_only_the_touched_keys(spark, rows, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 8), ("c", 5)])
 
 
-def test_a_topic_with_a_schema_id_gets_framed_avro(spark, awkward_dir, tmp_path):
-    options = JobOptions(output=str(tmp_path), schema_ids={"forecast_urls": 2})
-    manifest = forecast_manifest_feed(spark, awkward_dir, options)
-    messages = spark.read.parquet(f"{tmp_path}/topics/forecast_urls").collect()
-    sent = [(m.key.decode(), unframed(2, ADDRESS_LAYOUT, m.value)[0]) for m in messages]
-    assert_same_rows(sent, manifest.select("file_name", "url"))
-
-
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     (file, *_) = storage.materialize(spark.range(3)).inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

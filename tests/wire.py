@@ -59,6 +59,7 @@ def unframed(schema_id: int, layout: Sequence[str], message: bytes | None) -> li
     readers = {
         "string": lambda: take(long()).decode(),
         "float": lambda: struct.unpack("<f", take(4))[0],
+        "double": lambda: struct.unpack("<d", take(8))[0],
         "doubles": doubles,
     }
     try:

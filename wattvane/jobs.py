@@ -71,7 +71,7 @@ class Workspace:
         """The job's saved models."""
         return ModelStore(self.spark, self.path("model"))
 
-    def topic(self, name: str) -> Topic:
-        """A topic to publish to."""
-        folder = self.table(f"topics/{name}")
-        return Topic(name, folder, self.options.brokers, self.options.schema_ids.get(name))
+    def topic(self, name: str, schema_id: int | None = None) -> Topic:
+        """A topic to publish to, as Avro if a schema id is given here or in the options."""
+        schema_id = self.options.schema_ids.get(name, schema_id)
+        return Topic(name, self.table(f"topics/{name}"), self.options.brokers, schema_id)

@@ -46,7 +46,7 @@ def nearest(
     only candidates that agree with the point on them count.
 
     The result has the ``within`` columns, the point's ``lat`` and ``lon``, the candidate's whole
-    row as the struct ``match``, and ``distance_km``. Join it back on the first of these.
+    row as the struct ``match``, and ``distance_km``. Join it back on ``within`` and position.
     """
     place = [*within, "lat", "lon"]
     leaves = _sorted_candidates(candidates, tie_break, k, within)

@@ -21,7 +21,8 @@ class JobOptions:
         brokers: Kafka bootstrap servers. Without them, topics are read from the
             ``topic_messages`` table and written to Parquet folders.
         starting_offsets: Where a stream from Kafka begins on its very first start.
-        schema_ids: Registered Avro schema ids by topic name. Other topics are published as JSON.
+        schema_ids: Registered Avro schema ids by topic name. The price and address topics have
+            default ids; any other topic without one is published as JSON.
         transport: How the collecting jobs get a URL, including any credentials.
     """
 

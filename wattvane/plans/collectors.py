@@ -115,9 +115,11 @@ def collect_forecast_files(
     """Download and decode the released files that are still due, into ``forecast_files``.
 
     Only the needed layers inside the box are kept. The binary files stay in the folder ``files``.
-    A download that may yet succeed is recorded without a status, and so stays due.
+    A download that may yet succeed is recorded without a status, and so stays due. So does a file
+    that the decoder cannot read, which is also listed in ``undecodable``.
     """
-    folder = Workspace(spark, "collect_forecast_files", options).path(FILES_FOLDER)
+    work = Workspace(spark, "collect_forecast_files", options)
+    folder = work.path(FILES_FOLDER)
     answered = _stored(spark, data_dir, "forecast_files").where(F.col("http_status").isNotNull())
     released = released_files(read_table(spark, data_dir, "forecast_listings"))
     times = {name: parse_iso_time(F.col(name)) for name in ("valid_time", "created")}
@@ -126,7 +128,12 @@ def collect_forecast_files(
 
     downloads = storage.materialize(download_files(due, folder, options.transport))
     grids = decode_files(downloads.where(is_ok()), folder, decoder, set(LAYERS.values()), box)
-    final_status = F.when(F.col("outcome") != "failed", F.col("http_status"))
+    grids = storage.materialize(grids)
+    problems = grids.select("stored_name", "problem").dropna()
+    work.table("undecodable", ["stored_name"]).insert_new(problems)
+
+    settled = (F.col("outcome") != "failed") & F.col("problem").isNull()
+    final_status = F.when(settled, F.col("http_status"))
     files = due.join(downloads, "file_name").join(grids.hint("merge"), "stored_name", "left")
     files = files.withColumns({"http_status": final_status, "fetched_at": _time(now)})
     return _record(files, data_dir, "forecast_files", ["model_run", "file_name"])

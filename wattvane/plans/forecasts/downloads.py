@@ -74,7 +74,8 @@ def forecast_download_queue(
         read_messages(spark, data_dir, options, FORECAST_URLS.topic)
         .withColumn("file_name", utf8_text("msg_key"))
         .where(F.col("file_name").isNotNull())
-        .select("file_name", *arrival, FORECAST_URLS.decode("msg_value").alias("record"))
+        .withColumn("record", FORECAST_URLS.as_registered(options).decode("msg_value"))
+        .select("file_name", *arrival, "record")
         .where(F.col("record").isNotNull())
     )
     return (

@@ -60,7 +60,7 @@ def price_topic_reconcile(
     arrival = ("appended_at", "partition_no", "msg_offset")
     messages = (
         read_messages(spark, data_dir, options, PRICE_RECORDS.topic)
-        .withColumn("record", PRICE_RECORDS.decode("msg_value"))
+        .withColumn("record", PRICE_RECORDS.as_registered(options).decode("msg_value"))
         .where(F.col("record").isNotNull())
         .select(
             F.col("record.HourUTC").alias("hour_utc"),

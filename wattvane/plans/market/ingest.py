@@ -21,15 +21,19 @@ def load_dataset(
 ) -> DataFrame:
     """Store the first valid record of each new key, and return the whole stored table.
 
-    Writes ``<name>``, ``<name>_rejects`` and ``<name>_bad_pages``. Records are validated before
-    they are deduplicated, so a broken one never hides a sound one. Each table takes only what it
-    lacks, which makes a rerun safe wherever the last run stopped. ``unique_by`` replaces the key
-    columns as what must not repeat.
+    Records are validated before they are deduplicated, so a broken one never hides a sound one.
+    ``unique_by`` replaces the key columns as what must not repeat.
+
+    Writes ``<name>`` and ``<name>_rejects``, and last ``<name>_pages``, which lists every page with
+    its problem, if any, and tells the next run where to start. Each table takes only what it lacks,
+    so it does not matter where a run stopped.
     """
     unique_by = unique_by or dataset.key
     table = work.table(dataset.name, unique_by, prune_by=unique_by[0])
     rejects = work.table(f"{dataset.name}_rejects", ARRIVAL)
-    bad_pages = work.table(f"{dataset.name}_bad_pages", ["page_id"])
+    page_log = work.table(f"{dataset.name}_pages", ["page_id"])
+    pages = page_log.from_first_missing(pages.where(F.col("dataset") == dataset.name))
+
     stored_types = {f.column: F.col(f.column).cast(f.stored_as) for f in dataset.fields}
     details = [column for column in dataset.columns if column not in dataset.key]
     with cached(page_records(pages, dataset)) as records:
@@ -38,13 +42,13 @@ def load_dataset(
             .withColumns(stored_types)
             .select(*dataset.key, record_key(*dataset.key).alias("record_key"), *details, *ARRIVAL)
         )
-        unreadable = records.select("page_id", "fetch_id", "page_problem").dropna()
         concurrently(
             work.spark,
             lambda: table.insert_new(first_per_key(accepted, unique_by, *ARRIVAL)),
             lambda: rejects.insert_new(invalid_records(records, dataset)),
-            lambda: bad_pages.insert_new(unreadable),
         )
+        one_per_page = records.where(F.zeroifnull("record_pos") == 0)
+        page_log.insert_new(one_per_page.select("page_id", "fetch_id", "page_problem"))
     return table.read()
 
 

@@ -142,7 +142,7 @@ def price_message_encode(
     messages = prices.where(encodable).select(
         "seq",
         record_key(*PRICES.key).cast("binary").alias("key"),
-        PRICE_RECORDS.encode(F.struct(*PRICES.columns)).alias("value"),
+        PRICE_RECORDS.as_registered(options).encode(F.struct(*PRICES.columns)).alias("value"),
     )
     concurrently(
         spark,

@@ -63,11 +63,15 @@ def history_archive_extract(
     a rerun adds only the archives that are new.
     """
     work = Workspace(spark, "history_archive_extract", options)
-    lines = work.table("lines", ["archive_id"])
-    with cached(unpack_archives(read_table(spark, data_dir, "observation_archives"))) as blocks:
+    lines = work.table("lines")
+    archives = read_table(spark, data_dir, "observation_archives")
+    if lines.batches():
+        extracted = lines.read().select("archive_id").distinct()
+        archives = archives.join(extracted, "archive_id", "left_anti")
+    with cached(unpack_archives(archives)) as blocks:
         concurrently(
             spark,
-            lambda: lines.insert_new(archive_lines(blocks.where(~F.col("superseded")))),
+            lambda: lines.append(archive_lines(blocks.where(~F.col("superseded")))),
             lambda: work.table("bad_archives", ["archive_id"]).insert_new(archive_problems(blocks)),
         )
     return lines.read()

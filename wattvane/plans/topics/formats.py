@@ -1,12 +1,13 @@
 """The registered Avro formats of the topics that jobs both write and read."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattvane.functions.avro import from_framed_avro, to_framed_avro
+from wattvane.options import JobOptions
 
 
 @dataclass(frozen=True)
@@ -17,6 +18,10 @@ class FramedFormat:
     schema_id: int
     fields: str
 
+    def as_registered(self, options: JobOptions) -> "FramedFormat":
+        """This format under the schema id that the options name for its topic, if they name one."""
+        return replace(self, schema_id=options.schema_ids.get(self.topic, self.schema_id))
+
     def encode(self, record: Column) -> Column:
         """The message value of a struct with these fields in order; null if any is null."""
         return to_framed_avro(record.cast(StructType.fromDDL(self.fields)), self.schema_id)

@@ -67,6 +67,18 @@ class Table:
             unseen = rows.join(stored_keys, self.key, "left_anti")
             return self.append(unseen.select(*rows.columns), batch)
 
+    def from_first_missing(self, rows: DataFrame) -> DataFrame:
+        """Skip the leading part of an input that the table, keyed by one ascending id, has seen.
+
+        Only ids are read to find the start, and the cut reaches the scan, so old rows cost next to
+        nothing. Later rows that the table has seen remain.
+        """
+        if not self.batches():
+            return rows
+        (id_column,) = self.key
+        missing = rows.select(id_column).join(self._scan(), id_column, "left_anti")
+        return rows.where(F.col(id_column) >= missing.agg(F.min(id_column)).first()[0])
+
     def read(self) -> DataFrame:
         """The table's rows."""
         return self._current(self._scan())

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wattvane.functions.avro import check_record_schema, to_framed_avro
 from wattvane.sinks.tables import Table
 
+CONNECTOR = "kafka"
+
 # Producer settings: compressed, acknowledged by all replicas, and retried.
 _PRODUCER_OPTIONS = {"kafka.compression.type": "lz4", "kafka.acks": "all", "kafka.retries": "5"}
 
@@ -44,4 +46,4 @@ class Topic:
             self.folder.append(messages, batch)
             return
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **_PRODUCER_OPTIONS}
-        messages.write.format("kafka").options(**options).save()
+        messages.write.format(CONNECTOR).options(**options).mode("append").save()

@@ -35,7 +35,14 @@ _BLOCK = pa.schema(
 
 # What zipfile and its codecs raise on damaged, encrypted or unsupported content.
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
 )
 
 

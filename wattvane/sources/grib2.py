@@ -31,6 +31,9 @@ _REGULAR, _ROTATED, _UNSTRUCTURED = 0, 1, 101
 _SIMPLE, _IEEE = 0, 4
 _ABOVE_GROUND = 103
 
+# Far above any regional grid. A damaged header must not be able to ask for all of a task's memory.
+MAX_CELLS = 50_000_000
+
 
 class Grid(NamedTuple):
     """A file's cell coordinates and its named layers, in file order. Missing values are masked."""
@@ -119,6 +122,9 @@ def _name(field: dict[int, memoryview]) -> str:
 def _values(field: dict[int, memoryview]) -> np.ma.MaskedArray:
     packing, data = field[_PACKING], field[_DATA][5:]
     count, template = _unsigned(packing, 6, 9), _unsigned(packing, 10, 11)
+    n_cells = _unsigned(field[_GRID], 7, 10)
+    if not count <= n_cells <= MAX_CELLS:
+        raise ValueError(f"{count} values on {n_cells} cells are implausible")
     if template == _IEEE:
         present = np.frombuffer(data, ">f4" if _unsigned(packing, 12) == 1 else ">f8", count)
     elif template == _SIMPLE:
@@ -130,9 +136,9 @@ def _values(field: dict[int, memoryview]) -> np.ma.MaskedArray:
     else:
         raise ValueError(f"packing template 5.{template} is not supported")
 
-    values = np.ma.masked_all(_unsigned(field[_GRID], 7, 10))
+    values = np.ma.masked_all(n_cells)
     if _unsigned(field[_BITMAP], 6) == 0:
-        bitmap = np.unpackbits(np.frombuffer(field[_BITMAP][6:], np.uint8), count=len(values))
+        bitmap = np.unpackbits(np.frombuffer(field[_BITMAP][6:], np.uint8), count=n_cells)
         values[bitmap.astype(bool)] = present
     else:
         values[:] = present

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattvane.options import JobOptions
 from wattvane.sources.tables import read_table, stream_table
 
+CONNECTOR = "kafka"
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
 
@@ -15,7 +16,7 @@ def read_messages(
     """Replay one topic, or all of them, from the earliest offset to the present end."""
     if options.brokers is None:
         return _of_topic(read_table(spark, data_dir, "topic_messages"), topic)
-    return _as_messages(spark.read.format("kafka").load(**_subscription(options.brokers, topic)))
+    return _as_messages(spark.read.format(CONNECTOR).load(**_subscription(options.brokers, topic)))
 
 
 def stream_messages(
@@ -24,7 +25,7 @@ def stream_messages(
     """Follow one topic, or all of them."""
     if options.brokers is None:
         return _of_topic(stream_table(spark, data_dir, "topic_messages", options), topic)
-    reader = spark.readStream.format("kafka").option("startingOffsets", options.starting_offsets)
+    reader = spark.readStream.format(CONNECTOR).option("startingOffsets", options.starting_offsets)
     return _as_messages(reader.load(**_subscription(options.brokers, topic)))
 
 

@@ -49,10 +49,11 @@ def forecast_manifest_feed(
     work = Workspace(spark, "forecast_manifest_feed", options)
     run_log = work.table("run_log", prune_by="model_run")
     files, rejects = work.table("manifest"), work.table("rejects")
-    topic = work.topic(FORECAST_URLS.topic)
+    topic = work.topic(FORECAST_URLS.topic, FORECAST_URLS.schema_id)
 
     def release_runs(listings: DataFrame, batch: int) -> None:
-        releasing = run_log.append(_log_lines(listings, run_log), batch).where(releases())
+        with cached(judge_listings(listings)) as judged:
+            releasing = run_log.append(_log_lines(judged, run_log), batch).where(releases())
         chosen = listings.join(releasing, "listing_id", "left_semi")
         with cached(listed_features(chosen)) as features:
             new = files.append(manifest(features), batch)
@@ -67,14 +68,13 @@ def forecast_manifest_feed(
     return files.read().select(*RUN, "file_name", "listing_id", "url", "created", "valid_time")
 
 
-def _log_lines(listings: DataFrame, run_log: Table) -> DataFrame:
-    """Judge a batch of listings; those after a run's release are ``already_released``."""
-    judged = judge_listings(listings)
+def _log_lines(judged: DataFrame, run_log: Table) -> DataFrame:
+    """A batch of judged listings, in which those after a run's release are ``already_released``."""
     runs = releasing_listings(judged).withColumnRenamed("listing_id", "released_by")
     too_late = F.col("listing_id") > F.col("released_by")
     lines = lookup_join(judged, runs, RUN, "left")
     if run_log.batches():
-        earlier = run_log.matching(listings, RUN).where(releases())
+        earlier = run_log.matching(judged, RUN).where(releases())
         lines = lines.join(earlier.select(*RUN, F.lit(True).alias("was_out")), list(RUN), "left")
         too_late |= F.col("was_out")
     outcome = F.when(too_late, "already_released").otherwise(F.col("outcome"))
@@ -212,6 +212,7 @@ def stream_run_completeness(
 
 
 def _run_states(steps: DataFrame) -> DataFrame:
+    """Roll up each run's rows, of which there is one per step and so at most 62."""
     good = F.col("step") >= 0
     all_steps = F.sequence(F.lit(0), F.lit(FILES_PER_RUN - 1))
     first_missing = F.array_min(F.array_except(all_steps, F.collect_list("step")))

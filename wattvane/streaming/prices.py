@@ -37,7 +37,7 @@ def stream_price_dedup(
     """
     work = Workspace(spark, "stream_price_dedup", options)
     seen = work.table("first_prices", PRICES.key, prune_by="hour_utc")
-    topic = work.topic(PRICE_RECORDS.topic)
+    topic = work.topic(PRICE_RECORDS.topic, PRICE_RECORDS.schema_id)
     key = record_key(*PRICES.key).alias("record_key")
     record = F.struct(*(F.col(f.column).cast(f.stored_as).alias(f.source) for f in PRICES.fields))
 
@@ -77,7 +77,7 @@ def price_topic_to_table(
     decoded = (
         stream_messages(spark, data_dir, options, PRICE_RECORDS.topic)
         .where(F.col("msg_value").isNotNull())
-        .withColumn("record", PRICE_RECORDS.decode("msg_value"))
+        .withColumn("record", PRICE_RECORDS.as_registered(options).decode("msg_value"))
         .withColumn("msg_value", F.when(record.isNull(), F.col("msg_value")))
     )
     run_stream(work, decoded.select(*_POSITION, "appended_at", "record", "msg_value"), store)
