@@ -1,14 +1,19 @@
-"""The Spark session and the sample tables that all tests share."""
+"""The Spark session, the input tables and the job runs that all tests share."""
 
 import os
 import time
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.support import add_rows
+from wattvane.jobs import all_jobs, takes_options
+from wattvane.options import JobOptions
 from wattvane.sources.tables import SCHEMAS
 
 
@@ -60,3 +65,33 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each set of tables that has rows."""
     return request.getfixturevalue(request.param)
+
+
+class Run(NamedTuple):
+    """What a job returned, the plan of that result, and the folder that the job wrote to."""
+
+    result: pa.Table
+    plan: str
+    output: Path
+
+
+@pytest.fixture(scope="session")
+def all_runs(spark, request, tmp_path_factory) -> dict[tuple[str, str], Future]:
+    """The runs that the selected tests need, made several at a time: one leaves most cores idle."""
+    jobs = all_jobs()
+
+    def execute(name: str, folder: str, output: Path) -> Run:
+        options = [JobOptions(output=str(output))] if takes_options(jobs[name]) else []
+        result = jobs[name](spark, folder, *options)
+        return Run(result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), output)
+
+    cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    wanted = {(case["job"], request.getfixturevalue(case["data_dir"])) for case in cases}
+    with ThreadPoolExecutor(8) as pool:
+        return {key: pool.submit(execute, *key, tmp_path_factory.mktemp("run")) for key in wanted}
+
+
+@pytest.fixture
+def run(all_runs, job: str, data_dir: str) -> Run:
+    """The run, with default parameters, of the job that the test's ``job`` parameter names."""
+    return all_runs[job, data_dir].result()

@@ -9,12 +9,18 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wattvane.sources.tables import SCHEMAS, table_path, table_schema
 
 
+def of_job(name: str):
+    """Mark a test whose ``run`` fixture is a run of this job."""
+    return pytest.mark.parametrize("job", [name])
+
+
 def at(text: str) -> datetime:
     """A UTC time from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

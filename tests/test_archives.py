@@ -3,12 +3,11 @@
 import json
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, assert_same_rows, at, input_table
+from tests.support import as_tuples, assert_same_rows, at, input_table, of_job
 from tests.wire import numbered_lines, unzipped
-from wattvane.options import JobOptions
-from wattvane.plans.observations.history import history_archive_extract, history_observation_merge
 from wattvane.sources.archives import archive_lines, unpack_archives
 from wattvane.sources.tables import read_table
 
@@ -36,15 +35,15 @@ def read_line(line: str) -> tuple | None:
     return None
 
 
-def test_extracting_twice_gives_each_line_once(spark, data_dir, tmp_path):
-    options = JobOptions(output=str(tmp_path))
-    history_archive_extract(spark, data_dir, options)
-    assert_same_rows(history_archive_extract(spark, data_dir, options), expected_lines(data_dir))
+@of_job("history_archive_extract")
+def test_extracting_gives_each_line_once(run, data_dir):
+    assert_same_rows(run.result, expected_lines(data_dir))
 
 
-def test_missing_and_corrupt_archives_are_reported(spark, awkward_dir, tmp_path):
-    history_archive_extract(spark, awkward_dir, JobOptions(output=str(tmp_path)))
-    reported = spark.read.parquet(f"{tmp_path}/bad_archives")
+@of_job("history_archive_extract")
+@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
+def test_missing_and_corrupt_archives_are_reported(spark, run):
+    reported = spark.read.parquet(f"{run.output}/bad_archives")
     assert dict(reported.select("archive_id", F.substring_index("problem", ":", 1)).collect()) == {
         **dict.fromkeys([3, 4, 6], "corrupt"),
         **dict.fromkeys([7, 8, 9], "missing"),
@@ -56,11 +55,8 @@ def test_block_size_does_not_change_lines_or_their_numbers(spark, awkward_dir):
     assert_same_rows(archive_lines(blocks.where("NOT superseded")), expected_lines(awkward_dir))
 
 
-def test_merging_twice_keeps_the_newest_version_of_each_reading(spark, data_dir, tmp_path):
-    options = JobOptions(output=str(tmp_path))
-    history_observation_merge(spark, data_dir, options)
-    merged = history_observation_merge(spark, data_dir, options)
-
+@of_job("history_observation_merge")
+def test_merging_keeps_the_newest_version_of_each_reading(spark, run, data_dir):
     stored = as_tuples(input_table(data_dir, "observations").sort_by("seq").drop("seq"))
     target = {tuple(key): (reading, created, "kept") for *key, created, reading in stored}
     lines = [
@@ -74,5 +70,5 @@ def test_merging_twice_keeps_the_newest_version_of_each_reading(spark, data_dir,
             target[key] = (value, created, "updated" if key in target else "inserted")
 
     assert {row[-1] for row in target.values()} == {"kept", "updated", "inserted"}
-    assert_same_rows(merged, [(*key, *row) for key, row in target.items()])
-    assert spark.read.parquet(f"{tmp_path}/bad_lines").count() == lines.count(None)
+    assert_same_rows(run.result, [(*key, *row) for key, row in target.items()])
+    assert spark.read.parquet(f"{run.output}/bad_lines").count() == lines.count(None)

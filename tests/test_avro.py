@@ -8,14 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, input_table
+from tests.support import assert_same_rows, input_table, of_job
 from tests.wire import ADDRESS_LAYOUT, PRICE_LAYOUT, avro_long, framed, unframed
 from wattvane.functions.avro import from_framed_avro, to_framed_avro
-from wattvane.options import JobOptions
-from wattvane.plans.forecasts.downloads import forecast_download_queue
-from wattvane.plans.market.audit import price_topic_reconcile
-from wattvane.plans.market.price_store import price_message_encode
-from wattvane.streaming.prices import price_topic_to_table
 
 FIELDS = "name STRING, xs ARRAY<DOUBLE>, inner STRUCT<f FLOAT, d DOUBLE>"
 RECORDS = [
@@ -105,35 +100,32 @@ def messages_of(data_dir: str, topic: str) -> list[dict]:
     return [message for message in messages if message["topic"] == topic]
 
 
-def test_price_message_encode(spark, data_dir, tmp_path):
-    options = JobOptions(output=str(tmp_path))
-    price_message_encode(spark, data_dir, options)
-    result = price_message_encode(spark, data_dir, options)
-
+@of_job("price_message_encode")
+def test_price_message_encode(spark, run, data_dir):
     expected, stored = [], input_table(data_dir, "spot_prices").drop("received_at").to_pylist()
     for seq, *record in map(dict.values, stored):
         if all(abs(price) <= float(np.finfo(np.float32).max) for price in record[3:]):
             expected.append((seq, f"{record[0]}_{record[2]}", framed(1, PRICE_LAYOUT, record)))
-    assert_same_rows(result, [(seq, key, value.hex().upper()) for seq, key, value in expected])
-    sent = spark.read.parquet(f"{tmp_path}/topics/price_records").select("key", "value")
+    assert_same_rows(run.result, [(seq, key, value.hex().upper()) for seq, key, value in expected])
+    sent = spark.read.parquet(f"{run.output}/topics/price_records").select("key", "value")
     assert_same_rows(sent, [(key.encode(), value) for _, key, value in expected])
-    assert spark.read.parquet(f"{tmp_path}/rejects").count() == len(stored) - len(expected) > 0
-
+    assert spark.read.parquet(f"{run.output}/rejects").count() == len(stored) - len(expected) > 0
 
-def test_price_topic_to_table(spark, data_dir, tmp_path):
-    result = price_topic_to_table(spark, data_dir, JobOptions(output=str(tmp_path)))
 
+@of_job("price_topic_to_table")
+def test_price_topic_to_table(spark, run, data_dir):
     decoded = {
         (message["partition_no"], message["msg_offset"]): unframed(1, PRICE_LAYOUT, value)
         for message in messages_of(data_dir, "price_records")
         if (value := message["msg_value"]) is not None
     }
-    assert_same_rows(result, [(*place, *record) for place, record in decoded.items() if record])
-    set_aside = spark.read.parquet(f"{tmp_path}/undecodable").select("partition_no", "msg_offset")
+    assert_same_rows(run.result, [(*place, *record) for place, record in decoded.items() if record])
+    set_aside = spark.read.parquet(f"{run.output}/undecodable").select("partition_no", "msg_offset")
     assert_same_rows(set_aside, [place for place, record in decoded.items() if not record])
 
 
-def test_price_topic_reconcile(spark, data_dir):
+@of_job("price_topic_reconcile")
+def test_price_topic_reconcile(run, data_dir):
     stored, sent = {}, {}
     for row in input_table(data_dir, "spot_prices").sort_by("seq").to_pylist():
         euros = float(np.float32(row["spot_price_eur"]))
@@ -148,10 +140,11 @@ def test_price_topic_reconcile(spark, data_dir):
         "different": [k for k in stored.keys() & sent.keys() if str(stored[k]) != str(sent[k])],
     }
     expected = [(*k, name, stored.get(k), sent.get(k)) for name in findings for k in findings[name]]
-    assert_same_rows(price_topic_reconcile(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_forecast_download_queue(spark, data_dir):
+@of_job("forecast_download_queue")
+def test_forecast_download_queue(run, data_dir):
     files = input_table(data_dir, "forecast_files").select(["file_name", "http_status"]).drop_null()
     settled, expected = set(files["file_name"].to_pylist()), []
     for message in messages_of(data_dir, "forecast_urls"):
@@ -163,4 +156,4 @@ def test_forecast_download_queue(spark, data_dir):
             settled.add(name)
 
     assert expected
-    assert_same_rows(forecast_download_queue(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)

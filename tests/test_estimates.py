@@ -4,9 +4,7 @@ from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, run_sql
-from wattvane.plans.market.price_analysis import approx_price_quantiles
-from wattvane.plans.observations.quality import approx_observation_delay
+from tests.support import as_tuples, of_job, run_sql
 from wattvane.plans.topics.replay import approx_distinct_topic_keys
 from wattvane.sources.tables import table_path
 from wattvane.statements import statement
@@ -25,13 +23,14 @@ def by_two_columns(result) -> dict[tuple, tuple]:
     return {row[:2]: row[2:] for row in as_tuples(result)}
 
 
-def test_price_quantiles(spark, data_dir):
+@of_job("approx_price_quantiles")
+def test_price_quantiles(run, data_dir):
     months = f"""
         SELECT price_area, CAST(date_trunc('month', hour_start) AS DATE), list(price ORDER BY price)
         FROM ({statement("hourly_prices")}) GROUP BY ALL"""
     exact = by_two_columns(run_sql(data_dir, months))
 
-    found = by_two_columns(approx_price_quantiles(spark, data_dir))
+    found = by_two_columns(run.result)
 
     assert found.keys() == exact.keys()
     for key, (n_hours, *estimates) in found.items():
@@ -40,7 +39,8 @@ def test_price_quantiles(spark, data_dir):
         assert_quantiles(estimates, (0.05, 0.5, 0.95), prices, rank_error=0.01)
 
 
-def test_observation_delays(spark, data_dir):
+@of_job("approx_observation_delay")
+def test_observation_delays(run, data_dir):
     groups = """
         SELECT energy_grid, parameter_id, list(delay ORDER BY delay)
         FROM (
@@ -49,7 +49,7 @@ def test_observation_delays(spark, data_dir):
         ) JOIN stations USING (station_id) GROUP BY ALL"""
     exact = by_two_columns(run_sql(data_dir, groups))
 
-    found = by_two_columns(approx_observation_delay(spark, data_dir))
+    found = by_two_columns(run.result)
 
     assert found.keys() == exact.keys()
     for key, (n_readings, max_delay, *estimates) in found.items():

@@ -8,15 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import add_rows, assert_same_rows, at, input_table, published, run_sql
+from tests.support import add_rows, assert_same_rows, at, input_table, of_job, published, run_sql
 from wattvane.options import JobOptions
 from wattvane.plans.models.features import FEATURES, training_feature_cleaning
-from wattvane.plans.models.grouped import price_model_backtest, zone_price_models
-from wattvane.plans.models.linear import batch_price_scoring, robust_price_model, train_price_model
-from wattvane.plans.models.nonlinear import nonlinear_price_model
-from wattvane.plans.models.observed import FEATURE_OF_PARAMETER, observed_weather_price_model
-from wattvane.plans.models.outlook import forecast_price_outlook
-from wattvane.plans.models.regimes import weather_regime_clusters
+from wattvane.plans.models.linear import train_price_model
+from wattvane.plans.models.observed import FEATURE_OF_PARAMETER
 from wattvane.statements import statement
 from wattvane.streaming.prices import stream_price_prediction
 
@@ -52,16 +48,15 @@ def write_training(folder, rows) -> str:
     return str(folder)
 
 
-def test_trained_model_is_least_squares(spark, data_dir, tmp_path):
-    result = train_price_model(spark, data_dir, JobOptions(output=str(tmp_path)))
-
+@of_job("train_price_model")
+def test_trained_model_is_least_squares(spark, run, data_dir):
     rows = usable(data_dir)
-    assert_same_rows(result, [(*term, len(rows)) for term in zip(TERMS, least_squares(rows))])
-    saved = PipelineModel.load(f"{tmp_path}/model/version=0")
+    assert_same_rows(run.result, [(*term, len(rows)) for term in zip(TERMS, least_squares(rows))])
+    saved = PipelineModel.load(f"{run.output}/model/version=0")
     assert saved.stages[0].getInputCols() == list(FEATURES)
     cleaned = statement("training_feature_cleaning")
     causes = f"SELECT first_bad, count(*) FROM ({cleaned}) GROUP BY ALL"
-    counted = spark.read.parquet(f"{tmp_path}/row_counts").drop("batch")
+    counted = spark.read.parquet(f"{run.output}/row_counts").drop("batch")
     assert_same_rows(counted, run_sql(data_dir, causes))
 
 
@@ -91,12 +86,13 @@ def test_usable_rows_get_a_vector_in_feature_order(spark, tmp_path):
     assert (row.sample_id, list(row.features)) == (0, [1.5, 2, 3, 4])
 
 
-def test_batch_scoring(spark, data_dir):
+@of_job("batch_price_scoring")
+def test_batch_scoring(run, data_dir):
     samples = stated(data_dir, "training_numbers").dropna(subset=list(FEATURES)).drop_duplicates()
     predictions = design(samples) @ least_squares(usable(data_dir))
     prices = [None if np.isnan(price) else price for price in samples.price]
     expected = list(zip(samples.sample_id, prices, predictions))
-    assert_same_rows(batch_price_scoring(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
 def message_features(value: bytes | None) -> list[float] | None:
@@ -111,13 +107,8 @@ def message_features(value: bytes | None) -> list[float] | None:
     return None
 
 
-def test_stream_prediction_with_a_model_saved_by_another_job(spark, data_dir, tmp_path):
-    train_price_model(spark, data_dir, JobOptions(output=f"{tmp_path}/trained"))
-    options = JobOptions(output=f"{tmp_path}/scored")
-    result = stream_price_prediction(
-        spark, data_dir, options, model_dir=f"{tmp_path}/trained/model", sink="topic"
-    )
-
+@of_job("stream_price_prediction")
+def test_stream_prediction(run, data_dir):
     model = least_squares(usable(data_dir))
     expected = {
         (message["partition_no"], message["msg_offset"], *features, model @ [1, *features])
@@ -125,8 +116,16 @@ def test_stream_prediction_with_a_model_saved_by_another_job(spark, data_dir, tm
         if message["topic"] == "weather_features"
         and (features := message_features(message["msg_value"]))
     }
-    assert_same_rows(result, list(expected))
-    assert len(published(spark, options.output, "price_predictions")) == len(expected) > 0
+    assert expected
+    assert_same_rows(run.result, list(expected))
+
+
+@of_job("stream_price_prediction")
+def test_another_job_can_publish_with_the_saved_model(spark, run, data_dir, tmp_path):
+    options, model_dir = JobOptions(output=str(tmp_path)), f"{run.output}/training/model"
+    result = stream_price_prediction(spark, data_dir, options, model_dir=model_dir, sink="topic")
+    assert_same_rows(result, run.result)
+    assert len(published(spark, tmp_path, "price_predictions")) == len(run.result)
 
 
 def test_stream_prediction_refuses_a_folder_without_a_model(spark, awkward_dir, tmp_path):
@@ -134,8 +133,9 @@ def test_stream_prediction_refuses_a_folder_without_a_model(spark, awkward_dir,
         stream_price_prediction(spark, awkward_dir, model_dir=str(tmp_path))
 
 
-def test_robust_model_minimises_the_huber_loss(spark, data_dir):
-    terms = {row.term: row for row in robust_price_model(spark, data_dir).collect()}
+@of_job("robust_price_model")
+def test_robust_model_minimises_the_huber_loss(run, data_dir):
+    terms = {row.term: row for row in run.result.to_pandas().itertuples()}
 
     rows = usable(data_dir)
     residuals = rows.price.to_numpy() - design(rows) @ [terms[term].coefficient for term in TERMS]
@@ -146,16 +146,18 @@ def test_robust_model_minimises_the_huber_loss(spark, data_dir):
         assert term.mean_loss == pytest.approx(np.mean(pull * (residuals - pull / 2)), rel=1e-10)
 
 
-def test_one_model_per_area(spark, data_dir):
+@of_job("zone_price_models")
+def test_one_model_per_area(run, data_dir):
     expected = []
     for area, rows in usable(data_dir).groupby("price_area"):
         if len(rows) >= 30:
             model = least_squares(rows)
             expected.append((area, len(rows), *model, rmse(design(rows) @ model - rows.price)))
-    assert_same_rows(zone_price_models(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_backtest_trains_only_on_earlier_months(spark, data_dir):
+@of_job("price_model_backtest")
+def test_backtest_trains_only_on_earlier_months(run, data_dir):
     rows = usable(data_dir).dropna(subset="hour_start")
     months = rows.hour_start.map(lambda time: time.date().replace(day=1))
     expected = []
@@ -164,17 +166,19 @@ def test_backtest_trains_only_on_earlier_months(spark, data_dir):
             errors = design(test) @ least_squares(train) - test.price
             scores = rmse(errors), errors.abs().mean(), rmse(train.price.mean() - test.price)
             expected.append((month, len(train), len(test), *scores))
-    assert_same_rows(price_model_backtest(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_model_from_observed_weather(spark, data_dir):
+@of_job("observed_weather_price_model")
+def test_model_from_observed_weather(run, data_dir):
     rows = stated(data_dir, "weather_price_features").dropna()
     terms = zip(("intercept", *FEATURE_OF_PARAMETER), least_squares(rows))
     expected = [(*term, len(rows)) for term in terms]
-    assert_same_rows(observed_weather_price_model(spark, data_dir), expected)
+    assert_same_rows(run.result, expected)
 
 
-def test_price_outlook(spark, data_dir):
+@of_job("forecast_price_outlook")
+def test_price_outlook(run, data_dir):
     samples = statement("first_samples").replace("$1", "has_temperature_and_wind")
     zones = run_sql(
         data_dir,
@@ -184,31 +188,29 @@ def test_price_outlook(spark, data_dir):
     features = ("temperature", "wind")
     model = least_squares(usable(data_dir, features), features)
     zones["prediction"] = design(zones, features) @ model
-    assert_same_rows(forecast_price_outlook(spark, data_dir), list(zones.itertuples(index=False)))
-
+    assert_same_rows(run.result, list(zones.itertuples(index=False)))
 
-def test_nonlinear_model_beats_the_linear_one_on_later_months(spark, data_dir, tmp_path):
-    result = nonlinear_price_model(spark, data_dir, JobOptions(output=str(tmp_path)))
 
+@of_job("nonlinear_price_model")
+def test_nonlinear_model_beats_the_linear_one_on_later_months(spark, run, data_dir):
     rows, split = usable(data_dir), at("2024-07-01T00:00")
     train, test = rows[rows.hour_start < split], rows[rows.hour_start >= split].drop_duplicates()
     linear_error = np.abs(design(test) @ least_squares(train) - test.price).mean()
-    found = result.toPandas()
+    found = run.result.to_pandas()
     assert sorted(found.sample_id) == sorted(test.sample_id)
     assert np.abs(found.prediction - found.price).to_numpy().mean() < 0.9 * linear_error
 
     unpriced = spark.createDataFrame(test.drop(columns="price"))
-    again = PipelineModel.load(f"{tmp_path}/model/version=0").transform(unpriced)
-    assert_same_rows(again.select("sample_id", "prediction"), result.drop("price"))
+    again = PipelineModel.load(f"{run.output}/model/version=0").transform(unpriced)
+    assert_same_rows(again.select("sample_id", "prediction"), run.result.drop("price"))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 
 
-def test_regimes_are_as_tight_as_the_best_of_many_starts(spark, data_dir):
-    result = weather_regime_clusters(spark, data_dir).toArrow()
-
+@of_job("weather_regime_clusters")
+def test_regimes_are_as_tight_as_the_best_of_many_starts(run, data_dir):
     hours = f"""
         SELECT * FROM (
             PIVOT ({statement("station_hours")})
@@ -216,10 +218,10 @@ def test_regimes_are_as_tight_as_the_best_of_many_starts(spark, data_dir):
         )
         WHERE abs(temp_dry) <= 60 AND wind_speed BETWEEN 0 AND 75
             AND cloud_cover BETWEEN 0 AND 100"""
-    assert_same_rows(result.drop("regime"), run_sql(data_dir, hours))
+    assert_same_rows(run.result.drop("regime"), run_sql(data_dir, hours))
 
-    points = np.column_stack(result.columns[2:5]) / [3, 3, 30]
-    labels = result["regime"].to_numpy()
+    points = np.column_stack(run.result.columns[2:5]) / [3, 3, 30]
+    labels = run.result["regime"].to_numpy()
     assert set(labels) == set(range(6))
     apart = squared_distances(points, pd.DataFrame(points).groupby(labels).mean().to_numpy())
     assert np.mean(apart.argmin(axis=1) == labels) >= 0.98

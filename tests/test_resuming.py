@@ -1,5 +1,6 @@
 """Results do not depend on batch boundaries, on restarts or on where a run was cut off."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
@@ -40,6 +41,8 @@ GROWING = {
     "grid_box_cells": ["forecast_files"],
     "market_datasets_ingest": ["market_pages"],
     "price_table_append": ["market_pages"],
+    "price_message_encode": ["spot_prices"],
+    "history_archive_extract": ["observation_archives"],
 }
 
 PARTS = 3
@@ -90,7 +93,7 @@ def runs(spark, awkward_dir, tmp_path_factory):
         assert any(target.startswith(str(folder)) for target in list(failed))
         return folder / "out", resumed, JOBS[name](spark, awkward_dir).toArrow()
 
-    with patch.object(storage, "rename", flaky_rename), ThreadPoolExecutor(6) as pool:
+    with patch.object(storage, "rename", flaky_rename), ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in GROWING}
 
 
@@ -200,10 +203,17 @@ def test_each_price_is_published_once(spark, runs):
     assert_same_rows(sent, result.select(["record_key", "hour_utc", "hour_dk", "price_area"]))
 
 
-def test_merging_the_same_price_revisions_again_changes_nothing(spark, awkward_dir, tmp_path):
-    options = JobOptions(output=str(tmp_path))
-    first = JOBS["price_revision_upsert"](spark, awkward_dir, options).toArrow()
-    assert_same_rows(JOBS["price_revision_upsert"](spark, awkward_dir, options), first)
+@pytest.mark.parametrize("job", ["price_revision_upsert", "history_observation_merge"])
+@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
+def test_merging_the_same_input_again_changes_nothing(spark, job, run, data_dir, tmp_path):
+    options = JobOptions(output=str(shutil.copytree(run.output, tmp_path / "copy")))
+    assert_same_rows(JOBS[job](spark, data_dir, options), run.result)
+
+
+def test_each_encoded_price_is_sent_once(spark, runs):
+    output, result, _ = runs["price_message_encode"].result()
+    sent = published(spark, output, "price_records", lambda value: value.hex().upper())
+    assert_same_rows(sent, result.drop("seq"))
 
 
 def test_a_stream_may_start_before_its_first_file(spark, awkward_dir, tmp_path):

@@ -1,6 +1,4 @@
-"""Every job that has a SQL statement returns what that statement says."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Every job that has a SQL statement returns what that says, and no job minds empty tables."""
 
 import pytest
 
@@ -8,38 +6,22 @@ from tests.support import assert_same_rows, run_sql
 from wattvane.jobs import all_jobs
 from wattvane.statements import has_statement, statement
 
-STATED = {name: job for name, job in all_jobs().items() if has_statement(name)}
-
-
-@pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected tests' jobs, run a few at a time: on small tables one job leaves cores idle."""
-
-    def run(name: str, folder: str):
-        result = STATED[name](spark, folder)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
-
-    cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(results, request, name, tables):
-    actual, plan = results[name, tables].result()
-    expected = run_sql(request.getfixturevalue(tables), statement(name))
-
-    assert (len(expected) == 0) == (tables == "empty_dir")
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(actual, expected)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+OFFLINE_JOBS = [name for name in all_jobs() if not name.startswith("collect_")]
+
+
+@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
+@pytest.mark.parametrize("job", [name for name in OFFLINE_JOBS if has_statement(name)])
+def test_job_matches_its_statement(job, run, data_dir, empty_dir):
+    expected = run_sql(data_dir, statement(job))
+
+    assert (len(expected) == 0) == (data_dir == empty_dir)
+    assert run.result.schema.names == expected.schema.names
+    assert run.result.schema.types == expected.schema.types
+    assert_same_rows(run.result, expected)
+    assert "CartesianProduct" not in run.plan and "NestedLoopJoin" not in run.plan
+
+
+@pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
+@pytest.mark.parametrize("job", [name for name in OFFLINE_JOBS if not has_statement(name)])
+def test_empty_input_gives_an_empty_result(run):
+    assert len(run.result) == 0

@@ -12,7 +12,7 @@ from typing import Literal, get_args, get_origin
 import pandas as pd
 
 from wattvane.functions.geo import Box
-from wattvane.jobs import all_jobs
+from wattvane.jobs import all_jobs, takes_options
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.datasets import DATASETS, Dataset
 from wattvane.session import build_session
@@ -76,14 +76,10 @@ def _own_parameters(function: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.kind == parameter.KEYWORD_ONLY]
 
 
-def _takes_options(function: Callable) -> bool:
-    return "options" in inspect.signature(function).parameters
-
-
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
     command.add_argument("--data", required=True, help="folder of the input tables")
     command.add_argument("--result", help="new Parquet folder for the result, instead of a preview")
-    if _takes_options(function):
+    if takes_options(function):
         command.add_argument("--output", help="the job's own folder; reuse it to resume")
         command.add_argument("--every", help="keep a stream running, e.g. '10 minutes'")
         command.add_argument("--files-per-batch", type=int, help="input files per micro-batch")
@@ -130,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wattvane").setLevel(logging.INFO)
     function = jobs[arguments.job]
     settings = {p.name: getattr(arguments, p.name) for p in _own_parameters(function)}
-    if _takes_options(function):
+    if takes_options(function):
         settings["options"] = _job_options(arguments)
     result = function(build_session(f"wattvane {arguments.job}"), arguments.data, **settings)
     if arguments.result:

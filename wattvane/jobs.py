@@ -6,6 +6,7 @@ something take ``JobOptions`` third, and a job's own parameters are keyword-only
 """
 
 import importlib
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -39,6 +40,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(_JOBS.items()))
 
 
+def takes_options(function: Callable[..., DataFrame]) -> bool:
+    """Whether a job accepts ``JobOptions``."""
+    return "options" in inspect.signature(function).parameters
+
+
 class Workspace:
     """The output folder of one job."""
 
