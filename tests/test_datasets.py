@@ -25,6 +25,7 @@ def test_a_declared_dataset_is_loaded_beside_one_whose_pages_are_bad(spark, tmp_
         {"Hour": "h1", "Link": "north", "MW": 120},
         {"Hour": "h1", "Link": "south", "MW": 5},
     ]
+    # The cut and failed pages are made up for the test.
     pages = [
         ("flows", 200, json.dumps({"records": records})),
         ("prices", 200, '{"records": [{"Hour'),

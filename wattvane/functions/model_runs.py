@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.times import elapsed, floor_time, shift
 
+# How often the model runs, how long the provider keeps a run, and its files: hours 0 to 60.
 RUN_INTERVAL = timedelta(hours=3)
 RUN_RETENTION = timedelta(hours=48)
 FILES_PER_RUN = 61

@@ -26,6 +26,7 @@ from wattvane.sources.http import body_if_ok
 from wattvane.sources.tables import read_table
 from wattvane.storage import materialize
 
+# How far back a backfill goes, how much one request covers, and how much the tail reads again.
 HISTORY = 8732 * DAY
 WINDOW = 7 * DAY
 TAIL = 2 * HOUR

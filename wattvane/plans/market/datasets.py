@@ -49,8 +49,10 @@ class Dataset:
         return [f.column for f in self.fields]
 
 
+# The price areas of western and eastern Denmark, and the clock that delivery days go by.
 MAIN_AREAS = ("DK1", "DK2")
 MARKET_TIME_ZONE = "Europe/Copenhagen"
+
 PRICE_AMOUNTS = ("spot_price_dkk", "spot_price_eur")
 
 PRICES = Dataset(

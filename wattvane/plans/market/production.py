@@ -15,6 +15,7 @@ from wattvane.plans.market.price_store import hourly_prices
 from wattvane.plans.market.records import ARRIVAL, valid_records
 from wattvane.sources.tables import read_table
 
+# The forecasts made ahead of the current one: their name in reports, and their column.
 HORIZONS = {
     "day_ahead": "forecast_day_ahead",
     "5_hour": "forecast_5_hour",
@@ -71,6 +72,7 @@ def production_capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = production_steps(read_table(spark, data_dir, "market_pages"), "forecast_current")
     prices = hourly_prices(read_table(spark, data_dir, "spot_prices"))
     energy = F.col("forecast_current") / STEPS_PER_HOUR
+    # Steps are unpacked from JSON and far larger than Spark estimates, so rule out a broadcast.
     return (
         steps.where(F.col("forecast_current").isNotNull())
         .withColumn("hour_start", floor_time("step_start", HOUR))

@@ -12,6 +12,7 @@ from wattvane.jobs import Workspace, job
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.sources.tables import read_table
 
+# The inputs of the price model, in the order of its feature vector.
 FEATURES = ("temperature", "wind", "sunshine", "rain")
 
 

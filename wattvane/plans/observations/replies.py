@@ -83,6 +83,7 @@ def observation_request_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("n_replies") > 0, "failed")
         .otherwise("unsent")
     )
+    # Both sides grow with polls and stations, far beyond the size of their files: no broadcast.
     return due.join(received.hint("merge"), request, "left").select(
         *request,
         "query_text",

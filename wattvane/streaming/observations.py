@@ -10,6 +10,7 @@ from wattvane.functions.times import DAY, HOUR, MINUTE, TEN_MINUTES, floor_time,
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import last_per_key
+from wattvane.operators.joins import lookup_join
 from wattvane.operators.series import merge_intervals
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.price_store import hourly_prices
@@ -146,7 +147,7 @@ def stream_weather_price_join(
 
     Spark's stream-stream join would keep both histories in the state store, with all readings of
     a zone and hour under one key. Here both sides are tables: a batch joins its new readings to
-    all prices, and its new prices to the readings that were waiting.
+    the known prices, and its new prices to the readings that were waiting.
     """
     work = Workspace(spark, "stream_weather_price_join", options)
     zone_hour = ["energy_grid", "hour_start"]
@@ -167,10 +168,13 @@ def stream_weather_price_join(
         new_wind, new_prices = concurrently(
             spark, lambda: store_wind(arrivals, batch), lambda: store_prices(arrivals, batch)
         )
-        pairs = new_wind.join(prices.read(), zone_hour)
         if batch > 0:
-            waiting = wind.matching(new_prices, zone_hour, before=batch)
+            known = prices.matching(new_wind, zone_hour)
+            waiting = wind.matching(new_prices, ["hour_start"], before=batch)
+            pairs = lookup_join(new_wind, known, zone_hour)
             pairs = pairs.unionByName(waiting.join(new_prices, zone_hour))
+        else:
+            pairs = new_wind.join(new_prices, zone_hour)
         columns = ("seq", "station_id", "energy_grid", "observed", "wind_speed", "price")
         priced.append(pairs.select(*columns), batch)
 
