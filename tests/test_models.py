@@ -128,6 +128,14 @@ def test_another_job_can_publish_with_the_saved_model(spark, run, data_dir, tmp_
     assert len(published(spark, tmp_path, "price_predictions")) == len(run.result)
 
 
+@of_job("stream_price_prediction")
+@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
+def test_predictions_can_go_to_the_console(spark, run, data_dir, capsys):
+    model_dir = f"{run.output}/training/model"
+    stream_price_prediction(spark, data_dir, model_dir=model_dir, sink="console")
+    assert "prediction|" in capsys.readouterr().out
+
+
 def test_stream_prediction_refuses_a_folder_without_a_model(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_price_prediction(spark, awkward_dir, model_dir=str(tmp_path))

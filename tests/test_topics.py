@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     DataSourceWriter,
+    InputPartition,
     WriterCommitMessage,
 )
 
@@ -18,7 +20,7 @@ from wattvane.options import JobOptions
 from wattvane.plans.market.audit import price_topic_reconcile
 from wattvane.plans.topics.replay import topic_replay
 from wattvane.streaming.polls import live_zone_averages
-from wattvane.streaming.prices import stream_price_dedup
+from wattvane.streaming.prices import price_topic_to_table, stream_price_dedup
 
 
 class MadeUpKafka(DataSource, DataSourceReader, DataSourceWriter):
@@ -31,6 +33,9 @@ class MadeUpKafka(DataSource, DataSourceReader, DataSourceWriter):
     def reader(self, schema):
         return self
 
+    def streamReader(self, schema):
+        return OneBatch(self)
+
     def writer(self, schema, overwrite):
         return self
 
@@ -47,6 +52,25 @@ class MadeUpKafka(DataSource, DataSourceReader, DataSourceWriter):
                 yield key, value, file.stem, number, offset, at("2024-10-25T00:00")
 
 
+class OneBatch(DataSourceStreamReader):
+    """Everything that a reader has, as a stream of a single batch."""
+
+    def __init__(self, source: DataSourceReader):
+        self.source = source
+
+    def initialOffset(self):
+        return {"batches": 0}
+
+    def latestOffset(self):
+        return {"batches": 1}
+
+    def partitions(self, start, end):
+        return [InputPartition(0)]
+
+    def read(self, partition):
+        return self.source.read(partition)
+
+
 def test_prices_go_through_the_brokers_under_their_own_id(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
@@ -60,6 +84,9 @@ def test_prices_go_through_the_brokers_under_their_own_id(
     replayed = topic_replay(spark, awkward_dir, options).where("topic = 'price_records'")
     assert_same_rows(replayed.select("record_key"), sent.select("record_key"))
     assert price_topic_reconcile(spark, awkward_dir, options).collect() == []
+    texts = ["hour_utc", "hour_dk", "price_area"]
+    consumed = price_topic_to_table(spark, awkward_dir, options)
+    assert_same_rows(consumed.select(texts), sent.select(texts))
 
 
 def test_a_schema_id_switches_a_topic_from_json_to_avro(spark, awkward_dir, tmp_path):
