@@ -1,8 +1,13 @@
 """The corpus tables, and conventions that all operators on them share."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattvane.operators.joins import broadcast_if_small
 from wattvane.sources.tables import table_path
 
 FOLDS = 5
@@ -26,3 +31,26 @@ def plain_text(column: str = "text") -> Column:
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Just ``doc_id``, ``text`` and ``more``, so that no other column can clash with a new one."""
     return docs.select(F.col("doc_id").cast("long"), plain_text(), *more)
+
+
+def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """At most ``size`` rows of each ``label``, one per ``doc_id``, drawn by a hash of that id.
+
+    Only ids are ranked, and each task passes on no more than its own first ``size`` per class.
+    """
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"))
+    ranked = rows.select("doc_id", label, F.row_number().over(order).alias("rank"))
+    drawn = broadcast_if_small(ranked.where(F.col("rank") <= size))
+    return rows.join(drawn, ["doc_id", label], "left_semi").dropDuplicates(["doc_id"])
+
+
+def summed_counts(
+    rows: DataFrame,
+    count: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    n_slots: int,
+) -> np.ndarray:
+    """A table of fixed size, summed over the ``slot`` and ``n`` that ``count`` gives per task."""
+    sums = rows.mapInArrow(count, "slot LONG, n LONG").groupBy("slot").agg(F.sum("n").alias("n"))
+    found, table = sums.toArrow(), np.zeros(n_slots, np.int64)
+    table[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return table

@@ -6,12 +6,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.llm import mixing, packing, warc
-from wattvane.llm.corpus import read_corpus_table
+from wattvane.llm import licenses, mixing, neighbours, packing, toxicity, warc
+from wattvane.llm.corpus import is_held_out, read_corpus_table
+from wattvane.llm.embedding_dedup import embedding_duplicates
+from wattvane.llm.language import identify_languages
+from wattvane.llm.minhash import near_duplicates
 from wattvane.storage import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+QUERY_EVERY = 100
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,20 +38,66 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_report(read_corpus_table(spark, data_dir, "documents"))
 
 
-def piece_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_report(
+    docs: DataFrame, tokenizer_dir: str | None = None, keep_ids: bool = False
+) -> DataFrame:
     """Pack documents, and give each piece's place with a checksum of the ids that lie there.
 
-    The folder of the vocabulary defaults to the environment variable ``TOKENIZER_DIR``.
+    The folder of the vocabulary defaults to the environment variable ``TOKENIZER_DIR``. With
+    ``keep_ids``, the ``token_ids`` themselves follow.
     """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     sequences = packing.pack_documents(docs, file, end_id=END_OF_DOCUMENT)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return packing.sequence_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    pieces = packing.sequence_pieces(sequences).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
     )
+    return pieces if keep_ids else pieces.drop("token_ids")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return mixing.mix_sources(docs, mixing.source_rates(docs))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their word pairs, and mark one of each group."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from the labels outside the held-out fold."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return toxicity_report(docs, read_corpus_table(spark, data_dir, "labels"))
+
+
+def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit and score in one go. ``predicted`` is 1 from a score of one half."""
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~is_held_out())))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "n_cues")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's language, having learned from those outside the held-out fold."""
+    found = identify_languages(read_corpus_table(spark, data_dir, "documents"), ~is_held_out())
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label at a cosine of 0.98, and mark one of each group."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families whose notices each document carries."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return licenses.scan_licenses(docs, licenses.fit_license_model(spark))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest for every hundredth id."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries)
