@@ -1,17 +1,25 @@
-"""A sparse logistic regression whose features can only raise the score, by forward selection."""
+"""A sparse logistic regression whose features can only raise the score.
+
+Features are chosen in two phases. Forward selection first takes those that explain toxic texts
+which nothing explains yet. Then come those that are convincing on their own: insults rarely appear
+alone in training texts, so most would be thought needless, yet any one may be all that a new text
+has. For the same reason a weight is pulled towards the feature's own evidence, not towards zero.
+"""
 
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_CUES = 256
-# A cue must explain this much, in nats of the whole sample's likelihood.
-_MIN_GAIN = 6.0
+_MAX_EXPLAINING = 256
+_MAX_CUES = 4096
+# What a cue must be worth in the first and the second phase, in nats of the sample's likelihood.
+_MIN_GAIN, _MIN_GAIN_ALONE = 7.0, 12.0
+_MIN_PRECISION_ALONE = 0.9
 # Each character of a cue is worth this share of its gain, so the more specific of two wins.
 _LENGTH_BONUS = 0.02
 _TRIAL_WEIGHTS = (3.0, 10.0)
-_RIDGE = 0.02
+_RIDGE = 0.1
 _NEWTON_PASSES = 4
 
 
@@ -40,62 +48,106 @@ class CueRegression:
 
     @classmethod
     def fit(
-        cls, counts: CueCounts, labels: np.ndarray, lengths: np.ndarray, thinning: np.ndarray
+        cls,
+        counts: CueCounts,
+        labels: np.ndarray,
+        shares: np.ndarray,
+        lengths: np.ndarray,
+        thinning: np.ndarray,
     ) -> tuple[np.ndarray, "CueRegression"]:
         """The chosen columns and their regression.
 
-        ``lengths`` are those of the cues. A sampled text of label ``y`` stands for ``thinning[y]``.
+        Each text counts with its share of ``shares``, and ``lengths`` are those of the cues. A
+        sampled text of label ``y`` stands for ``thinning[y]`` texts.
         """
-        everyone, values = np.arange(len(labels)), np.log1p(counts.uses)
-        features = [(everyone, np.ones(len(labels))), (everyone, -_length(counts.n_words))]
-        weights, chosen = [-1.0, 0.0], []
-        logits = np.full(len(labels), weights[0])
-        for _ in range(_MAX_CUES):
-            _refit(features, weights, logits, labels)
-            gains = _gains(counts, values, logits, labels, len(lengths))
-            gains[chosen] = 0
-            if gains.max(initial=0) < _MIN_GAIN:
-                break
-            chosen.append(int(np.argmax(gains * (1 + _LENGTH_BONUS * lengths))))
-            entries = counts.column == chosen[-1]
-            features.append((counts.row[entries], values[entries]))
-            weights.append(0.0)
+        fit = _Fit(counts, labels, shares, len(lengths))
+        bonus = 1 + _LENGTH_BONUS * lengths
+        gains = alone = fit.gains()
+        while gains.max(initial=0) >= _MIN_GAIN and len(fit.chosen) < _MAX_EXPLAINING:
+            fit.add(int(np.argmax(gains * bonus)))
+            fit.refit()
+            gains = fit.gains()
+
+        is_precise = fit.toxic >= _MIN_PRECISION_ALONE * (fit.toxic + fit.clean)
+        convincing = np.flatnonzero(is_precise & (alone >= _MIN_GAIN_ALONE))
+        for cue in convincing[np.argsort(-(alone * bonus)[convincing], kind="stable")]:
+            if len(fit.chosen) < _MAX_CUES and not fit.is_variant(cue):
+                fit.add(int(cue))
+        for _ in range(_NEWTON_PASSES):
+            fit.refit()
+        bias, brevity, *weights = fit.weights
+        bias += float(np.log(thinning[1] / thinning[0]))
+        return np.array(fit.chosen, np.int64), cls(bias, -brevity, np.array(weights))
+
+
+class _Fit:
+    """A regression under construction. Its first two features are a constant and brevity."""
+
+    def __init__(self, counts: CueCounts, labels: np.ndarray, shares: np.ndarray, n_cues: int):
+        self.counts, self.labels, self.shares, self.n_cues = counts, labels, shares, n_cues
+        self.values = np.log1p(counts.uses)
+        self.toxic = self._per_cue(labels[counts.row])
+        self.clean = self._per_cue(1 - labels[counts.row])
+        everyone = np.arange(len(labels))
+        self.features = [(everyone, np.ones(len(labels))), (everyone, -_length(counts.n_words))]
+        self.priors, self.weights, self.chosen = [-3.0, 0.0], [-3.0, 0.0], []
+        self.logits = np.full(len(labels), self.weights[0])
+        self.refit()
+
+    def add(self, cue: int) -> None:
+        """Take in a cue, at the weight that makes one use worth its own likelihood ratio."""
+        in_toxic = self.toxic[cue] / (self.shares @ self.labels)
+        in_clean = (self.clean[cue] + 0.5) / (self.shares @ (1 - self.labels) + 1)
+        weight = max(float(np.log2(in_toxic / in_clean)), 0.0)
+        entries = self.counts.column == cue
+        self.features.append((self.counts.row[entries], self.values[entries]))
+        self.logits[self.counts.row[entries]] += weight * self.values[entries]
+        self.chosen.append(cue)
+        self.priors.append(weight)
+        self.weights.append(weight)
+
+    def refit(self) -> None:
+        """Damped Newton steps on one weight at a time. Only the bias may be negative."""
         for _ in range(_NEWTON_PASSES):
-            _refit(features, weights, logits, labels)
-        bias = weights[0] + np.log(thinning[1] / thinning[0])
-        return np.array(chosen, np.int64), cls(float(bias), -weights[1], np.array(weights[2:]))
+            for number, (rows, values) in reversed(list(enumerate(self.features))):
+                chance, weighted = _sigmoid(self.logits[rows]), self.shares[rows] * values
+                pull = _RIDGE * (self.weights[number] - self.priors[number])
+                slope = (self.labels[rows] - chance) @ weighted - pull
+                step = np.clip(slope / ((chance * (1 - chance) * values) @ weighted + _RIDGE), -1, 1)
+                step = max(step, -self.weights[number]) if number else step
+                self.weights[number] += float(step)
+                self.logits[rows] += step * values
+
+    def gains(self) -> np.ndarray:
+        """By how much each further cue would lower the loss, at the best of a few weights."""
+        sign = (1 - 2 * self.labels)[self.counts.row]
+        margin = sign * self.logits[self.counts.row]
+        losses = [
+            self._per_cue(np.logaddexp(0, margin + sign * weight * self.values))
+            for weight in (0, *_TRIAL_WEIGHTS)
+        ]
+        gains = losses[0] - np.min(losses, axis=0)
+        gains[self.chosen] = 0
+        return gains
+
+    def is_variant(self, cue: int) -> bool:
+        """Whether a cue's uses lie within a chosen one's, or the reverse, like a word and its stem."""
+        entries = self.counts.column == cue
+        own, n_texts = np.zeros(len(self.labels)), entries.sum()
+        own[self.counts.row[entries]] = self.values[entries]
+        return any(
+            (own[rows] >= values).all() or ((own[rows] > 0) & (own[rows] <= values)).sum() == n_texts
+            for rows, values in self.features[2:]
+        )
+
+    def _per_cue(self, entries: np.ndarray) -> np.ndarray:
+        return np.bincount(self.counts.column, entries * self.shares[self.counts.row], self.n_cues)
 
 
 def _length(n_words: np.ndarray) -> np.ndarray:
-    return np.log1p(n_words / 100)
+    """Levels off at a few thousand words, so that no amount of padding can hide insults."""
+    return np.log1p(np.minimum(n_words, 3000) / 100)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
-
-
-def _refit(features: list, weights: list[float], logits: np.ndarray, labels: np.ndarray) -> None:
-    """Damped Newton steps on one weight at a time, in place. Only the bias may be negative."""
-    for _ in range(_NEWTON_PASSES):
-        for number, (rows, values) in reversed(list(enumerate(features))):
-            chance = _sigmoid(logits[rows])
-            slope = (labels[rows] - chance) @ values - _RIDGE * weights[number]
-            step = np.clip(slope / ((chance * (1 - chance)) @ values**2 + _RIDGE), -2, 2)
-            step = max(step, -weights[number]) if number else step
-            weights[number] += float(step)
-            logits[rows] += step * values
-
-
-def _gains(
-    counts: CueCounts, values: np.ndarray, logits: np.ndarray, labels: np.ndarray, n_cues: int
-) -> np.ndarray:
-    """By how much each cue alone would lower the penalised loss, at the best of a few weights."""
-    sign = (1 - 2 * labels)[counts.row]
-    margin = sign * logits[counts.row]
-    loss = np.logaddexp(0, margin)
-    trials = [
-        np.bincount(counts.column, loss - np.logaddexp(0, margin + sign * weight * values), n_cues)
-        - _RIDGE * weight**2 / 2
-        for weight in _TRIAL_WEIGHTS
-    ]
-    return np.max(trials, axis=0)

@@ -53,7 +53,7 @@ _LOOKALIKE_COST = 2.0
 _LOOKALIKE_AS_BOUNDARY_COST = 7.0
 _SEPARATOR_AS_BOUNDARY_COST = 1.0
 _SEPARATOR_AS_NOTHING_COST = 1.0
-_DOUBLING_COST = 5.0
+_DOUBLING_COST = 7.0
 _STRETCHING_COST = 0.5
 _BEAM = 20.0
 
@@ -188,7 +188,7 @@ def _decode(words: pa.Array, model: np.ndarray) -> list[str]:
     chosen = viterbi(*_lattice(points, word), place % _STRETCH == 0, model)
     joined = np.insert(chosen, offsets(lengths)[1:-1], ord("\n"))
     lines = joined[joined != _NOTHING].astype("<u4").tobytes().decode("utf-32-le").split("\n")
-    return [line.strip() for line in lines]
+    return [" ".join(line.split()) for line in lines]
 
 
 def viterbi(
@@ -207,10 +207,10 @@ def viterbi(
         path, arc = np.nonzero(np.isfinite(costs[slot]))
         slot, state, parent = slot[path], state[path], node[path]
         reading = readings[slot, arc]
-        reading[(reading == _BLANK) & (state == 0)] = _NOTHING
+        silent = (reading == _NOTHING) | ((reading == _BLANK) & (state == 0))
         gram = state << _SYMBOL_BITS | _symbols(reading)
-        cost = cost[path] + costs[slot, arc] + np.where(reading == _NOTHING, 0, model[gram])
-        state = np.select([reading == _NOTHING, reading == _BLANK], [state, 0], gram % _CONTEXTS)
+        cost = cost[path] + costs[slot, arc] + np.where(silent, 0, model[gram])
+        state = np.select([silent, reading == _BLANK], [state, 0], gram % _CONTEXTS)
         closing = is_end[slot] & (state != 0)
         cost[closing] += model[state[closing] << _SYMBOL_BITS]
         state[closing] = 0

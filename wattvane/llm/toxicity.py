@@ -2,8 +2,8 @@
 
 The score is a logistic regression on how often a restored text uses each of a few *cues*, and on
 its length. A cue is a word or the beginning of one, so a stem covers its inflections. Cues are
-learned from labelled documents, one at a time, each for the toxic texts that those before it leave
-unexplained. That keeps the ordinary words of an often copied toxic text from becoming cues.
+learned from labelled documents, among which near copies share one vote. That keeps the ordinary
+words of an often copied toxic text from becoming cues.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,7 +28,7 @@ from wattvane.llm.batches import (
 from wattvane.llm.corpus import id_and_text, sample_per_class
 from wattvane.llm.cue_regression import CueCounts, CueRegression
 from wattvane.llm.deobfuscation import fit_character_model, restore
-from wattvane.llm.shingles import split_words
+from wattvane.llm.shingles import shingle_sets, split_words
 from wattvane.operators.joins import broadcast_if_small
 from wattvane.storage import materialize
 
@@ -39,6 +39,8 @@ _SHORTEST_CUE, _LONGEST_CUE = 3, 15
 _LENGTH_BITS = 4
 # A candidate cue is at least this many times as common among toxic texts as among others.
 _MIN_LIFT = 3
+# Near copies among the labelled texts are told by their smallest few hashes of word shingles.
+_MARKS, _MARK_WORDS = 5, 5
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,9 @@ def fit_toxicity(
 
     sizes = np.clip(totals, 1, sample_per_label)
     cues = _candidate_cues(sample, *sizes.tolist(), max_candidates)
-    counts, toxic = _training_matrix(sample, cues)
-    lengths = cues % (1 << _LENGTH_BITS)
-    chosen, regression = CueRegression.fit(counts, toxic, lengths, np.maximum(totals, 1) / sizes)
+    counts, toxic, shares = _training_matrix(sample, cues)
+    lengths, thinning = cues % (1 << _LENGTH_BITS), np.maximum(totals, 1) / sizes
+    chosen, regression = CueRegression.fit(counts, toxic, shares, lengths, thinning)
     return ToxicityModel(characters, cues[chosen], regression)
 
 
@@ -170,7 +172,9 @@ def _candidate_cues(sample: DataFrame, n_clean: int, n_toxic: int, limit: int) -
     return best.toArrow()["cue"].to_numpy()
 
 
-def _training_matrix(sample: DataFrame, cues: np.ndarray) -> tuple[CueCounts, np.ndarray]:
+def _training_matrix(sample: DataFrame, cues: np.ndarray) -> tuple[CueCounts, np.ndarray, np.ndarray]:
+    """The sample's cue counts, its labels, and each text's share among its near copies."""
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _TRAINING_SLICE_BYTES):
             counts = _count_cues(batch["text"], cues)
@@ -179,12 +183,30 @@ def _training_matrix(sample: DataFrame, cues: np.ndarray) -> tuple[CueCounts, np
                 "n_words": counts.n_words,
                 "columns": list_array(counts.column.astype(np.int32), sizes),
                 "uses": list_array(counts.uses.astype(np.int32), sizes),
+                "marks": list_array(*_marks(batch["text"])),
             }
             yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **found})
 
-    schema = "doc_id LONG, toxic INT, n_words LONG, columns ARRAY<INT>, uses ARRAY<INT>"
+    schema = """doc_id LONG, toxic INT, n_words LONG,
+        columns ARRAY<INT>, uses ARRAY<INT>, marks ARRAY<LONG>"""
     rows = sample.mapInArrow(encode, schema).toArrow().sort_by("doc_id")
     column, sizes = flat_lists(rows["columns"].combine_chunks())
     uses, _ = flat_lists(rows["uses"].combine_chunks())
     counts = CueCounts(owners(sizes), column, uses, rows["n_words"].to_numpy())
-    return counts, rows["toxic"].to_numpy()
+    shares = _originality(*flat_lists(rows["marks"].combine_chunks()))
+    return counts, rows["toxic"].to_numpy(), shares
+
+
+def _marks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, sizes = shingle_sets(texts, _MARK_WORDS)
+    n_marks = np.minimum(sizes, _MARKS)
+    return hashes[ranges(offsets(sizes)[:-1], n_marks)], n_marks
+
+
+def _originality(marks: np.ndarray, n_marks: np.ndarray) -> np.ndarray:
+    """One over the number of texts that share a text's median mark."""
+    _, which, repeats = np.unique(marks, return_inverse=True, return_counts=True)
+    ascending = repeats[which][np.lexsort((repeats[which], owners(n_marks)))]
+    shares = np.ones(len(n_marks))
+    shares[n_marks > 0] = 1 / ascending[(offsets(n_marks)[:-1] + n_marks // 2)[n_marks > 0]]
+    return shares
