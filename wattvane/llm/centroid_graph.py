@@ -11,7 +11,8 @@ import numpy as np
 
 from wattvane.llm.vectors import squared_distances
 
-_DEGREE = 24
+_NEAR_EDGES = 12
+_SPREAD_EDGES = 24
 _ENTRY_POINTS = 16
 _BEAM = 32
 _SPLIT_PASSES = 6
@@ -24,7 +25,7 @@ _BOUNDARY_RATIO = 1.25
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """One centroid per posting list, each with edges to its nearest and to the next in line.
+    """One centroid per posting list, each with edges to some others, near and far.
 
     A query reads the lists whose centroids are at most ``ratio`` times as far as the nearest one.
     """
@@ -44,9 +45,7 @@ class CentroidGraph:
         centroids = np.stack(list(_balanced_centroids(training, n_lists)))
         # Each list is the first choice of some row, so any n lists hold n different rows.
         centroids = centroids[np.unique(_nearest(sample, centroids, 1))]
-        following = np.roll(np.arange(len(centroids)), -1)
-        edges = np.column_stack([_nearest(centroids, centroids, _DEGREE), following])
-        graph = cls(centroids, edges, max_replicas)
+        graph = cls(centroids, _edges(centroids), max_replicas)
         return replace(graph, ratio=graph._ratio_for(sample, k, recall))
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
@@ -125,6 +124,21 @@ def _nearest(vectors: np.ndarray, targets: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _edges(centroids: np.ndarray) -> np.ndarray:
+    """Per centroid: the next in line, which connects all, its nearest, and its relative neighbours.
+
+    Those are taken nearest first, passing over any centroid that lies closer to one already taken.
+    They therefore point in different directions, and lead out of a dense cluster.
+    """
+    numbers, distance = np.arange(len(centroids)), squared_distances(centroids, centroids)
+    edges = [np.roll(numbers, -1), _nearest(centroids, centroids, _NEAR_EDGES)]
+    eligible = numbers != numbers[:, None]
+    for _ in range(_SPREAD_EDGES):
+        edges.append(np.where(eligible, distance, np.inf).argmin(axis=1))
+        eligible &= distance[edges[-1]] > distance
+    return np.column_stack(edges)
+
+
 def _balanced_centroids(points: np.ndarray, n_lists: int) -> Iterator[np.ndarray]:
     """The means of equally large clusters, by 2-means that may only cut at the fair place."""
     if n_lists == 1:
