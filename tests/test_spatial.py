@@ -109,13 +109,12 @@ def test_a_point_is_not_its_own_neighbour_even_among_copies(spark):
     assert_same_rows(nearest_others(points, "id", k=2), expected)
 
 
-@pytest.mark.parametrize("max_local_edges", [1_000_000, 20])
-def test_components_of_a_chain_a_star_and_random_edges(spark, max_local_edges):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     draw = random.Random(5)
     edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(1, 200)] + [(5000, 5000)]
     edges += [(draw.randrange(1000, 1400), draw.randrange(1000, 1400)) for _ in range(200)]
 
-    labels = connected_components(spark.createDataFrame(edges, "a LONG, b LONG"), max_local_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a LONG, b LONG"))
 
     links = [(a, b) for a, b in edges if a != b]
     nodes = {node for link in links for node in link}

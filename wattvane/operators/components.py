@@ -4,27 +4,20 @@ Every node joins whichever of its neighbours, itself included, has the least has
 the graph by a constant share per pass, so even a long chain needs only logarithmically many.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.storage import materialize
 
-# A remainder of at most this many edges, 16 bytes each, is finished in one task.
-MAX_LOCAL_EDGES = 1_000_000
-
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of ``edges`` (long columns ``a`` and ``b``) as ``node`` and ``component``.
 
     A component is named after one of its nodes. Nodes linked only to themselves are left out.
     """
     passes = []
     edges = _proper(edges)
-    while edges.count() > max_local_edges:
+    while not edges.isEmpty():
         leaders = _leaders(edges, salt=len(passes))
         passes.append(leaders)
         for end in ("a", "b"):
@@ -32,13 +25,12 @@ def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
             edges = joined.drop(end).withColumnRenamed("leader", end)
         edges = _proper(edges)
 
-    remainder = edges.coalesce(1)
-    labels = materialize(remainder.mapInArrow(_label_remainder, "node LONG, component LONG"))
+    labels = edges.toDF("node", "component")
     for leaders in reversed(passes):
         joined = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         component = F.coalesce("component", "leader").alias("component")
-        labels = materialize(joined.select("node", component))
-    return labels
+        labels = joined.select("node", component)
+    return materialize(labels)
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -51,17 +43,3 @@ def _leaders(edges: DataFrame, salt: int) -> DataFrame:
     draws = [F.struct(F.xxhash64(end, F.lit(salt)), F.col(end).alias("id")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("draw"))
     return materialize(offers.groupBy("node").agg(F.min("draw")["id"].alias("leader")))
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    ends, label = ends.reshape(2, -1), np.arange(len(nodes))
-    while (label[ends[0]] != label[ends[1]]).any():
-        roots = label[ends]
-        np.minimum.at(label, roots.max(axis=0), roots.min(axis=0))
-        while (label != label[label]).any():
-            label = label[label]
-    yield pa.record_batch({"node": nodes, "component": nodes[label]})

@@ -69,7 +69,7 @@ def with_trailing_statistics(
 
     def running(part: Column, *order: Column) -> Column:
         before = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
+        moments = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
         values = F.when(part, F.col(value))
         return F.struct(*(of(values).over(before).alias(name) for name, of in moments.items()))
 
@@ -92,10 +92,15 @@ def with_trailing_statistics(
     share = F.try_divide(new["n"], count)
     between_halves = old["n"] * share * step * step
     squares = (old["n"] * old["variance"], new["n"] * new["variance"], between_halves)
+    mean = F.coalesce(old["mean"] + share * step, old["mean"], new["mean"])
+    stddev = F.sqrt(sum(map(F.zeroifnull, squares)) / (count - 1))
+    # Sums round, so the mean of equal values would miss them by more than their spread of zero.
+    lowest = F.least(old["min"], new["min"])
+    is_flat = lowest == F.greatest(old["max"], new["max"])
     trailing = F.struct(
         count.alias("count"),
-        F.coalesce(old["mean"] + share * step, old["mean"], new["mean"]).alias("mean"),
-        F.when(count > 1, F.sqrt(sum(map(F.zeroifnull, squares)) / (count - 1))).alias("stddev"),
+        F.when(is_flat, lowest).otherwise(mean).alias("mean"),
+        F.when(count > 1, F.when(is_flat, 0.0).otherwise(stddev)).alias("stddev"),
         "lagged",
     )
     return halves.select(*rows.columns, trailing.alias("trailing"))
