@@ -39,7 +39,7 @@ class CentroidGraph:
     def fit(
         cls, sample: np.ndarray, n_lists: int, max_replicas: int, k: int, recall: float
     ) -> "CentroidGraph":
-        """Cluster half of a shuffled sample, and set the ratio that reaches ``recall`` on all of it."""
+        """Cluster half of a shuffled sample, and set the ratio for ``recall`` on all of it."""
         training = sample[::2]
         n_lists = max(1, min(n_lists, len(training) // _MIN_SAMPLES_PER_LIST))
         centroids = np.stack(list(_balanced_centroids(training, n_lists)))
@@ -71,7 +71,7 @@ class CentroidGraph:
         return chosen
 
     def select(self, queries: np.ndarray, min_lists: int) -> np.ndarray:
-        """Marks the lists that each query has to read, which are at least its ``min_lists`` nearest.
+        """Marks the lists that each query has to read: at least its ``min_lists`` nearest.
 
         The walk starts at a few entry points and follows the edges of every centroid that is within
         the ratio, or among the best seen so far, until there is no such centroid left.
@@ -91,7 +91,9 @@ class CentroidGraph:
 
     def _within(self, distance: np.ndarray, at_least: int) -> np.ndarray:
         last = min(at_least, distance.shape[1]) - 1
-        radius = np.maximum(self.ratio * distance.min(axis=1), np.partition(distance, last)[:, last])
+        radius = np.maximum(
+            self.ratio * distance.min(axis=1), np.partition(distance, last)[:, last]
+        )
         return distance <= radius[:, None]
 
     def _ratio_for(self, sample: np.ndarray, k: int, recall: float) -> float:

@@ -135,7 +135,7 @@ def recognise_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -
 
 
 def canonical_turns(recognised: DataFrame) -> DataFrame:
-    """One row per turn: ``conv_id``, ``record_no``, ``turn`` within the record, ``role``, ``text``."""
+    """One row per turn: ``conv_id``, ``record_no``, ``turn`` within it, ``role`` and ``text``."""
     turns = recognised.select("conv_id", "record_no", F.posexplode("turns").alias("turn", "said"))
     return turns.select("conv_id", "record_no", "turn", "said.role", "said.text")
 

@@ -113,7 +113,9 @@ class _Fit:
                 chance, weighted = _sigmoid(self.logits[rows]), self.shares[rows] * values
                 pull = _RIDGE * (self.weights[number] - self.priors[number])
                 slope = (self.labels[rows] - chance) @ weighted - pull
-                step = np.clip(slope / ((chance * (1 - chance) * values) @ weighted + _RIDGE), -1, 1)
+                step = np.clip(
+                    slope / ((chance * (1 - chance) * values) @ weighted + _RIDGE), -1, 1
+                )
                 step = max(step, -self.weights[number]) if number else step
                 self.weights[number] += float(step)
                 self.logits[rows] += step * values
@@ -131,12 +133,14 @@ class _Fit:
         return gains
 
     def is_variant(self, cue: int) -> bool:
-        """Whether a cue's uses lie within a chosen one's, or the reverse, like a word and its stem."""
+        """Whether a cue's uses lie within a chosen one's, or the reverse, as a stem's do."""
         entries = self.counts.column == cue
         own, n_texts = np.zeros(len(self.labels)), entries.sum()
         own[self.counts.row[entries]] = self.values[entries]
         return any(
-            (own[rows] >= values).all() or ((own[rows] > 0) & (own[rows] <= values)).sum() == n_texts
+            (own[rows] >= values).all() or (
+                (own[rows] > 0) & (own[rows] <= values)
+            ).sum() == n_texts
             for rows, values in self.features[2:]
         )
 

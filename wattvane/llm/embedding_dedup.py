@@ -145,7 +145,9 @@ def _link_counts(members: DataFrame, width: int, min_cosine: float, block_rows:
 
 def _with_core_settled(members: DataFrame, min_cosine: float) -> DataFrame:
     def dot(first: str, second: str) -> Column:
-        products = F.zip_with(first, second, lambda x, y: F.coalesce(x.cast("double") * y, F.lit(0)))
+        products = F.zip_with(
+            first, second, lambda x, y: F.coalesce(x.cast("double") * y, F.lit(0))
+        )
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     members = members.withColumn("norm", F.sqrt(dot("embedding", "embedding")))

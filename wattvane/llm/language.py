@@ -91,9 +91,9 @@ def identify_languages(
     """Learn from the ``lang`` of the rows where ``learn_from`` holds, and classify every ``text``.
 
     Returns per row ``doc_id``, ``lang_pred``, ``score`` (the cosine) and ``rejected``: whether the
-    score is ``max_deviations`` standard deviations under that of the learning texts of that language
-    that have about as many distinct n-grams. Those statistics and the IDF cover all learning rows;
-    the centroids are fitted on at most ``sample_per_language`` each.
+    score is ``max_deviations`` standard deviations under that of the language's learning texts with
+    about as many distinct n-grams. Those statistics and the IDF cover all learning rows; the
+    centroids are fitted on at most ``sample_per_language`` each.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected, and so is any text
     if there is nothing to learn from. Rows with a null ``lang`` teach nothing. Texts count in full
@@ -113,7 +113,9 @@ def identify_languages(
 def fit_languages(labelled: DataFrame, n_centroids: int, sample_size: int) -> LanguageModel:
     """Weigh n-grams over all of ``doc_id``, ``text`` and ``lang``, and cluster each language."""
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"a model of more than {MAX_LANGUAGES} languages is too large to broadcast")
+        raise ValueError(
+            f"a model of more than {MAX_LANGUAGES} languages is too large to broadcast"
+        )
     idf = _inverse_document_frequencies(labelled.select("text"))
 
     def cluster(sample: pa.Table) -> pa.Table:
@@ -147,7 +149,9 @@ def nearest_language(rows: DataFrame, model: LanguageModel) -> DataFrame:
                 {
                     "doc_id": batch["doc_id"],
                     "lang": batch["lang"],
-                    "lang_pred": names.take(np.where(has_letter, cosines.argmax(1), len(names) - 1)),
+                    "lang_pred": names.take(
+                        np.where(has_letter, cosines.argmax(1), len(names) - 1)
+                    ),
                     "score": np.clip(cosines.max(1) * has_letter, 0, 1).astype(np.float64),
                     "band": np.frexp(np.bincount(grams.row, minlength=len(batch)))[1],
                 }

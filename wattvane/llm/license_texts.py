@@ -50,8 +50,8 @@ TEMPLATES = {
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "Released under the GNU GPL, version 2 or later.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of "
-        "the GNU General Public License as published by the Free Software Foundation.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-2.0",
     ),
     "ISC": (
@@ -62,8 +62,8 @@ TEMPLATES = {
     ),
     "LGPL": (
         "Licensed under the GNU Lesser General Public License, version 2.1.",
-        "This library is free software; you can redistribute it and/or modify it under the terms of "
-        "the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation.",
         "SPDX-License-Identifier: LGPL-3.0",
     ),
     "MIT": (

@@ -26,9 +26,9 @@ from wattvane.session import cached
 # A line break ends a paragraph after a full sentence or before a wordless line. Others only wrap.
 _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[^\p{L}\p{N}\n]*\n)"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
-_VARIANTS = 40
-_CALIBRATION_VARIANTS = 8
-_WORD_CHANGE_PERCENT = 8
+_VARIANTS = 60
+_CALIBRATION_VARIANTS = 12
+_WORD_CHANGE_PERCENTS = [0, 10, 10, 20, 30]
 _TEMPERATURES = (0.4, 0.5, 0.6, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0, 3.0)
 _UNKNOWN_SHIFTS = (-1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0)
 
@@ -96,7 +96,9 @@ def find_notices(docs: DataFrame, model: LicenseModel, min_match: float = 0.6) -
     scored = _class_probabilities(paragraphs(docs), model)
     notices = scored.where(F.col("chances")[model.classes.index(NO_NOTICE)] < 0.5)
     probability = F.array_max("chances")
-    predicted = F.element_at(F.lit(model.classes), F.array_position("chances", probability).cast("int"))
+    predicted = F.element_at(
+        F.lit(model.classes), F.array_position("chances", probability).cast("int")
+    )
     notices = notices.withColumns({"predicted": predicted, "probability": probability})
 
     pairs = {family: list(map(_word_pairs, texts)) for family, texts in model.templates.items()}
@@ -142,9 +144,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _class_probabilities(rows: DataFrame, model: LicenseModel) -> DataFrame:
-    """The known ``grams`` and the class ``chances`` of each paragraph that has a known word pair.
+    """The known ``grams`` and the class ``chances`` of each paragraph that has any such gram.
 
-    Single words alone confirm no template, so such paragraphs are dropped before the shuffle.
+    A paragraph without one is the zero vector, which is no notice and matches no template.
     """
     numbers = [{"gram": gram, "number": number} for number, gram in enumerate(model.weights)]
     vocabulary = _table(rows.sparkSession, numbers, "gram STRING, number INT")
@@ -177,22 +179,31 @@ def _with_chances(rows: DataFrame) -> DataFrame:
 
 
 def _variants(seeds: DataFrame, prose: Sequence[str]) -> DataFrame:
-    """Each seed many times: with some words changed to unknown ones, and half with prose added."""
+    """Each seed many times: with some words changed to unknown ones, and half with prose added.
+
+    Every sixth variant is just a few of the seed's words, out of context, and so is no notice.
+    """
     rows = seeds.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
 
     def draw(salt: Column | int, choices: int) -> Column:
         return F.pmod(F.hash("text", "variant", F.lit(salt)), F.lit(choices))
 
     added = F.get(_literal(list(prose), "ARRAY<STRING>"), draw(-1, 2 * len(prose) + 1))
+    changes = F.get(F.lit(_WORD_CHANGE_PERCENTS), F.col("variant") % len(_WORD_CHANGE_PERCENTS))
     words = F.transform(
         F.concat(_words(F.col("text")), F.array(F.lit(None)), _words(F.coalesce(added, F.lit("")))),
-        lambda word, place: F.when(draw(place, 100) >= _WORD_CHANGE_PERCENT, word),
+        lambda word, place: F.when(draw(place, 100) >= changes, word),
     )
     rows = with_columns_once(rows, {"words": words})
-    pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
+    pairs = F.transform(
+        "words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1))
+    )
     held_out = F.col("unseen") | (F.col("variant") < _CALIBRATION_VARIANTS)
-    grams = F.array_compact(F.concat("words", pairs))
-    return rows.select("label", grams.alias("grams"), held_out.alias("held_out"))
+    is_scattered = F.col("variant") % 6 == 5
+    scattered = F.filter("words", lambda word: draw(word, 4) == 0)
+    grams = F.array_compact(F.when(is_scattered, scattered).otherwise(F.concat("words", pairs)))
+    label = F.when(is_scattered, 0).otherwise(F.col("label"))
+    return rows.select(label.alias("label"), grams.alias("grams"), held_out.alias("held_out"))
 
 
 def _calibration(held_out: DataFrame, unknown: int) -> tuple[float, float]:
@@ -229,4 +240,6 @@ def _literal(value: object, kind: str) -> Column:
 
 
 def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.inline(_literal(rows, f"ARRAY<STRUCT<{schema}>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(_literal(rows, f"ARRAY<STRUCT<{schema}>>"))
+    )

@@ -69,7 +69,9 @@ def near_duplicates(
     scheme = BottomK(shingle_words, min_percent, sketch_size, miss_chance)
     texts = id_and_text(docs).withColumnRenamed("doc_id", "id")
     sketches = materialize(
-        texts.mapInArrow(scheme.sketch, "id LONG, n_shingles LONG, digest BINARY, values ARRAY<LONG>")
+        texts.mapInArrow(
+            scheme.sketch, "id LONG, n_shingles LONG, digest BINARY, values ARRAY<LONG>"
+        )
     )
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("id").isNotNull())
     copies = broadcast_if_small(_copies(linkable))
@@ -82,7 +84,9 @@ def near_duplicates(
     links = spanning_links(materialize(candidates), scheme.exact_test, block_rows * _ROW_WEIGHT)
 
     labels = smallest_reachable(links.union(copies.select("id", "first_id")))
-    return with_component(sketches.select(F.col("id").alias("doc_id"), "n_shingles"), "doc_id", labels)
+    return with_component(
+        sketches.select(F.col("id").alias("doc_id"), "n_shingles"), "doc_id", labels
+    )
 
 
 def _copies(sketches: DataFrame) -> DataFrame:
@@ -159,7 +163,12 @@ class BottomK:
             lists = list_array(np.take_along_axis(values, order, 1)[chosen], chosen.sum(axis=1))
             codes = [row.tobytes() for row in np.where(filled, _codes(values), _NO_CODE)]
             yield pa.record_batch(
-                {"id": batch["id"], "n_shingles": batch["n_shingles"], "codes": codes, "lists": lists}
+                {
+                    "id": batch["id"],
+                    "n_shingles": batch["n_shingles"],
+                    "codes": codes,
+                    "lists": lists,
+                }
             )
 
     def _lists_needed(self, tiers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -203,7 +212,9 @@ class BottomK:
             shared = np.count_nonzero((merged[:, 1:] == merged[:, :-1]) & sampled[:, 1:], axis=1)
             union = np.count_nonzero(sampled, axis=1) - shared
             passed[passed] = np.where(
-                end == _NO_CODE, 100 * shared >= self.min_percent * union, shared >= least_shared[union]
+                end == _NO_CODE,
+                100 * shared >= self.min_percent * union,
+                shared >= least_shared[union],
             )
             return passed
 

@@ -38,7 +38,9 @@ def source_rates(
     """
     stated = [epochs, *(weights or {}).values()]
     if not temperature > 0 or not all(0 <= number < math.inf for number in stated):
-        raise ValueError("weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError(
+            "weights and epochs must not be negative, and temperature must be positive"
+        )
     chars = F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("chars")
     weight = F.pow("chars", 1 / temperature) if weights is None else _stated_weight(weights)
     sources = materialize(

@@ -92,7 +92,9 @@ def search(index: Index, queries: DataFrame, block_rows: int = 1024) -> DataFram
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in in_blocks(batch)):
-            wanted = graph.value.select(to_matrix(block["embedding"], width)[:, :index_width], k + 1)
+            wanted = graph.value.select(
+                to_matrix(block["embedding"], width)[:, :index_width], k + 1
+            )
             yield block.append_column("lists", list_array(wanted.nonzero()[1], wanted.sum(1)))
 
     def measure(batch: pa.RecordBatch, tile: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,7 @@ def _with_lists(rows: DataFrame) -> str:
 
 
 def _sample(vectors: DataFrame, n_vectors: int, width: int, size: int) -> np.ndarray:
-    """At most ``size`` vectors in an order that their ids' hashes fix; the origin if there is none."""
+    """At most ``size`` vectors in the order of their ids' hashes, or else the origin."""
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_vectors, 1)))
     drawn = vectors.where(draw < 2 * size).orderBy(draw, "vec_id").limit(size).toArrow()
     if not len(drawn):

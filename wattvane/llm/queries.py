@@ -67,14 +67,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, having learned from the labels outside the held-out fold."""
+    """Score every document for toxicity, having learned from labels outside the held-out fold."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return toxicity_report(docs, read_corpus_table(spark, data_dir, "labels"))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit and score in one go. ``predicted`` is 1 from a score of one half."""
-    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~is_held_out())))
+    scores = toxicity.score_toxicity(
+        docs, toxicity.fit_toxicity(docs, labels.where(~is_held_out()))
+    )
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "n_cues")
 

@@ -73,7 +73,9 @@ def fit_toxicity(
     def restored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             text = restore(batch["text"], shipped.value)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": text, "toxic": batch["toxic"]})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "text": text, "toxic": batch["toxic"]}
+            )
 
     known = materialize(
         labels.select("doc_id", F.col("toxic").try_cast("int"))
@@ -96,7 +98,7 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep_restored: bool = False) -> DataFrame:
-    """Per row: ``doc_id``, ``score`` (0 to 1), ``n_cues`` found, and if asked the ``restored`` text.
+    """Per row: ``doc_id``, ``score`` (0 to 1), ``n_cues``, and if asked the ``restored`` text.
 
     A null text is scored as an empty one, and texts count in full at any length. Repeated rows are
     answered alike, a null id stays null, other columns are ignored, and no documents give no rows.
@@ -138,7 +140,8 @@ def _count_cues(texts: pa.Array, cues: np.ndarray) -> CueCounts:
     word, hashes = _word_cues(words)
     column = pc.index_in(hashes, pa.array(cues, pa.int64())).fill_null(-1).to_numpy()
     word, column = word[column >= 0], column[column >= 0]
-    column, per_word = column[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+    column = column[np.argsort(word, kind="stable")]
+    per_word = np.bincount(word, minlength=len(words))
 
     places = np.flatnonzero(per_word[codes])
     used = codes[places]
@@ -157,7 +160,9 @@ def _candidate_cues(sample: DataFrame, n_clean: int, n_toxic: int, limit: int) -
             counts = _count_cues(batch["text"], cues)
             in_toxic = batch["toxic"].to_numpy()[counts.row] == 1
             toxic, clean = (
-                np.bincount(counts.column[side], minlength=len(cues)) for side in (in_toxic, ~in_toxic)
+                np.bincount(
+                    counts.column[side], minlength=len(cues)
+                ) for side in (in_toxic, ~in_toxic)
             )
             yield pa.record_batch({"cue": cues, "toxic": toxic, "clean": clean})
 
@@ -172,7 +177,9 @@ def _candidate_cues(sample: DataFrame, n_clean: int, n_toxic: int, limit: int) -
     return best.toArrow()["cue"].to_numpy()
 
 
-def _training_matrix(sample: DataFrame, cues: np.ndarray) -> tuple[CueCounts, np.ndarray, np.ndarray]:
+def _training_matrix(
+    sample: DataFrame, cues: np.ndarray
+) -> tuple[CueCounts, np.ndarray, np.ndarray]:
     """The sample's cue counts, its labels, and each text's share among its near copies."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

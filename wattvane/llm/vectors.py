@@ -9,7 +9,7 @@ from wattvane.llm.batches import flat_lists
 
 
 def is_usable() -> Column:
-    """Whether a row has a ``vec_id`` and an ``embedding`` of finite numbers that are not all zero."""
+    """Whether a row has a ``vec_id`` and an ``embedding`` of finite numbers, not all zero."""
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     return F.coalesce(usable, F.lit(False))

@@ -114,7 +114,10 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     keys = storage.materialize(records.where(F.length("payload") >= min_bytes).drop("payload"))
     originals = (
         keys.groupBy("content")
-        .agg(F.max(F.struct("page_id", "record_id", "uri")).alias("original"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("page_id", "record_id", "uri")).alias("original"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("n") > 1)
     )
     return (
