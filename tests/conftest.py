@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from tests.support import add_rows
-from wattvane.jobs import all_jobs, takes_options
+from tests.support import TABLE_JOBS, add_rows
+from tests.worked_example import TABLES, write_tables
+from wattvane.jobs import takes_options
 from wattvane.options import JobOptions
 from wattvane.sources.tables import SCHEMAS
 
@@ -41,7 +42,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated tables with every usual kind of dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +54,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def example_dir(spark, tmp_path_factory) -> str:
+    """Tables small enough to work out results by hand."""
+    return write_tables(tmp_path_factory.mktemp("example"), **TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     """Tables without a single row."""
@@ -78,14 +86,15 @@ class Run(NamedTuple):
 @pytest.fixture(scope="session")
 def all_runs(spark, request, tmp_path_factory) -> dict[tuple[str, str], Future]:
     """The runs that the selected tests need, made several at a time: one leaves most cores idle."""
-    jobs = all_jobs()
 
     def execute(name: str, folder: str, output: Path) -> Run:
-        options = [JobOptions(output=str(output))] if takes_options(jobs[name]) else []
-        result = jobs[name](spark, folder, *options)
+        options = [JobOptions(output=str(output))] if takes_options(TABLE_JOBS[name]) else []
+        result = TABLE_JOBS[name](spark, folder, *options)
         return Run(result.toArrow(), result._jdf.queryExecution().executedPlan().toString(), output)
 
     cases = [item.callspec.params for item in request.session.items if "run" in item.fixturenames]
+    if not os.environ.get("TEST_DATA_DIR"):
+        cases = [case for case in cases if case["data_dir"] != "sample_dir"]
     wanted = {(case["job"], request.getfixturevalue(case["data_dir"])) for case in cases}
     with ThreadPoolExecutor(8) as pool:
         return {key: pool.submit(execute, *key, tmp_path_factory.mktemp("run")) for key in wanted}

@@ -1,50 +1,21 @@
-"""Builds small GRIB edition 2 messages, made up for the tests, octet by octet."""
+"""A made-up file format that stands in for GRIB, and the decoder that tests supply for it."""
 
-import struct
-from collections.abc import Sequence
+import json
 
-TEMPERATURE = (0, 0, 2)
-WIND_SPEED = (2, 1, 10)
-GUSTS = (2, 22, 10)
+import numpy as np
 
+from wattvane.sources.grib2 import Grid
 
-def _signed(number: int, size: int) -> bytes:
-    return (abs(number) | (number < 0) << 8 * size - 1).to_bytes(size)
+TEMPERATURE, WIND_SPEED = "2 metre temperature", "10 metre wind speed"
 
 
-def _degrees(*angles: float) -> bytes:
-    return b"".join(_signed(round(angle * 1e6), 4) for angle in angles)
+def grid_file(lats: list[float], lons: list[float], layers: dict[str, list]) -> bytes:
+    """A file with these cells and layers."""
+    return json.dumps([lats, lons, layers]).encode()
 
 
-def _bits(text: str) -> bytes:
-    return bytes(int(text[start : start + 8].ljust(8, "0"), 2) for start in range(0, len(text), 8))
-
-
-def lat_lon_grid(
-    columns: int, rows: int, first: tuple, last: tuple, south_pole: tuple = ()
-) -> bytes:
-    """A grid section's content: template 3.0, or 3.1 if the south pole is moved."""
-    head = struct.pack(">xIxxH16xII8x", columns * rows, bool(south_pole), columns, rows)
-    corners = _degrees(*first) + b"\x30" + _degrees(*last) + bytes(8)
-    rotation = _degrees(*south_pole, 0) if south_pole else b""
-    return head + corners + bytes([64 * (last[0] > first[0])]) + rotation
-
-
-def message(grid: bytes, layer: tuple, values: Sequence[float | None], template: int = 0) -> bytes:
-    """One layer in simple packing, in steps of 0.05."""
-    category, number, height = layer
-    tenths = [round(value * 10) for value in values if value is not None]
-    steps = [2 * (value - min(tenths)) for value in tenths]
-    width = max(steps).bit_length()
-    scales = _signed(-1, 2) + _signed(1, 2)
-    bitmap = _bits("".join("0" if value is None else "1" for value in values))
-    sections = {
-        1: bytes(16),
-        3: grid,
-        4: struct.pack(">4xBB11xBxI6x", category, number, 103, height),
-        5: struct.pack(">IHf", len(steps), template, min(tenths)) + scales + bytes([width, 0]),
-        6: b"\0" + bitmap if None in values else b"\xff",
-        7: _bits("".join(f"{step:0{width}b}" for step in steps if width)),
-    }
-    body = b"".join(struct.pack(">IB", len(part) + 5, n) + part for n, part in sections.items())
-    return struct.pack(">4s3xBQ", b"GRIB", 2, len(body) + 20) + body + b"7777"
+def decode(content: bytes) -> Grid:
+    """The grid in a file; raises ``ValueError`` if the file is cut."""
+    lats, lons, layers = json.loads(content)
+    values = [(name, np.ma.masked_invalid(np.array(each, float))) for name, each in layers.items()]
+    return Grid(np.array(lats), np.array(lons), values)

@@ -4,6 +4,7 @@ import json
 import math
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -13,12 +14,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from wattvane.sources.tables import SCHEMAS, table_path, table_schema
-
-
-def of_job(name: str):
-    """Mark a test whose ``run`` fixture is a run of this job."""
-    return pytest.mark.parametrize("job", [name])
+from wattvane.jobs import all_jobs
+from wattvane.sources.tables import table_path, table_schema
 
 
 def at(text: str) -> datetime:
@@ -26,6 +23,26 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+# Values for the jobs' required parameters that suit the sample and the awkward tables.
+PARAMETERS = {
+    "area_time_filter": {"start": at("2024-10-21"), "end": at("2024-10-28")},
+    "nonlinear_price_model": {"test_from": at("2024-07-01")},
+    "pending_model_runs": {"now": at("2024-10-26T17:30")},
+}
+
+# Every job that needs nothing but the input tables, with those parameters bound.
+TABLE_JOBS = {
+    name: partial(job, **PARAMETERS.get(name, {}))
+    for name, job in all_jobs().items()
+    if not name.startswith("collect_") and name != "grib_folder_cells"
+}
+
+
+def of_job(name: str):
+    """Mark a test whose ``run`` fixture is a run of this job."""
+    return pytest.mark.parametrize("job", [name])
+
+
 def add_rows(data_dir: Path | str, name: str, rows: Iterable[dict] | pa.Table) -> None:
     """Add one more file to an input table. Columns that a row leaves out are null."""
     folder = Path(table_path(str(data_dir), name))
@@ -44,11 +61,9 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     """Run a DuckDB query over the input tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(str(data_dir), name))
-            if path.exists():
-                files = path / "**" / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "**" / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
@@ -56,8 +71,8 @@ def published(
     spark: SparkSession, output: Path | str, topic: str, decode: Callable = json.loads
 ) -> list[tuple]:
     """The keys and decoded values on a topic folder, in the order of their batches."""
-    messages = spark.read.parquet(f"{output}/topics/{topic}").orderBy("batch", "key").collect()
-    return [(message.key.decode(), decode(message.value)) for message in messages]
+    messages = spark.read.parquet(f"{output}/topics/{topic}").orderBy("batch", "msg_key").collect()
+    return [(message.msg_key.decode(), decode(message.msg_value)) for message in messages]
 
 
 def as_tuples(result: DataFrame | pa.Table) -> list[tuple]:

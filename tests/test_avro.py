@@ -107,7 +107,7 @@ def test_price_message_encode(spark, run, data_dir):
         if all(abs(price) <= float(np.finfo(np.float32).max) for price in record[3:]):
             expected.append((seq, f"{record[0]}_{record[2]}", framed(1, PRICE_LAYOUT, record)))
     assert_same_rows(run.result, [(seq, key, value.hex().upper()) for seq, key, value in expected])
-    sent = spark.read.parquet(f"{run.output}/topics/price_records").select("key", "value")
+    sent = spark.read.parquet(f"{run.output}/topics/price_records").select("msg_key", "msg_value")
     assert_same_rows(sent, [(key.encode(), value) for _, key, value in expected])
     assert spark.read.parquet(f"{run.output}/rejects").count() == len(stored) - len(expected) > 0
 

@@ -8,7 +8,7 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from tests.grib_files import TEMPERATURE, WIND_SPEED, lat_lon_grid, message
+from tests.grib_files import TEMPERATURE, WIND_SPEED, decode, grid_file
 from tests.support import add_rows, assert_same_rows, at
 from tests.wire import zipped
 from wattvane.functions.times import DAY, HOUR, MINUTE
@@ -68,9 +68,8 @@ def test_archives_become_lines(spark, tables):
 
 
 def test_listings_and_files_become_zone_forecasts(spark, tables):
-    grid = lat_lon_grid(3, 1, first=(55.0, 10.0), last=(55.0, 20.0))
-    file = message(grid, TEMPERATURE, [280.0, 282.0, 0.0])
-    file += message(grid, WIND_SPEED, [3.0, 4.0, 0.0])
+    layers = {TEMPERATURE: [280.0, 282.0, 0.0], WIND_SPEED: [3.0, 4.0, 0.0]}
+    file = grid_file([55.0] * 3, [10.0, 15.0, 20.0], layers)
     run = "2024-11-16T09:00:00Z"
 
     def service(url: str) -> Reply:
@@ -100,8 +99,8 @@ def test_listings_and_files_become_zone_forecasts(spark, tables):
     }
     assert collectors.collect_forecast_listings(spark, tables, options, **request).count() == 16
     assert collectors.collect_forecast_listings(spark, tables, options, **request).count() == 2
-    assert collectors.collect_forecast_files(spark, tables, options).count() == 4
-    retried = collectors.collect_forecast_files(spark, tables, options)
+    assert collectors.collect_forecast_files(spark, tables, options, decoder=decode).count() == 4
+    retried = collectors.collect_forecast_files(spark, tables, options, decoder=decode)
     still_due = [(5, "step2.grib"), (6, "step3.grib")]
     assert_same_rows(retried.select("download_id", "file_name"), still_due)
     assert_same_rows(

@@ -125,3 +125,10 @@ def test_json_values_keep_their_own_type(spark):
         (True, None, None, None),
         (False, None, None, None),
     ]
+
+
+def test_a_sound_body_that_is_too_large_to_parse_is_an_error(spark):
+    body = F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), F.col("id").cast("int")), F.lit('"}'))
+    parsed = with_document(spark.range(2**27, 2**27 + 1, numPartitions=1), body, "b STRING")
+    with pytest.raises(Exception, match="too large to parse"):
+        parsed.collect()

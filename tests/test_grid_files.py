@@ -5,68 +5,43 @@ from pathlib import Path
 
 import pytest
 
-from tests.grib_files import GUSTS, TEMPERATURE, WIND_SPEED, lat_lon_grid, message
-from tests.support import at
+from tests.grib_files import TEMPERATURE, decode, grid_file
+from tests.support import add_rows
 from wattvane.functions.geo import Box
-from wattvane.jobs import Workspace
 from wattvane.options import JobOptions
-from wattvane.plans.forecasts.files import download_listed_files, grib_folder_cells
-from wattvane.sources.grib2 import decode_grib2
+from wattvane.plans.forecasts.files import collect_listed_files, grib_folder_cells
+from wattvane.sources.grib2 import split_messages
 from wattvane.sources.grid_files import decode_files, list_files
 from wattvane.sources.http import Reply
-from wattvane.sources.tables import SCHEMAS
 
-GRID = lat_lon_grid(columns=3, rows=2, first=(56.0, 359.0), last=(55.5, 1.0))
-KELVINS = [280.1, None, 279.3, 281.0, 290.7, 280.1]
-FILE = message(GRID, TEMPERATURE, KELVINS) + message(GRID, GUSTS, [-3.0] * 6)
+LAYERS = {TEMPERATURE: [280.1, None, 279.3, 281.0, 290.7, 280.1], "Gusts": [-3.0] * 6}
+FILE = grid_file([56.0] * 3 + [55.5] * 3, [-1.0, 0.0, 1.0] * 2, LAYERS)
 
 
-def test_a_regular_grid_with_a_gap_and_a_constant_layer():
-    grid = decode_grib2(FILE)
-    assert grid.lats.tolist() == [56.0] * 3 + [55.5] * 3
-    assert grid.lons.tolist() == [-1.0, 0.0, 1.0] * 2
-    assert [(name, values.tolist()) for name, values in grid.layers] == [
-        ("2 metre temperature", KELVINS),
-        ("parameter 0.2.22", [-3.0] * 6),
-    ]
-
-
-def test_a_rotated_grid_is_turned_back_to_true_coordinates():
-    rotated = lat_lon_grid(2, 2, first=(0.0, 0.0), last=(5.0, 90.0), south_pole=(-35.0, 10.0))
-    grid = decode_grib2(message(rotated, WIND_SPEED, [1.0, 2.0, 3.0, 4.0]))
-    # The origin lies a quarter circle north of the pole; a quarter circle east is on the equator.
-    assert list(zip(grid.lats, grid.lons))[:3] == [(55.0, 10.0), (0.0, 100.0), (60.0, 10.0)]
-
-
-def test_every_cut_or_unsupported_file_is_refused():
-    single = message(GRID, TEMPERATURE, KELVINS)
-    other_grid = message(lat_lon_grid(1, 1, (0, 0), (0, 0)), GUSTS, [1.0])
-    compressed = message(GRID, TEMPERATURE, KELVINS, template=42)
-    boundless = message(lat_lon_grid(60_000, 60_000, (0, 0), (1, 1)), GUSTS, [1.0])
-    cut = [single[:length] for length in range(1, len(single))]
-    for content in [*cut, single + other_grid, compressed, boundless]:
+def test_a_file_is_split_into_messages_and_every_cut_one_is_refused():
+    message = b"GRIB\0\0\0\2" + (24).to_bytes(8) + b"data7777"
+    assert list(split_messages(2 * message)) == [message, message]
+    for length in range(1, len(message)):
         with pytest.raises(ValueError):
-            decode_grib2(content)
+            list(split_messages(message + message[:length]))
 
 
 def test_a_folder_becomes_cells_and_a_damaged_file_one_row(spark, tmp_path):
     (tmp_path / "a+b ø.grib").write_bytes(FILE)
     (tmp_path / "cut.grib").write_bytes(FILE[:-9])
 
-    cells = grib_folder_cells(spark, str(tmp_path)).collect()
+    cells = grib_folder_cells(spark, str(tmp_path), decoder=decode).collect()
 
     assert [cell.file_name for cell in cells if cell.problem] == ["cut.grib"]
     assert len(cells) == 13
     assert ("a+b ø.grib", 0, "2 metre temperature", 1, 56.0, 0.0, None, None) in cells
-    assert ("a+b ø.grib", 1, "parameter 0.2.22", 5, 55.5, 1.0, -3.0, None) in cells
+    assert ("a+b ø.grib", 1, "Gusts", 5, 55.5, 1.0, -3.0, None) in cells
 
 
 def test_layers_and_box_are_applied_while_decoding(spark, tmp_path):
     (tmp_path / "one.grib").write_bytes(FILE)
     folder, box = str(tmp_path), Box(west=0, south=55.6, east=1, north=56)
-    file = decode_files(
-        list_files(spark, folder), folder, layer_names={"2 metre temperature"}, box=box
-    )
+    file = decode_files(list_files(spark, folder), folder, decode, {TEMPERATURE}, box)
     assert file.first()[2:] == ([56.0, 56.0], [0.0, 1.0], [("2 metre temperature", [None, 279.3])])
 
 
@@ -76,14 +51,12 @@ def test_a_second_download_run_asks_only_for_what_failed(spark, tmp_path):
     }
     features = [{"id": name, "asset": {"data": {"href": name}}} for name in statuses]
     body = json.dumps({"features": [*features, features[0], {"id": "no address"}]})
-    time = at("2024-10-25T00:00")
-    listings = spark.createDataFrame(
-        [(1, time, "A", time, 200, body)], SCHEMAS["forecast_listings"]
-    )
+    add_rows(tmp_path, "forecast_listings", [{"listing_id": 1, "http_status": 200, "body": body}])
 
     def run(transport):
-        work = Workspace(spark, "download", JobOptions(output=str(tmp_path), transport=transport))
-        return dict(download_listed_files(listings, work).select("file_name", "outcome").collect())
+        options = JobOptions(output=str(tmp_path), transport=transport)
+        log = collect_listed_files(spark, str(tmp_path), options)
+        return dict(log.select("file_name", "outcome").collect())
 
     assert run(lambda url: Reply(statuses[url], b"first")) == {
         **dict.fromkeys(["good.grib", "../_odd:name"], "downloaded"),

@@ -9,9 +9,11 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support import add_rows, assert_same_rows, at, input_table, of_job, published, run_sql
+from wattvane.functions.times import DAY
 from wattvane.options import JobOptions
 from wattvane.plans.models.features import FEATURES, training_feature_cleaning
 from wattvane.plans.models.linear import train_price_model
+from wattvane.plans.models.nonlinear import nonlinear_price_model
 from wattvane.plans.models.observed import FEATURE_OF_PARAMETER
 from wattvane.statements import statement
 from wattvane.streaming.prices import stream_price_prediction
@@ -129,11 +131,13 @@ def test_another_job_can_publish_with_the_saved_model(spark, run, data_dir, tmp_
 
 
 @of_job("stream_price_prediction")
-@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
-def test_predictions_can_go_to_the_console(spark, run, data_dir, capsys):
+@pytest.mark.parametrize("data_dir", ["sample_dir"], indirect=True)
+def test_every_prediction_can_go_to_the_console(spark, run, data_dir, capsys):
     model_dir = f"{run.output}/training/model"
     stream_price_prediction(spark, data_dir, model_dir=model_dir, sink="console")
-    assert "prediction|" in capsys.readouterr().out
+    printed = [(json.loads(line)["prediction"],) for line in capsys.readouterr().out.splitlines()]
+    assert len(printed) > 20
+    assert_same_rows(printed, run.result.select(["prediction"]))
 
 
 def test_stream_prediction_refuses_a_folder_without_a_model(spark, awkward_dir, tmp_path):
@@ -213,6 +217,22 @@ def test_nonlinear_model_beats_the_linear_one_on_later_months(spark, run, data_d
     assert_same_rows(again.select("sample_id", "prediction"), run.result.drop("price"))
 
 
+def test_each_of_many_areas_gets_its_own_level_in_spite_of_spikes(spark, tmp_path):
+    start, draw, rows = at("2030-01-01"), np.random.default_rng(0), []
+    for number in range(200 * 41):
+        day, area = divmod(number, 200)
+        weather = dict(zip(FEATURES, draw.uniform(0, 9, 4).round(1)))
+        spike = 5000 * (day == 7 and area % 20 == 0)
+        sample = {"sample_id": number, "hour_start": start + day * DAY, "price_area": f"Z{area}"}
+        price = 3 * area - 2 * weather["wind"] + spike
+        rows.append({**sample, **{name: str(x) for name, x in weather.items()}, "price": price})
+    add_rows(tmp_path, "price_training", rows)
+
+    found = nonlinear_price_model(spark, str(tmp_path), test_from=start + 40 * DAY).toPandas()
+
+    assert len(found) == 200 and np.abs(found.prediction - found.price).max() < 1
+
+
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattvane.jobs import all_jobs
+from tests.support import TABLE_JOBS, add_rows
 from wattvane.operators import joins
 from wattvane.operators.series import with_neighbours
+from wattvane.plans.forecasts.grids import LAYERS
+from wattvane.plans.forecasts.sampling import point_samples
 from wattvane.sinks.tables import Table
+from wattvane.sources.tables import read_table
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -50,7 +53,7 @@ def as_if_large(spark):
     ],
 )
 def test_filters_and_pruning_reach_the_scan(spark, as_if_large, sample_dir, name, pushed, unread):
-    plan = final_plan(all_jobs()[name](spark, sample_dir))
+    plan = final_plan(TABLE_JOBS[name](spark, sample_dir))
     assert pushed in plan
     assert unread not in "".join(re.findall(r"ReadSchema: \S+", plan))
     assert "Python" not in plan
@@ -58,7 +61,7 @@ def test_filters_and_pruning_reach_the_scan(spark, as_if_large, sample_dir, name
 
 @pytest.mark.parametrize("name", ["observation_flatten", "ingest_counts", "station_positions"])
 def test_a_body_is_parsed_once(spark, sample_dir, name):
-    assert final_plan(all_jobs()[name](spark, sample_dir)).count("parseJson") == 1
+    assert final_plan(TABLE_JOBS[name](spark, sample_dir)).count("parseJson") == 1
 
 
 def test_a_lookup_splits_a_hot_key(spark, as_if_large):
@@ -97,3 +100,19 @@ def test_a_table_lookup_reads_only_the_batches_in_range(spark, tmp_path):
     assert table.insert_new(spark.range(1990, 2010)).count() == 10
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         table.read().collect()
+
+
+def test_no_shuffle_carries_the_values_of_unsampled_cells(spark, as_if_large, tmp_path):
+    cells = [float(number) for number in range(50_000)]
+    grid = {"lats": cells, "lons": cells, "layers": [(LAYERS["wind_speed"], cells)]}
+    files = [{"download_id": number, "http_status": 200, **grid} for number in range(3)]
+    add_rows(tmp_path, "forecast_files", files)
+    add_rows(
+        tmp_path, "stations", [{"grid_lat": place, "grid_lon": place} for place in (7, 49_999)]
+    )
+    tables = (read_table(spark, str(tmp_path), name) for name in ("forecast_files", "stations"))
+
+    samples = point_samples(*tables, ["wind_speed"])
+
+    assert sorted(row.wind_speed for row in samples.collect()) == [7] * 3 + [49_999] * 3
+    assert not re.search("hashpartitioning|Generate", final_plan(samples))

@@ -9,13 +9,14 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_rows, assert_same_rows, input_table, published
+from tests.support import add_rows, assert_same_rows, input_table, published, run_sql
 from tests.wire import ADDRESS_LAYOUT, PRICE_LAYOUT, unframed
 from wattvane import storage
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import all_jobs
 from wattvane.options import JobOptions
 from wattvane.sources.tables import SCHEMAS
+from wattvane.statements import statement
 
 JOBS = all_jobs()
 
@@ -43,6 +44,11 @@ GROWING = {
     "price_table_append": ["market_pages"],
     "price_message_encode": ["spot_prices"],
     "history_archive_extract": ["observation_archives"],
+    "observation_rejects": ["observation_replies"],
+    "poll_history_append": ["observation_replies"],
+    "polls_to_price_predictions": ["observation_replies"],
+    "price_pages_to_store": ["market_pages"],
+    "forecast_catalog_to_queue": ["forecast_listings"],
 }
 
 PARTS = 3
@@ -76,12 +82,14 @@ def run_until_done(spark, name: str, folder: Path):
 def runs(spark, awkward_dir, tmp_path_factory):
     """Each job's output folder, result after three deliveries and result of one clean run.
 
-    Every write of the second batch fails once, with its files written but not yet committed.
+    Every write of the second batch fails once, with its files written but not yet committed, and
+    so does the swap of every folder of current rows.
     """
     rename, failed = storage.rename, set()
 
     def flaky_rename(session, source: str, target: str) -> None:
-        if target.endswith("batch=1") and target not in failed and "/out/" in target:
+        is_fragile = target.endswith("batch=1") or "/period=" in target
+        if is_fragile and target not in failed and "/out/" in target:
             failed.add(target)
             raise Outage(target)
         rename(session, source, target)
@@ -102,6 +110,10 @@ def test_interrupted_runs_end_like_one_clean_run(runs, name):
     _, resumed, clean = runs[name].result()
     assert len(clean) > 0
     assert resumed.schema.names == clean.schema.names
+    if name in ("poll_history_append", "price_pages_to_store"):
+        # New rows are numbered by the batch that brought them.
+        assert len(resumed["seq"].unique()) == len(clean["seq"].unique())
+        resumed, clean = resumed.drop("seq"), clean.drop("seq")
     assert_same_rows(resumed, clean)
 
 
@@ -228,3 +240,85 @@ def test_a_stream_refuses_tables_that_have_no_checkpoint(spark, awkward_dir, tmp
     (tmp_path / "messages" / "batch=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="no checkpoint"):
         JOBS["raw_topic_archive"](spark, awkward_dir, JobOptions(output=str(tmp_path)))
+
+
+FIRST_WINS = (
+    "stream_price_dedup",
+    "forecast_manifest_feed",
+    "forecast_station_publish",
+    "forecast_zone_publish",
+    "stream_weather_price_join",
+)
+
+
+@pytest.fixture(scope="module")
+def interleaved_runs(spark, awkward_dir, tmp_path_factory):
+    """Runs in batches of one file's worth, on files that each hold ids from all over the table."""
+    folder = tmp_path_factory.mktemp("interleaved") / "a b+c"
+    for name in SCHEMAS:
+        rows = input_table(awkward_dir, name)
+        for part in reversed(range(PARTS)):
+            add_rows(folder, name, rows[part::PARTS])
+
+    def run(name: str):
+        options = JobOptions(output=str(folder / name), files_per_batch=1)
+        return folder / name, JOBS[name](spark, str(folder), options).toArrow()
+
+    with ThreadPoolExecutor(len(FIRST_WINS)) as pool:
+        return {name: pool.submit(run, name) for name in FIRST_WINS}
+
+
+@pytest.mark.parametrize("name", FIRST_WINS)
+def test_the_lowest_id_wins_whatever_file_holds_it(interleaved_runs, awkward_dir, name):
+    output, result = interleaved_runs[name].result()
+    assert_same_rows(result, run_sql(awkward_dir, statement(name)))
+    assert list(output.glob(f"*/batch={PARTS - 1}"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("observation_rejects", "quarantine"),
+        ("live_zone_averages", "zone_means"),
+        ("stream_zone_weather", "zone_windows"),
+        ("forecast_zone_publish", "zone_forecasts"),
+        ("forecast_catalog_to_zones", "zone_forecasts"),
+        ("stream_run_completeness", "run_states"),
+        ("polls_to_price_predictions", "predictions"),
+    ],
+)
+def test_plain_readers_see_only_current_rows_after_late_batches(spark, runs, name, table):
+    output, _, clean = runs[name].result()
+    assert_same_rows(spark.read.parquet(f"{output}/{table}").drop("period"), clean)
+
+
+def test_a_completed_record_is_no_longer_a_reject(spark, runs):
+    output, _, _ = runs["live_station_records"].result()
+    rejects = spark.read.parquet(f"{output}/rejects").drop("period")
+    assert_same_rows(rejects, runs["observation_rejects"].result()[2])
+
+
+def test_only_known_stations_have_windows(spark, runs, awkward_dir):
+    output, _, _ = runs["stream_zone_weather"].result()
+    stored = {row.station_id for row in spark.read.parquet(f"{output}/station_windows").collect()}
+    assert stored <= set(input_table(awkward_dir, "stations")["station_id"].to_pylist())
+
+
+@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("weather_price_features", "training_rows"),
+        ("training_feature_cleaning", "feature_vectors"),
+        ("batch_price_scoring", "predictions"),
+        ("zone_price_models", "zone_models"),
+        ("nearest_grid_cell", "station_cells"),
+        ("station_registry_build", "stations"),
+        ("manifest_audit_log", "run_log"),
+    ],
+)
+def test_a_rerun_doubles_no_stored_result(spark, job, table, run, data_dir, tmp_path):
+    output = shutil.copytree(run.output, tmp_path / "copy")
+    before = spark.read.parquet(f"{output}/{table}").count()
+    assert_same_rows(JOBS[job](spark, data_dir, JobOptions(output=str(output))), run.result)
+    assert spark.read.parquet(f"{output}/{table}").count() == before > 0

@@ -1,11 +1,13 @@
 """Tables and the helpers that they are written with."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from wattvane import storage
 from wattvane.session import concurrently
+from wattvane.sinks.current import CurrentTable
 from wattvane.sinks.tables import Table, UpsertTable
 
 
@@ -49,10 +51,61 @@ def test_merging_writes_only_the_touched_keys(spark, rows, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 8), ("c", 5)])
 
 
-def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
-    (file, *_) = storage.materialize(spark.range(3)).inputFiles()
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert root.removeprefix("file:") in file
+def test_intermediate_tables_go_to_the_checkpoint_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert all(str(tmp_path) in file for file in storage.materialize(session.range(3)).inputFiles())
+
+
+def test_a_lookup_opens_few_files_however_many_batches_there_are(
+    spark, rows, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("wattvane.sinks.tables._PARTS_PER_SUMMARY", 3)
+    table = UpsertTable(spark, str(tmp_path), key=["k"], prune_by="k")
+    for batch in range(11):
+        table.append(rows(("all", batch), (f"only {batch}", batch)).coalesce(1))
+
+    reopened = UpsertTable(spark, str(tmp_path), key=["k"], prune_by="k")
+    found = reopened.matching(rows(("all", 0), ("only 0", 0), ("only 5", 0)), ["k"])
+
+    assert_same_rows(found, [("all", 10), ("only 0", 0), ("only 5", 5)])
+    assert len(found.inputFiles()) == 3
+    assert reopened.read().count() == 12 and spark.read.parquet(str(tmp_path)).count() == 22
+
+
+def test_times_are_stored_with_statistics_in_a_plain_session(spark, tmp_path):
+    session = spark.newSession()
+    Table(session, str(tmp_path)).append(
+        session.range(1, 9, 1, 1).select(F.timestamp_seconds("id").alias("t"))
+    )
+    (file,) = tmp_path.glob("batch=0/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
+
+
+def test_a_lower_id_for_a_stored_key_is_an_error(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), key=["k"])
+    table.insert_new(rows(("a", 5)), first_by="v")
+    assert_same_rows(table.insert_new(rows(("a", 5), ("b", 1)), first_by="v"), [("b", 1)])
+    with pytest.raises(Exception, match="v 4 arrived after 5"):
+        table.insert_new(rows(("a", 4)), first_by="v")
+
+
+def test_a_current_table_shows_plain_readers_one_row_per_key(spark, rows, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), ["k"], period=F.left("k", F.lit(1)))
+
+    def assert_plainly(*expected):
+        assert_same_rows(spark.read.parquet(str(tmp_path)).drop("period"), list(expected))
+
+    table.upsert(rows(("a1", 1), ("a2", 1), ("b1", 1), ("c1", 1)))
+    untouched = list(tmp_path.glob("period=c/*"))
+    table.upsert(rows(("a1", 2)), judged=rows(("a1", 0), ("b1", 0)))
+    assert_plainly(("a1", 2), ("a2", 1), ("c1", 1))
+    table.replace(rows(("c1", 1), ("d1", None)))
+    assert_plainly(("c1", 1), ("d1", None))
+    assert list(tmp_path.glob("period=c/*")) == untouched
+    table.replace(rows())
+    assert_plainly()
 
 
 def test_one_failing_action_does_not_stop_the_others(spark):

@@ -2,15 +2,12 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
-from wattvane.jobs import all_jobs
+from tests.support import TABLE_JOBS, assert_same_rows, run_sql
 from wattvane.statements import has_statement, statement
 
-OFFLINE_JOBS = [name for name in all_jobs() if not name.startswith("collect_")]
-
 
 @pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
-@pytest.mark.parametrize("job", [name for name in OFFLINE_JOBS if has_statement(name)])
+@pytest.mark.parametrize("job", [name for name in TABLE_JOBS if has_statement(name)])
 def test_job_matches_its_statement(job, run, data_dir, empty_dir):
     expected = run_sql(data_dir, statement(job))
 
@@ -22,6 +19,6 @@ def test_job_matches_its_statement(job, run, data_dir, empty_dir):
 
 
 @pytest.mark.parametrize("data_dir", ["empty_dir"], indirect=True)
-@pytest.mark.parametrize("job", [name for name in OFFLINE_JOBS if not has_statement(name)])
+@pytest.mark.parametrize("job", [name for name in TABLE_JOBS if not has_statement(name)])
 def test_empty_input_gives_an_empty_result(run):
     assert len(run.result) == 0

@@ -34,17 +34,20 @@ class MadeUpKafka(DataSource, DataSourceReader, DataSourceWriter):
         return self
 
     def streamReader(self, schema):
+        assert self.options["maxOffsetsPerTrigger"] == "500"
         return OneBatch(self)
 
     def writer(self, schema, overwrite):
         return self
 
     def write(self, iterator):
+        assert self.options["kafka.client.id"] == "made-up"
         folder, topic = Path(self.options["kafka.bootstrap.servers"]), self.options["topic"]
         (folder / f"{topic}.{uuid.uuid4().hex}").write_bytes(pickle.dumps(list(iterator)))
         return WriterCommitMessage()
 
     def read(self, partition):
+        assert (self.options["kafka.client.id"], self.options["kafka.group.id"]) == ("made-up", "g")
         folder = Path(self.options["kafka.bootstrap.servers"])
         topics = "*" if "subscribePattern" in self.options else self.options["subscribe"]
         for number, file in enumerate(sorted(folder.glob(f"{topics}.*"))):
@@ -77,7 +80,13 @@ def test_prices_go_through_the_brokers_under_their_own_id(
     spark.dataSource.register(MadeUpKafka)
     for side in ("sources", "sinks"):
         monkeypatch.setattr(f"wattvane.{side}.topics.CONNECTOR", MadeUpKafka.name())
-    options = JobOptions(brokers=str(tmp_path), schema_ids={"price_records": 41})
+    options = JobOptions(
+        brokers=str(tmp_path),
+        schema_ids={"price_records": 41},
+        messages_per_batch=500,
+        consumer_group="g",
+        client_options={"client.id": "made-up"},
+    )
 
     sent = stream_price_dedup(spark, awkward_dir, options)
 
@@ -97,3 +106,10 @@ def test_a_schema_id_switches_a_topic_from_json_to_avro(spark, awkward_dir, tmp_
     messages = published(spark, tmp_path, "zone_observations", decode)
     sent = [(zone, key, *values) for key, (zone, _, *values) in messages]
     assert_same_rows(sent, means.drop("polled_at", "n_stations"))
+
+
+def test_a_folder_topic_can_be_consumed(spark, awkward_dir, tmp_path):
+    sent = stream_price_dedup(spark, awkward_dir, JobOptions(output=str(tmp_path)))
+    consumed = price_topic_to_table(spark, awkward_dir, JobOptions(topics_dir=f"{tmp_path}/topics"))
+    texts = ["hour_utc", "hour_dk", "price_area"]
+    assert_same_rows(consumed.select(texts), sent.select(texts))

@@ -16,7 +16,7 @@ from wattvane.jobs import all_jobs, takes_options
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.datasets import DATASETS, Dataset
 from wattvane.session import build_session
-from wattvane.sources.grib2 import decode_grib2, decode_with_pygrib
+from wattvane.sources.grib2 import decode_with_pygrib
 from wattvane.sources.grid_files import Decoder
 from wattvane.sources.http import HttpGet
 
@@ -67,7 +67,7 @@ _READERS = {
     Box: {"type": box, "metavar": "WEST,SOUTH,EAST,NORTH"},
     Dataset: _DATASET,
     Sequence[Dataset]: {**_DATASET, "nargs": "+"},
-    Decoder: _one_of({"builtin": decode_grib2, "pygrib": decode_with_pygrib}),
+    Decoder: _one_of({"pygrib": decode_with_pygrib}),
 }
 
 
@@ -82,8 +82,12 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
     if takes_options(function):
         command.add_argument("--output", help="the job's own folder; reuse it to resume")
         command.add_argument("--every", help="keep a stream running, e.g. '10 minutes'")
-        command.add_argument("--files-per-batch", type=int, help="input files per micro-batch")
+        command.add_argument("--files-per-batch", type=int, default=DEFAULTS.files_per_batch)
+        command.add_argument("--messages-per-batch", type=int, default=DEFAULTS.messages_per_batch)
         command.add_argument("--brokers", help="Kafka bootstrap servers")
+        command.add_argument("--topics-dir", help="another job's topics folder, to consume from")
+        command.add_argument("--consumer-group", help="Kafka consumer group")
+        command.add_argument("--client-options", type=Path, help="JSON: Kafka client settings")
         command.add_argument("--starting-offsets", choices=("earliest", "latest"))
         command.add_argument("--schema-ids", type=schema_id, nargs="+", metavar="TOPIC=ID")
         command.add_argument("--credentials", type=Path, help="JSON: query parameters by host")
@@ -98,16 +102,23 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
         )
 
 
+def _settings_in(file: Path | None) -> dict:
+    return json.loads(file.read_text()) if file else {}
+
+
 def _job_options(arguments: argparse.Namespace) -> JobOptions:
-    credentials = json.loads(arguments.credentials.read_text()) if arguments.credentials else {}
     return JobOptions(
         output=arguments.output,
         every=arguments.every,
         files_per_batch=arguments.files_per_batch,
+        messages_per_batch=arguments.messages_per_batch,
         brokers=arguments.brokers,
+        topics_dir=arguments.topics_dir,
+        consumer_group=arguments.consumer_group,
+        client_options=_settings_in(arguments.client_options),
         starting_offsets=arguments.starting_offsets or DEFAULTS.starting_offsets,
         schema_ids=dict(arguments.schema_ids or ()),
-        transport=HttpGet(credentials),
+        transport=HttpGet(_settings_in(arguments.credentials)),
     )
 
 

@@ -5,6 +5,9 @@ structs; no field is optional. Whole Arrow batches are coded at once, a field at
 own Avro functions need an extra package, and would let a value with left-over bytes pass.
 """
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +32,15 @@ def check_record_schema(schema: DataType, name: str = "record") -> None:
         raise TypeError(f"{name} has the unsupported type {schema.simpleString()}")
 
 
+def is_encodable(value: Column, schema: DataType) -> Column:
+    """Whether a value of a supported schema has no null anywhere in it."""
+    if isinstance(schema, StructType):
+        return reduce(and_, (is_encodable(value[field.name], field.dataType) for field in schema))
+    if isinstance(schema, ArrayType):
+        return F.forall(value, lambda item: item.isNotNull()).eqNullSafe(True)
+    return value.isNotNull()
+
+
 def to_framed_avro(record: Column, schema_id: int) -> Column:
     """Encode a struct column. A record with a null anywhere in it gives null."""
 

@@ -5,12 +5,18 @@ element of the wrong type. Going through VARIANT keeps each value's own type, an
 does not fit the schema becomes null without harming its neighbours.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.functions.evaluation import with_columns_once
+from wattvane.session import DUPLICATE_KEYS, require_setting
 
-_END_MARK = "wattvane:end"
+# Random, so that no text can bring the mark itself.
+_END_MARK = uuid.uuid4().hex
+# A VARIANT holds at most 128 MiB, which no text below an eighth of that can fill.
+_MAY_OVERFLOW_BYTES = 16 * 1024**2
 
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
@@ -18,9 +24,18 @@ def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
 
     Field names are case-sensitive. Declare a field as VARIANT where its JSON type matters, and
     take it out with ``json_string``, ``json_number`` or ``json_integer``.
+
+    Of a repeated key the last value counts. A sound text that is too large for a VARIANT raises
+    instead of passing as malformed.
     """
+    require_setting(rows.sparkSession, DUPLICATE_KEYS)
     # The parser stops after one value. The mark is second only if the text is exactly one value.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    overflows = (F.octet_length(text) > _MAY_OVERFLOW_BYTES) & (F.json_array_length(marked) == 2)
+    refusal = F.when(
+        overflows, F.raise_error("a JSON body is too large to parse; ask for smaller pages")
+    )
+    wrapped = F.coalesce(F.try_parse_json(marked), refusal)
     well_formed = F.try_variant_get("_wrapped", "$[1]", "string").eqNullSafe(_END_MARK)
     document = F.when(well_formed, F.try_variant_get("_wrapped", "$[0]", f"STRUCT<{schema}>"))
     parsed = {"well_formed": well_formed, "document": document}

@@ -68,6 +68,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_hour_name(time: Column | str) -> Column:
+    """The UTC hour as text that can name a folder, such as ``2030-01-31T09``."""
+    return F.substring_index(iso_minutes(time), ":", 1)
+
+
 def utc_month(time: Column | str) -> Column:
     """The first day of a time's UTC month."""
     return F.trunc(utc_date(time), "month")

@@ -12,10 +12,11 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattvane import storage
 from wattvane.options import JobOptions
+from wattvane.sinks.current import CurrentTable
 from wattvane.sinks.models import ModelStore
 from wattvane.sinks.tables import Table, UpsertTable
 from wattvane.sinks.topics import Topic
@@ -73,6 +74,12 @@ class Workspace:
         """A table whose rows can be replaced by key."""
         return UpsertTable(self.spark, self.path(name), key, prune_by)
 
+    def current_table(
+        self, name: str, key: Sequence[str] = (), period: Column | None = None
+    ) -> CurrentTable:
+        """A table that holds only its current rows."""
+        return CurrentTable(self.spark, self.path(name), key, period)
+
     def models(self) -> ModelStore:
         """The job's saved models."""
         return ModelStore(self.spark, self.path("model"))
@@ -80,4 +87,9 @@ class Workspace:
     def topic(self, name: str, schema_id: int | None = None) -> Topic:
         """A topic to publish to, as Avro if a schema id is given here or in the options."""
         schema_id = self.options.schema_ids.get(name, schema_id)
-        return Topic(name, self.table(f"topics/{name}"), self.options.brokers, schema_id)
+        folder, set_aside = self.table(f"topics/{name}"), self.table(f"unpublished/{name}")
+        return Topic(name, folder, set_aside, self.options.kafka_settings(), schema_id)
+
+    def as_consumer(self) -> JobOptions:
+        """The options under which a later stage reads the topics that this workspace publishes."""
+        return replace(self.options, topics_dir=self.path("topics"))

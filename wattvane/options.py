@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
-from wattvane.sources.http import HttpGet, Transport
+from pyspark.sql import DataFrame
+
+from wattvane.sources.http import HttpGet, Service, Transport, fetch
 
 
 @dataclass(frozen=True)
@@ -16,23 +18,43 @@ class JobOptions:
             folder resumes. By default each run gets a new one under ``spark.checkpoint.dir``.
         every: For streams, an interval such as ``"10 minutes"`` at which to look for new data,
             until stopped. By default a stream takes what is there and ends.
-        files_per_batch: For streams, the most input files in one micro-batch. The files' ages must
-            then follow the order of their rows.
-        brokers: Kafka bootstrap servers. Without them, topics are read from the
-            ``topic_messages`` table and written to Parquet folders.
+        files_per_batch: For streams, how many input files' worth of rows a batch holds at most.
+        messages_per_batch: For streams from Kafka, the most messages in one batch.
+        brokers: Kafka bootstrap servers. Without them, topics are written to Parquet folders in
+            ``topics`` under ``output``, and read from the ``topic_messages`` table.
+        topics_dir: A publishing job's ``topics`` folder, to consume from instead of that table.
+        consumer_group: The Kafka consumer group. By default Spark makes one up for each query.
+        client_options: Further settings of the Kafka clients, such as ``security.protocol``.
         starting_offsets: Where a stream from Kafka begins on its very first start.
         schema_ids: Registered Avro schema ids by topic name. The price and address topics have
             default ids; any other topic without one is published as JSON.
         transport: How the collecting jobs get a URL, including any credentials.
+        service: Answers their polls, listings and pages as whole tables instead, as a cache might.
     """
 
     output: str | None = None
     every: str | None = None
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
+    messages_per_batch: int = 10_000_000
     brokers: str | None = None
+    topics_dir: str | None = None
+    consumer_group: str | None = None
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     starting_offsets: Literal["earliest", "latest"] = "earliest"
     schema_ids: Mapping[str, int] = field(default_factory=dict)
     transport: Transport = field(default_factory=HttpGet)
+    service: Service | None = None
+
+    def ask(self, requests: DataFrame) -> DataFrame:
+        """Add the ``http_status`` and ``content`` that each row's ``url`` is answered with."""
+        return self.service(requests) if self.service else fetch(requests, self.transport)
+
+    def kafka_settings(self) -> dict[str, str]:
+        """The options of Spark's Kafka connector that producers and consumers share, if any."""
+        if self.brokers is None:
+            return {}
+        settings = {"bootstrap.servers": self.brokers, **self.client_options}
+        return {f"kafka.{name}": value for name, value in settings.items()}
 
 
 DEFAULTS = JobOptions()

@@ -34,9 +34,8 @@ from wattvane.plans.market.backfill import request_windows
 from wattvane.plans.market.datasets import PRICES, Dataset
 from wattvane.plans.observations.replies import poll_requests
 from wattvane.sinks.tables import Table
-from wattvane.sources.grib2 import decode_grib2
 from wattvane.sources.grid_files import Decoder, decode_files, download_files
-from wattvane.sources.http import fetch, fetch_pages, is_ok
+from wattvane.sources.http import fetch, fetch_pages, is_ok, with_body
 from wattvane.sources.tables import read_table, table_path, table_schema
 
 
@@ -50,11 +49,16 @@ def collect_observation_poll(
     now: datetime | None = None,
 ) -> DataFrame:
     """Ask for the latest value of every measure at every station, into ``observation_replies``."""
-    requests = poll_requests(read_table(spark, data_dir, "stations").select("station_id"))
-    polled_at, url = floor_time(_time(now), TEN_MINUTES), _url(endpoint, F.col("query_text"))
-    requests = requests.withColumns({"polled_at": polled_at, "url": url})
-    replies = _with_body(fetch(requests, options.transport))
-    return _record(replies, data_dir, "observation_replies", ["url"])
+    polled_at = floor_time(_time(now), TEN_MINUTES).alias("polled_at")
+    due = read_table(spark, data_dir, "stations").select("station_id", polled_at)
+    return record_polls(due, endpoint, options, data_dir)
+
+
+def record_polls(due: DataFrame, endpoint: str, options: JobOptions, data_dir: str) -> DataFrame:
+    """Ask for every measure of each ``polled_at`` and ``station_id``, and store the replies."""
+    requests = poll_requests(due).withColumn("url", _url(endpoint, F.col("query_text")))
+    order = ["polled_at", "parameter_id", "station_id"]
+    return _record(with_body(options.ask(requests)), data_dir, "observation_replies", order)
 
 
 @job
@@ -96,10 +100,19 @@ def collect_forecast_listings(
     latest = released.groupBy("model_domain").agg(F.max("model_run").alias("latest_run"))
     followed = spark.createDataFrame([(domain,) for domain in domains], ["model_domain"])
     runs = runs_to_fetch(latest.join(followed, "model_domain", "left_semi"), followed, _time(now))
+    return record_listings(
+        runs.withColumn("requested_at", _time(now)), endpoint, box, options, data_dir
+    )
+
+
+def record_listings(
+    runs: DataFrame, endpoint: str, box: Box, options: JobOptions, data_dir: str
+) -> DataFrame:
+    """Ask for each run's files inside the box, and store the reply with its ``requested_at``."""
     query = F.format_string(f"modelRun=%s&bbox={','.join(map(str, box))}", iso_seconds("model_run"))
     url = F.replace(_url(endpoint, query), F.lit("{domain}"), F.col("model_domain"))
-    replies = fetch(runs.withColumns({"url": url, "requested_at": _time(now)}), options.transport)
-    return _record(_with_body(replies), data_dir, "forecast_listings", list(RUN))
+    replies = with_body(options.ask(runs.withColumn("url", url)))
+    return _record(replies, data_dir, "forecast_listings", list(RUN))
 
 
 @job
@@ -108,7 +121,7 @@ def collect_forecast_files(
     data_dir: str,
     options: JobOptions = DEFAULTS,
     *,
-    decoder: Decoder = decode_grib2,
+    decoder: Decoder,
     box: Box = FORECAST_BOX,
     now: datetime | None = None,
 ) -> DataFrame:
@@ -148,31 +161,60 @@ def collect_market_pages(
     endpoint: str,
     dataset: Dataset = PRICES,
     history: timedelta = timedelta(0),
+    windows: str | None = None,
     page_size: int = 10_000,
     now: datetime | None = None,
 ) -> DataFrame:
     """Page through a dataset's last two hours and any ``history``, into ``market_pages``.
 
     Every week of the history is a fetch of its own, so a backfill spreads over the cluster. The
-    service applies the dataset's filter, and sorts by its first field, newest first.
+    service applies the dataset's filter, and sorts by its first field, newest first. ``windows``
+    is a table to fetch instead, such as the ``requests`` of ``market_refetch_windows``.
     """
-    wanted = {f.source: dataset.keep[f.column] for f in dataset.fields if f.column in dataset.keep}
-    selection = {"filter": json.dumps(wanted), "sort": f"{dataset.fields[0].source} desc"}
-    bounds = map(iso_minutes, ("window_start", "window_end"))
-    query = F.format_string("start=%s&end=%s&%s", *bounds, F.lit(urlencode(selection)))
+    if windows is None:
+        series = spark.range(1).select(F.lit(dataset.name).alias("dataset"))
+        due = request_windows(series, floor_time(_time(now), MINUTE), history)
+    else:
+        listed = spark.read.parquet(windows).where(F.col("dataset") == dataset.name)
+        due = with_position(listed, F.desc("window_start"), name="window_no")
     first_fetch_id = _next_id(_stored(spark, data_dir, "market_pages"), "fetch_id")
-    series = spark.createDataFrame([(dataset.name, page_size)], "dataset STRING, page_limit INT")
-    windows = request_windows(series, floor_time(_time(now), MINUTE), history).withColumns(
+    fetches = due.withColumns(
         {
             "fetch_id": F.col("window_no").cast("long") + first_fetch_id,
             "fetched_at": _time(now),
-            "url": _url(endpoint, query),
+            "page_limit": F.lit(page_size),
         }
     )
-    pages = _with_body(fetch_pages(windows, options.transport))
+    return record_pages(fetches, endpoint, [dataset], options, data_dir)
+
+
+def record_pages(
+    fetches: DataFrame,
+    endpoint: str,
+    datasets: Sequence[Dataset],
+    options: JobOptions,
+    data_dir: str,
+) -> DataFrame:
+    """Page through one window per ``fetch_id``, given as in ``market_pages``, and store the pages.
+
+    A window of one of ``datasets`` is asked for with that dataset's filter and order. ``{dataset}``
+    in the endpoint is replaced by the dataset's name.
+    """
+    bounds = F.format_string("start=%s&end=%s", *map(iso_minutes, ("window_start", "window_end")))
+    selections = (F.when(F.col("dataset") == each.name, _selection(each)) for each in datasets)
+    address = _url(endpoint, F.concat_ws("&", bounds, *selections))
+    windows = fetches.withColumn(
+        "address", F.replace(address, F.lit("{dataset}"), F.col("dataset"))
+    )
+    pages = fetch_pages(windows, options.ask)
     return _record(pages, data_dir, "market_pages", ["fetch_id", "page_offset"])
 
 
+def _selection(dataset: Dataset) -> str:
+    wanted = {f.source: dataset.keep[f.column] for f in dataset.fields if f.column in dataset.keep}
+    return urlencode({"filter": json.dumps(wanted), "sort": f"{dataset.fields[0].source} desc"})
+
+
 def _time(now: datetime | None) -> Column:
     return F.lit(now or datetime.now(UTC))
 
@@ -181,10 +223,6 @@ def _url(endpoint: str, query: Column) -> Column:
     return F.concat(F.lit(endpoint + ("&" if "?" in endpoint else "?")), query)
 
 
-def _with_body(replies: DataFrame) -> DataFrame:
-    return replies.withColumn("body", F.make_valid_utf8(F.col("content").cast("string")))
-
-
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if storage.exists(spark, table_path(data_dir, name)):
         return read_table(spark, data_dir, name)

@@ -8,9 +8,9 @@ Only the first listing that qualifies counts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.functions.json_values import json_integer, with_document
+from wattvane.functions.json_values import json_integer, json_number, json_string, with_document
 from wattvane.functions.model_runs import FILES_PER_RUN, RUN_INTERVAL
-from wattvane.functions.times import shift
+from wattvane.functions.times import shift, utc_date
 from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import first_per_key
 from wattvane.operators.joins import lookup_join
@@ -23,10 +23,17 @@ RUN = ("model_domain", "model_run")
 RELEASING_OUTCOMES = ("complete", "released_as_is")
 
 _FEATURES = """features ARRAY<STRUCT<
-    id STRING,
-    bbox ARRAY<DOUBLE>,
-    asset STRUCT<data STRUCT<href STRING>>,
-    properties STRUCT<created STRING, datetime STRING, modelRun STRING>>>"""
+    id VARIANT,
+    bbox VARIANT,
+    asset STRUCT<data STRUCT<href VARIANT>>,
+    properties STRUCT<created VARIANT, datetime VARIANT, modelRun VARIANT>>>"""
+_TEXT_FIELDS = {
+    "file_name": "feature.id",
+    "url": "feature.asset.data.href",
+    "created": "feature.properties.created",
+    "valid_time": "feature.properties.datetime",
+    "run_text": "feature.properties.modelRun",
+}
 
 
 def judge_listings(listings: DataFrame) -> DataFrame:
@@ -56,21 +63,23 @@ def releasing_listings(judged: DataFrame) -> DataFrame:
     return judged.where(releases()).groupBy(*RUN).agg(F.min("listing_id").alias("listing_id"))
 
 
-def listed_features(listings: DataFrame) -> DataFrame:
-    """One row per feature of each sound listing, with the required fields that it lacks."""
-    fields = {
-        "file_name": F.col("feature.id"),
-        "url": F.col("feature.asset.data.href"),
-        "bbox": F.col("feature.bbox"),
-        "created": F.col("feature.properties.created"),
-        "valid_time": F.col("feature.properties.datetime"),
-        "run_text": F.col("feature.properties.modelRun"),
-    }
+def listed_features(listings: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per feature of each sound listing, with the required fields that it lacks.
+
+    ``bbox`` is null unless it is an array of numbers. Only if ``strict`` does that, or a text that
+    is no JSON string, count as lacking.
+    """
+    as_text = json_string if strict else lambda value: value.try_cast("string")
+    texts = {name: as_text(F.col(path)) for name, path in _TEXT_FIELDS.items()}
+    numbers = F.transform(F.col("feature.bbox").try_cast("array<variant>"), json_number)
+    bbox = F.when(F.forall(numbers, lambda number: number.isNotNull()), numbers)
+    any_bbox = F.when(~F.is_variant_null("feature.bbox"), F.col("feature.bbox"))
+    lacking = missing_fields({**texts, "bbox": bbox if strict else any_bbox})
     features = F.posexplode("document.features").alias("feature_pos", "feature")
     return (
         with_document(listings, body_if_ok(), _FEATURES)
         .select(*RUN, "listing_id", features)
-        .withColumns({**fields, "missing_fields": missing_fields(fields)})
+        .withColumns({**texts, "bbox": bbox, "missing_fields": lacking})
         .drop("feature")
     )
 
@@ -94,7 +103,7 @@ def manifest_audit_log(
     """Report how each run ended up: ``complete``, ``released_as_is``, ``held`` or ``unavailable``.
 
     A run is decided by the listing that released it, or else by its latest one, and ``n_tries``
-    counts the listings that this took. Upserts into the table ``run_log``.
+    counts the listings that this took. Keeps the table ``run_log`` up to date.
     """
     listings = read_table(spark, data_dir, "forecast_listings")
     listing = F.struct("listing_id", *RUN, "outcome", "n_files", "requested_at")
@@ -111,5 +120,5 @@ def manifest_audit_log(
             F.col("deciding.requested_at").alias("decided_at"),
         )
     )
-    run_log = Workspace(spark, "manifest_audit_log", options).upsert_table("run_log", RUN)
-    return run_log.append(outcomes)
+    work = Workspace(spark, "manifest_audit_log", options)
+    return work.current_table("run_log", period=utc_date("model_run")).replace(outcomes)

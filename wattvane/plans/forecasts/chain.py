@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattvane.functions.times import utc_hour_name
 from wattvane.jobs import Workspace, job
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.catalogue import RUN, released_files
@@ -19,13 +20,14 @@ def forecast_catalog_to_zones(
 
     Writes the tables ``released_files``, ``station_forecasts`` and ``zone_forecasts``. Each stage
     reads the stored result of the one before and adds only what is missing from its own, so the
-    job can be stopped anywhere and run again.
+    job can be stopped anywhere and run again. ``averaged`` notes the station batches that are done.
     """
     work = Workspace(spark, "forecast_catalog_to_zones", options)
     zone_key = ["energy_grid", *FORECAST_TIME]
     released = work.table("released_files", [*RUN, "file_name"])
     by_station = work.upsert_table("station_forecasts", ["station_id", *FORECAST_TIME], "model_run")
-    by_zone = work.upsert_table("zone_forecasts", zone_key)
+    by_zone = work.current_table("zone_forecasts", zone_key, utc_hour_name("model_run"))
+    averaged = work.table("averaged")
 
     released.insert_new(released_files(read_table(spark, data_dir, "forecast_listings")))
 
@@ -38,7 +40,8 @@ def forecast_catalog_to_zones(
         samples = unstored.select(*samples.columns)
     by_station.append(samples)
 
-    for batch in sorted(set(by_station.batches()) - set(by_zone.batches())):
+    for batch in sorted(set(by_station.batches()) - set(averaged.batches())):
         touched = by_station.groups_touched_by(batch, zone_key)
-        by_zone.append(zone_means(touched, FORECAST_TIME, TEMPERATURE_AND_WIND), batch)
+        by_zone.upsert(zone_means(touched, FORECAST_TIME, TEMPERATURE_AND_WIND))
+        averaged.append(by_station.read_batch(batch).groupBy().count(), batch)
     return by_zone.read()

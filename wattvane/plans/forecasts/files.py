@@ -3,39 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.jobs import Workspace
+from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import last_per_key
+from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.forecasts.catalogue import listed_features
 from wattvane.plans.forecasts.grids import explode_cells
-from wattvane.sources.grib2 import decode_grib2
 from wattvane.sources.grid_files import Decoder, decode_files, download_files, list_files
+from wattvane.sources.tables import read_table
 
 FILES_FOLDER = "files"
 
 
-def download_listed_files(listings: DataFrame, work: Workspace) -> DataFrame:
+@job
+def collect_listed_files(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
     """Download every file that a listing names into the folder ``files``, by its latest address.
 
     Files that are there already are not fetched again, and neither are those that the table
     ``download_log`` knows to have expired. Returns the lines that this run added to that log.
     """
-    log = work.table("download_log")
+    work = Workspace(spark, "collect_listed_files", options)
+    log, listings = work.table("download_log"), read_table(spark, data_dir, "forecast_listings")
     addresses = listed_features(listings).select("file_name", "url", "listing_id", "feature_pos")
     wanted = last_per_key(addresses.dropna(), ["file_name"], "listing_id", "feature_pos")
     if log.batches():
         expired = log.read().where(F.col("outcome") == "expired")
         wanted = wanted.join(expired, "file_name", "left_anti")
-    return log.append(download_files(wanted, work.path(FILES_FOLDER), work.options.transport))
+    return log.append(download_files(wanted, work.path(FILES_FOLDER), options.transport))
 
 
-def grib_folder_cells(
-    spark: SparkSession, folder: str, decoder: Decoder = decode_grib2
-) -> DataFrame:
+@job
+def grib_folder_cells(spark: SparkSession, data_dir: str, *, decoder: Decoder) -> DataFrame:
     """Read a folder of GRIB files as one row per file, layer and cell.
 
     A file without cells keeps one row, which names the ``problem`` if it could not be decoded.
     """
-    files = decode_files(list_files(spark, folder), folder, decoder)
+    files = decode_files(list_files(spark, data_dir), data_dir, decoder)
     layers = files.select("*", F.posexplode_outer("layers").alias("layer_pos", "layer"))
     cells = explode_cells(layers, {"cell_value": F.col("layer.cell_values")}, keep_empty=True)
     layer, cell = ("layer_pos", "layer.layer_name"), ("cell_pos", "lat", "lon", "cell_value")

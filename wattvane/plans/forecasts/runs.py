@@ -1,6 +1,6 @@
 """Which model runs are published, and which are still to be fetched after a stop."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ def pending_model_runs(
     data_dir: str,
     options: JobOptions = DEFAULTS,
     *,
-    now: datetime = datetime(2024, 10, 26, 17, 30, tzinfo=UTC),
+    now: datetime,
 ) -> DataFrame:
     """List the runs that each domain has to catch up on at the time ``now``.
 

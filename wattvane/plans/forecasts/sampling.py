@@ -1,18 +1,22 @@
 """Forecast values at stations, read from each station's stored grid point without interpolation.
 
+Grid points are located once per distinct grid, and each file is then read at those positions only.
 Repeated downloads are resolved per grid point, and stations are attached last, so stations that
 share a point share the work.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattvane.functions.numbers import is_finite
 from wattvane.functions.weather import kelvin_to_celsius, total_cloud_cover
 from wattvane.operators.dedup import first_per_key, last_per_key
-from wattvane.plans.forecasts.grids import FORECAST_TIME, grid_cells
+from wattvane.operators.joins import broadcast_if_small
+from wattvane.plans.forecasts.grids import FORECAST_TIME, LAYERS, explode_cells, first_layer
+from wattvane.sources.http import is_ok
 
 GRID_POINT = ("grid_lat", "grid_lon")
 TEMPERATURE_AND_WIND = ("temp_dry", "wind_speed")
@@ -30,22 +34,40 @@ def point_samples(files: DataFrame, stations: DataFrame, measures: Sequence[str]
     formulas = {name: _DERIVED.get(name, (lambda layer: layer, [name])) for name in measures}
     layers = [layer for _, needed in formulas.values() for layer in needed]
     file = ["download_id", *FORECAST_TIME, "created"]
-    cells = (
-        grid_cells(files, layers)
-        .withColumnsRenamed(dict(zip(("lat", "lon"), GRID_POINT)))
-        .select(*file, *GRID_POINT, "cell_pos", *layers)
-        .join(stations.select(*GRID_POINT), list(GRID_POINT), "left_semi")
-    )
+    received = files.where(is_ok()).withColumn("grid", _grid_id())
+    arrays = (first_layer(LAYERS[name])["cell_values"].alias(name) for name in layers)
+    at_point = (F.get(name, F.col("cell_pos")).alias(name) for name in layers)
     values = (
         formula(*map(F.col, needed)).alias(name) for name, (formula, needed) in formulas.items()
     )
     return (
-        first_per_key(cells, [*file, *GRID_POINT], "cell_pos")
+        received.select(*file, "grid", *arrays)
+        .join(broadcast_if_small(_sampled_positions(received, stations)), "grid")
+        .select(*file, *GRID_POINT, *at_point)
         .where(is_finite(*layers))
         .select(*file, *GRID_POINT, *values)
     )
 
 
+def _grid_id() -> Column:
+    # A hash skips nulls, which would make grids alike whose gaps lie in different places.
+    filled = (
+        F.transform(axis, lambda x: F.coalesce(x, F.lit(math.nan))) for axis in ("lats", "lons")
+    )
+    return F.xxhash64(*filled, F.array_size("lats"))
+
+
+def _sampled_positions(files: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per distinct ``grid``, the first ``cell_pos`` of each grid point that a station uses."""
+    return (
+        explode_cells(files.select("grid", "lats", "lons").distinct(), {})
+        .withColumnsRenamed(dict(zip(("lat", "lon"), GRID_POINT)))
+        .join(stations.select(*GRID_POINT), list(GRID_POINT), "left_semi")
+        .groupBy("grid", *GRID_POINT)
+        .agg(F.min("cell_pos").alias("cell_pos"))
+    )
+
+
 def at_stations(samples: DataFrame, stations: DataFrame) -> DataFrame:
     """Give each grid point's sample to every station that is sampled there."""
     details = stations.select("station_id", "municipality", "energy_grid", *GRID_POINT)

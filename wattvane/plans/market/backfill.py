@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattvane.functions.evaluation import with_columns_once
@@ -16,11 +16,14 @@ from wattvane.functions.times import (
     floor_time,
     iso_minutes,
     parse_iso_time,
+    period_number,
     shift,
 )
-from wattvane.jobs import job
-from wattvane.operators.dedup import last_per_key
-from wattvane.operators.series import with_neighbours
+from wattvane.jobs import Workspace, job
+from wattvane.operators.dedup import first_per_key, last_per_key
+from wattvane.operators.series import merge_intervals, with_neighbours
+from wattvane.options import DEFAULTS, JobOptions
+from wattvane.plans.market.datasets import MAIN_AREAS, PRICES
 from wattvane.plans.market.price_store import hourly_prices
 from wattvane.sources.http import body_if_ok
 from wattvane.sources.tables import read_table
@@ -89,7 +92,11 @@ def backfill_windows(
 @job
 def price_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of hours without a usable price inside each area's history."""
-    hours = hourly_prices(read_table(spark, data_dir, "spot_prices")).drop("price")
+    return _price_gaps(read_table(spark, data_dir, "spot_prices"))
+
+
+def _price_gaps(spot_prices: DataFrame) -> DataFrame:
+    hours = hourly_prices(spot_prices).drop("price")
     return (
         with_neighbours(hours, ["price_area"], "hour_start")
         .select(
@@ -163,3 +170,64 @@ def _doubled(walks: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+@job
+def market_refetch_windows(
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+) -> DataFrame:
+    """List the request windows that cover failed fetches and the holes in the main areas' prices.
+
+    An instant is due again if the latest fetch that covers it is incomplete. Adjoining stretches
+    are merged, and cut into weeks from their end. Keeps the table ``requests`` up to date, which
+    ``collect_market_pages`` takes as its ``windows``.
+    """
+    edges = (F.col(f"window_{edge}").alias(edge) for edge in ("start", "end"))
+    pages = read_table(spark, data_dir, "market_pages")
+    windows = pages.select("fetch_id", "page_id", "dataset", *edges)
+    outcomes = paged_window_scan(spark, data_dir)
+    fetches = first_per_key(windows, ["fetch_id"], "page_id").join(outcomes, "fetch_id")
+    prices = read_table(spark, data_dir, "spot_prices").where(F.col("price_area").isin(*MAIN_AREAS))
+    holes = _price_gaps(prices).select(F.lit(PRICES.name), "gap_start", "gap_end")
+    due = merge_intervals(_last_fetch_incomplete(fetches).union(holes), ["dataset"], {}, 4 * WINDOW)
+
+    weeks = F.sequence(F.lit(0), elapsed(shift("start", MICROSECOND), "end", WINDOW))
+    end = shift("end", -WINDOW, F.col("week"))
+    requests = due.withColumn("week", F.explode(weeks)).select(
+        "dataset",
+        F.greatest("start", shift(end, -WINDOW)).alias("window_start"),
+        end.alias("window_end"),
+    )
+    work = Workspace(spark, "market_refetch_windows", options)
+    return work.current_table("requests").replace(requests)
+
+
+def _last_fetch_incomplete(fetches: DataFrame) -> DataFrame:
+    """The pieces between window edges whose latest fetch is incomplete, worked out day by day."""
+    day, latest = ["dataset", "day"], F.max("fetch").alias("fetch")
+    days = F.sequence(period_number("start", DAY), period_number(shift("end", -MICROSECOND), DAY))
+    midnight = shift(F.timestamp_micros(F.lit(0)), DAY, F.col("day"))
+    windows = materialize(
+        fetches.where(F.col("start") < F.col("end"))
+        .withColumns({"day": F.explode(days), "fetch": F.struct("fetch_id", "outcome")})
+        .withColumns(
+            {"low": F.greatest("start", midnight), "high": F.least("end", shift(midnight, DAY))}
+        )
+        .groupBy(*day, "low", "high")
+        .agg(latest)
+    )
+    is_incomplete = F.col("fetch.outcome") != "complete"
+    pieces = (
+        windows.join(windows.where(is_incomplete), day, "left_semi")
+        .select(*day, F.explode(F.array("low", "high")).alias("start"))
+        .distinct()
+        .withColumn("end", F.lead("start").over(Window.partitionBy(*day).orderBy("start")))
+    )
+    return (
+        pieces.join(windows, day)
+        .where((F.col("low") <= F.col("start")) & (F.col("end") <= F.col("high")))
+        .groupBy("dataset", "start", "end")
+        .agg(latest)
+        .where(is_incomplete)
+        .drop("fetch")
+    )

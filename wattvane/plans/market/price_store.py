@@ -6,7 +6,7 @@ The store keeps hours as the text that the provider sent, and keeps resent hours
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.evaluation import with_columns_once
@@ -24,15 +24,18 @@ from wattvane.session import concurrently
 from wattvane.sources.tables import read_table
 
 
-def hourly_prices(spot_prices: DataFrame) -> DataFrame:
-    """The first finite euro ``price`` received for each area and UTC ``hour_start``."""
+def hourly_prices(spot_prices: DataFrame, *also: Column) -> DataFrame:
+    """The first finite euro ``price`` received for each area and UTC ``hour_start``.
+
+    ``also`` are further aggregates over the rows of that area and hour.
+    """
     priced = spot_prices.where(is_finite("spot_price_eur"))
     return (
         with_columns_once(priced, {"time": parse_iso_time(F.col("hour_utc"))})
         .withColumn("hour_start", floor_time("time", HOUR))
         .where(F.col("hour_start").isNotNull())
         .groupBy("price_area", "hour_start")
-        .agg(F.min_by("spot_price_eur", "seq").alias("price"))
+        .agg(F.min_by("spot_price_eur", "seq").alias("price"), *also)
     )
 
 
@@ -42,8 +45,8 @@ def area_time_filter(
     data_dir: str,
     *,
     areas: Sequence[str] = MAIN_AREAS,
-    start: datetime = datetime(2024, 10, 21, tzinfo=UTC),
-    end: datetime = datetime(2024, 10, 28, tzinfo=UTC),
+    start: datetime,
+    end: datetime,
 ) -> DataFrame:
     """Read the stored rows of some areas, from ``start`` up to but not including ``end``."""
     hour_text = F.col("hour_utc")

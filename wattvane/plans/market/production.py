@@ -13,6 +13,7 @@ from wattvane.operators.dedup import last_per_key
 from wattvane.plans.market.datasets import PRODUCTION
 from wattvane.plans.market.price_store import hourly_prices
 from wattvane.plans.market.records import ARRIVAL, valid_records
+from wattvane.plans.observations.summaries import zone_hours
 from wattvane.sources.tables import read_table
 
 # The forecasts made ahead of the current one: their name in reports, and their column.
@@ -22,6 +23,7 @@ HORIZONS = {
     "1_hour": "forecast_1_hour",
 }
 STEPS_PER_HOUR = 12
+WIND_TYPES = ("Onshore Wind", "Offshore Wind")
 
 _SERIES = ("price_area", "forecast_type")
 
@@ -85,3 +87,36 @@ def production_capture_price(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("capture_price", F.try_divide("revenue_eur", "energy_mwh"))
     )
+
+
+@job
+def wind_production_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each area's hourly wind power by the whole metres per second that its stations observed.
+
+    An hour's power is the mean of its current forecasts, and its wind the mean over the stations.
+    """
+    steps = production_steps(read_table(spark, data_dir, "market_pages"), "forecast_current")
+    power = (
+        steps.where(
+            F.col("forecast_type").isin(*WIND_TYPES) & F.col("forecast_current").isNotNull()
+        )
+        .groupBy(*_SERIES, floor_time("step_start", HOUR).alias("hour_start"))
+        .agg(F.avg("forecast_current").alias("mw"))
+    )
+    observations = read_table(spark, data_dir, "observations")
+    wind = zone_hours(observations, read_table(spark, data_dir, "stations"), ["wind_speed"]).select(
+        F.col("energy_grid").alias("price_area"),
+        "hour_start",
+        # Rounded first, so that the order of summing cannot tip a mean into another class.
+        F.floor(F.round("wind_speed", 6)).alias("wind_class"),
+    )
+    return (
+        power.join(wind, ["price_area", "hour_start"])
+        .groupBy(*_SERIES, "wind_class")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.avg("mw").alias("mean_mw"),
+            F.min("mw").alias("min_mw"),
+            F.max("mw").alias("max_mw"),
+        )
+    )

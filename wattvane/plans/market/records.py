@@ -16,11 +16,12 @@ from wattvane.sources.http import body_if_ok, is_ok
 ARRIVAL = ("page_id", "record_pos")
 
 
-def page_records(pages: DataFrame, dataset: Dataset) -> DataFrame:
+def page_records(pages: DataFrame, dataset: Dataset, *of_page: str) -> DataFrame:
     """One row per record on the dataset's pages, and one for each page that has none.
 
     A field of the wrong JSON type is null, and numbers are doubles. ``page_problem`` says why a
     page could not be read; ``record_pos`` is null on the row of a page without records.
+    ``of_page`` names further columns of the page to keep.
     """
     declared = ", ".join(f"`{field.source}` VARIANT" for field in dataset.fields)
     readers = {"string": json_string, "double": json_number, "float": json_number}
@@ -36,7 +37,8 @@ def page_records(pages: DataFrame, dataset: Dataset) -> DataFrame:
         .withColumn("page_problem", problem)
         .select("*", F.posexplode_outer("document.records").alias("record_pos", "record"))
     )
-    return with_columns_once(records, values).select("fetch_id", "page_problem", *ARRIVAL, *values)
+    page = ("fetch_id", *of_page, "page_problem")
+    return with_columns_once(records, values).select(*page, *ARRIVAL, *values)
 
 
 def is_valid(dataset: Dataset) -> Column:

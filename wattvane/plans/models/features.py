@@ -10,7 +10,7 @@ from wattvane.functions.evaluation import with_columns_once
 from wattvane.functions.numbers import decimal_comma, finite_or_null
 from wattvane.jobs import Workspace, job
 from wattvane.options import DEFAULTS, JobOptions
-from wattvane.sources.tables import read_table
+from wattvane.sources.tables import table_path
 
 # The inputs of the price model, in the order of its feature vector.
 FEATURES = ("temperature", "wind", "sunshine", "rain")
@@ -19,10 +19,18 @@ FEATURES = ("temperature", "wind", "sunshine", "rain")
 def read_training(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """The training table with the features as numbers. What is no finite number is null."""
-    numbers = {name: decimal_comma(F.col(name)) for name in features}
-    training = with_columns_once(read_table(spark, data_dir, "price_training"), numbers)
-    return training.withColumn("price", finite_or_null(F.col("price")))
+    """The input table ``price_training``, as ``read_samples`` gives it."""
+    return read_samples(spark, table_path(data_dir, "price_training"), features)
+
+
+def read_samples(spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """A table of features, as text or numbers, and prices. What is no finite number is null."""
+    rows = spark.read.parquet(path, recursiveFileLookup=True)
+    readers = {
+        name: decimal_comma if kind == "string" else finite_or_null for name, kind in rows.dtypes
+    }
+    numbers = {name: readers[name](F.col(name)) for name in features}
+    return with_columns_once(rows, numbers).withColumn("price", finite_or_null(F.col("price")))
 
 
 def usable_rows(training: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -46,11 +54,11 @@ def training_feature_cleaning(
 ) -> DataFrame:
     """Convert every training row's text to numbers; ``first_bad`` says why a row is unusable.
 
-    Each run also writes the usable rows' vectors, as the next batch of ``feature_vectors``.
+    Also keeps the usable rows' vectors up to date in ``feature_vectors``.
     """
     training = read_training(spark, data_dir)
     cleaned = training.select("sample_id", *FEATURES, "price", first_bad().alias("first_bad"))
     vectors = feature_assembler().transform(usable_rows(cleaned))
-    table = Workspace(spark, "training_feature_cleaning", options).table("feature_vectors")
-    table.append(vectors.select("sample_id", "features", "price"))
+    work = Workspace(spark, "training_feature_cleaning", options)
+    work.current_table("feature_vectors").replace(vectors.select("sample_id", "features", "price"))
     return cleaned

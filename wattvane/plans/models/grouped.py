@@ -18,7 +18,7 @@ def zone_price_models(
 ) -> DataFrame:
     """Fit a linear price model for each area that has at least ``min_rows`` usable rows.
 
-    Upserts the coefficients into the table ``zone_models``, where they can be looked up by area.
+    Keeps the coefficients in the table ``zone_models``, where they can be looked up by area.
     """
     sums = product_sums(FEATURES, F.col("price"))
     coefficients = F.col("fit.coefficients")
@@ -38,7 +38,7 @@ def zone_price_models(
         )
     )
     work = Workspace(spark, "zone_price_models", options)
-    return work.upsert_table("zone_models", ["price_area"]).append(models)
+    return work.current_table("zone_models").replace(models)
 
 
 @job

@@ -15,6 +15,7 @@ from wattvane.plans.models.features import (
     FEATURES,
     feature_assembler,
     first_bad,
+    read_samples,
     read_training,
     usable_rows,
 )
@@ -70,14 +71,16 @@ def train_and_describe(training: DataFrame, work: Workspace, features: Sequence[
 
 @job
 def train_price_model(
-    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
+    spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS, *, table: str | None = None
 ) -> DataFrame:
     """Fit the price on temperature, wind, sunshine and rain over the whole training table.
 
     Saves the model for other applications, and returns its coefficients as loaded back.
+    ``table`` is a folder to train on instead, such as the one ``weather_price_features`` keeps.
     """
     work = Workspace(spark, "train_price_model", options)
-    return train_and_describe(read_training(spark, data_dir), work, FEATURES)
+    training = read_training(spark, data_dir) if table is None else read_samples(spark, table)
+    return train_and_describe(training, work, FEATURES)
 
 
 @job
@@ -86,14 +89,14 @@ def batch_price_scoring(
 ) -> DataFrame:
     """Train and save the price model, then score every stored sample with the reloaded copy.
 
-    Samples without a price are scored too. Each run writes the next batch of ``predictions``.
+    Samples without a price are scored too. Keeps the table ``predictions`` up to date.
     """
     work = Workspace(spark, "batch_price_scoring", options)
     training = read_training(spark, data_dir)
     model = work.models().load() if train_and_save(training, work) else None
     samples = training.select("sample_id", *FEATURES, "price").dropDuplicates(["sample_id"])
     predictions = score(model, samples).select("sample_id", "price", "prediction")
-    return work.table("predictions").append(predictions)
+    return work.current_table("predictions").replace(predictions)
 
 
 @job

@@ -1,13 +1,13 @@
 """An additive price model with a daily profile, a curved wind effect and a level per area.
 
-It is linear in its expanded features, so it trains in one pass where boosted trees take hundreds.
-The expansion is part of the saved pipeline, which therefore loads without this package.
+It is linear in its expanded features, so it trains in a few passes where boosted trees take
+hundreds. The expansion is part of the saved pipeline, which therefore loads without this package.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,44 +17,63 @@ from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.models.features import FEATURES, feature_assembler, read_training, usable_rows
 from wattvane.plans.models.linear import score
 from wattvane.session import cached
+from wattvane.sinks.tables import Table
+from wattvane.storage import materialize
 
 # Waves of 24, 12 and 8 hours are enough to shape a morning and an evening peak.
 DAILY_HARMONICS = (1, 2, 3)
 # The wind effect may bend at these quantiles of the wind speed.
 WIND_KNOT_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.97)
-# Areas are hashed into this many levels, so the model's size does not grow with the data.
-AREA_LEVELS = 64
-# Training prices are capped this many interquartile ranges beyond the quartiles.
-SPIKE_FENCE = 3.0
+# How often the shared curve and the levels are fitted in turn, with new weights each time.
+PASSES = 4
 
 
-def fit_nonlinear_model(usable: DataFrame) -> PipelineModel | None:
-    """Fit the model to rows with the features, area, hour and price; ``None`` if there are none."""
-    knots, quartiles = usable.agg(
-        F.percentile_approx("wind", WIND_KNOT_QUANTILES, 1000),
-        F.percentile_approx("price", (0.25, 0.75), 1000),
-    ).first()
+def fit_nonlinear_model(usable: DataFrame, levels: Table) -> PipelineModel | None:
+    """Fit the model to rows with the features, area, hour and price; ``None`` if there are none.
+
+    The loss is Huber's, by reweighting: an error beyond the mean absolute one counts in proportion
+    to its size, so price spikes do not pull the fit. Each area's level becomes the next batch of
+    ``levels``, which the pipeline joins. An area without one gets the shared curve alone.
+    """
+    (knots,) = usable.agg(F.percentile_approx("wind", WIND_KNOT_QUANTILES, 1000)).first()
     if knots is None:
         return None
+    expansion = _expansion(knots)
+    # The slight penalty keeps unused and overlapping columns from making the fit singular.
+    regression = LinearRegression(
+        labelCol="target", weightCol="weight", predictionCol="curve", solver="normal", regParam=0.01
+    )
+    price, weight = F.col("price"), F.col("weight")
+    level = (F.sum(weight * (price - F.col("curve"))) / F.sum(weight)).alias("level")
+    error = F.abs(F.col("target") - F.col("curve"))
+
+    with cached(expansion.transform(usable).select("price_area", "features", "price")) as samples:
+        rows = samples.withColumns({"target": price, "weight": F.lit(1.0)})
+        for _ in range(PASSES):
+            curve = regression.fit(rows)
+            area_levels = materialize(curve.transform(rows).groupBy("price_area").agg(level))
+            fitted = curve.transform(samples).join(area_levels, "price_area", "left")
+            fitted = fitted.withColumn("target", price - F.zeroifnull("level"))
+            threshold = fitted.agg(F.avg(error)).first()[0] or 1.0
+            rows = fitted.withColumn("weight", threshold / F.greatest(error, F.lit(threshold)))
+            rows = rows.drop("curve", "level")
+
+    levels.append(area_levels)
+    with_level = f"""
+        SELECT this.*, curve + zeroifnull(level) AS prediction
+        FROM __THIS__ AS this LEFT JOIN parquet.`{levels.path}` AS areas
+            ON areas.price_area = this.price_area AND areas.batch = {levels.batches()[-1]}"""
+    return PipelineModel([*expansion.stages, curve, SQLTransformer(statement=with_level)])
 
+
+def _expansion(wind_knots: list[float]) -> PipelineModel:
     day_angle = "2 * pi() * pmod(unix_seconds(hour_start), 86400) / 86400"
-    expansion = {f"wind_above_{i}": f"greatest(wind - {knot}D, 0)" for i, knot in enumerate(knots)}
+    terms = {f"wind_above_{i}": f"greatest(wind - {knot}D, 0)" for i, knot in enumerate(wind_knots)}
     for n in DAILY_HARMONICS:
-        expansion |= {f"{wave}_{n}": f"{wave}({n} * {day_angle})" for wave in ("sin", "cos")}
-    added = ", ".join(f"{formula} AS {name}" for name, formula in expansion.items())
-    pipeline = Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
-            FeatureHasher(inputCols=["price_area"], outputCol="area", numFeatures=AREA_LEVELS),
-            feature_assembler([*FEATURES, *expansion, "area"]),
-            # The slight penalty keeps unused and overlapping columns from making the fit singular.
-            LinearRegression(labelCol="price", solver="normal", regParam=0.01),
-        ]
-    )
-    low, high = quartiles
-    margin = SPIKE_FENCE * (high - low)
-    capped = F.least(F.greatest("price", F.lit(low - margin)), F.lit(high + margin))
-    return pipeline.fit(usable.withColumn("price", capped))
+        terms |= {f"{wave}_{n}": f"{wave}({n} * {day_angle})" for wave in ("sin", "cos")}
+    added = ", ".join(f"{formula} AS {name}" for name, formula in terms.items())
+    expand = SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+    return PipelineModel([expand, feature_assembler([*FEATURES, *terms])])
 
 
 @job
@@ -63,14 +82,18 @@ def nonlinear_price_model(
     data_dir: str,
     options: JobOptions = DEFAULTS,
     *,
-    test_from: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+    test_from: datetime,
 ) -> DataFrame:
-    """Train the additive model on the rows before ``test_from``, save it, and predict the rest."""
+    """Train the additive model on the rows before ``test_from``, save it, and predict the rest.
+
+    The saved ``model`` reads its areas from the table ``area_levels`` beside it.
+    """
+    work = Workspace(spark, "nonlinear_price_model", options)
     rows = usable_rows(read_training(spark, data_dir))
     with cached(rows.where(F.col("hour_start") < test_from)) as earlier:
-        model = fit_nonlinear_model(earlier)
+        model = fit_nonlinear_model(earlier, work.table("area_levels"))
     unseen = rows.where(F.col("hour_start") >= test_from).distinct()
     if model is None:
         return score(None, unseen).select("sample_id", "price", "prediction")
-    Workspace(spark, "nonlinear_price_model", options).models().save(model)
+    work.models().save(model)
     return model.transform(unseen).select("sample_id", "price", "prediction")

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.functions.times import HOUR, shift
+from wattvane.functions.times import HOUR, shift, utc_date
 from wattvane.jobs import Workspace, job
 from wattvane.options import DEFAULTS, JobOptions
 from wattvane.plans.market.price_store import hourly_prices
+from wattvane.plans.models.features import FEATURES
 from wattvane.plans.models.linear import train_and_describe
 from wattvane.plans.observations.summaries import zone_hours
 from wattvane.sources.tables import read_table
@@ -24,15 +25,29 @@ FEATURE_OF_PARAMETER = {
 _AREA_HOUR = ["price_area", "hour_start"]
 
 
-def _area_weather(spark: SparkSession, data_dir: str, parameters: Sequence[str]) -> DataFrame:
-    observations = read_table(spark, data_dir, "observations")
-    hours = zone_hours(observations, read_table(spark, data_dir, "stations"), parameters)
+def _area_weather(
+    observations: DataFrame, stations: DataFrame, parameters: Sequence[str]
+) -> DataFrame:
+    hours = zone_hours(observations, stations, parameters)
     return hours.select(F.col("energy_grid").alias("price_area"), "hour_start", *parameters)
 
 
-def _weather_with_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    weather = _area_weather(spark, data_dir, list(FEATURE_OF_PARAMETER))
-    return weather.join(hourly_prices(read_table(spark, data_dir, "spot_prices")), _AREA_HOUR)
+def training_rows(
+    observations: DataFrame, stations: DataFrame, spot_prices: DataFrame
+) -> DataFrame:
+    """Hourly zone weather with that hour's price, under the column names of the price model."""
+    weather = _area_weather(observations, stations, list(FEATURE_OF_PARAMETER))
+    priced = weather.join(hourly_prices(spot_prices), _AREA_HOUR)
+    return priced.withColumnsRenamed(FEATURE_OF_PARAMETER)
+
+
+def store_training_rows(rows: DataFrame, work: Workspace) -> DataFrame:
+    """Bring the table ``training_rows`` up to date, and return it."""
+    return work.current_table("training_rows", period=utc_date("hour_start")).replace(rows)
+
+
+def _tables(spark: SparkSession, data_dir: str, *more: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("observations", "stations", *more)]
 
 
 @job
@@ -41,21 +56,26 @@ def weather_price_features(
 ) -> DataFrame:
     """Join hourly zone weather to that hour's price, under the column names of the price model.
 
-    Upserts into the table ``training_rows``, which ``train_and_save`` takes as it is.
+    Keeps the table ``training_rows`` up to date, which ``train_price_model`` takes as it is.
     """
     work = Workspace(spark, "weather_price_features", options)
-    rows = _weather_with_price(spark, data_dir).withColumnsRenamed(FEATURE_OF_PARAMETER)
-    return work.upsert_table("training_rows", _AREA_HOUR).append(rows)
+    return store_training_rows(training_rows(*_tables(spark, data_dir, "spot_prices")), work)
 
 
 @job
 def observed_weather_price_model(
     spark: SparkSession, data_dir: str, options: JobOptions = DEFAULTS
 ) -> DataFrame:
-    """Train and save the linear price model straight from station readings and stored prices."""
+    """Train and save the linear price model straight from station readings and stored prices.
+
+    The saved model takes the usual features, so ``stream_price_prediction`` can score with it. The
+    result names each term after the observed parameter behind it.
+    """
     work = Workspace(spark, "observed_weather_price_model", options)
-    rows = _weather_with_price(spark, data_dir)
-    return train_and_describe(rows, work, list(FEATURE_OF_PARAMETER))
+    terms = train_and_describe(
+        training_rows(*_tables(spark, data_dir, "spot_prices")), work, FEATURES
+    )
+    return terms.replace(list(FEATURE_OF_PARAMETER.values()), list(FEATURE_OF_PARAMETER), "term")
 
 
 @job
@@ -71,7 +91,7 @@ def weather_price_correlation(
     A lag needs three pairs to be reported, and has no correlation if either side never varies.
     """
     pairs = (
-        _area_weather(spark, data_dir, parameters)
+        _area_weather(*_tables(spark, data_dir), parameters)
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))))
         .withColumn("hour_start", shift("hour_start", HOUR, F.col("lag_hours")))
         .join(hourly_prices(read_table(spark, data_dir, "spot_prices")), _AREA_HOUR)

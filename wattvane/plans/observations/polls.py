@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.text import record_key
+from wattvane.functions.times import utc_date
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
 from wattvane.operators.validation import missing_fields
@@ -83,11 +84,10 @@ def observation_rejects(
 ) -> DataFrame:
     """Quarantine the station records that lack a field or come from an unknown station.
 
-    Writes the table ``quarantine``. A rerun adds only the polls and stations not yet in it.
+    Keeps the table ``quarantine`` up to date: a record that a late reply completes leaves it.
     """
     work = Workspace(spark, "observation_rejects", options)
-    quarantine = work.table("quarantine", STATION_POLL, prune_by="polled_at")
+    quarantine = work.current_table("quarantine", period=utc_date("polled_at"))
     states = fold_states(feature_states(read_table(spark, data_dir, "observation_replies")))
     checked = checked_records(states, read_table(spark, data_dir, "stations"))
-    quarantine.insert_new(rejected(checked))
-    return quarantine.read()
+    return quarantine.replace(rejected(checked))

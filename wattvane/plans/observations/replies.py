@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattvane.functions.evaluation import with_columns_once
 from wattvane.functions.geo import great_circle_km
-from wattvane.functions.json_values import json_number, with_document
+from wattvane.functions.json_values import json_number, json_string, with_document
 from wattvane.functions.numbers import is_finite
 from wattvane.functions.times import parse_iso_time
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import job
 from wattvane.operators.joins import roster
+from wattvane.operators.validation import missing_fields
 from wattvane.sources.http import body_if_ok
 from wattvane.sources.tables import read_table
 
+# The order in which features arrived.
+FEATURE_ARRIVAL = ("reply_id", "feature_pos")
+
 _READING = """properties STRUCT<
     stationId STRING, parameterId STRING, value VARIANT, observed STRING, created STRING>"""
 _POSITION = "properties STRUCT<stationId STRING>, geometry STRUCT<coordinates ARRAY<VARIANT>>"
@@ -39,6 +44,28 @@ def reply_features(replies: DataFrame) -> DataFrame:
     )
 
 
+def typed_readings(replies: DataFrame) -> DataFrame:
+    """One row per feature as in ``observations``, with the ``missing_fields`` that it cannot fill.
+
+    An id that is no JSON string is missing, and so is a time that cannot be read.
+    """
+    properties = F.col("feature.properties")
+    required = {
+        "station_id": json_string(properties["stationId"]),
+        "parameter_id": json_string(properties["parameterId"]),
+        **{name: parse_iso_time(json_string(properties[name])) for name in ("observed", "created")},
+    }
+    features = with_columns_once(
+        _features(replies, _READING.replace("STRING", "VARIANT")), required
+    )
+    return features.select(
+        *FEATURE_ARRIVAL,
+        *required,
+        json_number(properties["value"]).alias("reading"),
+        missing_fields({name: F.col(name) for name in required}).alias("missing_fields"),
+    )
+
+
 def poll_requests(stations: DataFrame) -> DataFrame:
     """Repeat each row per measure, with the ``query_text`` that asks for its latest value."""
     query = "period=latest&parameterId=%s&stationId=%s"

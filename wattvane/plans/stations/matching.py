@@ -40,8 +40,8 @@ def nearest_grid_cell(
 ) -> DataFrame:
     """Find each station's nearest grid cell, and whether that is where it is sampled today.
 
-    Searching once lets the forecast jobs use a plain equi-join. Each run writes a whole new
-    version, as the next batch of ``station_cells``.
+    Searching once lets the forecast jobs use a plain equi-join. Keeps the table
+    ``station_cells`` up to date.
     """
     stations = read_table(spark, data_dir, "stations")
     found = nearest_cells(stations, read_table(spark, data_dir, "forecast_files"), box)
@@ -54,7 +54,8 @@ def nearest_grid_cell(
         "distance_km",
         is_stored.eqNullSafe(True).alias("is_stored"),
     )
-    return Workspace(spark, "nearest_grid_cell", options).table("station_cells").append(cells)
+    work = Workspace(spark, "nearest_grid_cell", options)
+    return work.current_table("station_cells").replace(cells)
 
 
 @job

@@ -77,7 +77,7 @@ def station_registry_build(
     """Rebuild the station table from positions alone.
 
     Every capable station in the box gets the nearest municipality, that municipality's zone and
-    the nearest grid cell. Each run writes a whole new version, as the next batch of ``stations``.
+    the nearest grid cell. Keeps the table ``stations`` up to date.
     """
     stations = read_table(spark, data_dir, "stations").where(offers_all_measures() & box.contains())
     municipalities = read_table(spark, data_dir, "municipalities")
@@ -95,7 +95,8 @@ def station_registry_build(
     registry = lookup_join(placed, towns.join(cells, position, "full"), position, "left").select(
         *placed.columns, "municipality", "energy_grid", "grid_lat", "grid_lon"
     )
-    return Workspace(spark, "station_registry_build", options).table("stations").append(registry)
+    work = Workspace(spark, "station_registry_build", options)
+    return work.current_table("stations").replace(registry)
 
 
 @job

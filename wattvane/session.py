@@ -7,17 +7,21 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Results or their cost depend on these two, so the code that needs them sets them in any session.
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SETTINGS = {
     # No job depends on the session time zone; UTC only makes printed times match the data.
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has Parquet statistics, which table lookups prune by.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    TIMESTAMP_TYPE: "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a small cached result shrink to a few partitions, like any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON object that repeats a key keeps the last value instead of counting as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    DUPLICATE_KEYS: "true",
 }
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -33,6 +37,11 @@ def build_session(app_name: str = "wattvane") -> SparkSession:
     return spark
 
 
+def require_setting(spark: SparkSession, name: str) -> None:
+    """Apply one of ``SETTINGS`` for which Spark has no option on the reader or writer itself."""
+    spark.conf.set(name, SETTINGS[name])
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to every core, ahead of a step whose cost is far above the rows' size.
 

@@ -4,21 +4,28 @@ Each write goes to a hidden folder that is then renamed to ``batch=<n>``. Reader
 batch or none of it, a batch that is already there is not written twice, and nothing is ever
 overwritten. The result is an ordinary partitioned Parquet folder. It needs one writer at a time
 and a file system that renames folders atomically, as HDFS does.
+
+Every ten batches are also written once more as a hidden summary, every ten summaries as a larger
+one, and so on. Lookups read the largest summaries there are, so the number of files that they open
+grows with the logarithm of the number of batches.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from wattvane import storage
 from wattvane.operators.dedup import last_per_key
 from wattvane.operators.joins import lookup_join
-from wattvane.session import cached
+from wattvane.session import TIMESTAMP_TYPE, cached, require_setting
 
 _PREFIX = "batch="
+_SUMMARIES = "_summaries"
+_PARTS_PER_SUMMARY = 10
 
 
 class Table:
@@ -36,6 +43,7 @@ class Table:
         self.path = path
         self.key = list(key)
         self.prune_by = prune_by
+        self.is_looked_up = bool(key or prune_by)
         self._schema: StructType | None = None
 
     def batches(self) -> list[int]:
@@ -50,22 +58,43 @@ class Table:
         written = self.batches()
         if batch is None:
             batch = max(written, default=-1) + 1
-        if batch not in written:
-            staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-            ordered = rows.sortWithinPartitions(self.prune_by) if self.prune_by else rows
-            ordered.write.parquet(staging, compression="snappy")
-            storage.rename(self.spark, staging, f"{self.path}/{_PREFIX}{batch}")
         self._schema = rows.schema
+        if batch not in written:
+            self._write(rows, f"{_PREFIX}{batch}")
+            written.append(batch)
+        self._summarise(len(written))
         return self.read_batch(batch)
 
-    def insert_new(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Append, and return, those of ``rows`` whose key is not yet stored."""
+    def insert_new(
+        self, rows: DataFrame, batch: int | None = None, first_by: str | None = None
+    ) -> DataFrame:
+        """Append, and return, those of ``rows`` whose key is not yet stored.
+
+        ``first_by`` names an id whose lowest value is meant to win for each key. A row that comes
+        after a higher id has already won is an error, since that row may have been published.
+        """
         if not self.batches():
             return self.append(rows, batch)
+        self._schema = rows.schema
         with cached(rows):
-            stored_keys = self._scan().where(self._in_range_of(rows)).select(*self.key).distinct()
-            unseen = rows.join(stored_keys, self.key, "left_anti")
-            return self.append(unseen.select(*rows.columns), batch)
+            return self.append(self.unseen(rows, first_by), batch)
+
+    def unseen(self, rows: DataFrame, first_by: str | None = None) -> DataFrame:
+        """Those of ``rows`` whose key is not stored, as for ``insert_new``. Nulls equal nulls."""
+        if not self.batches():
+            return rows
+        winner = F.min(first_by or F.lit(0)).alias("_winner")
+        stored = self._scan().where(self._in_range_of(rows))
+        stored = stored.groupBy(F.struct(*self.key).alias("_key")).agg(winner)
+        is_new = F.col("_key").isNull()
+        if first_by:
+            complaint = f"{first_by} %s arrived after %s had been stored for the key %s"
+            details = F.format_string(complaint, first_by, "_winner", F.to_json("_key"))
+            is_new = F.when(
+                F.col(first_by) < F.col("_winner"), F.raise_error(details)
+            ).otherwise(is_new)
+        matched = rows.join(stored, F.struct(*self.key) == F.col("_key"), "left")
+        return matched.where(is_new).select(*rows.columns)
 
     def from_first_missing(self, rows: DataFrame) -> DataFrame:
         """Skip the leading part of an input that the table, keyed by one ascending id, has seen.
@@ -85,18 +114,21 @@ class Table:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._load(f"{self.path}/{_PREFIX}{batch}")
+        return self._reader().parquet(f"{self.path}/{_PREFIX}{batch}")
 
-    def matching(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
+    def matching(
+        self, rows: DataFrame, on: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the columns ``on``.
 
-        These must never change for a key. With ``before``, only earlier batches are looked at.
+        These must never change for a key. ``among`` narrows the stored rows down first, by their
+        own columns or by ``batch``.
         """
         stored = self._scan()
         if self.prune_by in on:
             stored = stored.where(self._in_range_of(rows))
-        if before is not None:
-            stored = stored.where(F.col("batch") < before)
+        if among is not None:
+            stored = stored.where(among)
         wanted = lookup_join(stored, rows.select(*on).distinct(), on, "left_semi")
         return self._current(wanted.select(*stored.columns))
 
@@ -106,12 +138,48 @@ class Table:
             return self.read_batch(batch)
         return self.matching(self.read_batch(batch), group)
 
-    def _load(self, path: str) -> DataFrame:
-        reader = self.spark.read
-        return (reader.schema(self._schema) if self._schema else reader).parquet(path)
+    def _write(self, rows: DataFrame, name: str) -> None:
+        require_setting(rows.sparkSession, TIMESTAMP_TYPE)
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        ordered = rows.sortWithinPartitions(self.prune_by) if self.prune_by else rows
+        ordered.write.parquet(staging, compression="snappy")
+        storage.rename(self.spark, staging, f"{self.path}/{name}")
+
+    def _summarise(self, n_batches: int) -> None:
+        """Write the summary that ends at this many batches, if one does.
 
-    def _scan(self) -> DataFrame:
-        return self._load(self.path)
+        It is named after the places of its batches, from the first up to the last. The table's very
+        first batch, usually a bulk load, is in none.
+        """
+        size = 1
+        while n_batches > 1 and (n_batches - 1) % (size * _PARTS_PER_SUMMARY) == 0:
+            size *= _PARTS_PER_SUMMARY
+        name = f"{_SUMMARIES}/{n_batches - size}-{n_batches}"
+        if size > 1 and self.is_looked_up and not storage.exists(self.spark, f"{self.path}/{name}"):
+            storage.make_folder(self.spark, f"{self.path}/{_SUMMARIES}")
+            rows = self._condensed(self._scan(n_batches - size))
+            self._write(rows.repartitionByRange(*filter(None, [self.prune_by, *self.key])), name)
+
+    def _scan(self, place: int = 0) -> DataFrame:
+        """The rows of the batches from that place on, with ``batch``, from the fewest files."""
+        batches = self.batches()
+        names = storage.list_names(self.spark, f"{self.path}/{_SUMMARIES}")
+        ends = dict(sorted(tuple(map(int, name.split("-"))) for name in names))
+        singles, summaries = [], []
+        while place < len(batches):
+            if place in ends:
+                summaries.append(f"{self.path}/{_SUMMARIES}/{place}-{ends[place]}")
+            else:
+                singles.append(f"{self.path}/{_PREFIX}{batches[place]}")
+            place = ends.get(place, place + 1)
+        number = StructField("batch", IntegerType())
+        parts = [self._reader(number).option("basePath", self.path).parquet(*singles)]
+        parts += [self._reader(number).parquet(*summaries)] if summaries else []
+        return reduce(DataFrame.unionByName, parts)
+
+    def _reader(self, *more: StructField) -> DataFrameReader:
+        reader = self.spark.read
+        return reader.schema(StructType([*self._schema, *more])) if self._schema else reader
 
     def _in_range_of(self, rows: DataFrame) -> Column:
         """Whether a stored row's ``prune_by`` lies in the range that ``rows`` cover."""
@@ -127,11 +195,15 @@ class Table:
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored.drop("batch")
 
+    def _condensed(self, stored: DataFrame) -> DataFrame:
+        return stored
+
 
 class UpsertTable(Table):
     """A table in which a key's row from the latest batch replaces its earlier ones.
 
-    A batch must hold at most one row per key. Only the rows that it changes are written.
+    A batch must hold at most one row per key. Only the rows that it changes are written, so the
+    folder is a log of versions. For a table that others read as it is, see ``CurrentTable``.
     """
 
     def merge(
@@ -144,6 +216,7 @@ class UpsertTable(Table):
         changes = combine(rows)
         if not self.batches():
             return self.append(changes, batch)
+        self._schema = changes.schema
         with cached(changes):
             merged = combine(changes.unionByName(self.matching(changes, self.key)))
             return self.append(merged, batch)
@@ -160,3 +233,6 @@ class UpsertTable(Table):
             unchanged = unchanged.unionByName(base.where(~in_range.eqNullSafe(True)))
             base = last_per_key(changes, self.key, "batch").unionByName(unchanged)
         return base.drop("batch")
+
+    def _condensed(self, stored: DataFrame) -> DataFrame:
+        return last_per_key(stored, self.key, "batch")

@@ -1,49 +1,74 @@
-"""Keyed topics, on Kafka or in a Parquet folder with the same columns."""
+"""Keyed topics, on Kafka or in a Parquet folder with the columns of ``topic_messages``."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattvane.functions.avro import check_record_schema, to_framed_avro
+from wattvane.functions.avro import check_record_schema, is_encodable, to_framed_avro
 from wattvane.sinks.tables import Table
 
 CONNECTOR = "kafka"
 
 # Producer settings: compressed, acknowledged by all replicas, and retried.
 _PRODUCER_OPTIONS = {"kafka.compression.type": "lz4", "kafka.acks": "all", "kafka.retries": "5"}
+# In a folder each writing task is a partition. An offset holds the batch above this many bits.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class Topic:
     """A destination for messages with a UTF-8 ``key`` and a binary ``value``.
 
-    Without ``brokers``, messages go to ``folder``, exactly once. Kafka gets them at least once,
-    since a batch that is repeated after a restart is sent again under the same keys. Values are
-    framed Avro if the topic has a registered ``schema_id``, and JSON otherwise.
+    Without ``kafka`` settings, messages go to ``folder``, exactly once. Kafka gets them at least
+    once, since a batch that is repeated after a restart is sent again under the same keys. Values
+    are framed Avro if the topic has a registered ``schema_id``, and JSON otherwise.
     """
 
     name: str
     folder: Table
-    brokers: str | None = None
+    set_aside: Table
+    kafka: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema_id: int | None = None
 
     def publish(
         self, rows: DataFrame, key: Column, record: Column, batch: int | None = None
     ) -> None:
-        """Encode the struct ``record`` of every row and send it under ``key``."""
+        """Encode the struct ``record`` of every row and send it under ``key``.
+
+        A record that its Avro schema cannot hold goes to ``set_aside``. It is never sent as a null
+        value, which a compacted topic would take as a deletion.
+        """
+        keyed, record = rows.select(key.alias("key"), record.alias("record")), F.col("record")
         if self.schema_id is None:
             value = F.to_json(record).cast("binary")
         else:
-            check_record_schema(rows.select(record).schema[0].dataType)
-            value = to_framed_avro(record, self.schema_id)
-        self.send(rows.select(key.cast("binary").alias("key"), value.alias("value")), batch)
+            check_record_schema(keyed.schema["record"].dataType)
+            fits = is_encodable(record, keyed.schema["record"].dataType)
+            if not (unfit := keyed.where(~fits)).isEmpty():
+                reason = F.lit("a field is missing or of the wrong type")
+                self.set_aside.append(unfit.withColumn("reason", reason), batch)
+            keyed, value = keyed.where(fits), to_framed_avro(record, self.schema_id)
+        self.send(keyed.select(F.col("key").cast("binary"), value.alias("value")), batch)
 
     def send(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Send messages that are already encoded, each to its ``partition`` if it has one."""
-        messages = messages.select("key", "value", *{"partition"}.intersection(messages.columns))
-        if self.brokers is None:
-            self.folder.append(messages, batch)
+        """Send encoded messages, on Kafka each to its ``partition`` if it has one."""
+        if not self.kafka:
+            batch = max(self.folder.batches(), default=-1) + 1 if batch is None else batch
+            self.folder.append(self._as_stored(messages, batch), batch)
             return
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **_PRODUCER_OPTIONS}
+        messages = messages.select("key", "value", *{"partition"}.intersection(messages.columns))
+        options = {**_PRODUCER_OPTIONS, **self.kafka, "topic": self.name}
         messages.write.format(CONNECTOR).options(**options).mode("append").save()
+
+    def _as_stored(self, messages: DataFrame, batch: int) -> DataFrame:
+        row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+        return messages.select(
+            F.lit(self.name).alias("topic"),
+            F.spark_partition_id().cast("long").alias("partition_no"),
+            (row + (batch << _ROW_BITS)).alias("msg_offset"),
+            F.current_timestamp().alias("appended_at"),
+            F.col("key").alias("msg_key"),
+            F.col("value").alias("msg_value"),
+        )

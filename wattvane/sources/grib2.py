@@ -1,39 +1,10 @@
-"""Decoders that turn the bytes of one GRIB file into its layers.
+"""What a decoder makes of one GRIB file, and an adapter for the pygrib library."""
 
-``decode_grib2`` needs only NumPy and reads the plain forms of WMO FM 92 GRIB edition 2: regular,
-rotated and unstructured grids, with simple or IEEE packing. For projected grids or compressed
-packing, install pygrib on the executors and use ``decode_with_pygrib``.
-"""
-
-import struct
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-# Layer names by WMO discipline, category and parameter number, and metres above the ground.
-LAYER_NAMES = {
-    (0, 0, 0, 2): "2 metre temperature",
-    (0, 1, 0, 2): "2 metre specific humidity",
-    (0, 2, 0, 10): "10 metre wind direction",
-    (0, 2, 1, 10): "10 metre wind speed",
-    (0, 3, 0, 0): "Surface pressure",
-    (0, 6, 3, 0): "Low cloud cover",
-    (0, 6, 4, 0): "Medium cloud cover",
-    (0, 6, 5, 0): "High cloud cover",
-    (0, 191, 1, 0): "Geographical latitude",
-    (0, 191, 2, 0): "Geographical longitude",
-}
-
-# Section numbers, grid templates, packing templates and the level type used, from the standard.
-_GRID, _PRODUCT, _PACKING, _BITMAP, _DATA = 3, 4, 5, 6, 7
-_REGULAR, _ROTATED, _UNSTRUCTURED = 0, 1, 101
-_SIMPLE, _IEEE = 0, 4
-_ABOVE_GROUND = 103
-
-# Far above any regional grid. A damaged header must not be able to ask for all of a task's memory.
-MAX_CELLS = 50_000_000
-
 
 class Grid(NamedTuple):
     """A file's cell coordinates and its named layers, in file order. Missing values are masked."""
@@ -43,130 +14,24 @@ class Grid(NamedTuple):
     layers: list[tuple[str, np.ma.MaskedArray]]
 
 
-_EMPTY = Grid(np.empty(0), np.empty(0), [])
-
-
-def decode_grib2(content: bytes) -> Grid:
-    """Decode a file whose messages share one grid; ``ValueError`` if damaged or unsupported."""
-    fields = [field for message in _messages(content) for field in _fields(message)]
-    if not fields:
-        return _EMPTY
-    if any(field[_GRID] != fields[0][_GRID] for field in fields):
-        raise ValueError("the messages lie on different grids")
-    layers = [(_name(field), _values(field)) for field in fields]
-    if _unsigned(fields[0][_GRID], 13, 14) != _UNSTRUCTURED:
-        return Grid(*_coordinates(fields[0][_GRID]), layers)
-
-    named, axes = dict(layers), ("Geographical latitude", "Geographical longitude")
-    if not named.keys() >= set(axes):
-        raise ValueError("an unstructured grid needs its coordinates as layers")
-    lats, lons = (named[axis].filled(np.nan) for axis in axes)
-    return Grid(lats, lons, [layer for layer in layers if layer[0] not in axes])
-
-
 def decode_with_pygrib(content: bytes) -> Grid:
-    """Decode a file with pygrib, which knows every grid and packing."""
+    """Decode a file with pygrib, which has to be installed on the executors."""
     import pygrib
 
-    messages = [pygrib.fromstring(bytes(message)) for message in _messages(content)]
+    messages = [pygrib.fromstring(message) for message in split_messages(content)]
     if not messages:
-        return _EMPTY
+        return Grid(np.empty(0), np.empty(0), [])
     lats, lons = (axis.ravel() for axis in messages[0].latlons())
     layers = [(message.name, np.ma.ravel(message.values)) for message in messages]
-    return Grid(lats, _east_or_west(lons), layers)
-
-
-def _unsigned(section: memoryview, first: int, last: int | None = None) -> int:
-    """The number in the given octets, which are counted from 1 as in the standard."""
-    return int.from_bytes(section[first - 1 : last or first])
-
+    return Grid(lats, np.where(lons > 180, lons - 360, lons), layers)
 
-def _signed(section: memoryview, first: int, last: int) -> int:
-    number, sign = _unsigned(section, first, last), 0x80 << 8 * (last - first)
-    return sign - number if number & sign else number
 
-
-def _messages(content: bytes) -> Iterator[memoryview]:
-    rest = memoryview(content)
-    while rest:
-        length = _unsigned(rest, 9, 16)
-        if rest[:4] != b"GRIB" or _unsigned(rest, 8) != 2 or rest[length - 4 : length] != b"7777":
+def split_messages(content: bytes) -> Iterator[bytes]:
+    """The messages of a file of GRIB edition 2. Raises ``ValueError`` at one that is not whole."""
+    start = 0
+    while start < len(content):
+        message = content[start : start + int.from_bytes(content[start + 8 : start + 16])]
+        if message[:4] != b"GRIB" or message[7:8] != b"\2" or not message.endswith(b"7777"):
             raise ValueError("not a whole message of GRIB edition 2")
-        yield rest[:length]
-        rest = rest[length:]
-
-
-def _fields(message: memoryview) -> Iterator[dict[int, memoryview]]:
-    """The sections in force at each data section of a message, by number."""
-    sections, rest = {0: message[:16]}, message[16:-4]
-    while rest:
-        length, number = _unsigned(rest, 1, 4), _unsigned(rest, 5)
-        if not 5 <= length <= len(rest):
-            raise ValueError(f"section {number} has a wrong length")
-        sections[number], rest = rest[:length], rest[length:]
-        if number == _DATA:
-            if not sections.keys() >= {_GRID, _PRODUCT, _PACKING, _BITMAP}:
-                raise ValueError("a section is missing")
-            yield dict(sections)
-
-
-def _name(field: dict[int, memoryview]) -> str:
-    product = field[_PRODUCT]
-    parameter = (_unsigned(field[0], 7), _unsigned(product, 10), _unsigned(product, 11))
-    height = 0
-    if _unsigned(product, 23) == _ABOVE_GROUND:
-        height = _unsigned(product, 25, 28) / 10 ** _signed(product, 24, 24)
-    return LAYER_NAMES.get((*parameter, height), "parameter {}.{}.{}".format(*parameter))
-
-
-def _values(field: dict[int, memoryview]) -> np.ma.MaskedArray:
-    packing, data = field[_PACKING], field[_DATA][5:]
-    count, template = _unsigned(packing, 6, 9), _unsigned(packing, 10, 11)
-    n_cells = _unsigned(field[_GRID], 7, 10)
-    if not count <= n_cells <= MAX_CELLS:
-        raise ValueError(f"{count} values on {n_cells} cells are implausible")
-    if template == _IEEE:
-        present = np.frombuffer(data, ">f4" if _unsigned(packing, 12) == 1 else ">f8", count)
-    elif template == _SIMPLE:
-        width = _unsigned(packing, 20)
-        bits = np.unpackbits(np.frombuffer(data, np.uint8))[: count * width].reshape(count, width)
-        steps = bits @ np.ldexp(1.0, np.arange(width)[::-1] + _signed(packing, 16, 17))
-        (lowest,) = struct.unpack(">f", _unsigned(packing, 12, 15).to_bytes(4))
-        present = (lowest + steps) / np.float_power(10, _signed(packing, 18, 19))
-    else:
-        raise ValueError(f"packing template 5.{template} is not supported")
-
-    values = np.ma.masked_all(n_cells)
-    if _unsigned(field[_BITMAP], 6) == 0:
-        bitmap = np.unpackbits(np.frombuffer(field[_BITMAP][6:], np.uint8), count=n_cells)
-        values[bitmap.astype(bool)] = present
-    else:
-        values[:] = present
-    return values
-
-
-def _coordinates(grid: memoryview) -> tuple[np.ndarray, np.ndarray]:
-    template, scanning = _unsigned(grid, 13, 14), _unsigned(grid, 72)
-    # Rows must run from west to east; they may follow each other northwards or southwards.
-    if template not in (_REGULAR, _ROTATED) or scanning not in (0, 64) or _unsigned(grid, 81, 84):
-        raise ValueError(f"this form of grid template 3.{template} is not supported")
-    columns, rows = _unsigned(grid, 31, 34), _unsigned(grid, 35, 38)
-    if columns * rows != _unsigned(grid, 7, 10):
-        raise ValueError("the grid's size contradicts its number of points")
-    lat1, lon1, lat2, lon2, pole_lat, pole_lon = (
-        _signed(grid, octet, octet + 3) / 1e6 for octet in (47, 51, 56, 60, 73, 77)
-    )
-    lats = np.repeat(np.linspace(lat1, lat2, rows), columns)
-    lons = np.tile(np.linspace(lon1, lon2 + 360 * (lon2 < lon1), columns), rows)
-    if template == _ROTATED:
-        phi, lam, tilt = np.radians(lats), np.radians(lons), np.radians(90 + pole_lat)
-        x, y, z = np.cos(phi) * np.cos(lam), np.cos(phi) * np.sin(lam), np.sin(phi)
-        x, z = np.cos(tilt) * x - np.sin(tilt) * z, np.sin(tilt) * x + np.cos(tilt) * z
-        lats = np.degrees(np.arctan2(z, np.hypot(x, y)))
-        lons = np.degrees(np.arctan2(y, x)) + pole_lon
-    # Cut to the format's own resolution, so that stored grid points match on every machine.
-    return lats.round(6), _east_or_west(lons).round(6)
-
-
-def _east_or_west(lons: np.ndarray) -> np.ndarray:
-    return np.where(lons > 180, lons - 360, lons)
+        yield message
+        start += len(message)

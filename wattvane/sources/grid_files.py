@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wattvane import storage
 from wattvane.functions.geo import Box
 from wattvane.session import spread
-from wattvane.sources.grib2 import Grid, decode_grib2
+from wattvane.sources.grib2 import Grid
 from wattvane.sources.http import Transport, is_transient
 
 Decoder = Callable[[bytes], Grid]
@@ -76,7 +76,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def decode_files(
     files: DataFrame,
     folder: str,
-    decoder: Decoder = decode_grib2,
+    decoder: Decoder,
     layer_names: Collection[str] | None = None,
     box: Box | None = None,
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Web requests, made from the executors and recorded whatever their outcome."""
 
-import json
 import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import NamedTuple
@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattvane.functions.json_values import with_document
 from wattvane.session import spread
+from wattvane.storage import materialize
 
 
 class Reply(NamedTuple):
@@ -27,7 +29,10 @@ class Reply(NamedTuple):
     content: bytes | None
 
 
+# Answers one URL.
 Transport = Callable[[str], Reply]
+# Answers a whole table of requests, as ``fetch`` does.
+Service = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -99,23 +104,31 @@ def fetch(requests: DataFrame, transport: Transport, in_flight: int = 8) -> Data
     return spread(requests, "url").mapInArrow(get, _extended(requests, _REPLY))
 
 
-def fetch_pages(windows: DataFrame, transport: Transport) -> DataFrame:
-    """Page through each row's ``url`` in steps of its ``page_limit``, one result row per page.
+def with_body(replies: DataFrame) -> DataFrame:
+    """Add ``body``, the ``content`` as text."""
+    return replies.withColumn("body", F.make_valid_utf8(F.col("content").cast("string")))
 
-    Paging ends with the first page that is short, malformed or failed, which is recorded too.
-    """
 
-    def get(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            url, limit = window["url"][0].as_py(), window["page_limit"][0].as_py()
-            offset, more = 0, True
-            while more:
-                reply = transport(f"{url}&{urlencode({'limit': limit, 'offset': offset})}")
-                page = window.append_column("page_offset", pa.array([offset], pa.int32()))
-                yield _with_replies(page, [reply])
-                offset, more = offset + limit, 0 < limit <= _count_records(reply)
+def fetch_pages(windows: DataFrame, service: Service) -> DataFrame:
+    """Page through each row's ``address`` in steps of its ``page_limit``, one result row per page.
 
-    return spread(windows, "url").mapInArrow(get, _extended(windows, f"page_offset INT, {_REPLY}"))
+    Adds ``page_offset``, ``http_status`` and ``body``. A window ends with its first page that is
+    short, malformed or failed, which is recorded too. All windows advance a page at a time, and
+    each round is stored, so a lost executor repeats one request per window at most.
+    """
+    url = F.format_string("%s&limit=%d&offset=%d", "address", "page_limit", "page_offset")
+    is_full = (F.col("page_limit") > 0) & (F.array_size("document.records") >= F.col("page_limit"))
+    due, rounds = windows.withColumn("page_offset", F.lit(0)), []
+    while not rounds or not due.isEmpty():
+        replies = with_body(service(due.withColumn("url", url)))
+        parsed = with_document(replies, body_if_ok(), "records ARRAY<VARIANT>")
+        pages = materialize(
+            parsed.select(*due.columns, "http_status", "body", is_full.alias("is_full"))
+        )
+        rounds.append(pages.drop("is_full"))
+        due = pages.where("is_full").select(*due.columns)
+        due = due.withColumn("page_offset", F.col("page_offset") + F.col("page_limit"))
+    return reduce(DataFrame.union, rounds)
 
 
 _REPLY = "http_status INT, content BINARY"
@@ -129,13 +142,3 @@ def _with_replies(requests: pa.RecordBatch, replies: list[Reply]) -> pa.RecordBa
     statuses = pa.array([reply.status for reply in replies], pa.int32())
     contents = pa.array([reply.content for reply in replies], pa.binary())
     return requests.append_column("http_status", statuses).append_column("content", contents)
-
-
-def _count_records(reply: Reply) -> int:
-    if reply.status != HTTPStatus.OK:
-        return 0
-    try:
-        records = json.loads(reply.content)["records"]
-    except (ValueError, KeyError, TypeError):
-        return 0
-    return len(records) if isinstance(records, list) else 0

@@ -1,6 +1,7 @@
 """The input tables and their schemas. Each is a Parquet file or folder ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wattvane import storage
@@ -47,17 +48,7 @@ SCHEMAS = {
         offset_kind STRING, log_offset BIGINT""",
 }
 
-# Tables that take far more work to unpack than their compressed size suggests, each with its
-# unique column if it has one.
-_DENSE = {
-    "observation_replies": "reply_id",
-    "forecast_listings": "listing_id",
-    "forecast_files": "download_id",
-    "market_pages": "page_id",
-    "price_training": None,
-}
-_ROW_GROUP_BYTES = 128 * 1024**2
-_DENSE_BYTES_PER_TASK = 128 * 1024
+_FILES = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
 
 
 def table_schema(name: str) -> StructType:
@@ -73,29 +64,32 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is now."""
     reader = spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return _on_all_cores(reader.parquet(table_path(data_dir, name)), data_dir, name)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: JobOptions) -> DataFrame:
-    """An input table as a stream of its files, oldest first."""
-    if not storage.exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(table_path(data_dir, name))
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if options.files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
-    # A file stream accepts a single file only if its path is a pattern, hence the braces.
-    return _on_all_cores(reader.parquet(table_path(data_dir, f"{{{name}}}")), data_dir, name)
+    """An input table as a stream of its files, oldest first, whatever the order of their rows."""
+    return stream_folder(spark, table_path(data_dir, name), name, options)
+
 
+def stream_folder(spark: SparkSession, path: str, name: str, options: JobOptions) -> DataFrame:
+    """As ``stream_table``, for a folder of any name that has the schema of the table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return _follow(
+        spark, reader.option("maxFilesPerTrigger", options.files_per_batch), path, "parquet"
+    )
 
-def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal out a dense table that has too few row groups to occupy the cluster.
 
-    A large table is left as it is. Filters and column pruning reach the scan either way.
-    """
-    if name not in _DENSE:
-        return rows
-    n_files, n_bytes = storage.footprint(rows.sparkSession, table_path(data_dir, name))
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _DENSE_BYTES_PER_TASK)
-    if tasks <= max(n_files, n_bytes // _ROW_GROUP_BYTES):
-        return rows
-    return rows.repartition(tasks, _DENSE[name]) if _DENSE[name] else rows.repartition(tasks)
+def stream_file_names(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path`` of each file of an input table, as a stream. No content is read."""
+    return _follow(
+        spark, spark.readStream.schema(_FILES), table_path(data_dir, name), "binaryFile"
+    ).select("path")
+
+
+def _follow(spark: SparkSession, reader: DataStreamReader, path: str, kind: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(path)
+    # A file stream accepts a single file only if its path is a pattern, hence the braces.
+    parent, _, name = path.rpartition("/")
+    return reader.option("recursiveFileLookup", True).load(f"{parent}/{{{name}}}", kind)

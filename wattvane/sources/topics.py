@@ -1,32 +1,42 @@
-"""Topic messages, from Kafka or from the ``topic_messages`` table that mirrors it."""
+"""Topic messages, from Kafka, from a publishing job's folders or from ``topic_messages``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.options import JobOptions
-from wattvane.sources.tables import read_table, stream_table
+from wattvane.sources.tables import SCHEMAS, read_table, stream_folder, stream_table
 
 CONNECTOR = "kafka"
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
+_TABLE = "topic_messages"
+
 
 def read_messages(
     spark: SparkSession, data_dir: str, options: JobOptions, topic: str | None = None
 ) -> DataFrame:
     """Replay one topic, or all of them, from the earliest offset to the present end."""
-    if options.brokers is None:
-        return _of_topic(read_table(spark, data_dir, "topic_messages"), topic)
-    return _as_messages(spark.read.format(CONNECTOR).load(**_subscription(options.brokers, topic)))
+    if options.brokers is not None:
+        return _as_messages(spark.read.format(CONNECTOR).load(**_subscription(options, topic)))
+    if options.topics_dir is not None:
+        reader = spark.read.schema(SCHEMAS[_TABLE]).option("recursiveFileLookup", True)
+        return reader.parquet(_folder(options, topic))
+    return _of_topic(read_table(spark, data_dir, _TABLE), topic)
 
 
 def stream_messages(
     spark: SparkSession, data_dir: str, options: JobOptions, topic: str | None = None
 ) -> DataFrame:
     """Follow one topic, or all of them."""
-    if options.brokers is None:
-        return _of_topic(stream_table(spark, data_dir, "topic_messages", options), topic)
-    reader = spark.readStream.format(CONNECTOR).option("startingOffsets", options.starting_offsets)
-    return _as_messages(reader.load(**_subscription(options.brokers, topic)))
+    if options.brokers is not None:
+        reader = spark.readStream.format(CONNECTOR).options(
+            startingOffsets=options.starting_offsets,
+            maxOffsetsPerTrigger=options.messages_per_batch,
+        )
+        return _as_messages(reader.load(**_subscription(options, topic)))
+    if options.topics_dir is not None:
+        return stream_folder(spark, _folder(options, topic), _TABLE, options)
+    return _of_topic(stream_table(spark, data_dir, _TABLE, options), topic)
 
 
 def keyed_messages(messages: DataFrame) -> DataFrame:
@@ -38,10 +48,15 @@ def _of_topic(messages: DataFrame, topic: str | None) -> DataFrame:
     return messages if topic is None else messages.where(F.col("topic") == topic)
 
 
-def _subscription(brokers: str, topic: str | None) -> dict[str, str]:
+def _folder(options: JobOptions, topic: str | None) -> str:
+    return f"{options.topics_dir}/{topic or ''}".rstrip("/")
+
+
+def _subscription(options: JobOptions, topic: str | None) -> dict[str, str]:
     # The broker's own topics begin with an underscore.
     topics = {"subscribePattern": "[^_].*"} if topic is None else {"subscribe": topic}
-    return {"kafka.bootstrap.servers": brokers, **topics}
+    group = {"kafka.group.id": options.consumer_group} if options.consumer_group else {}
+    return {**options.kafka_settings(), **group, **topics}
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,19 +24,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
-def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their total size in bytes."""
-    file_system, hadoop_path = _resolve(spark, path)
-    summary = file_system.getContentSummary(hadoop_path)
-    return summary.getFileCount(), summary.getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    # Joined inside the JVM, since a call per name would take seconds for a few thousand.
+    lines = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [line.rpartition("/")[2] for line in lines.split("\n") if line]
 
 
 def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
@@ -44,6 +41,12 @@ def list_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder its final name, which must still be free."""
     file_system, source_path = _resolve(spark, source)
@@ -53,17 +56,24 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path not used before, inside the shared folder named by ``spark.checkpoint.dir``."""
+    """A path not used before, inside the shared folder named by ``spark.checkpoint.dir``.
+
+    Only a local master may leave that unset; it then gets one temporary folder per process.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wattvane-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     return f"{root.rstrip('/')}/wattvane/{label}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='wattvane-')}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut lineage by writing ``rows`` to shared storage, where they outlive any executor.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattvane.functions.model_runs import FILES_PER_RUN
 from wattvane.functions.text import record_key
-from wattvane.functions.times import HOUR, elapsed, iso_seconds, shift
+from wattvane.functions.times import HOUR, elapsed, iso_seconds, shift, utc_date, utc_hour_name
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
 from wattvane.operators.joins import lookup_join
@@ -34,7 +34,7 @@ from wattvane.session import cached, concurrently
 from wattvane.sinks.tables import Table
 from wattvane.sources.tables import read_table, stream_table
 from wattvane.streaming import records
-from wattvane.streaming.runner import run_stream
+from wattvane.streaming.runner import run_in_order, run_stream
 
 
 @job
@@ -45,17 +45,14 @@ def forecast_manifest_feed(
 
     Every listing gets a line in ``run_log``, which is also the memory of what has been released.
     Addresses go to the table ``manifest`` and the address topic, incomplete ones to ``rejects``.
+    One whose box is not an array of numbers is released, but set aside under ``unpublished``.
     """
     work = Workspace(spark, "forecast_manifest_feed", options)
-    run_log = work.table("run_log", prune_by="model_run")
     files, rejects = work.table("manifest"), work.table("rejects")
     topic = work.topic(FORECAST_URLS.topic, FORECAST_URLS.schema_id)
 
     def release_runs(listings: DataFrame, batch: int) -> None:
-        with cached(judge_listings(listings)) as judged:
-            releasing = run_log.append(_log_lines(judged, run_log), batch).where(releases())
-        chosen = listings.join(releasing, "listing_id", "left_semi")
-        with cached(listed_features(chosen)) as features:
+        with cached(listed_features(log_releases(listings, work, batch))) as features:
             new = files.append(manifest(features), batch)
             concurrently(
                 spark,
@@ -63,11 +60,18 @@ def forecast_manifest_feed(
                 lambda: rejects.append(features.where(F.col("missing_fields") != ""), batch),
             )
 
-    listings = stream_table(spark, data_dir, "forecast_listings", options)
-    run_stream(work, listings, release_runs)
+    run_in_order(work, data_dir, ["forecast_listings"], release_runs)
     return files.read().select(*RUN, "file_name", "listing_id", "url", "created", "valid_time")
 
 
+def log_releases(listings: DataFrame, work: Workspace, batch: int) -> DataFrame:
+    """Give each of a batch of listings its line in ``run_log``; return those that release a run."""
+    run_log = work.table("run_log", prune_by="model_run")
+    with cached(judge_listings(listings)) as judged:
+        releasing = run_log.append(_log_lines(judged, run_log), batch).where(releases())
+    return listings.join(releasing, "listing_id", "left_semi")
+
+
 def _log_lines(judged: DataFrame, run_log: Table) -> DataFrame:
     """A batch of judged listings, in which those after a run's release are ``already_released``."""
     runs = releasing_listings(judged).withColumnRenamed("listing_id", "released_by")
@@ -75,8 +79,15 @@ def _log_lines(judged: DataFrame, run_log: Table) -> DataFrame:
     lines = lookup_join(judged, runs, RUN, "left")
     if run_log.batches():
         earlier = run_log.matching(judged, RUN).where(releases())
-        lines = lines.join(earlier.select(*RUN, F.lit(True).alias("was_out")), list(RUN), "left")
-        too_late |= F.col("was_out")
+        lines = lines.join(
+            earlier.select(*RUN, F.col("listing_id").alias("out")), list(RUN), "left"
+        )
+        complaint = F.format_string(
+            "listing_id %s arrived after %s had released its run", "released_by", "out"
+        )
+        too_late = F.when(F.col("released_by") < F.col("out"), F.raise_error(complaint)).otherwise(
+            too_late | F.col("out").isNotNull()
+        )
     outcome = F.when(too_late, "already_released").otherwise(F.col("outcome"))
     return lines.withColumn("outcome", outcome).select(*judged.columns)
 
@@ -106,15 +117,14 @@ def forecast_station_publish(
 
     def publish_files(files: DataFrame, batch: int) -> None:
         stations = read_table(spark, data_dir, "stations")
-        new = samples.insert_new(station_forecasts(files, stations, MEASURES), batch)
+        new = samples.insert_new(station_forecasts(files, stations, MEASURES), batch, "download_id")
         concurrently(
             spark,
             lambda: topic.publish(new, key, records.station_forecast(), batch),
             lambda: work.table("file_log").append(_file_log(files, new), batch),
         )
 
-    downloads = stream_table(spark, data_dir, "forecast_files", options)
-    run_stream(work, downloads, publish_files)
+    run_in_order(work, data_dir, ["forecast_files"], publish_files)
     return samples.read()
 
 
@@ -125,28 +135,30 @@ def forecast_zone_publish(
     """Publish each zone's mean forecast per run and valid time.
 
     A zone may span several grids, so the station samples are stored, and a further file replaces
-    the zone's record under the same key in the table and the topic ``zone_forecasts``.
+    the zone's row in the table ``zone_forecasts``. The topic of that name gets the new record under
+    the same key, so it is one to compact.
     ``key_log`` lists the keys published by each batch, and ``file_log`` the downloads.
     """
     work = Workspace(spark, "forecast_zone_publish", options)
     samples, topic = _sample_table(work), work.topic("zone_forecasts")
-    zones = work.upsert_table("zone_forecasts", ["energy_grid", *FORECAST_TIME])
+    zone_key = ["energy_grid", *FORECAST_TIME]
+    zones = work.current_table("zone_forecasts", zone_key, utc_hour_name("model_run"))
     key = record_key("energy_grid", *map(iso_seconds, FORECAST_TIME)).alias("record_key")
 
     def publish_files(files: DataFrame, batch: int) -> None:
         stations = read_table(spark, data_dir, "stations")
-        new = samples.insert_new(station_forecasts(files, stations, MEASURES), batch)
+        new = samples.insert_new(station_forecasts(files, stations, MEASURES), batch, "download_id")
         touched = samples.groups_touched_by(batch, zones.key)
-        means = zones.append(zone_means(touched, FORECAST_TIME, MEASURES), batch)
-        concurrently(
-            spark,
-            lambda: topic.publish(means, key, records.zone_weather("valid_time"), batch),
-            lambda: work.table("key_log").append(means.select(key, "n_stations"), batch),
-            lambda: work.table("file_log").append(_file_log(files, new), batch),
-        )
+        with cached(zone_means(touched, FORECAST_TIME, MEASURES)) as means:
+            concurrently(
+                spark,
+                lambda: zones.upsert(means),
+                lambda: topic.publish(means, key, records.zone_weather("valid_time"), batch),
+                lambda: work.table("key_log").append(means.select(key, "n_stations"), batch),
+                lambda: work.table("file_log").append(_file_log(files, new), batch),
+            )
 
-    downloads = stream_table(spark, data_dir, "forecast_files", options)
-    run_stream(work, downloads, publish_files)
+    run_in_order(work, data_dir, ["forecast_files"], publish_files)
     return zones.read()
 
 
@@ -184,7 +196,7 @@ def stream_run_completeness(
     """
     work = Workspace(spark, "stream_run_completeness", options)
     steps = work.upsert_table("run_steps", [*RUN, "step"], prune_by="model_run")
-    states = work.upsert_table("run_states", RUN)
+    states = work.current_table("run_states", RUN, utc_date("model_run"))
 
     def keep_first(downloads: DataFrame) -> DataFrame:
         return downloads.groupBy(*steps.key).agg(
@@ -195,7 +207,7 @@ def stream_run_completeness(
 
     def update(downloads: DataFrame, batch: int) -> None:
         steps.merge(downloads, keep_first, batch)
-        states.append(_run_states(steps.groups_touched_by(batch, RUN)), batch)
+        states.upsert(_run_states(steps.groups_touched_by(batch, RUN)))
 
     hour = elapsed("model_run", "valid_time", HOUR)
     on_the_hour = shift("model_run", HOUR, hour) == F.col("valid_time")

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.numbers import finite_or_null
-from wattvane.functions.times import DAY, HOUR, MINUTE, TEN_MINUTES, floor_time, period_number
+from wattvane.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    TEN_MINUTES,
+    floor_time,
+    period_number,
+    shift,
+    utc_date,
+)
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
 from wattvane.operators.dedup import last_per_key
@@ -19,7 +28,7 @@ from wattvane.plans.zones import with_zone
 from wattvane.session import concurrently
 from wattvane.sinks.tables import UpsertTable
 from wattvane.sources.tables import read_table, stream_table
-from wattvane.streaming.runner import run_stream
+from wattvane.streaming.runner import run_in_order, run_stream
 
 
 @job
@@ -45,12 +54,13 @@ def stream_zone_weather(
     """Keep ten-minute rows per station in ``station_windows`` and their means in ``zone_windows``.
 
     In each window the last row to arrive for a measure counts, and cancels the measure if it has
-    no finite reading. Only the windows that a batch touches are averaged again.
+    no finite reading. Unknown stations are left out. Only the windows that a batch touches are
+    averaged again.
     """
     work = Workspace(spark, "stream_zone_weather", options)
     window = "window_start"
     by_station = work.upsert_table("station_windows", ["station_id", window], prune_by=window)
-    by_zone = work.upsert_table("zone_windows", ["energy_grid", window])
+    by_zone = work.current_table("zone_windows", ["energy_grid", window], utc_date(window))
 
     def keep_last(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*by_station.key).agg(
@@ -59,18 +69,19 @@ def stream_zone_weather(
         )
 
     def update(rows: DataFrame, batch: int) -> None:
-        by_station.merge(rows, keep_last, batch)
+        stations = read_table(spark, data_dir, "stations")
+        by_station.merge(rows.join(stations, "station_id", "left_semi"), keep_last, batch)
         touched = by_station.groups_touched_by(batch, [window])
-        # A zone whose readings have all been cancelled is overwritten by a row without stations.
         means = (
-            with_zone(touched, read_table(spark, data_dir, "stations"))
+            with_zone(touched, stations)
             .groupBy(*by_zone.key)
             .agg(
                 F.count(F.coalesce(*MEASURES)).alias("n_stations"),
                 *(F.avg(name).alias(name) for name in MEASURES),
             )
         )
-        by_zone.append(means, batch)
+        # A zone whose readings have all been cancelled loses its row.
+        by_zone.upsert(means.where(F.col("n_stations") > 0), judged=means)
 
     readings = stream_table(spark, data_dir, "observations", options)
     rows = readings.where(F.col("parameter_id").isin(*MEASURES)).select(
@@ -80,7 +91,7 @@ def stream_zone_weather(
         *(F.when(F.col("parameter_id") == m, F.col("seq")).alias(f"{m}_seq") for m in MEASURES),
     )
     run_stream(work, rows, update)
-    return by_zone.read().where(F.col("n_stations") > 0)
+    return by_zone.read()
 
 
 @job
@@ -130,7 +141,10 @@ def _session_changes(
     )
     stored = pieces.limit(0)
     if sessions.batches():
-        stored = _in_force(sessions.matching(new_times, ["station_id"]))
+        # A session's end only ever grows, so the cut cannot expose an outdated version.
+        (reach,) = new_times.agg(F.unix_micros(shift(F.min("observed"), -max_silence))).first()
+        recent = F.col("end") >= F.timestamp_micros(F.lit(reach).cast("long"))
+        stored = _in_force(sessions.matching(new_times, ["station_id"], among=recent))
     merged = merge_intervals(
         pieces.unionByName(stored), ["station_id"], {"n_times": F.sum}, 28 * DAY, max_silence
     )
@@ -155,22 +169,27 @@ def stream_weather_price_join(
     prices = work.table("prices", zone_hour, prune_by="hour_start")
     priced = work.table("priced_wind")
 
-    def store_wind(arrivals: DataFrame, batch: int) -> DataFrame:
-        readings = arrivals.where(F.col("wind").isNotNull()).select("wind.*").distinct()
+    def store_wind(observations: DataFrame, batch: int) -> DataFrame:
+        readings = (
+            finite_rows(observations, ["wind_speed"])
+            .select("seq", "station_id", "observed", F.col("reading").alias("wind_speed"))
+            .distinct()
+        )
         placed = with_zone(readings, read_table(spark, data_dir, "stations"))
         return wind.insert_new(placed.withColumn("hour_start", floor_time("observed", HOUR)), batch)
 
-    def store_prices(arrivals: DataFrame, batch: int) -> DataFrame:
-        hours = hourly_prices(arrivals.select("spot.*"))
-        return prices.insert_new(hours.withColumnRenamed("price_area", "energy_grid"), batch)
+    def store_prices(spot_prices: DataFrame, batch: int) -> DataFrame:
+        hours = hourly_prices(spot_prices, F.min("seq").alias("price_seq"))
+        zones = hours.withColumnRenamed("price_area", "energy_grid")
+        return prices.insert_new(zones, batch, first_by="price_seq")
 
-    def join_arrivals(arrivals: DataFrame, batch: int) -> None:
+    def join_arrivals(observations: DataFrame, spot_prices: DataFrame, batch: int) -> None:
         new_wind, new_prices = concurrently(
-            spark, lambda: store_wind(arrivals, batch), lambda: store_prices(arrivals, batch)
+            spark, lambda: store_wind(observations, batch), lambda: store_prices(spot_prices, batch)
         )
         if batch > 0:
             known = prices.matching(new_wind, zone_hour)
-            waiting = wind.matching(new_prices, ["hour_start"], before=batch)
+            waiting = wind.matching(new_prices, ["hour_start"], among=F.col("batch") < batch)
             pairs = lookup_join(new_wind, known, zone_hour)
             pairs = pairs.unionByName(waiting.join(new_prices, zone_hour))
         else:
@@ -178,14 +197,5 @@ def stream_weather_price_join(
         columns = ("seq", "station_id", "energy_grid", "observed", "wind_speed", "price")
         priced.append(pairs.select(*columns), batch)
 
-    observations = stream_table(spark, data_dir, "observations", options)
-    spot_prices = stream_table(spark, data_dir, "spot_prices", options)
-    reading = F.struct("seq", "station_id", "observed", F.col("reading").alias("wind_speed"))
-    price = F.struct("seq", "hour_utc", "price_area", "spot_price_eur")
-    both = (
-        finite_rows(observations, ["wind_speed"])
-        .select(reading.alias("wind"))
-        .unionByName(spot_prices.select(price.alias("spot")), allowMissingColumns=True)
-    )
-    run_stream(work, both, join_arrivals)
+    run_in_order(work, data_dir, ["observations", "spot_prices"], join_arrivals)
     return priced.read()

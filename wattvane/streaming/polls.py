@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattvane.functions.text import record_key
-from wattvane.functions.times import iso_seconds
+from wattvane.functions.times import iso_seconds, utc_hour_name
 from wattvane.functions.weather import MEASURES
 from wattvane.jobs import Workspace, job
 from wattvane.options import DEFAULTS, JobOptions
@@ -22,7 +22,7 @@ from wattvane.plans.observations.polls import (
     rejected,
 )
 from wattvane.plans.zones import with_zone, zone_means
-from wattvane.session import concurrently
+from wattvane.session import cached, concurrently
 from wattvane.sources.tables import read_table, stream_table
 from wattvane.streaming import records
 from wattvane.streaming.runner import run_stream
@@ -34,22 +34,28 @@ def live_station_records(
 ) -> DataFrame:
     """Publish one complete record per station and poll to the topic ``station_observations``.
 
-    Incomplete records and unknown stations are logged in ``rejects`` instead.
+    Incomplete records and unknown stations stand in ``rejects`` instead, until a late reply
+    completes them. A record is published again only if a late reply changes it.
     """
     work = Workspace(spark, "live_station_records", options)
     states = work.upsert_table("poll_states", STATION_POLL, prune_by="polled_at")
-    topic, rejects = work.topic("station_observations"), work.table("rejects")
+    topic = work.topic("station_observations")
+    rejects = work.current_table("rejects", STATION_POLL, utc_hour_name("polled_at"))
 
     def check(poll_states: DataFrame) -> DataFrame:
         return checked_records(poll_states, read_table(spark, data_dir, "stations"))
 
     def publish_poll(features: DataFrame, batch: int) -> None:
-        checked = check(states.merge(features, fold_states, batch))
-        record = records.station_observation()
+        merged = states.merge(features, fold_states, batch)
+        checked, record = check(merged), records.station_observation()
+        changed = publishable(checked)
+        if batch > 0:
+            earlier = states.matching(merged, STATION_POLL, among=F.col("batch") < batch)
+            changed = changed.subtract(publishable(check(earlier)))
         concurrently(
             spark,
-            lambda: topic.publish(publishable(checked), F.col("record_key"), record, batch),
-            lambda: rejects.append(rejected(checked), batch),
+            lambda: topic.publish(changed, F.col("record_key"), record, batch),
+            lambda: rejects.upsert(rejected(checked), judged=merged),
         )
 
     replies = stream_table(spark, data_dir, "observation_replies", options)
@@ -67,7 +73,9 @@ def live_zone_averages(
     """
     work = Workspace(spark, "live_zone_averages", options)
     states = work.upsert_table("poll_states", STATION_POLL, prune_by="polled_at")
-    zones = work.upsert_table("zone_means", ["polled_at", "energy_grid"])
+    zones = work.current_table(
+        "zone_means", ["polled_at", "energy_grid"], utc_hour_name("polled_at")
+    )
     topic = work.topic("zone_observations")
     key = record_key("energy_grid", iso_seconds("polled_at")).alias("record_key")
 
@@ -76,8 +84,9 @@ def live_zone_averages(
         polls = poll_values(states.groups_touched_by(batch, ["polled_at"]))
         values = with_zone(polls, read_table(spark, data_dir, "stations"))
         means = zone_means(values, ["polled_at"], MEASURES)
-        stored = zones.append(means.select(*zones.key, key, "n_stations", *MEASURES), batch)
-        topic.publish(stored.dropna(), stored.record_key, records.zone_weather("polled_at"), batch)
+        with cached(means.select(*zones.key, key, "n_stations", *MEASURES)) as rows:
+            zones.upsert(rows)
+            topic.publish(rows.dropna(), key, records.zone_weather("polled_at"), batch)
 
     replies = stream_table(spark, data_dir, "observation_replies", options)
     run_stream(work, feature_states(replies), publish_poll)

@@ -17,9 +17,9 @@ from wattvane.plans.models.linear import score, train_and_save
 from wattvane.plans.topics.formats import PRICE_RECORDS
 from wattvane.session import cached, concurrently
 from wattvane.sinks.models import ModelStore
-from wattvane.sources.tables import stream_table
 from wattvane.sources.topics import stream_messages
-from wattvane.streaming.runner import run_stream
+from wattvane.streaming.records import spot_price
+from wattvane.streaming.runner import run_in_order, run_stream
 
 WEATHER_TOPIC = "weather_features"
 
@@ -39,14 +39,13 @@ def stream_price_dedup(
     seen = work.table("first_prices", PRICES.key, prune_by="hour_utc")
     topic = work.topic(PRICE_RECORDS.topic, PRICE_RECORDS.schema_id)
     key = record_key(*PRICES.key).alias("record_key")
-    record = F.struct(*(F.col(f.column).cast(f.stored_as).alias(f.source) for f in PRICES.fields))
 
     def publish_unseen(prices: DataFrame, batch: int) -> None:
-        unseen = seen.insert_new(first_per_key(prices, PRICES.key, "seq"), batch)
-        topic.publish(unseen, key, record, batch)
+        firsts = first_per_key(prices.select("seq", *PRICES.columns), PRICES.key, "seq")
+        unseen = seen.insert_new(firsts, batch, first_by="seq")
+        topic.publish(unseen, key, spot_price(), batch)
 
-    feed = stream_table(spark, data_dir, "spot_prices", options)
-    run_stream(work, feed.select("seq", *PRICES.columns), publish_unseen)
+    run_in_order(work, data_dir, ["spot_prices"], publish_unseen)
     return seen.read().select(*PRICES.key, key, "seq", "hour_dk", *PRICE_AMOUNTS)
 
 
@@ -97,7 +96,7 @@ def stream_price_prediction(
 
     Uses the latest model saved in ``model_dir``. Without one, the job trains a model on its first
     start and keeps it across restarts. Predictions always go to the table ``predictions``, and
-    by ``sink`` also to the topic ``price_predictions`` or, in part, to the console.
+    by ``sink`` also to the topic ``price_predictions`` or, one JSON line each, to the console.
     """
     if sink not in ("table", "topic", "console"):
         raise ValueError(f"unknown sink {sink!r}")
@@ -120,7 +119,8 @@ def stream_price_prediction(
             record = F.struct(*FEATURES, "prediction")
             work.topic("price_predictions").publish(new, record_key(*_POSITION), record, batch)
         elif sink == "console":
-            new.show()
+            for (line,) in new.select(F.to_json(F.struct("*"))).toLocalIterator():
+                print(line)
 
     messages = stream_messages(spark, data_dir, options, WEATHER_TOPIC)
     run_stream(work, _weather_features(messages), predict)

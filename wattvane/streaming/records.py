@@ -1,10 +1,11 @@
-"""The nested shapes in which weather records are published."""
+"""The nested shapes in which records are published."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattvane.functions.times import iso_seconds
 from wattvane.functions.weather import MEASURES
+from wattvane.plans.market.datasets import PRICES
 
 
 def _values() -> Column:
@@ -50,3 +51,8 @@ def forecast_address() -> Column:
         "created", F.col("valid_time").alias("datetime"), F.col("run_text").alias("modelRun")
     )
     return F.struct("url", "bbox", properties.alias("properties"))
+
+
+def spot_price() -> Column:
+    """An hour's price in one area, under the provider's field names."""
+    return F.struct(*(F.col(f.column).cast(f.stored_as).alias(f.source) for f in PRICES.fields))

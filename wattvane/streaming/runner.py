@@ -1,11 +1,15 @@
 """Runs a stream, batch by batch, into a job's output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattvane import storage
 from wattvane.jobs import Workspace
+from wattvane.sources.tables import SCHEMAS, stream_file_names, table_schema
 
 
 def run_stream(
@@ -21,7 +25,7 @@ def run_stream(
     """
     checkpoint, every = work.path("_checkpoint"), work.options.every
     # Without the checkpoint batch numbers would restart, and new data pass as already stored.
-    if _has_tables(work) and not storage.exists(work.spark, checkpoint):
+    if not storage.exists(work.spark, checkpoint) and _has_tables(work):
         raise ValueError(f"{work.root} holds tables but no checkpoint; choose a new output folder")
 
     query = (
@@ -37,9 +41,74 @@ def run_stream(
         query.stop()
 
     # A source without any file starts no batch. An empty one ahead of the first creates the tables.
-    if not _has_tables(work):
+    if not storage.list_names(work.spark, f"{checkpoint}/offsets"):
         process(work.spark.createDataFrame([], stream.schema), -1)
 
 
+def run_in_order(
+    work: Workspace, data_dir: str, tables: Sequence[str], process: Callable[..., object]
+) -> None:
+    """Like ``run_stream``, but with batches in the order of the ids in each table's first column.
+
+    ``process`` gets the rows of each table, and then the batch number. Files are no unit of order,
+    since those of one delivery may hold ids from all over it. So each trigger takes the names of
+    all new files, and cuts their rows into ranges of ids.
+    """
+    spark = work.spark
+    names = (
+        stream_file_names(spark, data_dir, table).withColumn("table", F.lit(table))
+        for table in tables
+    )
+
+    def process_files(files: DataFrame, trigger: int) -> None:
+        arrived = files.collect()
+        paths = {table: [file.path for file in arrived if file.table == table] for table in tables}
+        wanted = -(-max(map(len, paths.values())) // work.options.files_per_batch)
+        batches = _batch_numbers(work, trigger, max(wanted, 1))
+        parts = (_id_ranges(spark, table, paths[table], len(batches)) for table in tables)
+        for arguments in zip(*parts, batches):
+            process(*arguments)
+
+    run_stream(work, reduce(DataFrame.union, names), process_files)
+
+
+def _batch_numbers(work: Workspace, trigger: int, wanted: int) -> range:
+    """The numbers of a trigger's batches. A note in the folder fixes them for any repetition."""
+    if trigger < 0:
+        return range(trigger, 0)
+
+    def end_of(number: int) -> list[int]:
+        return storage.list_numbers(work.spark, work.path(f"_batches/{number}"), "end=")
+
+    (first,) = end_of(trigger - 1) if trigger else [0]
+    if not end_of(trigger):
+        storage.make_folder(work.spark, work.path(f"_batches/{trigger}/end={first + wanted}"))
+    return range(first, *end_of(trigger))
+
+
+def _id_ranges(spark: SparkSession, table: str, paths: list[str], n: int) -> list[DataFrame]:
+    """The rows of some files in ``n`` parts of about equal size, each from the files it touches."""
+
+    def read(files: list[str]) -> DataFrame:
+        return spark.read.schema(SCHEMAS[table]).parquet(*files)
+
+    if n == 1 or not paths:
+        return [read(paths)] * n
+    key, rows = F.col(table_schema(table).names[0]), read(paths)
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    files = rows.groupBy(path).agg(F.min(key), F.max(key)).collect()
+    if not files:
+        return [rows] * n
+    (cuts,) = rows.agg(F.percentile_approx(key, [part / n for part in range(1, n)])).first()
+    bounds = [min(low for _, low, _ in files) - 1, *cuts, max(high for _, _, high in files)]
+    return [
+        read([file for file, low, high in files if low <= last and high > before]).where(
+            key.between(before + 1, last)
+        )
+        for before, last in pairwise(bounds)
+    ]
+
+
 def _has_tables(work: Workspace) -> bool:
-    return any(work.table(name).batches() for name in storage.list_names(work.spark, work.root))
+    names = storage.list_names(work.spark, work.root)
+    return any(work.table(name).batches() for name in names)
