@@ -2,6 +2,7 @@
 
 import json
 from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,9 @@ _WORDS_PER_CALL = 2048
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, only faster.
 
-    A byte-level BPE never joins a visible character with white space after it. Texts are cut at
-    those places, and each distinct word is encoded once and remembered in a memo of bounded size.
-    Other kinds of tokenizer get whole texts.
+    A byte-level BPE never joins a visible character with white space after it, nor a letter with
+    punctuation after it. Texts are cut at those places, and each distinct word is encoded once and
+    remembered in a memo of bounded size. Other kinds of tokenizer get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -33,7 +34,8 @@ class BatchEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def __reduce__(self):
         return type(self), (self._definition,)
@@ -49,14 +51,12 @@ class BatchEncoder:
         encoded = self._recall(words.dictionary).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
-
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the unknown ones are encoded."""
         if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            self._forget()
+            # Frequent words are met early, so the older half is the one worth keeping.
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         matches = pc.index_in(self._known, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
@@ -99,18 +99,20 @@ def _keeps_words_apart(definition: dict) -> bool:
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before each blank or line feed that follows a visible character.
-
-    Also gives the number of each text's first word, and the number of all words.
-    """
+    """Texts cut where no token can span, and the number of words before each text and in all."""
     data, bounds = flat_bytes(texts)
-    cuts = np.flatnonzero(((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > 32)) + 1
+    separates = np.zeros((256, 256), bool)
+    separates[ord("!") :, list(b" \n")] = True
+    separates[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = True
     # A wide space is told by its last two bytes. A letter that ends alike only loses a cut.
     ends_space = np.zeros((256, 256), bool)
     for point in _WIDE_SPACES:
         ends_space[tuple(chr(point).encode()[-2:])] = True
+
+    cuts = np.flatnonzero(data[1:] < ord("A")) + 1
+    last = data[cuts - 1]
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[cuts[~ends_space[data[cuts - 2], data[cuts - 1]]]] = True
+    is_start[cuts[separates[last, data[cuts]] & ~ends_space[data[cuts - 2], last]]] = True
     is_start[bounds] = True
     starts = np.flatnonzero(is_start)
     words = pa.LargeStringArray.from_buffers(
