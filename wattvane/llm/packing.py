@@ -29,7 +29,7 @@ TOKEN = np.dtype("<u4")
 _SLICE_BYTES = 4 * 1024**2
 _SEQUENCES_PER_BATCH = 256
 # The leftovers of this many tasks meet in one merge, which bounds what a merge holds.
-_TASKS_PER_MERGE = 32
+_TASKS_PER_MERGE = 4
 # A sequence id holds the number of the task or merge that made it above this many bits.
 _COUNTER_BITS = 32
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
