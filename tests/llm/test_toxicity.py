@@ -49,6 +49,9 @@ def model(spark, copied_text):
         ("st*pid", "stupid"),
         ("tari s t u p i d nomi", "tari stupid nomi"),
         ("t.r.@.s.h", "trash"),
+        ("w_o_r_t_h_l_e_5_5", "worthless"),
+        ("l o s e r i d i o t", "loser idiot"),
+        ("किताब", "किताब"),
         ("1 d 1 0 0 0 t", "idiot"),
         ("idiot/loser", "idiot loser"),
         ("Tari, nomi\nkalo 2024 ...", "tari nomi kalo 2024"),

@@ -7,6 +7,7 @@ Costs are in nats. Only distinct words with a choice are decoded, all of a batch
 """
 
 from collections.abc import Iterable, Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,11 @@ LOOKALIKES = {
 }
 
 _LOOKALIKE_COST = 2.0
-_LOOKALIKE_AS_BOUNDARY_COST = 7.0
-_SEPARATOR_AS_BOUNDARY_COST = 1.0
-_SEPARATOR_AS_NOTHING_COST = 1.0
-_DOUBLING_COST = 7.0
+_STRAY_LOOKALIKE_COST = 9.0
+_SEPARATOR_COST = 1.0
+# Where a third of a word's characters are separators, few of them are real boundaries.
+_SPACING_AS_BOUNDARY_COST = 5.0
+_DOUBLING_COST = 7.5
 _STRETCHING_COST = 0.5
 _BEAM = 20.0
 
@@ -115,7 +117,7 @@ def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:
     words, codes, n_words = split_words(texts)
     words, codes, n_words = _join_spaced_letters(_bare(words), codes, n_words)
     points, lengths = code_points(words)
-    n_letters = np.diff(offsets(map_characters(points, str.isalpha))[offsets(lengths)])
+    n_letters = np.diff(offsets(map_characters(points, _is_letter))[offsets(lengths)])
     has_repeat = np.zeros(len(words), bool)
     has_repeat[owners(lengths)[~run_starts(points, owners(lengths))]] = True
     has_choice = (n_letters > 0) & (has_repeat | (n_letters < lengths))
@@ -134,6 +136,10 @@ def _bare(words: pa.Array) -> pa.Array:
     return pc.utf8_ltrim(pc.utf8_rtrim(lower, _CLOSING), _OPENING)
 
 
+def _is_letter(character: str) -> bool:
+    return category(character)[0] in "LM"
+
+
 def _symbols(points: np.ndarray) -> np.ndarray:
     latin = np.where(points >= ord("a"), points - (ord("a") - 1), 0)
     return np.where(points > ord("z"), 27 + points % 5, latin).astype(np.int32)
@@ -162,23 +168,26 @@ def _lattice(points: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for character, letters in LOOKALIKES.items():
         imitated[ord(character), : len(letters)] = list(map(ord, letters))
     imitated = imitated[np.minimum(points, 127)]
-    is_letter = map_characters(points, str.isalpha) > 0
+    is_letter = map_characters(points, _is_letter) > 0
     is_separator = ~is_letter & (imitated[:, 0] == 0)
     is_first = run_starts(points, word)
     run = np.cumsum(is_first)
     is_stretched = np.bincount(run)[run] > 2
+    is_spaced = (3 * np.bincount(word, is_separator) >= np.bincount(word))[word]
 
     as_written = np.select(
-        [is_letter, is_separator], [0.0, _SEPARATOR_AS_BOUNDARY_COST], _LOOKALIKE_AS_BOUNDARY_COST
+        [is_letter, is_separator & is_spaced, is_separator],
+        [0.0, _SPACING_AS_BOUNDARY_COST, _SEPARATOR_COST],
+        _STRAY_LOOKALIKE_COST,
     )
     as_nothing = np.select(
-        [is_separator, ~is_first & is_stretched, ~is_first | ~is_letter],
-        [_SEPARATOR_AS_NOTHING_COST, _STRETCHING_COST, _DOUBLING_COST],
+        [is_separator, ~is_first & is_stretched, ~is_first, ~is_letter],
+        [_SEPARATOR_COST, _STRETCHING_COST, _DOUBLING_COST, _STRAY_LOOKALIKE_COST],
         np.inf,
     )
     readings = [np.where(is_letter, points, _BLANK), np.full_like(points, _NOTHING), imitated]
-    costs = [as_written, as_nothing, np.where(imitated > 0, _LOOKALIKE_COST, np.inf)]
-    return np.column_stack(readings), np.column_stack(costs)
+    as_lookalike = np.where(imitated > 0, _LOOKALIKE_COST * is_first[:, None], np.inf)
+    return np.column_stack(readings), np.column_stack([as_written, as_nothing, as_lookalike])
 
 
 def _decode(words: pa.Array, model: np.ndarray) -> list[str]:
