@@ -28,7 +28,9 @@ def test_chains_hubs_and_tangles_are_labelled_over_many_tasks(spark):
 
 def test_any_two_members_meet_in_one_tile_unless_both_are_settled(spark):
     members = [(7, number, 1, number % 3 == 0) for number in range(40)]
-    rows = tiles(table(spark, members, "group LONG, id LONG, weight LONG, settled BOOLEAN"), 6)
+    rows = tiles(
+        table(spark, members, "group LONG, id LONG, weight LONG, settled BOOLEAN"), "group", 6
+    )
 
     met = [
         (a.id, b.id)
@@ -58,7 +60,9 @@ def test_a_crowded_group_loses_no_connection(spark):
     members = [(1, number, 1, place) for number, place in enumerate(places)]
     rows = table(spark, members, "group LONG, id LONG, weight LONG, place DOUBLE")
 
-    found = spanning_links(rows, near_on_a_line(spark.sparkContext.accumulator(0)), 25).collect()
+    found = spanning_links(
+        rows, "group", near_on_a_line(spark.sparkContext.accumulator(0)), 25
+    ).collect()
 
     links = [(a, b) for a, b in combinations(range(300), 2) if abs(places[a] - places[b]) <= 1]
     assert components(range(300), found) == components(range(300), links)
@@ -70,7 +74,7 @@ def test_a_huge_clique_costs_a_few_tests_and_edges_per_member(spark):
     )
     tests = spark.sparkContext.accumulator(0)
 
-    links = spanning_links(rows, near_on_a_line(tests), 500)
+    links = spanning_links(rows, "group", near_on_a_line(tests), 500)
 
     assert links.count() < 22_000 and tests.value < 25_000
     assert smallest_reachable(links).groupBy("component_id").count().collect() == [(0, 20_000)]

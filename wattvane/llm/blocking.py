@@ -19,7 +19,7 @@ from wattvane.llm.components import unite
 from wattvane.operators.joins import broadcast_if_small, lookup_join
 from wattvane.storage import materialize
 
-TILE = ("group", "low", "high")
+TILE = ("low", "high")
 
 _SEEDS = 16
 _PAIRS_AT_ONCE = 1 << 16
@@ -29,12 +29,12 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def spanning_links(
-    members: DataFrame, make_test: Callable[[pa.RecordBatch], PairTest], capacity: int
+    members: DataFrame, group: str, make_test: Callable[[pa.RecordBatch], PairTest], capacity: int
 ) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly the members that are connected within a group.
 
-    ``members`` has the long columns ``group``, ``id`` and ``weight``, and whatever ``make_test``
-    needs from a batch of them. A block weighs about ``capacity``, besides its seeds.
+    ``members`` has the long column named by ``group``, an ``id``, a ``weight`` and whatever
+    ``make_test`` needs from a batch. A block weighs about ``capacity``, besides its seeds.
     """
 
     def search_blocks(batch: pa.RecordBatch, block: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -44,7 +44,7 @@ def spanning_links(
         anchors = _largest_clusters(root[seeds], block)
         root = _connect(root, rows, block, linked)
         settled, ids = np.isin(root, root[anchors]), batch["id"]
-        found = {"group": batch["group"], "a": ids, "b": ids.take(root), "settled": settled}
+        found = {group: batch[group], "a": ids, "b": ids.take(root), "settled": settled}
         yield pa.record_batch(found).filter(settled | (root != rows))
 
     def search_tiles(batch: pa.RecordBatch, tile: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -64,30 +64,30 @@ def spanning_links(
         yield found.filter((root != rows) & (known == rows))
 
     crowded = broadcast_if_small(
-        members.groupBy("group")
+        members.groupBy(group)
         .agg(_blocks(F.col("weight"), capacity).alias("n_blocks"), F.count("*").alias("n_members"))
         .where((F.col("n_blocks") > 1) & (F.col("n_members") > _SEEDS))
     )
-    blocks = _seeded_blocks(members.join(crowded, "group", "left"))
-    schema = "group LONG, a LONG, b LONG, settled BOOLEAN"
-    forest = materialize(map_groups(blocks, ("group", "block"), search_blocks, schema, ["id"]))
+    blocks = _seeded_blocks(members.join(crowded, group, "left"))
+    schema = f"{group} LONG, a LONG, b LONG, settled BOOLEAN"
+    forest = materialize(map_groups(blocks, (group, "block"), search_blocks, schema, ["id"]))
     if crowded.isEmpty():
         return forest.select("a", "b")
 
-    marks = forest.where("settled").select("group", F.col("a").alias("id"), "settled").distinct()
-    crowd = members.join(crowded, "group", "left_semi").join(marks, ["group", "id"], "left")
-    tiled = tiles(crowd.fillna(False, ["settled"]), capacity)
-    remaining = map_groups(tiled, TILE, search_tiles, "a LONG, b LONG", ["id"])
+    marks = forest.where("settled").select(group, F.col("a").alias("id"), "settled").distinct()
+    crowd = members.join(crowded, group, "left_semi").join(marks, [group, "id"], "left")
+    tiled = tiles(crowd.fillna(False, ["settled"]), group, capacity)
+    remaining = map_groups(tiled, (group, *TILE), search_tiles, "a LONG, b LONG", ["id"])
     return forest.select("a", "b").union(remaining)
 
 
-def tiles(members: DataFrame, capacity: int) -> DataFrame:
+def tiles(members: DataFrame, group: str, capacity: int) -> DataFrame:
     """Deal members into pairs of blocks, so that any two meet once unless both are ``settled``.
 
     Adds the member's own ``block``, and the two blocks ``low`` and ``high`` of each of its tiles.
     """
     settled, weight = F.col("settled"), F.col("weight")
-    sizes = members.groupBy("group").agg(
+    sizes = members.groupBy(group).agg(
         _blocks(F.when(~settled, weight), capacity).alias("n_open"),
         _blocks(F.when(settled, weight), capacity).alias("n_settled"),
     )
@@ -95,7 +95,7 @@ def tiles(members: DataFrame, capacity: int) -> DataFrame:
     block = F.when(settled, n_open + _draw(n_settled)).otherwise(_draw(n_open))
     partners = F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)
     return (
-        lookup_join(members, sizes.where(n_open > 0), ["group"])
+        lookup_join(members, sizes.where(n_open > 0), [group])
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

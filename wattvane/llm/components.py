@@ -36,7 +36,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         meeting = F.least(F.xxhash64("a", salt), F.xxhash64("b", salt)).alias("meeting")
         # Edges need not all meet to give a right result, so a hub's share may be split.
         dealt = links.select("a", "b", meeting).hint("rebalance", "meeting")
-        stars = dealt.mapInArrow(_stars, "id LONG, root LONG")
+        # Sorted, so that a task that is run again after a loss merges the same edges together.
+        ordered = dealt.sortWithinPartitions("meeting", "a", "b")
+        stars = ordered.mapInArrow(_stars, "id LONG, root LONG")
         level = materialize(stars.groupBy("id").agg(F.collect_set("root").alias("roots")))
         levels.append(level.select("id", F.array_min("roots").alias("component_id")))
         ties = level.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))

@@ -74,7 +74,7 @@ def embedding_duplicates(
         return test
 
     filters = CapFilters.design(n_vectors, width, min_cosine, miss_chance, seed)
-    links = spanning_links(_filter_members(distinct, filters, width), verify, block_rows)
+    links = spanning_links(_filter_members(distinct, filters, width), "filter", verify, block_rows)
     members = materialize(distinct.join(smallest_reachable(links).toDF("id", "group"), "id"))
     outcomes = distinct.join(_link_counts(members, width, min_cosine, block_rows), "id", "left")
 
@@ -91,7 +91,7 @@ def embedding_duplicates(
 
 
 def _filter_members(vectors: DataFrame, filters: CapFilters, width: int) -> DataFrame:
-    """One row per vector and filter (``group``) that it shares with another of its label."""
+    """One row per vector and ``filter`` that it shares with another of its label."""
     shipped = vectors.sparkSession.sparkContext.broadcast(filters)
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,16 +104,16 @@ def _filter_members(vectors: DataFrame, filters: CapFilters, width: int) -> Data
 
     decoded = materialize(vectors.mapInArrow(decode, "id LONG, label STRING, filters ARRAY<LONG>"))
     passes = decoded.select("id", "label", F.explode("filters").alias("filter")).select(
-        "id", F.xxhash64("label", "filter").alias("group")
+        "id", F.xxhash64("label", "filter").alias("filter")
     )
-    shared = passes.groupBy("group").count().where(F.col("count") > 1)
-    groups = (
-        lookup_join(passes, shared, ["group"], "left_semi")
+    shared = passes.groupBy("filter").count().where(F.col("count") > 1)
+    per_vector = (
+        lookup_join(passes, shared, ["filter"], "left_semi")
         .groupBy("id")
-        .agg(F.collect_list("group").alias("groups"))
+        .agg(F.collect_list("filter").alias("filters"))
     )
-    return vectors.join(groups, "id").select(
-        F.explode("groups").alias("group"), "id", F.lit(1).alias("weight"), "label", "embedding"
+    return vectors.join(per_vector, "id").select(
+        F.explode("filters").alias("filter"), "id", F.lit(1).alias("weight"), "label", "embedding"
     )
 
 
@@ -133,8 +133,8 @@ def _link_counts(members: DataFrame, width: int, min_cosine: float, block_rows:
         yield batch.select(["group", "id"]).append_column("links", pa.array(links))
 
     marked = materialize(_with_core_settled(members, min_cosine))
-    tiled = tiles(marked.withColumn("weight", F.lit(1)), block_rows)
-    compared = map_groups(tiled, TILE, count, "group LONG, id LONG, links LONG")
+    tiled = tiles(marked.withColumn("weight", F.lit(1)), "group", block_rows)
+    compared = map_groups(tiled, ("group", *TILE), count, "group LONG, id LONG, links LONG")
 
     core = marked.where("settled")
     core_sizes = core.groupBy("group").agg(F.sum("copies").alias("size"))

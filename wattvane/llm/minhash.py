@@ -77,11 +77,11 @@ def near_duplicates(
     copies = broadcast_if_small(_copies(linkable))
     postings = _postings(linkable.join(copies, ["id", "digest"], "left_anti"), scheme)
 
-    clusters = smallest_reachable(spanning_links(postings, scheme.estimated_test, block_rows))
-    candidates = texts.join(broadcast_if_small(clusters.toDF("id", "group")), "id").withColumn(
-        "weight", F.octet_length("text").cast("long") + _ROW_WEIGHT
-    )
-    links = spanning_links(materialize(candidates), scheme.exact_test, block_rows * _ROW_WEIGHT)
+    likely = spanning_links(postings, "value", scheme.estimated_test, block_rows)
+    clusters = broadcast_if_small(smallest_reachable(likely).toDF("id", "cluster"))
+    weight = F.octet_length("text").cast("long") + _ROW_WEIGHT
+    candidates = materialize(texts.join(clusters, "id").withColumn("weight", weight))
+    links = spanning_links(candidates, "cluster", scheme.exact_test, block_rows * _ROW_WEIGHT)
 
     labels = smallest_reachable(links.union(copies.select("id", "first_id")))
     return with_component(
@@ -101,7 +101,7 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _postings(sketches: DataFrame, scheme: "BottomK") -> DataFrame:
-    """The inverted lists, as one row per ``group`` (the value) and document."""
+    """The inverted lists, as one row per ``value`` and document."""
     values = sketches.select("id", "digest", F.posexplode("values").alias("place", "value"))
     tier = F.ceil(F.log(4.0, F.col("count") / _COMMON_ABOVE)).alias("tier")
     common = values.groupBy("value").count().where(F.col("count") > _COMMON_ABOVE)
@@ -115,8 +115,8 @@ def _postings(sketches: DataFrame, scheme: "BottomK") -> DataFrame:
             scheme.post, "id LONG, n_shingles LONG, codes BINARY, lists ARRAY<LONG>"
         )
     )
-    group = F.explode("lists").alias("group")
-    return posted.select(group, "id", F.lit(1).alias("weight"), "n_shingles", "codes")
+    value = F.explode("lists").alias("value")
+    return posted.select(value, "id", F.lit(1).alias("weight"), "n_shingles", "codes")
 
 
 @dataclass(frozen=True)
