@@ -69,8 +69,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     ``shuffle_key``, which replace any of the same name, in the order of ``shuffle_key``.
 
     Documents that draw no copy, or whose source has no rate, are left out. Null and empty texts
-    are drawn like any other. Rows with the same ``doc_id``, or with none, get the same draw and
-    lie side by side. No documents give no rows.
+    are drawn like any other. Rows with the same ``doc_id`` get the same draw and lie side by side;
+    a row without one is drawn by its text. No documents give no rows.
     """
     tables = rates.select(F.col("source").cast("string"), F.col("rate").cast("double"))
     tables = tables.where(F.col("rate") > 0).mapInArrow(
@@ -79,13 +79,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     rated = docs.select(F.struct("*").alias("doc")).join(
         broadcast_if_small(tables), F.col("doc.source").eqNullSafe(F.col("source"))
     )
-    bits = F.shiftrightunsigned(F.xxhash64("doc.doc_id", F.lit(seed)), 64 - _DRAW_BITS)
+    identity = ("doc.doc_id", F.when(F.col("doc.doc_id").isNull(), F.col("doc.text")))
+    bits = F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 64 - _DRAW_BITS)
     drawn = rated.withColumn("draw", bits / float(2**_DRAW_BITS))
     n_copies = F.col("least") + F.size(F.filter("cumulative", lambda p: p <= F.col("draw")))
     counted = drawn.select("doc", "rate", n_copies.alias("n_copies"))
     numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))
     copies = counted.withColumn("copy_no", F.explode(numbers)).withColumn(
-        "shuffle_key", F.xxhash64("doc.doc_id", "copy_no", F.lit(seed))
+        "shuffle_key", F.xxhash64(*identity, "copy_no", F.lit(seed))
     )
     added = copies.columns[1:]
     kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
