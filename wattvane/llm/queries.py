@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.llm import licenses, mixing, neighbours, packing, toxicity, warc
+from wattvane.llm import chat, licenses, mixing, neighbours, packing, toxicity, warc
 from wattvane.llm.corpus import is_held_out, read_corpus_table
 from wattvane.llm.embedding_dedup import embedding_duplicates
 from wattvane.llm.language import identify_languages
@@ -103,3 +103,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
     return neighbours.search(neighbours.build_index(embeddings), queries)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation as training text, with a loss mask over what the assistant says."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return chat.format_conversations(turns.withColumn("record_no", F.col("turn")))
+
+
+JOBS = (
+    warc_round_trip,
+    document_languages,
+    toxicity_scores,
+    document_licenses,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+    nearest_embeddings,
+    formatted_conversations,
+    source_mixture,
+    packed_pieces,
+)
