@@ -17,6 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StringType, StructType
 
 _MAX_VARINT_BYTES = 10
+# The well-formed byte sequences of UTF-8, as in RFC 3629.
+_UTF8 = (
+    r"\A(?:[\x00-\x7F]|(?:[\xC2-\xDF]|\xE0[\xA0-\xBF]|\xED[\x80-\x9F]"
+    r"|(?:[\xE1-\xEC\xEE\xEF]|\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF])"
+    r"[\x80-\xBF])*\z"
+)
 _NO_BYTES = pa.scalar(b"", pa.large_binary())
 _END_OF_ARRAY = pa.scalar(b"\0", pa.large_binary())
 
@@ -156,7 +162,7 @@ class _Reader:
         try:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
-            self.sound &= [raw.decode(errors="ignore").encode() == raw for raw in texts.to_pylist()]
+            self.sound &= pc.match_substring_regex(texts, _UTF8).to_numpy(zero_copy_only=False)
             return pc.if_else(self.sound, texts, _NO_BYTES).cast(pa.string())
 
     def _array(self, kind: pa.ListType) -> pa.Array:

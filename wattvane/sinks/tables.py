@@ -61,8 +61,8 @@ class Table:
         self._schema = rows.schema
         if batch not in written:
             self._write(rows, f"{_PREFIX}{batch}")
-            written.append(batch)
-        self._summarise(len(written))
+        # The batch itself stays out, so that it can still see the versions that it replaced.
+        self._summarise([earlier for earlier in written if earlier < batch])
         return self.read_batch(batch)
 
     def insert_new(
@@ -145,24 +145,26 @@ class Table:
         ordered.write.parquet(staging, compression="snappy")
         storage.rename(self.spark, staging, f"{self.path}/{name}")
 
-    def _summarise(self, n_batches: int) -> None:
-        """Write the summary that ends at this many batches, if one does.
+    def _summarise(self, batches: list[int]) -> None:
+        """Write the summary that ends with the last of these first batches, if one does.
 
         It is named after the places of its batches, from the first up to the last. The table's very
         first batch, usually a bulk load, is in none.
         """
-        size = 1
+        size, n_batches = 1, len(batches)
         while n_batches > 1 and (n_batches - 1) % (size * _PARTS_PER_SUMMARY) == 0:
             size *= _PARTS_PER_SUMMARY
         name = f"{_SUMMARIES}/{n_batches - size}-{n_batches}"
         if size > 1 and self.is_looked_up and not storage.exists(self.spark, f"{self.path}/{name}"):
             storage.make_folder(self.spark, f"{self.path}/{_SUMMARIES}")
-            rows = self._condensed(self._scan(n_batches - size))
+            rows = self._condensed(self._scan_from(n_batches - size, batches))
             self._write(rows.repartitionByRange(*filter(None, [self.prune_by, *self.key])), name)
 
-    def _scan(self, place: int = 0) -> DataFrame:
+    def _scan(self) -> DataFrame:
+        return self._scan_from(0, self.batches())
+
+    def _scan_from(self, place: int, batches: list[int]) -> DataFrame:
         """The rows of the batches from that place on, with ``batch``, from the fewest files."""
-        batches = self.batches()
         names = storage.list_names(self.spark, f"{self.path}/{_SUMMARIES}")
         ends = dict(sorted(tuple(map(int, name.split("-"))) for name in names))
         singles, summaries = [], []
