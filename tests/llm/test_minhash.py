@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.made_up import DOCUMENTS, components, edited, prose, table, with_clashing
 from tests.support import assert_same_rows
+from wattvane.llm import minhash
 from wattvane.llm.minhash import near_duplicates
 from wattvane.llm.shingles import shingle_sets
 
@@ -78,5 +79,25 @@ def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(
     assert_same_rows(found.select("doc_id", "component_id"), expected)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rng = random.Random(0)
+    passage = prose(rng, 100)
+    docs = [
+        (n, " ".join([passage, *(f"w{n}_{at}" for at in range(30 + n % 9))])) for n in range(3000)
+    ]
+    docs += [(3000, f"{docs[5][1]} and more"), (3001, passage)]
+    searched, search = {}, minhash.spanning_links
+
+    def counting_search(members, group, *rest):
+        searched[group] = members.count()
+        return search(members, group, *rest)
+
+    monkeypatch.setattr(minhash, "spanning_links", counting_search)
+    found = near_duplicates(table(spark, docs, DOCUMENTS), block_rows=100)
+
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(3000, 5)]
+    assert searched["cluster"] < 10
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(table(spark, [], DOCUMENTS)).collect() == []

@@ -81,7 +81,8 @@ def near_duplicates(
     clusters = broadcast_if_small(smallest_reachable(likely).toDF("id", "cluster"))
     weight = F.octet_length("text").cast("long") + _ROW_WEIGHT
     candidates = materialize(texts.join(clusters, "id").withColumn("weight", weight))
-    links = spanning_links(candidates, "cluster", scheme.exact_test, block_rows * _ROW_WEIGHT)
+    hopeful = _without_loners(candidates, scheme, block_rows)
+    links = spanning_links(hopeful, "cluster", scheme.exact_test, block_rows * _ROW_WEIGHT)
 
     labels = smallest_reachable(links.union(copies.select("id", "first_id")))
     return with_component(
@@ -119,6 +120,38 @@ def _postings(sketches: DataFrame, scheme: "BottomK") -> DataFrame:
     return posted.select(value, "id", F.lit(1).alias("weight"), "n_shingles", "codes")
 
 
+def _without_loners(candidates: DataFrame, scheme: "BottomK", block_rows: int) -> DataFrame:
+    """Leave out the members of large clusters that provably link with nothing.
+
+    A shared passage can hold a huge cluster together without making any two members duplicates.
+    A shingle that only one member has counts against all of its pairs, and each partner brings at
+    least as many such shingles as the member with the fewest.
+    """
+    sizes = candidates.groupBy("cluster").agg(F.count("*").alias("n_members"))
+    large = broadcast_if_small(sizes.where(F.col("n_members") > block_rows))
+    if large.isEmpty():
+        return candidates
+    member = ["cluster", "member", "n_members", "n_shingles"]
+    keyed = candidates.withColumn("member", F.xxhash64("id", "text"))
+    schema = ", ".join(f"{name} LONG" for name in (*member, "shingle", "holders"))
+    unshared = materialize(
+        keyed.join(large, "cluster")
+        .select("text", *member[:-1])
+        .mapInArrow(scheme.holders, schema)
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), *(F.min(name).alias(name) for name in member))
+        .where(F.col("holders") == 1)
+        .groupBy(*member)
+        .agg(F.count("*").alias("own"))
+    )
+    fewest = F.when(F.count("*") == F.min("n_members"), F.min("own")).otherwise(0).alias("fewest")
+    bounded = lookup_join(unshared, unshared.groupBy("cluster").agg(fewest), ["cluster"])
+    size = F.col("n_shingles")
+    is_loner = 100 * (size - F.col("own")) < scheme.min_percent * (size + F.col("fewest"))
+    loners = broadcast_if_small(bounded.where(is_loner).select("member"))
+    return keyed.join(loners, "member", "left_anti").drop("member")
+
+
 @dataclass(frozen=True)
 class BottomK:
     """The steps that run on batches of rows inside tasks."""
@@ -204,7 +237,7 @@ class BottomK:
         least_shared = np.array([np.searchsorted(tail, self.miss_chance) for tail in tails])
 
         def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            passed = self._sizes_allow(sizes[a], sizes[b])
+            passed = self._reaches(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
             first, second = codes[a[passed]], codes[b[passed]]
             end = np.minimum(first[:, -1], second[:, -1])
             merged = np.sort(np.hstack([first, second]).astype(np.int32), axis=1)
@@ -212,14 +245,22 @@ class BottomK:
             shared = np.count_nonzero((merged[:, 1:] == merged[:, :-1]) & sampled[:, 1:], axis=1)
             union = np.count_nonzero(sampled, axis=1) - shared
             passed[passed] = np.where(
-                end == _NO_CODE,
-                100 * shared >= self.min_percent * union,
-                shared >= least_shared[union],
+                end == _NO_CODE, self._reaches(shared, union), shared >= least_shared[union]
             )
             return passed
 
         return test
 
+    def holders(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per slice and ``shingle``: how many texts hold it, and the row and set size of one."""
+        for batch in text_slices(batches, _SLICE_BYTES):
+            hashes, sizes = shingle_sets(batch["text"], self.shingle_words)
+            shingles, first, holders = np.unique(hashes, return_index=True, return_counts=True)
+            row = owners(sizes)[first]
+            one = {name: batch[name].take(row) for name in batch.schema.names if name != "text"}
+            counts = {"n_shingles": sizes[row], "shingle": shingles, "holders": holders}
+            yield pa.record_batch(one | counts)
+
     def exact_test(self, batch: pa.RecordBatch) -> PairTest:
         """Passes the pairs whose full shingle sets reach the threshold."""
         parts = text_slices([batch], _SLICE_BYTES)
@@ -229,9 +270,16 @@ class BottomK:
         # One ascending key per row and shingle, so membership is a binary search.
         keys = np.append(owners(sizes) * len(distinct) + shingles, np.iinfo(np.int64).max)
         starts = offsets(sizes)
+        # Only the shingles that another document here has too can be shared.
+        ids = np.repeat(batch["id"].to_numpy(), sizes)
+        holder, is_shared = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
+        holder[shingles] = ids
+        is_shared[shingles[holder[shingles] != ids]] = True
+        shareable = np.diff(offsets(is_shared[shingles])[starts])
 
         def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            passed = self._sizes_allow(sizes[a], sizes[b])
+            at_most = np.minimum(shareable[a], shareable[b])
+            passed = (at_most > 0) & self._reaches(at_most, sizes[a] + sizes[b] - at_most)
             a, b = a[passed], b[passed]
             shared = np.zeros(len(a), np.int64)
             for some in spans(sizes[a], _SHINGLES_AT_ONCE):
@@ -240,14 +288,13 @@ class BottomK:
                 wanted += np.repeat(b[some] * len(distinct), counts)
                 found = keys[np.searchsorted(keys, wanted)] == wanted
                 shared[some] = np.diff(offsets(found)[offsets(counts)])
-            passed[passed] = 100 * shared >= self.min_percent * (sizes[a] + sizes[b] - shared)
+            passed[passed] = self._reaches(shared, sizes[a] + sizes[b] - shared)
             return passed
 
         return test
 
-    def _sizes_allow(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        smaller, larger = np.minimum(first, second), np.maximum(first, second)
-        return (smaller > 0) & (100 * smaller >= self.min_percent * larger)
+    def _reaches(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.min_percent * union
 
 
 def _codes(values: np.ndarray) -> np.ndarray:
