@@ -114,21 +114,21 @@ def fetch_pages(windows: DataFrame, service: Service) -> DataFrame:
 
     Adds ``page_offset``, ``http_status`` and ``body``. A window ends with its first page that is
     short, malformed or failed, which is recorded too. All windows advance a page at a time, and
-    each round is stored, so a lost executor repeats one request per window at most.
+    each step is stored, so a lost executor repeats one request per window at most.
     """
     url = F.format_string("%s&limit=%d&offset=%d", "address", "page_limit", "page_offset")
     is_full = (F.col("page_limit") > 0) & (F.array_size("document.records") >= F.col("page_limit"))
-    due, rounds = windows.withColumn("page_offset", F.lit(0)), []
-    while not rounds or not due.isEmpty():
+    due, steps = windows.withColumn("page_offset", F.lit(0)), []
+    while not steps or not due.isEmpty():
         replies = with_body(service(due.withColumn("url", url)))
         parsed = with_document(replies, body_if_ok(), "records ARRAY<VARIANT>")
         pages = materialize(
             parsed.select(*due.columns, "http_status", "body", is_full.alias("is_full"))
         )
-        rounds.append(pages.drop("is_full"))
+        steps.append(pages.drop("is_full"))
         due = pages.where("is_full").select(*due.columns)
         due = due.withColumn("page_offset", F.col("page_offset") + F.col("page_limit"))
-    return reduce(DataFrame.union, rounds)
+    return reduce(DataFrame.union, steps)
 
 
 _REPLY = "http_status INT, content BINARY"
