@@ -8,7 +8,7 @@ Only the first listing that qualifies counts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattvane.functions.json_values import json_integer, json_number, json_string, with_document
+from wattvane.functions.json_values import json_integer, json_string, with_document
 from wattvane.functions.model_runs import FILES_PER_RUN, RUN_INTERVAL
 from wattvane.functions.times import shift, utc_date
 from wattvane.jobs import Workspace, job
@@ -27,6 +27,7 @@ _FEATURES = """features ARRAY<STRUCT<
     bbox VARIANT,
     asset STRUCT<data STRUCT<href VARIANT>>,
     properties STRUCT<created VARIANT, datetime VARIANT, modelRun VARIANT>>>"""
+_ONLY_NUMBERS = r"^\[[-+.,0-9eE]*\]\z"
 _TEXT_FIELDS = {
     "file_name": "feature.id",
     "url": "feature.asset.data.href",
@@ -71,9 +72,8 @@ def listed_features(listings: DataFrame, strict: bool = False) -> DataFrame:
     """
     as_text = json_string if strict else lambda value: value.try_cast("string")
     texts = {name: as_text(F.col(path)) for name, path in _TEXT_FIELDS.items()}
-    numbers = F.transform(F.col("feature.bbox").try_cast("array<variant>"), json_number)
-    bbox = F.when(F.forall(numbers, lambda number: number.isNotNull()), numbers)
-    any_bbox = F.when(~F.is_variant_null("feature.bbox"), F.col("feature.bbox"))
+    any_bbox = F.col("feature.bbox").try_cast("string")
+    bbox = F.when(any_bbox.rlike(_ONLY_NUMBERS), F.col("feature.bbox").try_cast("array<double>"))
     lacking = missing_fields({**texts, "bbox": bbox if strict else any_bbox})
     features = F.posexplode("document.features").alias("feature_pos", "feature")
     return (
