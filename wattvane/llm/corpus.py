@@ -1,5 +1,6 @@
 """The corpus tables, and conventions that all operators on them share."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -36,10 +37,13 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
 def sample_per_class(rows: DataFrame, label: str, size: int) -> DataFrame:
     """At most ``size`` rows of each ``label``, one per ``doc_id``, drawn by a hash of that id.
 
-    Only ids are ranked, and each task passes on no more than its own first ``size`` per class.
+    A class is first thinned to a little over ``size`` ids, so no task ranks more than that.
     """
+    ids = rows.select("doc_id", label)
+    counted = ids.join(broadcast_if_small(ids.groupBy(label).count()), label)
+    thinned = counted.where(F.pmod(F.xxhash64("doc_id"), "count") < size + 6 * math.sqrt(size))
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"))
-    ranked = rows.select("doc_id", label, F.row_number().over(order).alias("rank"))
+    ranked = thinned.distinct().withColumn("rank", F.row_number().over(order))
     drawn = broadcast_if_small(ranked.where(F.col("rank") <= size))
     return rows.join(drawn, ["doc_id", label], "left_semi").dropDuplicates(["doc_id"])
 
