@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # What a row is taken to cost besides its text, so that empty rows fill a slice too.
 ROW_BYTES = 64
+ARROW_BATCH_BYTES = 4 * 1024**2
 
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
@@ -23,11 +24,23 @@ def spans(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Keep the batches that go to Python small, unless the session has a limit of its own.
+
+    Each one exists three times over, outside the JVM's heap, where Spark cannot spill it.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``max_bytes`` of ``text``. No text is cut."""
     for batch in batches:
         for rows in spans(pc.binary_length(batch["text"]).to_numpy() + ROW_BYTES, max_bytes):
             yield batch[rows]
+    # The worker lives on for other tasks, and would otherwise keep its peak.
+    pa.default_memory_pool().release_unused()
 
 
 def to_numpy(values: pa.Array) -> np.ndarray:

@@ -22,7 +22,7 @@ from wattvane.storage import materialize
 TILE = ("low", "high")
 
 _SEEDS = 16
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 1 << 14
 
 # Tells for two arrays of row numbers which of those pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]

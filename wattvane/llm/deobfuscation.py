@@ -65,7 +65,7 @@ _MIN_SPACED_LETTERS = 3
 # Longer strings are decoded in stretches of this many characters.
 _STRETCH = 48
 _CHARS_AT_ONCE = 1 << 17
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 1024**2
 
 # The language model sees a boundary, the letters a to z, and five classes of other letters.
 _SYMBOL_BITS = 5

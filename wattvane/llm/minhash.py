@@ -37,7 +37,7 @@ from wattvane.llm.shingles import shingle_sets
 from wattvane.operators.joins import broadcast_if_small, lookup_join
 from wattvane.storage import materialize
 
-_SLICE_BYTES = 2 * 1024**2
+_SLICE_BYTES = 1024**2
 _SHINGLES_AT_ONCE = 1 << 20
 # A value in more sketches than this is common. Each fourfold beyond is a tier of its own.
 _COMMON_ABOVE = 64

@@ -26,7 +26,7 @@ from wattvane.storage import materialize
 
 TOKEN = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 5 * 1024**2
 _SEQUENCES_PER_BATCH = 256
 # The leftovers of this many tasks meet in one merge, which bounds what a merge holds.
 _TASKS_PER_MERGE = 4

@@ -32,8 +32,7 @@ from wattvane.llm.shingles import shingle_sets, split_words
 from wattvane.operators.joins import broadcast_if_small
 from wattvane.storage import materialize
 
-_SLICE_BYTES = 4 * 1024**2
-_TRAINING_SLICE_BYTES = 1024**2
+_SLICE_BYTES = 1024**2
 _SHORTEST_CUE, _LONGEST_CUE = 3, 15
 # The lowest bits of a cue's hash hold its length.
 _LENGTH_BITS = 4
@@ -155,7 +154,7 @@ def _candidate_cues(sample: DataFrame, n_clean: int, n_toxic: int, limit: int) -
     """The cues that lean most towards the toxic texts of the sample."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _TRAINING_SLICE_BYTES):
+        for batch in text_slices(batches, _SLICE_BYTES):
             cues = pc.unique(_word_cues(split_words(batch["text"])[0])[1]).to_numpy()
             counts = _count_cues(batch["text"], cues)
             in_toxic = batch["toxic"].to_numpy()[counts.row] == 1
@@ -183,7 +182,7 @@ def _training_matrix(
     """The sample's cue counts, its labels, and each text's share among its near copies."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _TRAINING_SLICE_BYTES):
+        for batch in text_slices(batches, _SLICE_BYTES):
             counts = _count_cues(batch["text"], cues)
             sizes = np.bincount(counts.row, minlength=len(batch))
             found = {
