@@ -109,7 +109,7 @@ UNKNOWN_NOTICES = (
 
 # Made-up prose that uses the words of notices without being one.
 PROSE = (
-    "The driver had to renew a license before the end of the month.",
+    "The pilot had to renew a license before the end of the month.",
     "She studied at the MIT campus and later joined a software foundation.",
     "Er kam mit einer neuen Version 2.0.",
     "The Apache lived in the mountains, and the gnu lives on the plains.",
