@@ -22,7 +22,6 @@ from xxhash import xxh3_128_digest
 
 from wattvane.llm.batches import (
     flat_bytes,
-    flat_lists,
     list_array,
     offsets,
     owners,
@@ -103,18 +102,15 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 def _postings(sketches: DataFrame, scheme: "BottomK") -> DataFrame:
     """The inverted lists, as one row per ``value`` and document."""
-    values = sketches.select("id", "digest", F.posexplode("values").alias("place", "value"))
+    document = ("id", "digest", "n_shingles")
+    values = sketches.select(*document, F.explode("values").alias("value"))
     tier = F.ceil(F.log(4.0, F.col("count") / _COMMON_ABOVE)).alias("tier")
     common = values.groupBy("value").count().where(F.col("count") > _COMMON_ABOVE)
-    tiers = (
-        values.join(broadcast_if_small(common.select("value", tier)), "value")
-        .groupBy("id", "digest")
-        .agg(F.collect_list(F.struct("place", "tier")).alias("common"))
-    )
     posted = materialize(
-        sketches.join(tiers, ["id", "digest"], "left").mapInArrow(
-            scheme.post, "id LONG, n_shingles LONG, codes BINARY, lists ARRAY<LONG>"
-        )
+        values.join(broadcast_if_small(common.select("value", tier)), "value", "left")
+        .groupBy(*document)
+        .agg(F.collect_set(F.struct("value", F.zeroifnull("tier"))).alias("values"))
+        .mapInArrow(scheme.post, "id LONG, n_shingles LONG, codes BINARY, lists ARRAY<LONG>")
     )
     value = F.explode("lists").alias("value")
     return posted.select(value, "id", F.lit(1).alias("weight"), "n_shingles", "codes")
@@ -182,19 +178,15 @@ class BottomK:
         keeps boilerplate from drawing unrelated documents into one list.
         """
         for batch in batches:
-            flat, lengths = flat_lists(batch["values"])
-            filled = np.arange(self.k) < lengths[:, None]
-            values = np.zeros(filled.shape, np.int64)
-            values[filled] = flat
-            tiers = np.where(filled, 0, np.iinfo(np.int8).max).astype(np.int8)
-            places, common_tiers = (each.to_numpy() for each in batch["common"].flatten().flatten())
-            tiers[batch["common"].value_parent_indices().to_numpy(), places] = common_tiers
-
-            order = np.argsort(tiers, axis=1, kind="stable")
-            needed = self._lists_needed(np.sort(tiers, axis=1), batch["n_shingles"].to_numpy())
+            filled = np.arange(self.k) < batch["values"].value_lengths().to_numpy()[:, None]
+            values, tiers = np.full((2, *filled.shape), np.iinfo(np.int64).max)
+            values[filled], tiers[filled] = batch["values"].flatten().flatten()
+
+            ordered = np.take_along_axis(values, np.lexsort((values, tiers)), 1)
+            needed = self._lists_needed(np.sort(tiers), batch["n_shingles"].to_numpy())
             chosen = filled & (np.arange(self.k) < needed[:, None])
-            lists = list_array(np.take_along_axis(values, order, 1)[chosen], chosen.sum(axis=1))
-            codes = [row.tobytes() for row in np.where(filled, _codes(values), _NO_CODE)]
+            lists = list_array(ordered[chosen], chosen.sum(axis=1))
+            codes = [row.tobytes() for row in np.where(filled, _codes(np.sort(values)), _NO_CODE)]
             yield pa.record_batch(
                 {
                     "id": batch["id"],
