@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope of temporary tables", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,14 +79,35 @@ def _local_root() -> str:
     return f"file:{tempfile.mkdtemp(prefix='wattvane-')}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``rows`` to shared storage, where they outlive any executor.
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new scratch folder that lasts until the enclosing ``temporary_tables`` block ends.
 
-    The table goes to a folder of its own, which is dropped when the application ends.
+    Outside such a block, it is dropped when the application ends.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
+    folder = scratch_folder(spark, label)
     file_system, hadoop_path = _resolve(spark, folder)
-    file_system.deleteOnExit(hadoop_path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    file_system.mkdirs(hadoop_path)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, hadoop_path, True)
+    else:
+        file_system.deleteOnExit(hadoop_path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut lineage by writing ``rows`` to a ``temporary_folder``, which outlives any executor."""
+    spark = rows.sparkSession
+    table = f"{temporary_folder(spark, 'stage')}/rows"
+    rows.write.parquet(table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Drop the tables that this thread materializes inside the block as soon as it ends.
+
+    Whatever is derived from them must be written or collected before then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

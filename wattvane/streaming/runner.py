@@ -22,6 +22,7 @@ def run_stream(
 
     Spark marks a batch as done only when ``process`` has returned, and repeats an unfinished one
     under the same number. ``process`` passes that number to every write, so each happens once.
+    Its intermediate tables are dropped after each batch, so an endless stream piles none up.
     """
     checkpoint, every = work.path("_checkpoint"), work.options.every
     # Without the checkpoint batch numbers would restart, and new data pass as already stored.
@@ -30,7 +31,7 @@ def run_stream(
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
+        .foreachBatch(storage.temporary_tables()(process))
         .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -67,7 +68,8 @@ def run_in_order(
         batches = _batch_numbers(work, trigger, max(wanted, 1))
         parts = (_id_ranges(spark, table, paths[table], len(batches)) for table in tables)
         for arguments in zip(*parts, batches):
-            process(*arguments)
+            with storage.temporary_tables():
+                process(*arguments)
 
     run_stream(work, reduce(DataFrame.union, names), process_files)
 
