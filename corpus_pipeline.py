@@ -5,6 +5,8 @@ before it kept; ``sf_dir`` is the folder of the corpus tables. All but the last
 columns of ``documents``, so other columns are dropped. No documents give no rows at any stage.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wattvane.llm.mixing import mix_sources, source_rates
 from wattvane.llm.queries import piece_report, toxicity_report
 from wattvane.operators.dedup import first_per_key
 from wattvane.operators.joins import broadcast_if_small
-from wattvane.storage import materialize
+from wattvane.storage import exists, materialize, rename, temporary_folder, temporary_tables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -79,11 +81,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each writing Parquet to shared storage for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each writing Parquet to shared storage for the next.
+
+    A stage's result appears under its name in ``output``, whole or not at all, and its intermediate
+    tables are dropped at once. Run again with the same ``output`` and input, the pipeline goes on
+    after the last finished stage. Without one, results last as long as the application.
+    """
+    output = output or temporary_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = f"{output}/{name}"
+        if not exists(spark, result):
+            attempt = f"{output}/_attempts/{name}-{uuid.uuid4().hex}"
+            with temporary_tables():
+                stage(spark, docs, sf_dir).write.parquet(attempt)
+            rename(spark, attempt, result)
+        docs = spark.read.parquet(result)
     return docs
 
 
