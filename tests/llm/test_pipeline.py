@@ -51,3 +51,27 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, corpus_dir):
 def test_no_documents_give_no_rows(spark, corpus_dir, name):
     stage = dict(corpus_pipeline.STAGES)[name]
     assert stage(spark, table(spark, [], DOCUMENTS), corpus_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, corpus_dir, tmp_path, monkeypatch
+):
+    calls = []
+
+    def keep(condition: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(condition)
+            return materialize(docs).where(condition)
+
+        return stage
+
+    first, broken, second = "doc_id < 5", "raise_error('made-up failure') = doc_id", "doc_id > 2"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keep(first)), ("b", keep(broken))])
+    with pytest.raises(Exception, match="made-up failure"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    corpus_pipeline.STAGES[1] = ("b", keep(second))
+
+    for _ in range(2):
+        kept = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+        assert sorted(row.doc_id for row in kept.collect()) == [3, 4]
+    assert calls == [first, broken, second]
