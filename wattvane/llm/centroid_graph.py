@@ -127,18 +127,24 @@ def _nearest(vectors: np.ndarray, targets: np.ndarray, n: int) -> np.ndarray:
 
 
 def _edges(centroids: np.ndarray) -> np.ndarray:
-    """Per centroid: the next in line, which connects all, its nearest, and its relative neighbours.
+    """Per centroid: the next in line, which connects all, its nearest, and relative neighbours."""
+    numbers = np.arange(len(centroids))
+    near = _nearest(centroids, centroids, _NEAR_EDGES)
+    spread = np.concatenate([_relative_neighbours(centroids, rows) for rows in in_blocks(numbers)])
+    return np.column_stack([np.roll(numbers, -1), near, spread])
+
+
+def _relative_neighbours(centroids: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Others for each of ``rows``, nearest first, passing over any that is closer to one taken.
 
-    Those are taken nearest first, passing over any centroid that lies closer to one already taken.
     They therefore point in different directions, and lead out of a dense cluster.
     """
-    numbers, distance = np.arange(len(centroids)), squared_distances(centroids, centroids)
-    edges = [np.roll(numbers, -1), _nearest(centroids, centroids, _NEAR_EDGES)]
-    eligible = numbers != numbers[:, None]
+    distance, taken = squared_distances(centroids[rows], centroids), []
+    eligible = np.arange(len(centroids)) != rows[:, None]
     for _ in range(_SPREAD_EDGES):
-        edges.append(np.where(eligible, distance, np.inf).argmin(axis=1))
-        eligible &= distance[edges[-1]] > distance
-    return np.column_stack(edges)
+        taken.append(np.where(eligible, distance, np.inf).argmin(axis=1))
+        eligible &= squared_distances(centroids[taken[-1]], centroids) > distance
+    return np.column_stack(taken)
 
 
 def _balanced_centroids(points: np.ndarray, n_lists: int) -> Iterator[np.ndarray]:
