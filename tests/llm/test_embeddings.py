@@ -11,7 +11,7 @@ from tests.support import assert_same_rows
 from wattvane.llm.cap_filters import CapFilters
 from wattvane.llm.centroid_graph import CentroidGraph
 from wattvane.llm.embedding_dedup import embedding_duplicates
-from wattvane.llm.neighbours import build_index, search
+from wattvane.llm.neighbours import build_index, measure_recall, search
 from wattvane.llm.vectors import unit_rows
 
 EMBEDDINGS = "vec_id LONG, embedding ARRAY<FLOAT>, label INT"
@@ -92,6 +92,22 @@ def test_recall_is_high_and_scores_are_exact(spark):
         )
 
 
+def test_measured_recall_is_that_of_brute_force(spark):
+    matrix = np.random.default_rng(0).standard_normal((3000, 24)).astype(np.float32).astype(float)
+    rows = table(spark, [*enumerate(matrix.tolist()), *enumerate(UNUSABLE, 5000)], EMBEDDINGS)
+    index, queries = build_index(rows, recall=0.3, max_replicas=1), rows.where("vec_id % 50 = 0")
+
+    measured = measure_recall(index, queries, block_rows=40)
+
+    found = {(hit.query_id, hit.vec_id) for hit in search(index, queries).collect()}
+    expected = [
+        (row, 10, sum((row, other) in found for _, _, other, _ in nearest(matrix, row)) / 10)
+        for row in range(0, 3000, 50)
+    ]
+    assert min(recall for _, _, recall in expected) < 1
+    assert_same_rows(measured, expected)
+
+
 def test_clustered_data_gets_even_lists_of_which_a_query_reads_few():
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((40, 16))

@@ -97,6 +97,36 @@ def search(index: Index, queries: DataFrame, block_rows: int = 1024) -> DataFram
             )
             yield block.append_column("lists", list_array(wanted.nonzero()[1], wanted.sum(1)))
 
+    probes = materialize(queries.mapInArrow(route, _with_lists(queries)))
+    postings = index.rows.where(~F.col("spare")).drop("spare")
+    return _nearest_in_lists(postings, probes, k, width, block_rows)
+
+
+def measure_recall(index: Index, queries: DataFrame, block_rows: int = 1024) -> DataFrame:
+    """Per ``query_id``: its ``n_true`` nearest rows, and as ``recall`` the share that is found.
+
+    The truth comes from holding each query against all rows, a block of each at a time. That work
+    grows with the product of their numbers, so on a large index a few thousand queries will do.
+    Queries that ``search`` leaves out, or that have no other row to find, give no row.
+    """
+    found = search(index, queries, block_rows).select("query_id", "vec_id", "rank")
+    sides = index.rows.select("vec_id", "embedding"), _usable(queries)
+    width = max(count_and_width(side)[1] for side in sides)
+    postings, probes = (side.withColumn("lists", F.array(F.lit(0))) for side in sides)
+    true = _nearest_in_lists(postings, probes, index.k, width, block_rows)
+    return (
+        true.drop("rank")
+        .join(found, ["query_id", "vec_id"], "left")
+        .groupBy("query_id")
+        .agg(F.count("*").alias("n_true"), (F.count("rank") / F.count("*")).alias("recall"))
+    )
+
+
+def _nearest_in_lists(
+    postings: DataFrame, probes: DataFrame, k: int, width: int, block_rows: int
+) -> DataFrame:
+    """For each of ``probes``, the exact ``k`` nearest ``postings`` that share one of its lists."""
+
     def measure(batch: pa.RecordBatch, tile: np.ndarray) -> Iterator[pa.RecordBatch]:
         matrix, ids = to_matrix(batch["embedding"], width), batch["vec_id"].to_numpy()
         is_query, found = to_numpy(batch["is_query"]), []
@@ -111,9 +141,7 @@ def search(index: Index, queries: DataFrame, block_rows: int = 1024) -> DataFram
             best = _best(*map(np.concatenate, zip(*found)), k)
             yield pa.record_batch(best, ["query_id", "vec_id", "score"])
 
-    probes = materialize(queries.mapInArrow(route, _with_lists(queries)))
-    tiled = _tiles(index.rows.where(~F.col("spare")).drop("spare"), probes, block_rows)
-    keys = ("list", "posting_block", "query_block")
+    tiled, keys = _tiles(postings, probes, block_rows), ("list", "posting_block", "query_block")
     found = map_groups(tiled, keys, measure, "query_id LONG, vec_id LONG, score DOUBLE")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (

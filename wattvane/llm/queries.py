@@ -105,6 +105,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search(neighbours.build_index(embeddings), queries)
 
 
+def neighbour_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every hundredth id how many of its true ten nearest the index finds."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.measure_recall(neighbours.build_index(embeddings), queries)
+
+
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation as training text, with a loss mask over what the assistant says."""
     turns = read_corpus_table(spark, data_dir, "conversations")
@@ -119,6 +126,7 @@ JOBS = (
     near_duplicate_documents,
     near_duplicate_embeddings,
     nearest_embeddings,
+    neighbour_recall,
     formatted_conversations,
     source_mixture,
     packed_pieces,
