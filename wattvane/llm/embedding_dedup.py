@@ -21,7 +21,7 @@ from wattvane.llm.blocking import TILE, PairTest, spanning_links, tiles
 from wattvane.llm.cap_filters import CapFilters
 from wattvane.llm.components import smallest_reachable, with_component
 from wattvane.llm.vectors import count_and_width, is_usable, to_matrix, unit_rows
-from wattvane.operators.joins import lookup_join
+from wattvane.operators.joins import broadcast_if_small, lookup_join
 from wattvane.storage import materialize
 
 _ROWS_AT_ONCE = 512
@@ -75,19 +75,31 @@ def embedding_duplicates(
 
     filters = CapFilters.design(n_vectors, width, min_cosine, miss_chance, seed)
     links = spanning_links(_filter_members(distinct, filters, width), "filter", verify, block_rows)
-    members = materialize(distinct.join(smallest_reachable(links).toDF("id", "group"), "id"))
-    outcomes = distinct.join(_link_counts(members, width, min_cosine, block_rows), "id", "left")
-
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    component = F.coalesce("group", "id").alias("component_id")
-    outcomes = outcomes.select("label", "embedding", n_links.alias("n_links"), component)
-    linked = lookup_join(
-        rows.where(linkable), outcomes.where(F.col("n_links") > 0), ["label", "embedding"]
+    groups = broadcast_if_small(smallest_reachable(links).toDF("id", "group"))
+    counts = _link_counts(materialize(distinct.join(groups, "id")), width, min_cosine, block_rows)
+    per_id = _for_all_copies(rows.where(linkable), distinct, counts)
+    return with_component(rows.select("vec_id"), "vec_id", per_id).fillna(0, ["n_links"])
+
+
+def _for_all_copies(rows: DataFrame, distinct: DataFrame, counts: DataFrame) -> DataFrame:
+    """``n_links`` and ``component_id`` per linked ``id``, from those of the distinct vectors.
+
+    Rows find their vector by a 128-bit hash, so the vectors are not shuffled again.
+    """
+    halves = (F.xxhash64(F.lit(salt), "label", "embedding") for salt in range(2))
+    content = F.struct(*halves).alias("content")
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    outcomes = (
+        distinct.select(content, "id", "copies")
+        .join(counts, "id", "left")
+        .select("content", n_links, F.coalesce("group", "id").alias("component_id"))
+        .where(F.col("n_links") > 0)
     )
-    per_id = linked.groupBy(F.col("vec_id").alias("id")).agg(
-        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")
+    return (
+        lookup_join(rows.select(content, F.col("vec_id").alias("id")), outcomes, ["content"])
+        .groupBy("id")
+        .agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     )
-    return with_component(rows.select("vec_id"), "vec_id", per_id).fillna(0, ["n_links"])
 
 
 def _filter_members(vectors: DataFrame, filters: CapFilters, width: int) -> DataFrame:
@@ -112,7 +124,7 @@ def _filter_members(vectors: DataFrame, filters: CapFilters, width: int) -> Data
         .groupBy("id")
         .agg(F.collect_list("filter").alias("filters"))
     )
-    return vectors.join(per_vector, "id").select(
+    return materialize(vectors.join(per_vector, "id")).select(
         F.explode("filters").alias("filter"), "id", F.lit(1).alias("weight"), "label", "embedding"
     )
 
