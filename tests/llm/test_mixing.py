@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import DOCUMENTS, table, with_clashing
 from tests.support import assert_same_rows
@@ -68,3 +69,15 @@ def test_odd_rows_are_drawn_like_any_and_other_columns_come_along(spark):
 def test_no_documents_give_no_rows(spark):
     docs = table(spark, [], DOCUMENTS)
     assert mix_sources(docs, source_rates(docs)).collect() == []
+
+
+def test_a_much_repeated_row_is_shuffled_to_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = table(session, [(7, "again", None, "web")] * 8000, DOCUMENTS, partitions=8)
+
+    mixed = mix_sources(docs, table(session, [("web", 2.0)], "source STRING, rate DOUBLE"))
+
+    tasks = Counter(row[0] for row in mixed.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 8000 * mixed.first().n_copies
+    assert max(tasks.values()) < 8000

@@ -90,7 +90,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     )
     added = copies.columns[1:]
     kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return copies.select(*kept, *added).orderBy("shuffle_key")
+    # Equal keys are told apart by the task they come from, so a much repeated id is split too.
+    return copies.select(*kept, *added).orderBy("shuffle_key", F.spark_partition_id())
 
 
 def poisson_table(rate: float) -> tuple[int, np.ndarray]:
