@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 # What a row is taken to cost besides its text, so that empty rows fill a slice too.
 ROW_BYTES = 64
 ARROW_BATCH_BYTES = 4 * 1024**2
+SCAN_BATCH_ROWS = 128
 
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
@@ -34,6 +35,17 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, ARROW_BATCH_BYTES)
 
 
+def limit_scan_batches(spark: SparkSession) -> None:
+    """Keep the batches that are read from Parquet small, unless the session has a size of its own.
+
+    Spark decodes 4,096 texts of any length into one array, which grows by doubling and cannot be
+    spilled. The JVM enlarges its heap to place such arrays, and seldom gives that memory back.
+    """
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, SCAN_BATCH_ROWS)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``max_bytes`` of ``text``. No text is cut."""
     for batch in batches:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattvane.llm.batches import limit_arrow_batches
+from wattvane.llm.batches import limit_arrow_batches, limit_scan_batches
 from wattvane.operators.joins import broadcast_if_small
 from wattvane.sources.tables import table_path
 
@@ -33,8 +33,10 @@ def plain_text(column: str = "text") -> Column:
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Just ``doc_id``, ``text`` and ``more``, so that no other column can clash with a new one.
 
-    Every operator on texts starts here, so this also readies the session to send them to Python.
+    Every operator on texts starts here, so this also readies the session to read them and to send
+    them to Python.
     """
+    limit_scan_batches(docs.sparkSession)
     limit_arrow_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), plain_text(), *more)
 
