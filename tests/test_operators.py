@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from itertools import groupby
+from itertools import groupby, permutations, product
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,7 @@ from wattvane.operators.ranking import exact_median, with_position
 from wattvane.operators.regression import fit_huber, least_squares, product_sums
 from wattvane.operators.series import merge_intervals, with_neighbours
 from wattvane.operators.validation import require_unique
+from wattvane.sources.tables import read_table
 
 EPOCH = at("1970-01-01T00:00")
 
@@ -40,6 +41,28 @@ def test_a_winning_row_keeps_its_own_nulls(spark, kind):
     assert_same_rows(last_per_key(rows, ["k"], "n"), [("k", 3, None)])
 
 
+@pytest.mark.parametrize("pick", [first_per_key, last_per_key])
+def test_a_history_is_not_sorted_to_find_either_end_of_a_series(spark, example_dir, pick):
+    readings = read_table(spark, example_dir, "observations")
+    ends = pick(readings, ["station_id", "parameter_id"], "observed", "seq")
+    plan = ends._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan and "ObjectHash" not in plan
+
+
+@pytest.mark.parametrize(("pick", "best"), [(first_per_key, min), (last_per_key, max)])
+def test_times_decide_before_ids_at_the_extremes_and_nulls_come_first(spark, pick, best):
+    year_1, year_10000 = -62_135_596_800 * 10**6, 253_402_300_800 * 10**6
+    times = [None, 1 - 2**63, year_1, -1, 0, year_10000 - 2, year_10000 - 1, 2**63 - 1]
+    ascending = list(product(times, [None, -(2**63), -1, 0, 2**63 - 2, 2**63 - 1]))
+    pairs = list(permutations(range(len(ascending)), 2))
+    rows = spark.createDataFrame(
+        [(k, place, *ascending[place]) for k, pair in enumerate(pairs) for place in pair],
+        "k INT, place INT, t LONG, id LONG",
+    )
+    winners = pick(rows.withColumn("t", F.timestamp_micros("t")), ["k"], "t", "id")
+    assert_same_rows(winners.select("k", "place"), list(enumerate(map(best, pairs))))
+
+
 def test_a_repeated_dimension_key_is_refused(spark):
     with pytest.raises(ValueError, match="'007' occurs 2 times"):
         require_unique(spark.createDataFrame(["007", "7", "007"], "string"), "value")

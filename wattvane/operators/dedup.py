@@ -2,15 +2,22 @@
 
 Both operators are plain aggregations. Each map task reduces its own rows first, so a key that is
 repeated a billion times sends one row per task to the shuffle.
+
+If the other columns have a fixed width, and the order is one column or a time and an id, a task
+holds one entry per key however long its history. Otherwise Spark sorts the task's rows, and spills
+those that do not fit.
 """
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 _FIXED_WIDTH = BooleanType | DateType | NumericType | TimestampType
+# Microseconds, 146,000 years from 1970: times up to here leave a decimal room for any id.
+_FARTHEST_TIME = 2**62
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
@@ -30,11 +37,32 @@ def _pick(
     order: Sequence[Column | str],
 ) -> DataFrame:
     others = {field.name: field.dataType for field in rows.schema if field.name not in key}
-    if len(order) == 1 and all(isinstance(kind, _FIXED_WIDTH) for kind in others.values()):
+    is_fixed = all(isinstance(kind, _FIXED_WIDTH) for kind in others.values())
+    if others and is_fixed and (rank := _rank(rows, order)) is not None:
         # Fixed-width buffers let Spark aggregate by hash; a struct would make it sort.
-        winners = rows.groupBy(*key).agg(*(choose(name, *order).alias(name) for name in others))
+        groups = rows.withColumn("_rank", rank).groupBy(*key)
+        winners = groups.agg(*(choose(name, "_rank").alias(name) for name in others))
     else:
         # Spark sorts fastest if the first column alone tells keys apart, as their hash does.
         winner = choose(F.struct(*others), F.struct(*order)).alias("_winner")
         winners = rows.groupBy(F.xxhash64(*key), *key).agg(winner).select(*key, "_winner.*")
     return winners.select(*rows.columns)
+
+
+def _rank(rows: DataFrame, order: Sequence[Column | str]) -> Column | None:
+    """A single value that sorts like ``order``, if that is one column or a time and an id.
+
+    A time and an id become the high and the low digits of one decimal. As in a struct, a null in
+    either comes before every value.
+    """
+    columns = [F.col(column) if isinstance(column, str) else column for column in order]
+    if len(columns) == 1:
+        return columns[0]
+    if [kind for _, kind in rows.select(*columns).dtypes] != ["timestamp", "bigint"]:
+        return None
+    time, row_id = columns
+    # Some writers mark an open end with the most extreme time there is, which must not overflow.
+    micros = F.least(F.greatest(F.unix_micros(time), F.lit(-_FARTHEST_TIME)), F.lit(_FARTHEST_TIME))
+    high = F.when(time.isNull(), -_FARTHEST_TIME - 1).otherwise(micros)
+    low = F.coalesce(row_id, F.lit(Decimal(-(2**63) - 1)))
+    return high * F.lit(Decimal(2**64 + 1)) + low
