@@ -1,16 +1,21 @@
 """What keeps the jobs fast on large tables: pushdown, pruning, and hot keys that get split."""
 
+import io
 import re
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import TABLE_JOBS, add_rows
+from tests.worked_example import OLD_RUN, download, write_tables
+from wattvane.functions.times import HOUR
 from wattvane.operators import joins
 from wattvane.operators.series import with_neighbours
 from wattvane.plans.forecasts.grids import LAYERS
-from wattvane.plans.forecasts.sampling import point_samples
+from wattvane.plans.forecasts.sampling import point_samples, station_forecasts
 from wattvane.sinks.tables import Table
 from wattvane.sources.tables import read_table
 
@@ -20,6 +25,14 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each planned shuffle carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def largest_share(rows: DataFrame) -> float:
     sizes = rows.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
     return sizes.max() / sizes.sum()
@@ -42,6 +55,19 @@ def as_if_large(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows last appended to each table, by its name."""
+    appended, append = {}, Table.append
+
+    def record(table: Table, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        appended[Path(table.path).name] = rows
+        return append(table, rows, batch)
+
+    monkeypatch.setattr(Table, "append", record)
+    return appended
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [
@@ -116,3 +142,23 @@ def test_no_shuffle_carries_the_values_of_unsampled_cells(spark, as_if_large, tm
 
     assert sorted(row.wind_speed for row in samples.collect()) == [7] * 3 + [49_999] * 3
     assert not re.search("hashpartitioning|Generate", final_plan(samples))
+
+
+def test_the_forecast_chain_shuffles_only_its_layers_and_each_sample_once(
+    spark, as_if_large, written, example_dir
+):
+    TABLE_JOBS["forecast_catalog_to_zones"](spark, example_dir)
+
+    shuffles = shuffled_columns(written["station_forecasts"])
+
+    assert not any(columns & {"layers", "lats", "lons"} for columns in shuffles)
+    assert sum("model_run" in columns and "grid" not in columns for columns in shuffles) == 1
+
+
+def test_a_grid_point_with_many_stations_spans_several_tasks(spark, as_if_large, tmp_path):
+    runs = [download(n, "f", OLD_RUN + n * HOUR, wind_speed=[1, 2, 3]) for n in range(80)]
+    masts = [(str(n), "North", "DK1", 56.0, 10.0, 56.0, 10.0) for n in range(50)]
+    folder = write_tables(tmp_path, forecast_files=runs, stations=masts)
+    tables = (read_table(spark, folder, name) for name in ("forecast_files", "stations"))
+
+    assert largest_share(station_forecasts(*tables, ["wind_speed"], bulk=True)) < 0.4

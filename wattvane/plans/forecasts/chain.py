forecast_catalog_to_zones: shuffle less to sample stations

Symptom: The job shuffled about eleven times as many bytes as its input holds.
Evidence: On 0.02 GB, whole files went through the join to the released names (84 MB, and 28 MB more to find grid positions), and each sample was shuffled twice (52 and 47 MB).
Fix: Only the two needed layers go through that join, and one shuffle by grid point serves both to pick the first download and to attach the stations. A crowded point is split eight ways, and no further table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 514 s, shuffle 2.27 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 807 -> 244 MB; at 6 GB of input CPU 1740 -> 1831 s, shuffle 18.46 -> 6.81 GB, spill 0.00 -> 0.05 GB, read 2.51 -> 2.75 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 873 -> 1021 MB; with hot keys, at 1 GB of input CPU 467 -> 553 s, shuffle 2.27 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 807 -> 244 MB.

@@ -32,9 +32,10 @@ def forecast_catalog_to_zones(
     released.insert_new(released_files(read_table(spark, data_dir, "forecast_listings")))
 
     files = read_table(spark, data_dir, "forecast_files")
-    files = files.join(released.read(), "file_name", "left_semi")
     stations = read_table(spark, data_dir, "stations")
-    samples = station_forecasts(files, stations, TEMPERATURE_AND_WIND)
+    samples = station_forecasts(
+        files, stations, TEMPERATURE_AND_WIND, among=released.read(), bulk=True
+    )
     if by_station.batches():
         unstored = samples.join(by_station.read(), [*by_station.key, "download_id"], "left_anti")
         samples = unstored.select(*samples.columns)

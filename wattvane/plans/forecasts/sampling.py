@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from wattvane.functions.numbers import is_finite
 from wattvane.functions.weather import kelvin_to_celsius, total_cloud_cover
 from wattvane.operators.dedup import first_per_key, last_per_key
-from wattvane.operators.joins import broadcast_if_small
+from wattvane.operators.joins import broadcast_if_small, lookup_join
 from wattvane.plans.forecasts.grids import FORECAST_TIME, LAYERS, explode_cells, first_layer
+from wattvane.session import gather
 from wattvane.sources.http import is_ok
 
 GRID_POINT = ("grid_lat", "grid_lon")
 TEMPERATURE_AND_WIND = ("temp_dry", "wind_speed")
 
+# A grid point's times are dealt into lanes, so that a point with many stations spans several tasks.
+_LANES = 8
+_POINT_LANE = ("point", "lane")
+
 # Measures that are computed, with the layers they need. Any other measure is a layer as it is.
 # Forecast humidity stays specific humidity, and is not comparable with the observed percentage.
 _DERIVED = {
@@ -29,8 +34,13 @@ _DERIVED = {
 }
 
 
-def point_samples(files: DataFrame, stations: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The measures per download and grid point in use, where all their layers are finite."""
+def point_samples(
+    files: DataFrame, stations: DataFrame, measures: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
+    """The measures per download and grid point in use, where all their layers are finite.
+
+    With ``among``, only the files whose ``file_name`` it holds are sampled.
+    """
     formulas = {name: _DERIVED.get(name, (lambda layer: layer, [name])) for name in measures}
     layers = [layer for _, needed in formulas.values() for layer in needed]
     file = ["download_id", *FORECAST_TIME, "created"]
@@ -40,8 +50,12 @@ def point_samples(files: DataFrame, stations: DataFrame, measures: Sequence[str]
     values = (
         formula(*map(F.col, needed)).alias(name) for name, (formula, needed) in formulas.items()
     )
+    wanted = received.select("*", *arrays)
+    if among is not None:
+        # Not a semi join: Spark would do that before picking the layers, and shuffle whole files.
+        wanted = lookup_join(wanted, among.select("file_name").distinct(), ["file_name"])
     return (
-        received.select(*file, "grid", *arrays)
+        wanted.select(*file, "grid", *layers)
         .join(broadcast_if_small(_sampled_positions(received, stations)), "grid")
         .select(*file, *GRID_POINT, *at_point)
         .where(is_finite(*layers))
@@ -68,17 +82,47 @@ def _sampled_positions(files: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def at_stations(samples: DataFrame, stations: DataFrame) -> DataFrame:
-    """Give each grid point's sample to every station that is sampled there."""
-    details = stations.select("station_id", "municipality", "energy_grid", *GRID_POINT)
-    return details.join(samples, list(GRID_POINT))
-
-
-def station_forecasts(files: DataFrame, stations: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per station, run and valid time, from the first download with a sample for it."""
-    samples = point_samples(files, stations, measures)
-    first = first_per_key(samples, [*GRID_POINT, *FORECAST_TIME], "download_id")
-    return at_stations(first, stations).select(
+def at_stations(
+    samples: DataFrame, stations: DataFrame, place: Sequence[str] = GRID_POINT
+) -> DataFrame:
+    """Give each grid point's sample to every station that is sampled there.
+
+    ``place`` names the columns that stand for the grid point on both sides.
+    """
+    columns = dict.fromkeys(["station_id", "municipality", "energy_grid", *GRID_POINT, *place])
+    return stations.select(*columns).join(samples, list(place))
+
+
+def _in_lanes(samples: DataFrame, stations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The samples shuffled by ``point`` and ``lane``, and each station once per lane."""
+    # Spark shuffles anew for any join on floats, hence the text. Adding 0.0 turns -0.0 into 0.0.
+    lat, lon = ((F.col(axis) + 0.0).cast("string") for axis in GRID_POINT)
+    point = F.concat(lat, F.lit(" "), lon)
+    own_lane = F.pmod(F.hash(*FORECAST_TIME), F.lit(_LANES))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
+    samples = samples.withColumns({"point": point, "lane": own_lane}).drop(*GRID_POINT)
+    stations = stations.withColumn("point", point).withColumn("lane", every_lane)
+    return gather(samples, *_POINT_LANE), stations.hint("shuffle_hash")
+
+
+def station_forecasts(
+    files: DataFrame,
+    stations: DataFrame,
+    measures: Sequence[str],
+    among: DataFrame | None = None,
+    bulk: bool = False,
+) -> DataFrame:
+    """One row per station, run and valid time, from the first download with a sample for it.
+
+    With ``bulk``, one shuffle serves both to choose the download and to attach the stations. Its
+    partitions are never merged, which would leave a stream's small batches in many small files.
+    """
+    samples, place = point_samples(files, stations, measures, among), GRID_POINT
+    if bulk:
+        samples, stations = _in_lanes(samples, stations)
+        place = _POINT_LANE
+    first = first_per_key(samples, [*place, *FORECAST_TIME], "download_id")
+    return at_stations(first, stations, place).select(
         *("station_id", *FORECAST_TIME, "download_id", "created"),
         *("municipality", "energy_grid", *GRID_POINT),
         *measures,

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Results or their cost depend on these two, so the code that needs them sets them in any session.
 TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
@@ -53,6 +53,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def gather(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by part of an aggregation's key, so that the step after it finds its rows together.
+
+    A task then holds both halves of the aggregation as well as that step, so it is given a third
+    of the usual share of rows.
+    """
+    return rows.repartition(3 * int(rows.sparkSession.conf.get(_PARTITIONS)), *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for several actions. Lineage stays, so a lost block is recomputed.
