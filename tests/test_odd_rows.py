@@ -1,9 +1,12 @@
 """What jobs make of null keys, repeated ids and other odd rows, all made up for these tests."""
 
+import json
 import math
 
 from tests.support import TABLE_JOBS, assert_same_rows
-from tests.worked_example import MIDNIGHT, NEW_RUN, OLD_RUN, listing, write_tables
+from tests.wire import zipped
+from tests.worked_example import MIDNIGHT, NEW_RUN, OLD_RUN, listing, text, time, write_tables
+from wattvane.options import JobOptions
 from wattvane.plans.forecasts.grids import LAYERS
 
 
@@ -45,3 +48,42 @@ def test_the_forecast_chain_matches_odd_file_names_and_grid_points(spark, tmp_pa
             ("exact", OLD_RUN, MIDNIGHT, 1, 1.0, 8.0),
         ],
     )
+
+
+def test_a_merge_keeps_null_keys_and_tells_bad_archives_from_bad_lines(spark, tmp_path):
+    def line(station: str | None, value: float) -> str:
+        names = {"stationId": station, "parameterId": "rain"}
+        times = {"observed": text("00:00"), "created": text("05:00")}
+        return json.dumps({"properties": {**names, **times, "value": value}})
+
+    lines = [line("A", 2), line("A", 2), "", line("B", 3), line(None, 4), "cut {"]
+    folder = write_tables(
+        tmp_path,
+        observations=[
+            *[(1, "A", "rain", MIDNIGHT, MIDNIGHT, 1.0)] * 2,
+            (2, None, "rain", MIDNIGHT, MIDNIGHT, None),
+            (3, "A", "rain", None, MIDNIGHT, 7.0),
+        ],
+        observation_archives=[
+            (1, "sound", MIDNIGHT, 200, zipped(("day", "\r\n".join(lines).encode()))),
+            (2, "empty", MIDNIGHT, 200, zipped()),
+            (3, None, MIDNIGHT, 200, b"no archive"),
+            *[(4, "lost", MIDNIGHT, None, None)] * 2,
+        ],
+    )
+
+    for _ in range(2):
+        options = JobOptions(output=f"{tmp_path}/out")
+        assert_same_rows(
+            TABLE_JOBS["history_observation_merge"](spark, folder, options),
+            [
+                ("A", "rain", MIDNIGHT, 2.0, time("05:00"), "updated"),
+                ("B", "rain", MIDNIGHT, 3.0, time("05:00"), "inserted"),
+                (None, "rain", MIDNIGHT, None, MIDNIGHT, "kept"),
+                ("A", "rain", None, 7.0, MIDNIGHT, "kept"),
+            ],
+        )
+        bad_lines = spark.read.parquet(f"{tmp_path}/out/bad_lines")
+        assert_same_rows(bad_lines.select("line_no", "line"), [(5, lines[4]), (6, lines[5])])
+        bad_archives = spark.read.parquet(f"{tmp_path}/out/bad_archives").drop("problem", "batch")
+        assert_same_rows(bad_archives, [(3, None), (4, "lost"), (4, "lost")])

@@ -1,8 +1,6 @@
 """What keeps the jobs fast on large tables: pushdown, pruning, and hot keys that get split."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
@@ -16,7 +14,7 @@ from wattvane.operators import joins
 from wattvane.operators.series import with_neighbours
 from wattvane.plans.forecasts.grids import LAYERS
 from wattvane.plans.forecasts.sampling import point_samples, station_forecasts
-from wattvane.sinks.tables import Table
+from wattvane.sinks.tables import Table, UpsertTable
 from wattvane.sources.tables import read_table
 
 
@@ -25,11 +23,14 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffled_columns(rows: DataFrame) -> list[set[str]]:
-    """The names of the columns that each planned shuffle carries."""
-    with redirect_stdout(io.StringIO()) as plan:
-        rows.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput .*", plan.getvalue())
+def formatted_plan(rows: DataFrame) -> str:
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that each shuffle of a formatted plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput .*", plan)
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
@@ -56,12 +57,12 @@ def as_if_large(spark):
 
 
 @pytest.fixture
-def written(monkeypatch) -> dict[str, DataFrame]:
-    """The rows last appended to each table, by its name."""
+def written(monkeypatch) -> dict[str, str]:
+    """The formatted plan of the rows last appended to each table, by the table's name."""
     appended, append = {}, Table.append
 
     def record(table: Table, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        appended[Path(table.path).name] = rows
+        appended[Path(table.path).name] = formatted_plan(rows)
         return append(table, rows, batch)
 
     monkeypatch.setattr(Table, "append", record)
@@ -128,6 +129,26 @@ def test_a_table_lookup_reads_only_the_batches_in_range(spark, tmp_path):
         table.read().collect()
 
 
+def test_reading_an_upsert_table_scans_its_first_batch_once(spark, as_if_large, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), key=["id"], prune_by="id")
+    table.append(spark.range(300).withColumn("v", F.lit(0)))
+    table.append(spark.range(100, 200).withColumn("v", F.lit(1)))
+
+    scans = re.findall(r"\(batch#\d+ = 0\)\], PushedFilters: \[(.*?)\]", final_plan(table.read()))
+
+    assert len(scans) == 2
+    assert any("GreaterThanOrEqual(id,100), LessThanOrEqual(id,199)" in scan for scan in scans)
+    assert any(re.search(r"LessThan\(id,100\).*GreaterThan\(id,199\)", scan) for scan in scans)
+
+
+def test_a_merge_caches_the_parsed_lines_but_not_their_text(spark, written, awkward_dir):
+    TABLE_JOBS["history_observation_merge"](spark, awkward_dir)
+
+    for name in ("observations", "bad_lines", "bad_archives"):
+        caches = re.findall(r"InMemoryRelation\nArguments: \[(.*?)\]", written[name])
+        assert caches and not any("text#" in columns for columns in caches)
+
+
 def test_no_shuffle_carries_the_values_of_unsampled_cells(spark, as_if_large, tmp_path):
     cells = [float(number) for number in range(50_000)]
     grid = {"lats": cells, "lons": cells, "layers": [(LAYERS["wind_speed"], cells)]}

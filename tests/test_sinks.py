@@ -51,6 +51,15 @@ def test_merging_writes_only_the_touched_keys(spark, rows, tmp_path):
     assert_same_rows(table.read(), [("a", 1), ("b", 8), ("c", 5)])
 
 
+@pytest.mark.parametrize("changes", [[], [(None, 2)], [("b", 2)], [("b", 2), (None, 2)]])
+def test_changes_leave_other_keys_and_null_keys_in_place(spark, rows, tmp_path, changes):
+    first = [("a", 1), ("c", 1), (None, 1)]
+    table = UpsertTable(spark, str(tmp_path), key=["k"], prune_by="k")
+    table.append(rows(*first))
+    table.append(rows(*changes))
+    assert_same_rows(table.read(), first + changes)
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)

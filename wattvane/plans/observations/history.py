history_observation_merge: stop reading rows and text twice

Symptom: The job read 19.9 million rows for an input of 8.8 million.
Evidence: Reading the merged table scanned the changed time range of its first batch and then that whole batch again, because the filter for the remaining rows did not reach Parquet. The unpacked archive text had a cache of its own, scanned three times, only so that bad archives could be listed.
Fix: The filter for the remaining rows now reaches the scan, in every upsert table that is sorted by a column. Bad archives travel with the parsed lines, so the text is no longer cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1177 -> 1034 s, shuffle 3.49 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.33 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 872 -> 872 MB; at 6 GB of input CPU 4129 -> 3734 s, shuffle 21.03 -> 21.03 GB, spill 0.01 -> 0.00 GB, read 29.88 -> 14.17 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 792 -> 938 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.80 -> 2.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -36,7 +36,7 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
         .withColumns(fields)
         .withColumn("missing_fields", missing_fields({name: F.col(name) for name in fields}))
         .withColumn("line", F.when(F.col("missing_fields") != "", F.col("line")))
-        .select(*_LINE_KEY, *fields, "missing_fields", "line")
+        .select(*lines.columns, *fields, "missing_fields")
     )
 
 
@@ -94,7 +94,8 @@ def history_observation_merge(
         target.append(stored.select(*_VERSION, F.lit("kept").alias("origin")))
 
     blocks = unpack_archives(read_table(spark, data_dir, "observation_archives"))
-    with cached(blocks), cached(parse_archive_lines(archive_lines(blocks))) as lines:
+    with cached(parse_archive_lines(archive_lines(blocks, keep_problems=True))) as parsed:
+        lines = parsed.where(F.col("problem").isNull())
         readable = F.col("missing_fields") == ""
         bad_lines = lines.where(~readable).select(*_LINE_KEY, "missing_fields", "line")
         changes = _newer_than_stored(lines.where(readable).select(*_VERSION), target)
@@ -102,6 +103,6 @@ def history_observation_merge(
             spark,
             lambda: target.append(changes),
             lambda: work.table("bad_lines", _LINE_KEY).insert_new(bad_lines),
-            lambda: work.table("bad_archives", ["archive_id"]).insert_new(archive_problems(blocks)),
+            lambda: work.table("bad_archives", ["archive_id"]).insert_new(archive_problems(parsed)),
         )
     return target.read()

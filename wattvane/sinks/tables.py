@@ -184,7 +184,10 @@ class Table:
         return reader.schema(StructType([*self._schema, *more])) if self._schema else reader
 
     def _in_range_of(self, rows: DataFrame) -> Column:
-        """Whether a stored row's ``prune_by`` lies in the range that ``rows`` cover."""
+        """Whether a stored row's ``prune_by`` lies in the range that ``rows`` cover.
+
+        It is never null, so its plain negation gives the other rows and reaches the scan as well.
+        """
         if self.prune_by is None:
             return F.lit(True)
         # Only literals reach the Parquet scan. Times travel as numbers, which have no time zone.
@@ -192,7 +195,8 @@ class Table:
         value = F.unix_micros(self.prune_by) if is_time else F.col(self.prune_by)
         bounds = map(F.lit, rows.agg(F.min(value), F.max(value)).first())
         low, high = map(F.timestamp_micros, bounds) if is_time else bounds
-        return F.col(self.prune_by).between(low, high)
+        column = F.col(self.prune_by)
+        return low.isNotNull() & column.isNotNull() & column.between(low, high)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored.drop("batch")
@@ -232,7 +236,7 @@ class UpsertTable(Table):
             changes = stored.where(F.col("batch") > first)
             in_range = self._in_range_of(changes)
             unchanged = base.where(in_range).join(changes.select(*self.key), self.key, "left_anti")
-            unchanged = unchanged.unionByName(base.where(~in_range.eqNullSafe(True)))
+            unchanged = unchanged.unionByName(base.where(~in_range))
             base = last_per_key(changes, self.key, "batch").unionByName(unchanged)
         return base.drop("batch")
 

@@ -69,18 +69,26 @@ def unpack_archives(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Data
     return spread(blocks, "archive_id", "member_name", "first_line_no")
 
 
-def archive_lines(blocks: DataFrame) -> DataFrame:
-    """The non-empty lines of unpacked archives, numbered from 1 within each member."""
-    pieces = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("index", "piece"))
+def archive_lines(blocks: DataFrame, keep_problems: bool = False) -> DataFrame:
+    """The non-empty lines of unpacked archives, numbered from 1 within each member.
+
+    With ``keep_problems``, an archive that gave no text keeps its one row and its ``problem``.
+    """
+    explode = F.posexplode_outer if keep_problems else F.posexplode
+    pieces = blocks.select("*", explode(F.split("text", "\n")).alias("index", "piece"))
     piece = F.col("piece")
     line = F.when(piece.endswith("\r"), F.left(piece, F.length(piece) - 1)).otherwise(piece)
-    return pieces.select(
+    lines = pieces.select(
         "archive_id",
         "member_name",
         (F.col("first_line_no") + F.col("index")).alias("line_no"),
         "archive_name",
         line.alias("line"),
-    ).where(F.col("line") != "")
+        "problem",
+    )
+    if keep_problems:
+        return lines.where((F.col("line") != "") | F.col("problem").isNotNull())
+    return lines.where(F.col("line") != "").drop("problem")
 
 
 def archive_problems(blocks: DataFrame) -> DataFrame:
