@@ -7,7 +7,9 @@ from tests.support import TABLE_JOBS, assert_same_rows
 from tests.wire import zipped
 from tests.worked_example import MIDNIGHT, NEW_RUN, OLD_RUN, listing, text, time, write_tables
 from wattvane.options import JobOptions
+from wattvane.plans.forecasts.catalogue import released_files
 from wattvane.plans.forecasts.grids import LAYERS
+from wattvane.sources.tables import read_table
 
 
 def test_the_forecast_chain_matches_odd_file_names_and_grid_points(spark, tmp_path):
@@ -50,6 +52,30 @@ def test_the_forecast_chain_matches_odd_file_names_and_grid_points(spark, tmp_pa
     )
 
 
+def test_a_file_is_released_once_despite_repeated_ids_and_null_runs(spark, tmp_path):
+    box = [7, 54, 16, 58]
+    listings = [
+        *[listing(1, OLD_RUN, 3, f=box)] * 2,
+        listing(2, OLD_RUN, 3, f=box, g=box),
+        listing(2, NEW_RUN, 3, f=box),
+        tuple(None if value == "D1" else value for value in listing(3, OLD_RUN, 3, f=box)),
+        (4, MIDNIGHT, "D2", OLD_RUN, 200, None),
+    ]
+    folder = write_tables(tmp_path, forecast_listings=listings)
+
+    released = released_files(read_table(spark, folder, "forecast_listings"))
+
+    assert_same_rows(
+        released.select("model_domain", "model_run", "file_name", "listing_id"),
+        [
+            ("D1", OLD_RUN, "f", 1),
+            ("D1", OLD_RUN, "g", 2),
+            ("D1", NEW_RUN, "f", 2),
+            (None, OLD_RUN, "f", 3),
+        ],
+    )
+
+
 def test_a_merge_keeps_null_keys_and_tells_bad_archives_from_bad_lines(spark, tmp_path):
     def line(station: str | None, value: float) -> str:
         names = {"stationId": station, "parameterId": "rain"}

@@ -176,6 +176,14 @@ def test_the_forecast_chain_shuffles_only_its_layers_and_each_sample_once(
     assert sum("model_run" in columns and "grid" not in columns for columns in shuffles) == 1
 
 
+def test_no_shuffle_carries_the_features_of_released_listings(spark, written, example_dir):
+    TABLE_JOBS["forecast_catalog_to_zones"](spark, example_dir)
+
+    shuffles = shuffled_columns(written["released_files"])
+
+    assert shuffles and not any("file_name" in columns for columns in shuffles)
+
+
 def test_a_grid_point_with_many_stations_spans_several_tasks(spark, as_if_large, tmp_path):
     runs = [download(n, "f", OLD_RUN + n * HOUR, wind_speed=[1, 2, 3]) for n in range(80)]
     masts = [(str(n), "North", "DK1", 56.0, 10.0, 56.0, 10.0) for n in range(50)]

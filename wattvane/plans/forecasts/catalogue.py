forecast_catalog_to_zones: shuffle listings, not features

Symptom: Listing the released files shuffled 29 MB for 2 MB of listings.
Evidence: On 0.02 GB, all 191,760 unpacked features were shuffled (20 MB) to drop repeated file names, although repeats can only occur within one model run.
Fix: The releasing listings are dealt out by run before they are unpacked (6 MB), so repeats are dropped where the features are made.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 521 -> 514 s, shuffle 2.27 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 807 -> 244 MB; at 6 GB of input CPU 1740 -> 1831 s, shuffle 18.46 -> 6.81 GB, spill 0.00 -> 0.05 GB, read 2.51 -> 2.75 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 873 -> 1021 MB; with hot keys, at 1 GB of input CPU 467 -> 553 s, shuffle 2.27 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 807 -> 244 MB.

@@ -16,6 +16,7 @@ from wattvane.operators.dedup import first_per_key
 from wattvane.operators.joins import lookup_join
 from wattvane.operators.validation import missing_fields
 from wattvane.options import DEFAULTS, JobOptions
+from wattvane.session import spread
 from wattvane.sources.http import body_if_ok
 from wattvane.sources.tables import read_table
 
@@ -93,7 +94,9 @@ def manifest(features: DataFrame) -> DataFrame:
 def released_files(listings: DataFrame) -> DataFrame:
     """The manifest of all runs that the listings release."""
     releasing = releasing_listings(judge_listings(listings))
-    return manifest(listed_features(listings.join(releasing, "listing_id", "left_semi")))
+    # A listing is smaller than its features, which need no shuffle once it lies with its run.
+    by_run = spread(listings.join(releasing, "listing_id", "left_semi"), *RUN)
+    return manifest(listed_features(by_run))
 
 
 @job
